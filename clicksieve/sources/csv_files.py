@@ -54,9 +54,10 @@ def parse_scanned(scanned: DataFrame, layout: Layout, upload_id: int | None = No
     return ParsedLines(_number_lines(read_fields(scanned, layout), upload_id), layout)
 
 
-def export_csv(rows: DataFrame, location: str) -> None:
-    """Write rows as CSV files that each begin with a header, replacing an earlier export."""
-    rows.write.mode("overwrite").options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT).csv(location)
+def export_csv(rows: DataFrame, location: str, replace: bool = True) -> None:
+    """Write rows as CSV files that each begin with a header. Without ``replace``, the location must be new."""
+    writer = rows.write.mode("overwrite" if replace else "errorifexists")
+    writer.options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT).csv(location)
 
 
 def read_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
