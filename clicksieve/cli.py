@@ -78,7 +78,7 @@ def detect(arguments: Namespace) -> None:
 
 def export(arguments: Namespace) -> None:
     """Export a table that a job wrote, such as the predictions, to a new folder of CSV files."""
-    export_csv(_warehouse(arguments).table(arguments.table).read(), arguments.folder, replace=False)
+    export_csv(_warehouse(arguments).table(arguments.table).read(), arguments.folder)
 
 
 def block(arguments: Namespace) -> None:
@@ -87,6 +87,12 @@ def block(arguments: Namespace) -> None:
     _show(block_list(predictions, arguments.size).orderBy("rank_no"), arguments.size)
 
 
+def unused(arguments: Namespace) -> None:
+    """List the folders of superseded table versions, which may be removed while no job is running."""
+    for folder in _warehouse(arguments).unused_folders():
+        print(folder)
+
+
 def watch(arguments: Namespace) -> None:
     """Process files as they arrive in a folder, going on from where the last run stopped."""
     warehouse = _warehouse(arguments)
@@ -117,6 +123,7 @@ def queries(arguments: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clicksieve", description=__doc__)
     parser.add_argument("--warehouse", help="folder of the stored tables; by default the session's warehouse folder")
+    parser.add_argument("--database", help="catalog database in which to offer predictions and reports as views")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], **positionals: dict) -> ArgumentParser:
@@ -137,6 +144,7 @@ def _parser() -> ArgumentParser:
     add(detect, csv=csv)
     add(export, table={}, folder={})
     add(block, table=predictions).add_argument("--size", type=int, default=SHOWN_ROWS)
+    add(unused)
     watcher = add(watch, stream={"choices": [*_PLAIN_STREAMS, *_MODEL_STREAMS]}, inbox={})
     watcher.add_argument("--model", help="the model's folder; by default the one that submissions train")
     watcher.add_argument("--once", action="store_true", help="stop when the files that are there now are done")
@@ -157,7 +165,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse)
+    return Warehouse(build_session(), arguments.warehouse, arguments.database)
 
 
 def _show(rows: DataFrame, limit: int = SHOWN_ROWS) -> None:

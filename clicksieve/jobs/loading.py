@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from clicksieve.operators.parsing import ParsedLines
 from clicksieve.schema import LINE_NO, Layout
 from clicksieve.session import map_concurrently, run_concurrently
-from clicksieve.sources.csv_files import export_csv, read_export, read_uploads
+from clicksieve.sources.csv_files import read_uploads
 from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.tables import Batch
 from clicksieve.sources.warehouse import Warehouse
@@ -49,9 +49,8 @@ def append_lines(warehouse: Warehouse, lines: ParsedLines, table_name: str, batc
 
 def export_table(warehouse: Warehouse, layout: Layout, table_name: str) -> DataFrame:
     """Export a whole click table as CSV in its layout, replacing its earlier export, and return the export's rows."""
-    location = warehouse.export_location(layout, table_name)
-    export_csv(warehouse.click_table(layout, table_name).read().select(*layout.fields), location)
-    return read_export(warehouse.spark, location, layout.schema)
+    clicks = warehouse.click_table(layout, table_name).read().select(*layout.fields)
+    return warehouse.export(layout, table_name).replace(clicks)
 
 
 def load_upload(warehouse: Warehouse, upload: Upload) -> LoadReport:

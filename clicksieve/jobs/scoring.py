@@ -63,7 +63,7 @@ def publish(scored: DataFrame, table: StoredTable) -> DataFrame:
     Every run stages in a folder of its own, so one that a killed run left behind is in nobody's way.
     """
     predictions = scored.select(*PREDICTION_COLUMNS)
-    with files.temporary_folder(table.spark, table.location, "staging") as staging:
+    with files.OwnFolder(table.spark, table.location, "staging") as staging:
         export_csv(predictions, staging)
         return table.replace(read_export(table.spark, staging, predictions.schema))
 

@@ -146,7 +146,7 @@ def rank_features(clicks: DataFrame, seed: int = PRODUCTION_SEED) -> DataFrame:
     balanced, features = run_concurrently(
         spark, lambda: downsample(LabelledRows.of(clicks), seed), lambda: model_features(clicks)
     )
-    importances = PRODUCTION_FOREST.fit(training_set(balanced, features)).classifier.featureImportances
+    importances = PRODUCTION_FOREST.fit(training_set(balanced, features)).classifiers[0].featureImportances
     ranked = sorted(zip(MODEL_FEATURES, importances.toArray()), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, balanced.counts.total, share, rank_no) for rank_no, (name, share) in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, n_train bigint, importance double, rank_no bigint")

@@ -22,7 +22,9 @@ EXAMPLE_ID = "example_id"
 
 # Bagging leaves all eight examples of a row out of a tree about once in 3,000 trees.
 EXAMPLES_PER_ROW = 8
-SINGLE_TASK_ROWS = 4_000
+
+MIN_TASK_ROWS = 200_000
+MAX_TASK_ROWS = 2_000_000
 
 
 class Model(Protocol):
@@ -60,8 +62,8 @@ class TrainingSet:
             (F.col(COPIES) / shares).alias(WEIGHT),
             F.xxhash64(*features, LABEL, "_share_no").alias(EXAMPLE_ID),
         )
-        # Every task of a tree learner ships histograms of a fixed size, so tasks grow in both number and size.
-        tasks = max(1, math.ceil(math.sqrt(size / SINGLE_TASK_ROWS)))
+        # Every task of a tree learner ships a histogram for every node, so tasks grow in both number and size.
+        tasks = math.ceil(max(2, math.sqrt(size / MIN_TASK_ROWS), size / MAX_TASK_ROWS))
         ordered = examples.repartition(tasks, EXAMPLE_ID).sortWithinPartitions(EXAMPLE_ID)
         return cls(checkpoint(assembler(features).transform(ordered)), tuple(features), size)
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +76,11 @@ class Forest:
     @classmethod
     def from_pipeline(cls, spark: SparkSession, fitted: FittedPipeline) -> Forest:
         """Take the nodes from Spark ML's saved form, the only public place that has their class counts."""
+        if [type(classifier) for classifier in fitted.classifiers] != [RandomForestClassificationModel]:
+            raise ValueError("a pipeline goes into service only if it has an assembler and one random forest")
         with scratch_scope(spark):
             folder = scratch_path(spark, "forest")
-            fitted.classifier.save(folder)
+            fitted.classifiers[0].save(folder)
             rows = spark.read.schema(_SPARK_ML_NODE_SCHEMA).parquet(f"{folder}/data").limit(MAX_NODES + 1).collect()
         if len(rows) > MAX_NODES:
             raise ValueError(f"a forest in service may have at most {MAX_NODES} nodes")
@@ -103,7 +106,7 @@ class Forest:
         if files.exists(spark, f"{location}/stages"):
             raise FileExistsError(f"{location} holds a Spark ML pipeline; save the forest to a folder of its own")
         rows = self.to_frame(spark).withColumn("feature_order", F.lit(list(self.features)))
-        with files.temporary_folder(spark, location, "_staging") as staging:
+        with files.OwnFolder(spark, location, "_staging") as staging:
             rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staging)
             files.swap_in(spark, files.last_match(spark, staging, "part-*"), f"{location}/{MODEL_FILE}")
 

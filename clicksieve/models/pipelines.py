@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -10,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from clicksieve.models.base import VECTOR, WEIGHT, TrainingSet, assembler, with_prediction
-from clicksieve.schema import LABEL, PREDICTION
+from clicksieve.schema import LABEL
+from clicksieve.session import map_concurrently
 
 # The deepest tree that Spark ML can grow.
 FULL_DEPTH = 30
@@ -19,7 +21,10 @@ TREE_BINS = 64
 
 @dataclass(frozen=True)
 class FittedPipeline:
-    """A fitted assembler and classifier. ``pipeline`` is saved and loaded like any Spark ML model."""
+    """An assembler and the classifiers whose probabilities are averaged.
+
+    ``pipeline`` is saved and loaded like any Spark ML model.
+    """
 
     pipeline: PipelineModel
 
@@ -28,41 +33,69 @@ class FittedPipeline:
         return tuple(self.pipeline.stages[0].getInputCols())
 
     @property
-    def classifier(self) -> spark_ml.ProbabilisticClassificationModel:
-        return self.pipeline.stages[-1]
+    def classifiers(self) -> list[spark_ml.ProbabilisticClassificationModel]:
+        return self.pipeline.stages[1:]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        outputs = self.pipeline.transform(rows).drop(PREDICTION)
-        probability = vector_to_array(outputs["probability"])[1]
-        return with_prediction(outputs, probability).drop(VECTOR, "rawPrediction", "probability")
+        outputs = self.pipeline.transform(rows)
+        chances = [vector_to_array(outputs[classifier.getProbabilityCol()])[1] for classifier in self.classifiers]
+        return with_prediction(outputs, sum(chances) / len(chances)).drop(*set(outputs.columns) - set(rows.columns))
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One tree, split by Gini impurity."""
+    """One tree, grown until no split lowers the Gini impurity. Sibling leaves that predict alike become one.
+
+    A fully grown tree gets larger with its training set. ``min_leaf_share`` bounds it at the inverse of that
+    many leaves.
+    """
 
     depth: int = FULL_DEPTH
     bins: int = TREE_BINS
+    min_leaf_share: float = 0.0
     seed: int = 27
 
     def fit(self, training: TrainingSet) -> FittedPipeline:
-        return _fit(spark_ml.DecisionTreeClassifier(maxDepth=self.depth, maxBins=self.bins, seed=self.seed), training)
+        estimator = spark_ml.DecisionTreeClassifier(
+            maxDepth=self.depth, maxBins=self.bins, minWeightFractionPerNode=self.min_leaf_share, seed=self.seed
+        )
+        return _fit([estimator], training)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bagged trees whose leaf shares are averaged."""
+    """Bagged trees whose leaf shares are averaged.
+
+    Deep trees cost their nodes times the tasks that share the rows. So the forest grows as equally large
+    ``groves`` side by side, which keeps a cluster busy with few tasks per grove.
+    """
 
     trees: int = 50
     depth: int = FULL_DEPTH
     bins: int = TREE_BINS
+    min_leaf_share: float = 0.0
+    groves: int = 5
     seed: int = 27
 
+    def __post_init__(self):
+        if not 0 < self.groves <= self.trees or self.trees % self.groves:
+            raise ValueError(f"{self.trees} trees do not make {self.groves} equally large groves")
+
     def fit(self, training: TrainingSet) -> FittedPipeline:
-        estimator = spark_ml.RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed
-        )
-        return _fit(estimator, training)
+        estimators = [
+            spark_ml.RandomForestClassifier(
+                numTrees=self.trees // self.groves,
+                maxDepth=self.depth,
+                maxBins=self.bins,
+                minWeightFractionPerNode=self.min_leaf_share,
+                # Spark ML adds the task's number to the seed, so the groves' seeds must lie far apart.
+                seed=self.seed + grove * 2**32,
+                # Rows then remember their node, and the growing trees need not be sent to every task.
+                cacheNodeIds=self.depth == FULL_DEPTH,
+            )
+            for grove in range(self.groves)
+        ]
+        return _fit(estimators, training)
 
 
 @dataclass(frozen=True)
@@ -73,12 +106,17 @@ class LogisticRegression:
 
     def fit(self, training: TrainingSet) -> FittedPipeline:
         # Spark ML averages the loss, so its penalty has to shrink with the number of rows.
-        return _fit(spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size)), training)
+        return _fit([spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size))], training)
+
 
+PRODUCTION_FOREST = RandomForest(trees=10, depth=5, bins=500, groves=1, seed=1)
 
-PRODUCTION_FOREST = RandomForest(trees=10, depth=5, bins=500, seed=1)
 
+def _fit(estimators: Sequence[Estimator], training: TrainingSet) -> FittedPipeline:
+    def fit(no: int) -> spark_ml.ProbabilisticClassificationModel:
+        classifier = estimators[no].setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(examples)
+        return classifier.setProbabilityCol(f"probability_{no}").setRawPredictionCol("").setPredictionCol("")
 
-def _fit(estimator: Estimator, training: TrainingSet) -> FittedPipeline:
-    classifier = estimator.setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(training.examples)
-    return FittedPipeline(PipelineModel([assembler(training.features), classifier]))
+    examples = training.examples
+    classifiers = map_concurrently(examples.sparkSession, fit, range(len(estimators)))
+    return FittedPipeline(PipelineModel([assembler(training.features), *classifiers]))

@@ -96,7 +96,8 @@ def downsample_by_chance(clicks: LabelledRows, seed: int, identity: Sequence[Col
     """
     counts = clicks.counts
     chance = counts.positives / max(counts.negatives, 1)
-    return clicks.rows.where((F.col(LABEL) == 1) | (random_fraction(seed, "keep", *identity) < chance))
+    draw = random_fraction(seed, "keep", *clicks.rows.columns, *identity)
+    return clicks.rows.where((F.col(LABEL) == 1) | (draw < chance))
 
 
 def draw_with_replacement(counted: DataFrame, key: Sequence[str], population: int, draws: int, seed: int) -> DataFrame:

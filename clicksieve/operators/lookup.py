@@ -25,7 +25,7 @@ def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_ro
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per integer key: the key, its values and how many clicks have it."""
+    """A stored table of at most ``size`` rows, one per integer key, with its values and how many clicks have it."""
 
     table: DataFrame
     keys: tuple[str, ...]

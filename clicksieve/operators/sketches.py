@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.calendar import click_date
 from clicksieve.functions.numbers import random_index
-from clicksieve.operators.lookup import join_unique
+from clicksieve.operators.lookup import FREQUENCY, Lookup
 from clicksieve.sources.scratch import materialize
 
 COUNT_MIN_DEPTH = 3
@@ -31,20 +31,17 @@ def with_estimated_counts(clicks: DataFrame, key_sets: Mapping[str, tuple[str, .
     if not 0 < error < 1:
         raise ValueError(f"error must lie between 0 and 1, not {error}")
     width = math.ceil(COUNT_MIN_MISS_CHANCE ** (-1 / COUNT_MIN_DEPTH) / error)
-    levels = [(f"_{name}_{level}", keys) for name, keys in key_sets.items() for level in range(COUNT_MIN_DEPTH)]
-    counters = {
-        level: no * width + random_index(no, "counter", width, *keys) for no, (level, keys) in enumerate(levels)
-    }
-
-    hits = clicks.select(F.explode(F.array(*counters.values())).alias("_counter"))
-    sketch = materialize(hits.groupBy("_counter").count())
-    sketch_rows = sketch.count()
+    levels = [keys for keys in key_sets.values() for _ in range(COUNT_MIN_DEPTH)]
+    counters = [random_index(no, "counter", width, *keys) for no, keys in enumerate(levels)]
+
+    hits = clicks.select(F.posexplode(F.array(*counters)).alias("level", "_counter"))
+    sketch = materialize(hits.groupBy("level", "_counter").agg(F.count("*").alias(FREQUENCY)))
     read = clicks
-    for level, counter in counters.items():
-        values = sketch.withColumnRenamed("count", level)
-        read = join_unique(read.withColumn("_counter", counter), values, ["_counter"], sketch_rows)
+    for no, counter in enumerate(counters):
+        level = sketch.where(F.col("level") == no).select("_counter", FREQUENCY, F.col(FREQUENCY).alias(f"_hits_{no}"))
+        read = Lookup(level, ("_counter",), size=width).attach(read.withColumn("_counter", counter))
     estimates = [
-        F.least(*(level for level, counted in levels if set(counted) <= set(keys))).alias(name)
+        F.least(*(f"_hits_{no}" for no, counted in enumerate(levels) if set(counted) <= set(keys))).alias(name)
         for name, keys in key_sets.items()
     ]
     return read.select(*clicks.columns, *estimates)
@@ -65,10 +62,11 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
         .groupBy((F.spark_partition_id() % SKETCH_SHARDS).alias("shard"))
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"), F.count("*").alias("clicks"))
     )
-    merged = shards.agg(
+    # An aggregate without a key would also make sketches of empty partitions, and Spark cannot merge those.
+    merged = shards.groupBy(F.lit("all").alias("shard")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("clicks").alias("total_clicks")
     )
-    estimates = merged.where("total_clicks > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {reportable})) AS (`{column}`, clicks)", "total_clicks"
     )
     return estimates.where(F.col("clicks") >= 0.75 * share * F.col("total_clicks"))

@@ -11,7 +11,7 @@ from clicksieve.operators.stacking import stack
 from clicksieve.plans.inputs import output_warehouse, submissions, upload_locations, uploaded_files
 from clicksieve.schema import LAYOUTS, SCORE_LAYOUT, SOURCE_FILE, TRAIN_LAYOUT, Layout
 from clicksieve.session import small_frame
-from clicksieve.sources.csv_files import export_csv, read_export_lines, read_uploads
+from clicksieve.sources.csv_files import read_export_lines, read_uploads
 from clicksieve.sources.datasets import read_archive, read_dataset
 
 
@@ -60,9 +60,9 @@ def upload_append_export(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def table_export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the labelled log as CSV, and return each exported line with the values read back from it."""
-    location = output_warehouse(spark, output_dir).export_location(TRAIN_LAYOUT, "train_clicks")
-    export_csv(read_dataset(spark, data_dir, "train_clicks"), location)
-    return read_export_lines(spark, location, TRAIN_LAYOUT.schema)
+    export = output_warehouse(spark, output_dir).export(TRAIN_LAYOUT, "train_clicks")
+    export.replace(read_dataset(spark, data_dir, "train_clicks"))
+    return read_export_lines(spark, export.folders(), TRAIN_LAYOUT.schema)
 
 
 def _parse_files(spark: SparkSession, data_dir: str, layout: Layout, output_dir: str | None) -> DataFrame:

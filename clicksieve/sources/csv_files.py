@@ -54,18 +54,17 @@ def parse_scanned(scanned: DataFrame, layout: Layout, upload_id: int | None = No
     return ParsedLines(_number_lines(read_fields(scanned, layout), upload_id), layout)
 
 
-def export_csv(rows: DataFrame, location: str, replace: bool = True) -> None:
-    """Write rows as CSV files that each begin with a header. Without ``replace``, the location must be new."""
-    writer = rows.write.mode("overwrite" if replace else "errorifexists")
-    writer.options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT).csv(location)
+def export_csv(rows: DataFrame, location: str) -> None:
+    """Write rows to a new folder, as CSV files that each begin with a header."""
+    rows.write.options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT).csv(location)
 
 
-def read_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, location: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export back with the schema of its table. A damaged line fails the read."""
     return spark.read.schema(schema).options(header=True, mode="FAILFAST").csv(location)
 
 
-def read_export_lines(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def read_export_lines(spark: SparkSession, location: str | list[str], schema: StructType) -> DataFrame:
     """Like ``read_export`` for a table of numbers and times, with the text of each row's line beside it."""
     lines = spark.read.text(location).toDF("line").where(F.col("line") != ",".join(schema.names))
     values = F.from_csv("line", schema.toDDL(), {"mode": "FAILFAST"})

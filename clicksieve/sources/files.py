@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A new folder below ``parent``, the only kind of path that the library ever removes.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = unique_child(parent, prefix)
+        self.name = self.path.rpartition("/")[2]
+        self._system, self._hadoop_path = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> str:
+        """Create the folder, have it removed when the application ends, and return its path."""
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
+        return self.path
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
+
 def unique_child(parent: str, prefix: str) -> str:
     """A path below ``parent`` that no other run uses."""
     return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with its file system, which means the same in every application."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -84,26 +115,6 @@ def swap_in(spark: SparkSession, source: str, target: str) -> None:
     context.rename(_resolve(spark, source)[1], target_path, options)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new folder below ``parent`` that is removed when the block ends."""
-    folder = unique_child(parent, prefix)
-    system, path = _resolve(spark, folder)
-    try:
-        yield folder
-    finally:
-        system.delete(path, True)
-
-
-def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
-    """A new folder below ``parent`` that is removed when the application ends."""
-    folder = unique_child(parent, prefix)
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
-
-
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            folder = files.folder_until_exit(spark, tempfile.gettempdir(), "clicksieve")
+            folder = files.OwnFolder(spark, tempfile.gettempdir(), "clicksieve").remove_at_exit()
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
         return folder
@@ -45,7 +45,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block when it ends, so that loops and streams do not pile it up."""
-    with files.temporary_folder(spark, _current_folder(spark), "scope") as folder:
+    with files.OwnFolder(spark, _current_folder(spark), "scope") as folder:
         token = _scope_folder.set(folder)
         try:
             yield
@@ -98,4 +98,4 @@ def _current_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.folder_until_exit(spark, parent, "clicksieve")
+    return files.OwnFolder(spark, parent, "clicksieve").remove_at_exit()

@@ -1,8 +1,10 @@
-"""Parquet tables that a stopped job never leaves half-written.
+"""Tables that a stopped job never leaves half-written.
 
-Spark writes each change to a folder of its own, and a small commit file then names the folders that make
-up the table. Until that file appears readers see the earlier rows. The same file records which batches the
-table holds, so repeating a batch changes nothing. A table has one writer at a time.
+Spark writes each change to a new folder, and a small commit file then names the folders that make up the
+table. Until that file appears readers see the earlier rows. The same file records which batches the table
+holds, so repeating a batch changes nothing. A table has one writer at a time.
+
+A writer clears away its own superseded folders. Those of earlier runs stay, and ``unused_folders`` lists them.
 """
 
 from __future__ import annotations
@@ -10,17 +12,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicksieve.sources import files
+from clicksieve.sources.csv_files import export_csv, read_export
 
 MAX_PARTS = 8
 UPLOAD_SOURCE = "upload"
 
+_PART_PREFIX = "part"
+
 
 class Batch(NamedTuple):
     """Names one delivery of rows: an upload, or a micro-batch of a stream."""
@@ -39,7 +43,7 @@ class _Commit:
 
     version: int = 0
     schema: dict | None = None
-    parts: list[int] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
     batches: dict[str, list[list[int]]] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
@@ -55,15 +59,21 @@ class _Commit:
 
 
 class StoredTable:
-    """A table that is appended to or replaced in one step. With a ``schema``, it reads as empty until written."""
+    """A Parquet table that is appended to or replaced in one step.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    With a ``schema``, it reads as empty until written. With a ``view``, the catalog view of that name follows
+    every change, so that dashboards can read the table in plain SQL.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str | None = None, view: str | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
-
-    def exists(self) -> bool:
-        return self._latest().version > 0
+        self.view = view
+        self._last_seen = _Commit()
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     def holds(self, batch: Batch) -> bool:
         """Whether this batch has been applied."""
@@ -89,16 +99,31 @@ class StoredTable:
         self._write(self._latest(), rows, None, kept_parts=[])
         return self.read()
 
-    def _write(self, commit: _Commit, rows: DataFrame, batch: Batch | None, kept_parts: list[int]) -> None:
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows now."""
+        return [self._part_path(part) for part in self._latest().parts]
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished folders. They may be removed while no job is writing to the table."""
+        parts = {name for name in files.list_names(self.spark, self.location) if name.startswith(_PART_PREFIX)}
+        return [self._part_path(part) for part in sorted(parts.difference(self._latest().parts))]
+
+    def _write(self, commit: _Commit, rows: DataFrame, batch: Batch | None, kept_parts: list[str]) -> None:
         if kept_parts:
             self._require_same_columns(commit, rows)
-        # Folders outside the current version are written over, so superseded rows do not accumulate.
-        live = set(commit.parts)
-        part = next(number for number in count() if number not in live)
-        rows.write.mode("overwrite").parquet(self._part_path(part))
-        version = commit.version + 1
-        successor = _Commit(version, rows.schema.jsonValue(), [*kept_parts, part], commit.batches_with(batch))
-        files.create_text(self.spark, f"{self.location}/_commits/{version:012d}.json", json.dumps(asdict(successor)))
+        folder = files.OwnFolder(self.spark, self.location, _PART_PREFIX)
+        self._own_folders[folder.name] = folder
+        self._save(rows, folder.path)
+        parts = [*kept_parts, folder.name]
+        successor = _Commit(commit.version + 1, rows.schema.jsonValue(), parts, commit.batches_with(batch))
+        files.create_text(self.spark, self._commit_path(successor.version), json.dumps(asdict(successor)))
+        self._last_seen = successor
+        if self.view:
+            pattern = f"{files.qualified(self.spark, self.location)}/{{{','.join(parts)}}}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * FROM parquet.{quoted(pattern)}")
+        # The version just superseded stays for readers that are in the middle of it.
+        for name in self._own_folders.keys() - {*commit.parts, *parts}:
+            self._own_folders.pop(name).remove()
 
     def _require_same_columns(self, commit: _Commit, rows: DataFrame) -> None:
         stored, offered = StructType.fromJson(commit.schema).simpleString(), rows.schema.simpleString()
@@ -106,17 +131,38 @@ class StoredTable:
             raise ValueError(f"the table at {self.location} holds {stored} and cannot take {offered}")
 
     def _latest(self) -> _Commit:
-        path = files.last_match(self.spark, f"{self.location}/_commits", "*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, path))) if path else _Commit()
+        if files.exists(self.spark, self._commit_path(self._last_seen.version + 1)):
+            path = files.last_match(self.spark, f"{self.location}/_commits", "*.json")
+            self._last_seen = _Commit(**json.loads(files.read_text(self.spark, path)))
+        return self._last_seen
 
-    def _read_parts(self, commit: _Commit, parts: list[int]) -> DataFrame:
+    def _read_parts(self, commit: _Commit, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema) if commit.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self.spark.read.schema(schema).parquet(*map(self._part_path, parts))
+        return self._scan([self._part_path(part) for part in parts], schema)
 
-    def _part_path(self, part: int) -> str:
-        return f"{self.location}/part-{part}"
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _part_path(self, part: str) -> str:
+        return f"{self.location}/{part}"
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:012d}.json"
+
+
+class CsvExport(StoredTable):
+    """A table kept as CSV files with headers. An export that fails leaves the earlier one in place."""
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        export_csv(rows, folder)
+
+    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        return read_export(self.spark, folders, schema)
 
 
 class MergedTable(StoredTable):
@@ -162,7 +208,7 @@ class MergedTable(StoredTable):
             rows = self.combine(self._read_parts(commit, folded).unionByName(rows))
         self._write(commit, rows, batch, kept)
 
-    def _parts_to_keep(self, parts: list[int]) -> list[int]:
+    def _parts_to_keep(self, parts: list[str]) -> list[str]:
         """All parts while they are few; after that, the leading ones that outweigh everything newer."""
         if len(parts) < self.max_parts:
             return parts
@@ -171,3 +217,8 @@ class MergedTable(StoredTable):
         while kept < len(parts) - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         return parts[:kept]
+
+
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`{}`".format(name.replace("`", "``"))

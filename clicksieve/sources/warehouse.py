@@ -9,24 +9,37 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clicksieve.schema import QUARANTINE_SCHEMA, UPLOAD, Layout, schema_of
-from clicksieve.sources.tables import MergedTable, StoredTable
+from clicksieve.schema import LAYOUTS, QUARANTINE_SCHEMA, UPLOAD, Layout, schema_of
+from clicksieve.sources import files
+from clicksieve.sources.tables import CsvExport, MergedTable, StoredTable, quoted
+
+_TABLE_AREAS = (
+    "tables",
+    "merged",
+    *(f"{area}/{layout.name}" for area in ("clicks", "quarantine", "exports") for layout in LAYOUTS),
+)
 
 
 class Warehouse:
-    """Maps names to locations below one root, by default the session's warehouse folder."""
+    """Maps names to locations below one root, by default the session's warehouse folder.
+
+    With a ``database``, predictions, reports and the other results of ``table`` are also views in it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.database = database
+        self._opened: dict[str, StoredTable] = {}
 
     def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self._location("tables", name), schema)
+        view = f"{self.database}.{quoted(folder_name(name).replace('-', '_'))}" if self.database else None
+        return self._open(StoredTable(self.spark, self._location("tables", name), schema, view))
 
     def merged_table(
         self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> MergedTable:
-        return MergedTable(self.spark, self._location("tables", name), schema, combine)
+        return MergedTable(self.spark, self._location("merged", name), schema, combine)
 
     def click_table(self, layout: Layout, name: str) -> StoredTable:
         """A table that users load files into. Each layout has names of its own, apart from the jobs' tables."""
@@ -36,8 +49,9 @@ class Warehouse:
         """The lines that could not be loaded into the click table of that name."""
         return StoredTable(self.spark, self._location(f"quarantine/{layout.name}", name), QUARANTINE_SCHEMA)
 
-    def export_location(self, layout: Layout, name: str) -> str:
-        return self._location(f"exports/{layout.name}", name)
+    def export(self, layout: Layout, name: str) -> StoredTable:
+        """The latest CSV export of the click table of that name."""
+        return self._open(CsvExport(self.spark, self._location(f"exports/{layout.name}", name)))
 
     def stream_location(self, name: str) -> str:
         return self._location("streams", name)
@@ -50,6 +64,21 @@ class Warehouse:
     def journal_location(self) -> str:
         return f"{self.root}/submissions"
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more, for the storage's own clean-up to remove."""
+        return [
+            folder
+            for area in _TABLE_AREAS
+            for name in files.list_names(self.spark, f"{self.root}/{area}")
+            for folder in StoredTable(self.spark, f"{self.root}/{area}/{name}").unused_folders()
+        ]
+
+    def _open(self, table: StoredTable) -> StoredTable:
+        """Keep one writer per table, since each clears away only the folders that it wrote itself."""
+        opened = self._opened.setdefault(table.location, table)
+        opened.schema = table.schema or opened.schema
+        return opened
+
     def _location(self, area: str, name: str) -> str:
         return f"{self.root}/{area}/{folder_name(name)}"
 
