@@ -53,7 +53,8 @@ def train(arguments: Namespace) -> None:
 def score(arguments: Namespace) -> None:
     """Score unlabelled CSV files and replace the predictions table."""
     warehouse = _warehouse(arguments)
-    table = score_files(warehouse.spark, arguments.csv, arguments.model, arguments.table, warehouse, arguments.strict)
+    options = {"strict": arguments.strict, "count_bits": arguments.count_bits}
+    table = score_files(warehouse.spark, arguments.csv, arguments.model, arguments.table, warehouse, **options)
     print(f"published {table.count()} predictions to {arguments.table}")
 
 
@@ -136,8 +137,10 @@ def _parser() -> ArgumentParser:
     csv, model = {"help": "a CSV file or a folder of them"}, {"help": "the model's folder"}
     upload_id = {"type": int, "help": "a number for this upload; repeating it never loads the file twice"}
     predictions = {"nargs": "?", "default": PREDICTIONS_TABLE}
-    for job in (add(train, csv=csv, model=model), add(score, csv=csv, model=model, table=predictions)):
+    trainer, scorer = add(train, csv=csv, model=model), add(score, csv=csv, model=model, table=predictions)
+    for job in (trainer, scorer):
         job.add_argument("--strict", action="store_true", help="fail if any line is rejected")
+    scorer.add_argument("--count-bits", type=int, help="wrap counts to this width, for a model trained on such counts")
     submission = add(submit, upload_id=upload_id, mode={"choices": MODE_LAYOUTS}, csv=csv, table={})
     submission.add_argument("--initial-model", help="the model that scores until a submission has trained one")
     add(load, upload_id=upload_id, layout={"choices": _LAYOUTS}, csv=csv, table={})

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.models.base import Model
 from clicksieve.models.forest import Forest
+from clicksieve.operators.counts import wrap_counts
 from clicksieve.operators.features import with_model_features
 from clicksieve.operators.parsing import require_none_rejected
-from clicksieve.schema import CODES, PREDICTION, PREDICTION_COLUMNS, SCORE_LAYOUT, UPLOAD, schema_of
+from clicksieve.schema import CODES, LABEL, PREDICTION, PREDICTION_COLUMNS, SCORE_LAYOUT, UPLOAD, schema_of
 from clicksieve.sources import files
 from clicksieve.sources.csv_files import export_csv, read_export, read_uploads
 from clicksieve.sources.scratch import materialize_by
@@ -26,14 +27,34 @@ _PRECEDENCE = (UPLOAD, "click_time", "ip", *CODES)
 _CURRENT_COLUMNS = (*SCORE_LAYOUT.fields, UPLOAD, PREDICTION, "times_sent")
 
 
+def score_batch(clicks: DataFrame, model: Model, by: Sequence[str] = (), count_bits: int | None = None) -> DataFrame:
+    """Score complete clicks, taking the counts within the batch, apart for each value of ``by``.
+
+    A model that was trained on counts wrapped to ``count_bits`` bits must be given such counts.
+    """
+    features = with_model_features(clicks, by)
+    return model.predict(wrap_counts(features, count_bits) if count_bits else features)
+
+
 def score_uploads(clicks: DataFrame, model: Model) -> DataFrame:
-    """Score complete clicks, taking the counts within each upload. All uploads share one plan."""
-    return model.predict(with_model_features(clicks, by=[UPLOAD]))
+    """Score each upload as a batch of its own. All uploads share one plan."""
+    return score_batch(clicks, model, by=[UPLOAD])
 
 
-def score_and_publish(clicks: DataFrame, model: Model, table: StoredTable) -> DataFrame:
-    """Score complete clicks as one batch and publish them."""
-    return publish(model.predict(with_model_features(clicks)), table)
+def wrapping_impact(clicks: DataFrame, model: Model, count_bits: int) -> DataFrame:
+    """What wrapping the counts does to a labelled batch, by how many of a click's counts it changes.
+
+    Gives the clicks and downloads, how many predictions change, and how many are right with either kind of counts.
+    """
+    whole = score_batch(clicks, model).withColumnRenamed(PREDICTION, "_whole")
+    both = model.predict(wrap_counts(whole, count_bits))
+    return both.groupBy("wrapped_counts").agg(
+        F.count("*").alias("clicks"),
+        F.sum(LABEL).alias("downloads"),
+        F.count_if(F.col("_whole") != F.col(PREDICTION)).alias("changed_predictions"),
+        F.count_if(F.col("_whole") == F.col(LABEL)).alias("right_if_whole"),
+        F.count_if(F.col(PREDICTION) == F.col(LABEL)).alias("right_if_wrapped"),
+    )
 
 
 def score_files(
@@ -43,6 +64,7 @@ def score_files(
     table_name: str = PREDICTIONS_TABLE,
     warehouse: Warehouse | None = None,
     strict: bool = False,
+    count_bits: int | None = None,
 ) -> DataFrame:
     """Score unlabelled CSV files, taken as one batch, and return the replaced predictions table.
 
@@ -54,7 +76,7 @@ def score_files(
     rejected = warehouse.table(f"{table_name}_quarantine").replace(lines.rejected())
     if strict:
         require_none_rejected(rejected)
-    return score_and_publish(lines.good(), model, warehouse.table(table_name))
+    return publish(score_batch(lines.good(), model, count_bits=count_bits), warehouse.table(table_name))
 
 
 def publish(scored: DataFrame, table: StoredTable) -> DataFrame:

@@ -92,17 +92,19 @@ def training_set(balanced: LabelledRows, features: FeatureSet) -> TrainingSet:
     return TrainingSet.of(LabelledRows(features.attach(balanced.rows), balanced.counts), MODEL_FEATURES)
 
 
-def train(clicks: DataFrame, learner: Learner, seed: int, identity: Sequence[str] = ()) -> TrainingRun:
+def train(clicks: DataFrame, learner: Learner, seed: int) -> TrainingRun:
     """Hold out a quarter of the complete clicks, fit on the downsampled rest, and report the hard AUC."""
-    data = PreparedClicks.of(clicks, seed, identity)
+    data = PreparedClicks.of(clicks, seed)
     return TrainingRun.evaluate(data, learner.fit(data.training_set()))
 
 
 def train_and_save(clicks: DataFrame, model_location: str, identity: Sequence[str] = ()) -> TrainingRun:
     """Train the production forest and, as the last step, let it replace the stored model."""
     spark = clicks.sparkSession
-    run = train(clicks, PRODUCTION_FOREST, PRODUCTION_SEED, identity)
-    Forest.from_pipeline(spark, run.model).save(spark, model_location)
+    data = PreparedClicks.of(clicks, PRODUCTION_SEED, identity)
+    forest = Forest.from_pipeline(spark, PRODUCTION_FOREST.fit(data.training_set()))
+    run = TrainingRun.evaluate(data, forest)
+    forest.save(spark, model_location)
     return run
 
 

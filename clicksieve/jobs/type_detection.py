@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clicksieve.functions.fields import READERS, is_blank, read_number, read_time, split_fields, strip_field
+from clicksieve.functions.fields import is_blank, read_number, read_time, split_fields, strip_field
 from clicksieve.operators.lookup import join_unique
 from clicksieve.schema import LINE_NO, UPLOAD
 from clicksieve.session import map_concurrently, run_concurrently
@@ -86,7 +86,7 @@ def _one_row_per_field(lines: DataFrame) -> DataFrame:
 def _typed_rows(lines: DataFrame, columns: Sequence[Row]) -> DataFrame:
     def read(column: Row) -> Column:
         field = strip_field(F.col("fields")[column.column_no - 1])
-        return F.nullif(field, F.lit("")) if column.detected_type == "string" else READERS[column.detected_type](field)
+        return F.nullif(field, F.lit("")) if column.detected_type == "string" else field.try_cast(column.detected_type)
 
     typed = lines.select(split_fields(F.col("line")).alias("fields")).select(*map(read, columns))
     return typed.toDF(*_storable_names([column.column_name for column in columns]))

@@ -24,7 +24,7 @@ from clicksieve.models.base import EXAMPLE_ID, VECTOR, WEIGHT, TrainingSet, asse
 from clicksieve.models.pipelines import TREE_BINS
 from clicksieve.schema import LABEL
 from clicksieve.session import map_concurrently
-from clicksieve.sources.scratch import checkpoint
+from clicksieve.sources.scratch import Checkpoints
 
 FULL_ROUNDS = 1000
 PATIENCE = 20
@@ -55,9 +55,10 @@ class BoostedModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         margins = assembler(self.features).transform(rows).withColumn(_MARGIN, F.lit(0.0))
+        checkpoints = Checkpoints()
         for tree_no, tree in enumerate(self.trees):
             if tree_no and tree_no % TREES_PER_PLAN == 0:
-                margins = checkpoint(margins)
+                margins = checkpoints.take(margins)
             margins = _add_tree(margins, tree, self.rate)
         return with_prediction(margins, F.expr(_PROBABILITY)).drop(VECTOR, _MARGIN)
 
@@ -107,11 +108,12 @@ class BoostedTrees:
         if not training.size:
             raise ValueError("boosting needs training rows")
         margins = training.examples.select(EXAMPLE_ID, VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
+        checkpoints = Checkpoints()
         for draw_no in count():
             tree = self._fit_tree(margins, len(training.features), draw_no)
             if tree:
                 yield tree
-                margins = checkpoint(_add_tree(margins, tree, self.rate))
+                margins = checkpoints.take(_add_tree(margins, tree, self.rate))
 
     def _fit_tree(self, margins: DataFrame, feature_count: int, draw_no: int) -> DecisionTreeRegressionModel | None:
         """Fit the Newton step on one draw of rows and features, or return None if no row was drawn."""
@@ -150,6 +152,7 @@ class _LossTracker:
     def __init__(self, examples: DataFrame, rate: float):
         self._margins = examples.select(VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
         self._rate = rate
+        self._checkpoints = Checkpoints()
 
     def advance(self, trees: Sequence[DecisionTreeRegressionModel]) -> list[float]:
         """Add the trees and return the loss after each."""
@@ -158,7 +161,7 @@ class _LossTracker:
         rows = self._margins
         for name, tree in zip(names, trees):
             rows = _add_tree(rows, tree, self._rate).withColumn(name, loss)
-        rows = checkpoint(rows)
+        rows = self._checkpoints.take(rows)
         self._margins = rows.drop(*names)
         class_means = [F.expr(f"sum({WEIGHT} * {name}) / sum({WEIGHT}) AS {name}") for name in names]
         return list(rows.groupBy(LABEL).agg(*class_means).agg(*map(F.avg, names)).first())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.models.base import WEIGHT, TrainingSet, with_prediction
 from clicksieve.schema import LABEL
+from clicksieve.sources.scratch import materialize, scratch_scope
 
 # Tasks receive the loss functions with their closures, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,7 +84,7 @@ class LinearSvm:
 def fit_linear(examples: DataFrame, features: Sequence[str], loss: Loss, cost: float = 1.0) -> LinearModel:
     """Minimise ``cost`` times the weighted loss plus half the squared coefficients of the standardised features.
 
-    ``examples`` has the features, the label and ``weight``, and is read once per step.
+    ``examples`` has the features, the label and ``weight``, and is read twice.
     """
     means, scales = _standardisation(examples, features)
     design = examples.select(
@@ -93,12 +94,18 @@ def fit_linear(examples: DataFrame, features: Sequence[str], loss: Loss, cost: f
         (F.col(WEIGHT) * float(cost)).alias(WEIGHT),
     )
     penalised = np.array([*(1.0 for _ in features), loss.penalises_intercept])
+    with scratch_scope(examples.sparkSession):
+        (*coefficients, intercept), objective = _minimise(materialize(_pack(design)), loss, penalised)
+    return LinearModel(tuple(features), means, scales, coefficients, intercept, objective)
 
+
+def _minimise(blocks: DataFrame, loss: Loss, penalised: np.ndarray) -> tuple[list[float], float]:
+    """The best coefficients and their objective. A step that does not lower the objective is halved."""
     accepted, lowest = np.zeros(len(penalised)), np.inf
     step = np.zeros(len(penalised))
     for _ in range(MAX_PASSES):
         trial = accepted + step
-        total_loss, gradient, hessian = _sum_derivatives(design, loss, trial)
+        total_loss, gradient, hessian = _sum_derivatives(blocks, loss, trial)
         objective = total_loss + (penalised * trial**2).sum() / 2
         if objective >= lowest:
             step /= 2
@@ -107,8 +114,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], loss: Loss, cost: f
         gradient += penalised * trial
         step = -np.linalg.solve(hessian + np.diag(penalised), gradient)
         if -gradient @ step <= RELATIVE_TOLERANCE * objective:
-            *coefficients, intercept = accepted.tolist()
-            return LinearModel(tuple(features), means, scales, coefficients, intercept, float(objective))
+            return accepted.tolist(), float(objective)
     raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
@@ -119,14 +125,34 @@ def _standardisation(examples: DataFrame, features: Sequence[str]) -> tuple[list
     return list(means), list(scales)
 
 
-def _sum_derivatives(design: DataFrame, loss: Loss, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _pack(rows: DataFrame) -> DataFrame:
+    """One compressed ``block`` per Arrow batch. Every pass would otherwise convert each row anew for Python."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, "block binary")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _sum_derivatives(blocks: DataFrame, loss: Loss, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted loss, gradient and Hessian over all rows. Each task returns one fixed-size set of sums."""
     terms = len(coefficients)
     derivatives = loss.derivatives
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 + terms + terms**2)
-        for batch in batches:
+        for batch in _unpack(batches):
             *columns, signs, weights = (column.to_numpy() for column in batch.columns)
             inputs = np.vstack(columns)
             losses, slopes, curvatures = derivatives(signs * (coefficients @ inputs))
@@ -134,6 +160,6 @@ def _sum_derivatives(design: DataFrame, loss: Loss, coefficients: np.ndarray) ->
             sums += np.concatenate([[weights @ losses], inputs @ (weights * signs * slopes), hessian.ravel()])
         yield pa.record_batch([np.arange(len(sums)), sums], names=["position", "value"])
 
-    totals = design.mapInArrow(partial_sums, "position bigint, value double").groupBy("position").sum("value")
+    totals = blocks.mapInArrow(partial_sums, "position bigint, value double").groupBy("position").sum("value")
     sums = np.array([value for _, value in sorted(totals.collect())])
     return sums[0], sums[1 : 1 + terms], sums[1 + terms :].reshape(terms, terms)

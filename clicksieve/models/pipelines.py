@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml import classification as spark_ml
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicksieve.models.base import VECTOR, WEIGHT, TrainingSet, assembler, with_prediction
 from clicksieve.schema import LABEL
@@ -42,6 +43,15 @@ class FittedPipeline:
         return with_prediction(outputs, sum(chances) / len(chances)).drop(*set(outputs.columns) - set(rows.columns))
 
 
+class FittedLogisticRegression(FittedPipeline):
+    """Scores with a plain column expression, which spares every row the making of a vector."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        (model,) = self.classifiers
+        terms = (F.col(name) * float(weight) for name, weight in zip(self.features, model.coefficients.toArray()))
+        return with_prediction(rows, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
 @dataclass(frozen=True)
 class DecisionTree:
     """One tree, grown until no split lowers the Gini impurity. Sibling leaves that predict alike become one.
@@ -106,7 +116,8 @@ class LogisticRegression:
 
     def fit(self, training: TrainingSet) -> FittedPipeline:
         # Spark ML averages the loss, so its penalty has to shrink with the number of rows.
-        return _fit([spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size))], training)
+        estimator = spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size))
+        return FittedLogisticRegression(_fit([estimator], training).pipeline)
 
 
 PRODUCTION_FOREST = RandomForest(trees=10, depth=5, bins=500, groves=1, seed=1)

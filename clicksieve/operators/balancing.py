@@ -13,7 +13,7 @@ from clicksieve.functions.numbers import random_fraction, random_index
 from clicksieve.operators.cleaning import negatives, positives
 from clicksieve.operators.copies import ROW_INDEX, count_copies, index_copies
 from clicksieve.operators.lookup import join_unique
-from clicksieve.operators.tickets import TICKET, deal_tickets, nth_ticket
+from clicksieve.operators.tickets import TICKET, draw_rows, nth_ticket
 from clicksieve.schema import LABEL
 
 logger = logging.getLogger(__name__)
@@ -74,9 +74,13 @@ def downsample(clicks: LabelledRows, seed: int) -> LabelledRows:
 
     Rows that already have tickets, as the training side of a split does, are drawn by those.
     """
-    rows = clicks.rows if TICKET in clicks.rows.columns else deal_tickets(clicks.rows, seed)
-    kept = rows.where(downsample_condition(LabelledRows(rows, clicks.counts)))
-    return balanced(kept.select(*clicks.rows.columns), clicks.counts.positives, "downsampling")
+    rows, counts = clicks.rows, clicks.counts
+    counts.require_rare_positives()
+    if TICKET in rows.columns:
+        kept = rows.where(downsample_condition(clicks))
+    else:
+        kept = positives(rows).unionByName(draw_rows(negatives(rows), counts.positives, counts.negatives, seed))
+    return balanced(kept, counts.positives, "downsampling")
 
 
 def upsample(clicks: LabelledRows, seed: int) -> LabelledRows:

@@ -20,7 +20,10 @@ class FeatureSet:
     counts: CountFeatures
 
     def attach(self, clicks: DataFrame) -> DataFrame:
-        return self.counts.attach(clicks.withColumns(time_fields(self.time_fields)))
+        # Time fields that are no keys come last, so that they widen no shuffle.
+        keys = [name for name in self.time_fields if any(name in lookup.keys for lookup in self.counts.lookups)]
+        counted = self.counts.attach(clicks.withColumns(time_fields(keys)))
+        return counted.withColumns(time_fields(name for name in self.time_fields if name not in keys))
 
 
 def model_features(batch: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> FeatureSet:

@@ -17,10 +17,14 @@ HOT_KEYS_SETTING = "spark.clicksieve.hotKeys"
 DEFAULT_BROADCAST_CELLS = 5_000_000
 DEFAULT_HOT_KEYS = 10_000
 
+# A task holds at most this much of a table in memory, about 60 MB.
+HASH_JOIN_CELLS = 2_000_000
+
 
 def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join a numeric table that has ``table_rows`` rows, one per key, broadcasting it only if it is small."""
-    return rows.join(F.broadcast(table) if _fits_broadcast(table, table_rows) else table, list(keys), "left")
+    side = F.broadcast(table) if _fits_broadcast(table, table_rows) else _for_shuffle_join(table, keys, table_rows)
+    return rows.join(side, list(keys), "left")
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,26 @@ class Lookup:
         cold = self.table.select(
             F.col(self.keys[0]).alias("_salted"), *self.keys[1:], *(F.col(name).alias(f"_{name}") for name in names)
         )
+        salted_keys = ["_salted", *self.keys[1:]]
         is_hot = F.col("_hot").isNotNull()
         salted = F.when(is_hot, F.spark_partition_id()).otherwise(F.col(self.keys[0]))
         joined = (
             rows.join(F.broadcast(hot), list(self.keys), "left")
             .withColumn("_salted", salted)
-            .join(cold.hint("merge"), ["_salted", *self.keys[1:]], "left")
+            .join(_for_shuffle_join(cold, salted_keys, self.size), salted_keys, "left")
         )
         values = [F.when(is_hot, F.col(f"_hot.{name}")).otherwise(F.col(f"_{name}")).alias(name) for name in names]
         return joined.select(*rows.columns, *values)
 
 
+def _for_shuffle_join(table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """Ask for a hash join, which sorts no clicks, if each task's share is small. A merge join can spill."""
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if table_rows * len(table.columns) > tasks * HASH_JOIN_CELLS:
+        return table.hint("merge")
+    return table.repartition(tasks, *keys).hint("shuffle_hash")
+
+
 def _fits_broadcast(table: DataFrame, table_rows: int) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
     return table_rows * len(table.columns) <= limit

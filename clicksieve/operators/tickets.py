@@ -17,8 +17,10 @@ from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
 from clicksieve.sources.scratch import materialize
 
 TICKET = "ticket"
+HIGHEST_TICKET = RANDOM_BITS_RANGE - 1
 
 SEARCH_SLICES = 16_384
+SHORTLIST_DEVIATIONS = 6
 
 
 def deal_tickets(rows: DataFrame, seed: int, identity: Sequence[str] = ()) -> DataFrame:
@@ -29,21 +31,32 @@ def deal_tickets(rows: DataFrame, seed: int, identity: Sequence[str] = ()) -> Da
     """
     if identity:
         return rows.withColumn(TICKET, random_bits(seed, TICKET, *identity))
-    # A hash skips nulls, so without this mask (null, 7) and (7, null) would share a ticket.
-    null_mask = F.expr(" + ".join(f"if(`{name}` IS NULL, {2**bit}, 0)" for bit, name in enumerate(rows.columns)))
-    ticket = random_bits(seed, TICKET, null_mask, *rows.columns, COPY_NO)
-    return materialize(expand_copies(count_copies(rows)).select(*rows.columns, ticket.alias(TICKET)))
+    return materialize(_with_tickets(rows, seed))
+
+
+def draw_rows(rows: DataFrame, n: int, total: int, seed: int, deviations: float = SHORTLIST_DEVIATIONS) -> DataFrame:
+    """Exactly ``n`` of the ``total`` rows, drawn uniformly without replacement.
+
+    Only a shortlist is stored, a few standard ``deviations`` longer than ``n``. Should it fall short, all rows are.
+    """
+    ticketed = _with_tickets(rows, seed)
+    high = min(int((n + deviations * math.sqrt(n)) / total * RANDOM_BITS_RANGE), HIGHEST_TICKET)
+    shortlist = materialize(ticketed.where(F.col(TICKET) <= high))
+    size = shortlist.count()
+    if size < n:
+        shortlist, size, high = materialize(ticketed), total, HIGHEST_TICKET
+    return shortlist.where(F.col(TICKET) <= nth_ticket(shortlist, n, size, high)).drop(TICKET)
 
 
-def nth_ticket(ticketed: DataFrame, n: int, total: int, slices: int = SEARCH_SLICES) -> int:
-    """A value that exactly ``n`` of the ``total`` tickets are at or below.
+def nth_ticket(ticketed: DataFrame, n: int, total: int, high: int = HIGHEST_TICKET, slices: int = SEARCH_SLICES) -> int:
+    """A value that exactly ``n`` of the ``total`` tickets, which go up to ``high``, are at or below.
 
     Each pass counts the tickets in a fixed number of slices and goes on within the slice that holds the
     answer. One pass is enough for millions of rows, and two for a trillion.
     """
     if n <= 0:
         return -1
-    low, high = 0, RANDOM_BITS_RANGE - 1
+    low = 0
     while n < total:
         if low == high:
             raise RuntimeError("two rows drew the same ticket right at the cut; draw again with another seed")
@@ -55,6 +68,13 @@ def nth_ticket(ticketed: DataFrame, n: int, total: int, slices: int = SEARCH_SLI
     return high
 
 
+def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
+    # A hash skips nulls, so without this mask (null, 7) and (7, null) would share a ticket.
+    null_mask = F.expr(" + ".join(f"if(`{name}` IS NULL, {2**bit}, 0)" for bit, name in enumerate(rows.columns)))
+    ticket = random_bits(seed, TICKET, null_mask, *rows.columns, COPY_NO)
+    return expand_copies(count_copies(rows)).select(*rows.columns, ticket.alias(TICKET))
+
+
 def _count_slices(ticketed: DataFrame, low: int, high: int, n: int, total: int, slices: int) -> list[Row]:
     """The size and extremes of each slice, in ticket order.
 

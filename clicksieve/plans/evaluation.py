@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.jobs.scoring import score_batch, wrapping_impact
 from clicksieve.operators.evaluation import all_metrics, confusion_cells, roc_points
-from clicksieve.operators.features import with_model_features
 from clicksieve.plans.inputs import labelled_clicks, serving_model
 
 
@@ -25,5 +25,10 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_points(_scored_log(spark, data_dir))
 
 
+def count_wrapping_impact(spark: SparkSession, data_dir: str, count_bits: int = 16) -> DataFrame:
+    """How many predictions change when counts wrap, to judge whether a model can move between both kinds of counts."""
+    return wrapping_impact(labelled_clicks(spark, data_dir), serving_model(spark, data_dir), count_bits)
+
+
 def _scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving_model(spark, data_dir).predict(with_model_features(labelled_clicks(spark, data_dir)))
+    return score_batch(labelled_clicks(spark, data_dir), serving_model(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the evaluation queries, stated in DuckDB SQL."""
 
-from clicksieve.plans.shared_sql import SCORED_LOG
+from clicksieve.plans.shared_sql import SCORED_LOG, with_predictions
 
 CONFUSION_MATRIX = f"""
     WITH cells AS (
@@ -32,3 +32,15 @@ ROC_CURVE = f"""
     SELECT point_no, threshold, tp, fp, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr,
         tp / (tp + fp) AS download_rate
     FROM points"""
+
+_WRAPPED_LOG = f"""(
+    SELECT app, device, os, channel, hour, dow, doy, COLUMNS('_clicks$') % 65536, is_attributed, prediction AS whole,
+        len(list_filter([*COLUMNS('_clicks$')], lambda clicks: clicks >= 65536))::INT AS wrapped_counts
+    FROM {SCORED_LOG})"""
+
+COUNT_WRAPPING_IMPACT = f"""
+    SELECT wrapped_counts, count(*) AS clicks, count(*) FILTER (is_attributed = 1) AS downloads,
+        count(*) FILTER (whole <> prediction) AS changed_predictions,
+        count(*) FILTER (whole = is_attributed) AS right_if_whole,
+        count(*) FILTER (prediction = is_attributed) AS right_if_wrapped
+    FROM {with_predictions(_WRAPPED_LOG)} GROUP BY wrapped_counts"""

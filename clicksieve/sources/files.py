@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OwnFolder:
@@ -14,9 +14,7 @@ class OwnFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = unique_child(parent, prefix)
-        self.name = self.path.rpartition("/")[2]
-        self._system, self._hadoop_path = _resolve(spark, self.path)
+        self._own(spark, unique_child(parent, prefix))
 
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)
@@ -33,6 +31,19 @@ class OwnFolder:
     def __exit__(self, *error) -> None:
         self.remove()
 
+    def _own(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self.name = path.rpartition("/")[2]
+        self._system, self._hadoop_path = _resolve(spark, path)
+
+
+class OwnCheckpoint(OwnFolder):
+    """Takes a checkpoint of ``rows``, and owns the new folder that Spark writes it to."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        self._own(rows.sparkSession, self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
 
 def unique_child(parent: str, prefix: str) -> str:
     """A path below ``parent`` that no other run uses."""

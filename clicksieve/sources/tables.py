@@ -14,14 +14,13 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicksieve.sources import files
 from clicksieve.sources.csv_files import export_csv, read_export
 
 MAX_PARTS = 8
-UPLOAD_SOURCE = "upload"
 
 _PART_PREFIX = "part"
 
@@ -34,7 +33,7 @@ class Batch(NamedTuple):
 
     @classmethod
     def upload(cls, upload_id: int) -> Batch:
-        return cls(UPLOAD_SOURCE, upload_id)
+        return cls("upload", upload_id)
 
 
 @dataclass(frozen=True)
@@ -79,11 +78,6 @@ class StoredTable:
         """Whether this batch has been applied."""
         return self._latest().holds(batch)
 
-    def holds_upload(self, upload_id: Column) -> Column:
-        """Whether a row's upload has been applied, to filter such rows out before any work is spent on them."""
-        ranges = self._latest().batches.get(UPLOAD_SOURCE, [])
-        return upload_id.isin([number for first, last in ranges for number in range(first, last + 1)])
-
     def read(self) -> DataFrame:
         commit = self._latest()
         return self._read_parts(commit, commit.parts)

@@ -1,7 +1,7 @@
 """Streams in which each upload builds on all earlier ones.
 
-They read Parquet files of unlabelled clicks with an ``upload_id``. Uploads must arrive whole and in ascending
-order; several may arrive together.
+They read Parquet files of unlabelled clicks with an ``upload_id``. Uploads that arrive together are taken in
+ascending order. An upload, or the rest of one, that arrives late is taken after all that came before it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from clicksieve.operators.blocking import tally_addresses
 from clicksieve.operators.cleaning import complete_clicks
 from clicksieve.operators.counts import COUNT_TABLE_KEY, COUNT_TABLE_SCHEMA, add_counts, count_table
 from clicksieve.operators.features import with_model_features
+from clicksieve.operators.stacking import stack
 from clicksieve.schema import PREDICTION_COLUMNS, SCORE_LAYOUT, UPLOAD, schema_of
 from clicksieve.sources.scratch import materialize, materialize_by
 from clicksieve.sources.tables import Batch
@@ -86,10 +87,13 @@ class BlockListStream(UploadStream):
         self.verdicts = warehouse.merged_table(name, _VERDICT_SCHEMA, _latest_verdicts)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        tallies = tally_addresses(score_uploads(rows, Forest.load(self.spark, self.model_location)), [UPLOAD])
-        pending = materialize(tallies.where(~self.verdicts.holds_upload(F.col(UPLOAD))))
-        for upload_id, verdicts in materialize_by(self._verdicts_after_each_upload(pending), UPLOAD).items():
-            self.verdicts.merge(verdicts, Batch.upload(upload_id))
+        scored = score_uploads(rows, Forest.load(self.spark, self.model_location))
+        tallies = materialize_by(tally_addresses(scored, [UPLOAD]), UPLOAD)
+        steps = {upload_id: Batch(f"{batch.source}, upload {upload_id}", batch.number) for upload_id in tallies}
+        pending = [tally for upload_id, tally in tallies.items() if not self.verdicts.holds(steps[upload_id])]
+        if pending:
+            for upload_id, verdicts in materialize_by(self._verdicts_after_each_upload(stack(pending)), UPLOAD).items():
+                self.verdicts.merge(verdicts, steps[upload_id])
 
     def _verdicts_after_each_upload(self, tallies: DataFrame) -> DataFrame:
         earlier = self.verdicts.read_keys(tallies.select("ip")).drop(UPLOAD, "blocked")
@@ -106,5 +110,6 @@ class BlockListStream(UploadStream):
 
 
 def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, UPLOAD).alias(name) for name in verdicts.columns if name != "ip"]
+    """Totals only grow, so an address's latest verdict is the one with the most clicks."""
+    latest = [F.max_by(name, "clicks").alias(name) for name in verdicts.columns if name != "ip"]
     return verdicts.groupBy("ip").agg(*latest)

@@ -52,17 +52,20 @@ def test_counts_too_large_to_broadcast_give_the_same_features(spark, odd_dir, co
     configure(BROADCAST_CELLS_SETTING, "0")
     configure(HOT_KEYS_SETTING, "3")
     result = query(spark, odd_dir)
-    assert "SortMergeJoin" in physical_plan(result)
+    assert "ShuffledHashJoin" in physical_plan(result)
     assert_same_table(result.toArrow(), run_sql(statement, odd_dir))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configure):
+@pytest.mark.parametrize(("task_cells", "join"), [(1_000_000, "ShuffledHashJoin"), (1_000, "SortMergeJoin")])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configure, monkeypatch, task_cells, join):
+    monkeypatch.setattr("clicksieve.operators.lookup.HASH_JOIN_CELLS", task_cells)
     configure(BROADCAST_CELLS_SETTING, "0")
     configure(HOT_KEYS_SETTING, "5")
     configure("spark.sql.adaptive.enabled", "false")
     clicks = spark.range(0, 60_000, 1, 48).selectExpr("if(id % 3 = 0, -7L, id) AS ip")
     counts = clicks.groupBy("ip").agg(F.count("*").alias(FREQUENCY), F.count("*").alias("clicks"))
     joined = Lookup.store(counts, ["ip"]).attach(clicks)
+    assert join in physical_plan(joined)
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("clicks")).collect()
     assert sum(task[2] for task in tasks) == 20_000**2 + 40_000
     assert max(task.rows for task in tasks) < 12_000

@@ -12,7 +12,16 @@ from clicksieve.jobs.training import TRAINING_QUARANTINE, train_from_files
 from clicksieve.models.forest import Forest
 from clicksieve.operators.balancing import ClassBalanceError
 from clicksieve.operators.parsing import RejectedLinesError
-from clicksieve.plans import features, features_sql, ingestion, ingestion_sql, serving, serving_sql
+from clicksieve.plans import (
+    evaluation,
+    evaluation_sql,
+    features,
+    features_sql,
+    ingestion,
+    ingestion_sql,
+    serving,
+    serving_sql,
+)
 from clicksieve.plans.inputs import scored_uploads, serving_model, unlabelled_clicks
 from clicksieve.plans.shared_sql import GOOD_SCORE_LINES, with_features, with_predictions
 from clicksieve.schema import PREDICTION_COLUMNS, TRAIN_LAYOUT, UPLOAD
@@ -22,7 +31,9 @@ from clicksieve.sources.scratch import materialize
 from tests.helpers import assert_same_table, bag, fail_once, run_sql, write_lines
 from tests.odd_tables import (
     DAMAGED_SCORE_LINES,
+    HOT_IP,
     SCORE_HEADER,
+    SKIPPED_TIME,
     TRAIN_HEADER,
     csv_lines,
     labelled_rows,
@@ -85,6 +96,19 @@ def test_scoring_twice_leaves_the_same_tables(spark, odd_dir, warehouse, tmp_pat
     assert bag(warehouse.table("today").read()) == first and warehouse.table("today_quarantine").read().count() == 6
 
 
+def test_scoring_with_wrapped_counts(spark, odd_dir, warehouse, tmp_path):
+    csv = write_lines(tmp_path / "batch.csv", csv_lines(SCORE_HEADER, [(1, HOT_IP, 1, 1, 1, 1, SKIPPED_TIME)] * 9))
+    for count_bits, expected in [(None, (HOT_IP, 9, 0.0)), (3, (HOT_IP, 1, 1.0))]:
+        table = score_files(spark, csv, serving_model_path(odd_dir), warehouse=warehouse, count_bits=count_bits)
+        assert bag(table.select("ip", "ip_clicks", "prediction")) == {expected: 9}
+
+
+def test_the_impact_of_wrapping_where_counts_do_wrap(spark, odd_dir):
+    impact = evaluation.count_wrapping_impact(spark, odd_dir, count_bits=3).toArrow()
+    assert_same_table(impact, run_sql(evaluation_sql.COUNT_WRAPPING_IMPACT.replace("65536", "8"), odd_dir))
+    assert sum(impact["changed_predictions"].to_pylist()) > 0
+
+
 def test_a_stopped_publication_harms_neither_readers_nor_the_next_run(scored, warehouse, monkeypatch):
     table = warehouse.table(PREDICTIONS_TABLE)
     earlier, later = (scored.where(F.col(UPLOAD) == upload_id).select(*PREDICTION_COLUMNS) for upload_id in (3, 4))

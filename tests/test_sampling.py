@@ -12,7 +12,7 @@ from clicksieve.operators.balancing import ClassBalanceError, LabelledRows, down
 from clicksieve.operators.copies import ROW_INDEX, expand_copies, index_copies
 from clicksieve.operators.smote import smote
 from clicksieve.operators.splitting import deal_folds, hold_out
-from clicksieve.operators.tickets import TICKET, nth_ticket
+from clicksieve.operators.tickets import TICKET, draw_rows, nth_ticket
 from clicksieve.plans import estimates, sampling
 from clicksieve.plans.inputs import labelled_clicks
 from clicksieve.plans.shared_sql import FEATURE_LIST, LABELLED_CLICKS, with_features
@@ -81,6 +81,12 @@ def test_the_cut_is_exact_even_for_clustered_tickets(spark, n):
     assert sum(ticket <= cut for ticket in tickets) == n
 
 
+def test_a_shortlist_that_falls_short_changes_no_draw(spark):
+    rows = spark.range(1000)
+    usual, unlucky = (bag(draw_rows(rows, 100, 1000, seed=27, deviations=deviations)) for deviations in (6, -6))
+    assert usual == unlucky and usual.total() == 100
+
+
 def test_folds_cover_every_row_once_with_larger_folds_first(spark):
     folds = deal_folds(spark.range(11).select((F.col("id") % 2).alias("ip")), folds=3, seed=1)
     held_out = [bag(fold.test.select("ip")) for fold in folds]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.session import map_concurrently, small_frame
 from clicksieve.sources import files
-from clicksieve.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialize_by, scratch_scope, shared_folder
+from clicksieve.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    Checkpoints,
+    materialize,
+    materialize_by,
+    scratch_scope,
+    shared_folder,
+)
 from clicksieve.sources.tables import Batch, MergedTable, StoredTable
 from clicksieve.sources.warehouse import Warehouse, folder_name
 from tests.helpers import bag, fail_once
@@ -104,6 +111,17 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert ids(kept) == [0, 1, 2]
 
 
+def test_only_the_latest_checkpoint_of_a_loop_is_kept(spark):
+    checkpoints = Checkpoints()
+    rows = checkpoints.take(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    for step in (1, 1, 0):
+        rows = checkpoints.take(rows.withColumn("id", rows.id + step) if step else rows)
+    after = set(folder.iterdir())
+    assert len(after - before) == len(before - after) == 1 and ids(rows) == [2, 3, 4]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(SHARED_FOLDER_SETTING))

@@ -104,6 +104,12 @@ def test_verdicts(run_with_a_stop, odd_dir):
     assert_same_table(stream.verdicts.read().drop(UPLOAD).toArrow(), run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir))
 
 
+def test_an_upload_that_arrives_in_two_halves_loses_no_click(run_with_a_stop, odd_dir):
+    stream = run_with_a_stop(deliver_portion("score_clicks"), BlockListStream, serving_model_path(odd_dir))
+    expected = run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir).select(["ip", "clicks"])
+    assert bag(stream.verdicts.read().select("ip", "clicks")) == bag(expected)
+
+
 def test_a_running_stream_blocks_an_address_and_releases_it(warehouse, odd_dir, tmp_path):
     stream = BlockListStream(warehouse, serving_model_path(odd_dir), min_clicks=3, min_flagged_share=0.75)
     inbox = tmp_path / "inbox"
