@@ -1,7 +1,10 @@
-"""Ratios, conditional sums and repeatable random numbers."""
+"""Ratios, conditional sums, rounding and repeatable random numbers."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,24 @@ def sum_if(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
+def nearest_of(column: str, points: Sequence[float]) -> Column:
+    """A column rounded to the nearest of some ascending points, by binary search. Halfway rounds down."""
+
+    def search(among: Sequence[float]) -> str:
+        half = len(among) // 2
+        if not half:
+            return sql_double(among[0])
+        border = sql_double((among[half - 1] + among[half]) / 2)
+        return f"if(`{column}` <= {border}, {search(among[:half])}, {search(among[half:])})"
+
+    return F.expr(search(points))
+
+
+def sql_double(value: float) -> str:
+    """A number as SQL text that reads back as exactly the same double."""
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def random_bits(seed: int, purpose: str, *identity: Column | str) -> Column:
     """A uniform integer below ``RANDOM_BITS_RANGE`` that depends only on its arguments.
 

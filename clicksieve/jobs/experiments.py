@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.jobs.training import PreparedClicks
-from clicksieve.models.base import Learner, TrainingSet
+from clicksieve.models.base import Learner
 from clicksieve.models.boosting import FULL_ROUNDS, BoostedModel, BoostedTrees
 from clicksieve.models.linear import LinearSvm
 from clicksieve.models.pipelines import DecisionTree, LogisticRegression, RandomForest
+from clicksieve.models.training_set import TrainingSet
 from clicksieve.operators.balancing import LabelledRows, upsample
 from clicksieve.operators.copies import count_copies
 from clicksieve.operators.evaluation import hard_metrics

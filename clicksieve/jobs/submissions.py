@@ -89,7 +89,7 @@ class SubmissionDesk:
 
     def _train(self, upload_id: int, clicks: DataFrame) -> Outcome:
         run = train_and_save(clicks, self.warehouse.model_location)
-        return Outcome(upload_id, TRAINED, clicks.count(), note=f"hard AUC {run.metrics.hard_auc}")
+        return Outcome(upload_id, TRAINED, run.data.split.total_rows, note=f"hard AUC {run.metrics.hard_auc}")
 
     def _score(self, upload_id: int, clicks: DataFrame) -> Outcome:
         model_upload_id = next((past.upload_id for past in reversed(self.journal) if past.action == TRAINED), None)

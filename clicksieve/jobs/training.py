@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.models.base import WEIGHT, Learner, Model, TrainingSet
+from clicksieve.models.base import Learner, Model
 from clicksieve.models.forest import Forest
 from clicksieve.models.linear import LinearModel, Loss, fit_linear
 from clicksieve.models.pipelines import PRODUCTION_FOREST
+from clicksieve.models.training_set import WEIGHT, TrainingSet
 from clicksieve.operators.balancing import ClassBalanceError, ClassCounts, LabelledRows, downsample
 from clicksieve.operators.cleaning import complete_clicks
 from clicksieve.operators.evaluation import hard_metrics

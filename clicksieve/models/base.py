@@ -1,30 +1,14 @@
-"""What all classifiers share: the training set they learn from and the way they answer."""
+"""What all classifiers share: how they are fitted and how they answer."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.balancing import LabelledRows
-from clicksieve.operators.copies import count_copies
-from clicksieve.schema import COPIES, LABEL, PREDICTION, SCORE
-from clicksieve.sources.scratch import checkpoint
-
-VECTOR = "feature_vector"
-WEIGHT = "weight"
-EXAMPLE_ID = "example_id"
-
-# Bagging leaves all eight examples of a row out of a tree about once in 3,000 trees.
-EXAMPLES_PER_ROW = 8
-
-MIN_TASK_ROWS = 200_000
-MAX_TASK_ROWS = 2_000_000
+from clicksieve.models.training_set import TrainingSet
+from clicksieve.schema import PREDICTION, SCORE
 
 
 class Model(Protocol):
@@ -36,42 +20,6 @@ class Learner(Protocol):
     def fit(self, training: TrainingSet) -> Model: ...
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Weighted examples that stand for ``size`` labelled rows, in an order that depends on their content only."""
-
-    examples: DataFrame
-    features: tuple[str, ...]
-    size: int
-
-    @classmethod
-    def of(cls, labelled: LabelledRows, features: Sequence[str]) -> TrainingSet:
-        """Prepare rows once for any number of learners.
-
-        A row that occurs very often becomes a few examples that share its copies as weight. Learners then
-        pass over far fewer rows, above all after upsampling, while losses and impurities stay the same.
-        """
-        size = labelled.counts.total
-        shares = F.least(F.col(COPIES), F.lit(EXAMPLES_PER_ROW)).cast("int")
-        shared = count_copies(labelled.rows.select(*features, LABEL)).withColumn(
-            "_share_no", F.explode(F.sequence(F.lit(1), shares))
-        )
-        examples = shared.select(
-            *features,
-            F.col(LABEL).cast("double"),
-            (F.col(COPIES) / shares).alias(WEIGHT),
-            F.xxhash64(*features, LABEL, "_share_no").alias(EXAMPLE_ID),
-        )
-        # Every task of a tree learner ships a histogram for every node, so tasks grow in both number and size.
-        tasks = math.ceil(max(2, math.sqrt(size / MIN_TASK_ROWS), size / MAX_TASK_ROWS))
-        ordered = examples.repartition(tasks, EXAMPLE_ID).sortWithinPartitions(EXAMPLE_ID)
-        return cls(checkpoint(assembler(features).transform(ordered)), tuple(features), size)
-
-
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
-
-
 def with_prediction(rows: DataFrame, score: Column, threshold: float = 0.5) -> DataFrame:
     """Add a model's ``score``, and a ``prediction`` of 1.0 where it is above the threshold."""
     return rows.withColumn(SCORE, score).withColumn(PREDICTION, (F.col(SCORE) > threshold).cast("double"))

@@ -19,9 +19,9 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.numbers import random_fraction
-from clicksieve.models.base import EXAMPLE_ID, VECTOR, WEIGHT, TrainingSet, assembler, with_prediction
+from clicksieve.models.base import with_prediction
 from clicksieve.models.pipelines import TREE_BINS
+from clicksieve.models.training_set import EXAMPLE_ID, VECTOR, WEIGHT, TrainingSet, assembler, drawn_weight
 from clicksieve.schema import LABEL
 from clicksieve.session import map_concurrently
 from clicksieve.sources.scratch import Checkpoints
@@ -34,7 +34,7 @@ TREES_PER_PLAN = 25
 
 _MARGIN = "_margin"
 _PROBABILITY = f"1 / (1 + exp(-{_MARGIN}))"
-_MIN_CURVATURE = 1e-12
+_CURVATURE = f"greatest({_PROBABILITY} * (1 - {_PROBABILITY}), 1e-12)"
 
 
 class RoundLoss(NamedTuple):
@@ -107,21 +107,24 @@ class BoostedTrees:
     def _grow(self, training: TrainingSet) -> Iterator[DecisionTreeRegressionModel]:
         if not training.size:
             raise ValueError("boosting needs training rows")
-        margins = training.examples.select(EXAMPLE_ID, VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
+        examples = training.on_grid(self.bins).examples
+        margins = examples.select(EXAMPLE_ID, VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
+        weight = drawn_weight(self.row_share, self.seed, F.col("_draw"))
         checkpoints = Checkpoints()
         for draw_no in count():
-            tree = self._fit_tree(margins, len(training.features), draw_no)
+            # As text, the draw's number is no part of the generated code, which is then compiled only once.
+            drawn = margins.withColumn("_draw", F.lit(str(draw_no))).withColumn(WEIGHT, weight).where(f"{WEIGHT} > 0")
+            tree = self._fit_tree(drawn, len(training.features), draw_no)
             if tree:
                 yield tree
                 margins = checkpoints.take(_add_tree(margins, tree, self.rate))
 
-    def _fit_tree(self, margins: DataFrame, feature_count: int, draw_no: int) -> DecisionTreeRegressionModel | None:
+    def _fit_tree(self, drawn: DataFrame, feature_count: int, draw_no: int) -> DecisionTreeRegressionModel | None:
         """Fit the Newton step on one draw of rows and features, or return None if no row was drawn."""
-        curvature = f"greatest({_PROBABILITY} * (1 - {_PROBABILITY}), {_MIN_CURVATURE})"
-        drawn = margins.where(random_fraction(self.seed, f"rows {draw_no}", EXAMPLE_ID) < self.row_share).selectExpr(
-            VECTOR, f"({LABEL} - {_PROBABILITY}) / {curvature} AS target", f"{WEIGHT} * {curvature} AS {WEIGHT}"
+        steps = drawn.selectExpr(
+            VECTOR, f"({LABEL} - {_PROBABILITY}) / {_CURVATURE} AS target", f"{WEIGHT} * {_CURVATURE} AS {WEIGHT}"
         )
-        total_weight = drawn.agg(F.sum(WEIGHT)).first()[0]
+        total_weight = steps.agg(F.sum(WEIGHT)).first()[0]
         if total_weight is None:
             return None
         leaf_share = self.min_leaf_weight / total_weight
@@ -136,7 +139,7 @@ class BoostedTrees:
             maxBins=self.bins,
             seed=self.seed + draw_no,
         )
-        return regressor.fit(self._feature_mask(feature_count, draw_no).transform(drawn)).setFeaturesCol(VECTOR)
+        return regressor.fit(self._feature_mask(feature_count, draw_no).transform(steps)).setFeaturesCol(VECTOR)
 
     def _feature_mask(self, feature_count: int, draw_no: int) -> ElementwiseProduct:
         """Makes the features that are left out constant. No split uses them, so the tree also fits whole vectors."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.numbers import sql_double
 from clicksieve.models.base import with_prediction
 from clicksieve.models.pipelines import FittedPipeline
 from clicksieve.schema import MODEL_FEATURES
@@ -127,10 +127,6 @@ class Forest:
     def _branch(self, tree_no: int, node_no: int) -> str:
         node = self._by_position[tree_no, node_no]
         if node.feature == LEAF:
-            return _double(node.download_share)
+            return sql_double(node.download_share)
         lower, upper = self._branch(tree_no, 2 * node_no), self._branch(tree_no, 2 * node_no + 1)
-        return f"CASE WHEN `{node.feature}` <= {_double(node.threshold)} THEN {lower} ELSE {upper} END"
-
-
-def _double(value: float) -> str:
-    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+        return f"CASE WHEN `{node.feature}` <= {sql_double(node.threshold)} THEN {lower} ELSE {upper} END"

@@ -16,7 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.models.base import WEIGHT, TrainingSet, with_prediction
+from clicksieve.models.base import with_prediction
+from clicksieve.models.training_set import WEIGHT, TrainingSet
 from clicksieve.schema import LABEL
 from clicksieve.sources.scratch import materialize, scratch_scope
 

@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.models.base import VECTOR, WEIGHT, TrainingSet, assembler, with_prediction
+from clicksieve.models.base import with_prediction
+from clicksieve.models.training_set import VECTOR, WEIGHT, TrainingSet, assembler
 from clicksieve.schema import LABEL
 from clicksieve.session import map_concurrently
 
@@ -69,7 +70,7 @@ class DecisionTree:
         estimator = spark_ml.DecisionTreeClassifier(
             maxDepth=self.depth, maxBins=self.bins, minWeightFractionPerNode=self.min_leaf_share, seed=self.seed
         )
-        return _fit([estimator], training)
+        return _fit([estimator], training.on_grid(self.bins).examples, training.features)
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ class RandomForest:
             )
             for grove in range(self.groves)
         ]
-        return _fit(estimators, training)
+        return _fit(estimators, training.on_grid(self.bins).in_shares(), training.features)
 
 
 @dataclass(frozen=True)
@@ -117,17 +118,16 @@ class LogisticRegression:
     def fit(self, training: TrainingSet) -> FittedPipeline:
         # Spark ML averages the loss, so its penalty has to shrink with the number of rows.
         estimator = spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size))
-        return FittedLogisticRegression(_fit([estimator], training).pipeline)
+        return FittedLogisticRegression(_fit([estimator], training.examples, training.features).pipeline)
 
 
 PRODUCTION_FOREST = RandomForest(trees=10, depth=5, bins=500, groves=1, seed=1)
 
 
-def _fit(estimators: Sequence[Estimator], training: TrainingSet) -> FittedPipeline:
+def _fit(estimators: Sequence[Estimator], examples: DataFrame, features: Sequence[str]) -> FittedPipeline:
     def fit(no: int) -> spark_ml.ProbabilisticClassificationModel:
         classifier = estimators[no].setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(examples)
         return classifier.setProbabilityCol(f"probability_{no}").setRawPredictionCol("").setPredictionCol("")
 
-    examples = training.examples
     classifiers = map_concurrently(examples.sparkSession, fit, range(len(estimators)))
-    return FittedPipeline(PipelineModel([assembler(training.features), *classifiers]))
+    return FittedPipeline(PipelineModel([assembler(features), *classifiers]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,11 +51,12 @@ def map_concurrently(
     """Apply ``action`` to every item and return the results in order.
 
     The actions submit their Spark jobs from separate threads, so one job's stragglers do not leave the
-    cluster idle. They keep the caller's job group and scratch scope.
+    cluster idle. They keep the caller's job group and scratch scope. A failure cancels those not yet started.
     """
+    context = copy_context()
+    calls = [partial(inheritable_thread_target(spark)(action), item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda call: context.copy().run(call), calls))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
-from clicksieve.models.base import VECTOR, TrainingSet, assembler
 from clicksieve.models.boosting import BoostedTrees
 from clicksieve.models.forest import Forest, Node
 from clicksieve.models.linear import LOGISTIC, LinearSvm, fit_linear
@@ -20,6 +20,7 @@ from clicksieve.models.pipelines import (
     LogisticRegression,
     RandomForest,
 )
+from clicksieve.models.training_set import VECTOR, TrainingSet, assembler, drawn_weight
 from clicksieve.operators.balancing import LabelledRows
 from clicksieve.schema import LABEL
 from clicksieve.session import small_frame
@@ -68,10 +69,29 @@ def test_learners_predict_unseen_rows(training, unseen, learner):
 def test_copies_of_a_row_keep_their_whole_weight(spark):
     rows = small_frame(spark, [(1, 1, 7, 1)] * 300 + [(1, 1, 7, 0)] * 100 + [(2, 1, 7, 0)] * 3, SCHEMA)
     training = TrainingSet.of(LabelledRows.of(rows), FEATURES)
-    assert training.size == 403 and training.examples.count() == 19
+    assert bag(training.examples.select("weight")) == {(300,): 1, (100,): 1, (3,): 1}
+    assert bag(training.in_shares().select("weight")) == {(37.5,): 8, (12.5,): 8, (1,): 3}
     assert scores(DecisionTree().fit(training), rows.distinct()).tolist() == [0.75, 0.75, 0.0]
 
 
+def test_a_grid_keeps_all_weight_and_its_trees_apply_to_unmoved_rows(spark):
+    rows = spark.range(60_000).selectExpr("sqrt(id) AS x", "id % 3 AS y", f"int(abs(hash(id)) % 60000 < id) AS {LABEL}")
+    training = TrainingSet.of(LabelledRows.of(rows), ["x", "y"])
+    grid = frame(training.on_grid(16).examples.drop(VECTOR))
+    assert (grid.x.nunique(), grid.y.nunique(), grid.weight.sum()) == (15, 3, 60_000) and len(grid) <= 90
+    leaves = frame(DecisionTree(bins=16).fit(training).predict(rows)).groupby("score")[LABEL].mean()
+    assert len(leaves) > 1 and leaves.to_numpy() == pytest.approx(leaves.index)
+
+
+def test_a_draw_keeps_its_share_of_single_and_of_frequent_rows(spark):
+    examples = spark.range(4_000).selectExpr("id AS example_id", "if(id % 2 = 0, 1D, 800D) AS weight")
+    first, second = (drawn_weight(0.8, seed=27, draw=F.lit(name)).alias(name) for name in ("one", "two"))
+    drawn = frame(examples.select("weight", first, second))
+    assert list((drawn.one / drawn.weight).groupby(drawn.weight).mean()) == pytest.approx([0.8, 0.8], abs=0.03)
+    assert set(drawn.one[drawn.weight == 1]) == {0, 1} and drawn.one[drawn.weight > 1].min() > 0
+    assert (drawn.one != drawn.two).any()
+
+
 def test_a_full_tree_gives_every_row_its_own_leaf_where_labels_alternate(spark):
     rows = small_frame(spark, [(x, 0, 7, x % 2) for x in range(28)], SCHEMA)
     assert scores(DecisionTree().fit(TrainingSet.of(LabelledRows.of(rows), FEATURES)), rows).tolist() == [0, 1] * 14
