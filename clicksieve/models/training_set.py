@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import nearest_of, random_fraction
 from clicksieve.operators.balancing import LabelledRows
+from clicksieve.operators.ranking import first_rows
 from clicksieve.schema import LABEL
 from clicksieve.sources.scratch import checkpoint, materialize
 
@@ -59,8 +60,8 @@ class TrainingSet:
         """
         if self.size <= GRID_LANDMARKS or bins ** len(self.features) > MAX_GRID_CELLS:
             return self
-        landmarks = self.examples.orderBy(EXAMPLE_ID).limit(GRID_LANDMARKS).select(*self.features).toArrow()
-        # Spark ML keeps one bin for the value 0.
+        landmarks = first_rows(self.examples.drop(VECTOR), [EXAMPLE_ID], GRID_LANDMARKS).toArrow()
+        # The landmarks only place the grid. It has one point fewer than bins, since Spark ML keeps a bin for 0.
         moved = {name: nearest_of(name, _spread(landmarks[name].to_numpy(), bins - 1)) for name in self.features}
         return self._merge(self.examples.withColumns(moved), self.features, self.size)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import ratio, sum_if
 from clicksieve.operators.lookup import join_unique
+from clicksieve.operators.ranking import first_rows
 from clicksieve.schema import LABEL, PREDICTION, SCORE
 from clicksieve.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def tally_addresses(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def block_list(scored: DataFrame, size: int) -> DataFrame:
     """The ``size`` addresses with the most flagged clicks. Of two with equally many, the less active comes first."""
     order = [F.desc("flagged"), "clicks", "ip"]
-    worst = tally_addresses(scored).where(F.col("flagged") > 0).orderBy(*order).limit(size)
+    worst = first_rows(tally_addresses(scored).where(F.col("flagged") > 0), order, size)
     rank_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     ranked = worst.select("ip", rank_no.alias("rank_no"), "clicks", "flagged")
     return ranked.withColumn("flagged_share", ratio("flagged", "clicks"))

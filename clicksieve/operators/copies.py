@@ -30,18 +30,20 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(counted: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
     """Undo ``count_copies``, giving the copies of a row a ``copy_no`` from 1.
 
-    A row with very many copies is cut into runs that different tasks expand.
+    A row with very many copies is cut into runs that different tasks expand. With still more copies, runs grow
+    in both number and length.
     """
     columns = [name for name in counted.columns if name != COPIES]
     copies, start = F.col(COPIES), F.col("_start")
     one = F.lit(1).cast("bigint")
+    run_length = F.greatest(F.lit(copies_per_run), F.ceil(F.sqrt(copies)))
     short_runs = counted.where(copies <= copies_per_run).withColumn("_start", one)
     long_runs = (
         counted.where(copies > copies_per_run)
-        .withColumn("_start", F.explode(F.sequence(one, copies, F.lit(copies_per_run).cast("bigint"))))
+        .withColumn("_start", F.explode(F.sequence(one, copies, run_length)))
         .repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
     )
-    copy_no = F.explode(F.sequence(start, F.least(copies, start + (copies_per_run - 1))))
+    copy_no = F.explode(F.sequence(start, F.least(copies, start + run_length - 1)))
     return short_runs.unionByName(long_runs).select(*columns, copy_no.alias(COPY_NO))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from clicksieve.sources.scratch import materialize
 FREQUENCY = "_frequency"
 
 BROADCAST_CELLS_SETTING = "spark.clicksieve.broadcastCells"
-HOT_KEYS_SETTING = "spark.clicksieve.hotKeys"
 DEFAULT_BROADCAST_CELLS = 5_000_000
-DEFAULT_HOT_KEYS = 10_000
 
 # A task holds at most this much of a table in memory, about 60 MB.
 HASH_JOIN_CELLS = 2_000_000
 
+# A key is hot if it has more than a tenth of one task's fair share of the rows.
+HOT_KEYS_PER_TASK = 10
+MAX_HOT_KEYS = 1_000_000
+
 
 def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join a numeric table that has ``table_rows`` rows, one per key, broadcasting it only if it is small."""
@@ -50,14 +53,11 @@ class Lookup:
     def _attach_by_shuffle(self, rows: DataFrame) -> DataFrame:
         """Shuffle join in which no task receives a large share of the rows.
 
-        The K most frequent keys get their values from a broadcast of K rows; any other key holds less than
-        1/K of the rows. Rows of hot keys pass through the shuffle salted with their partition number, which
-        spreads even identical rows and, unlike a random salt, is the same when a task is retried.
+        Hot keys get their values from a broadcast. Their rows pass through the shuffle salted with their partition
+        number, which spreads even identical rows and, unlike a random salt, is the same when a task is retried.
         """
-        hot_keys = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(DEFAULT_HOT_KEYS)))
         names = [name for name in self.table.columns if name not in (*self.keys, FREQUENCY)]
-        hot = self.table.orderBy(F.desc(FREQUENCY), *self.keys).limit(hot_keys)
-        hot = hot.select(*self.keys, F.struct(*names).alias("_hot"))
+        hot = self._hot_entries.select(*self.keys, F.struct(*names).alias("_hot"))
         cold = self.table.select(
             F.col(self.keys[0]).alias("_salted"), *self.keys[1:], *(F.col(name).alias(f"_{name}") for name in names)
         )
@@ -72,10 +72,17 @@ class Lookup:
         values = [F.when(is_hot, F.col(f"_hot.{name}")).otherwise(F.col(f"_{name}")).alias(name) for name in names]
         return joined.select(*rows.columns, *values)
 
+    @cached_property
+    def _hot_entries(self) -> DataFrame:
+        """The keys that have more than one in K of all clicks. There must be fewer than K of them."""
+        most = min(HOT_KEYS_PER_TASK * _shuffle_tasks(self.table), MAX_HOT_KEYS)
+        clicks = self.table.agg(F.sum(FREQUENCY)).first()[0] or 0
+        return self.table.where(F.col(FREQUENCY) > clicks // most)
+
 
 def _for_shuffle_join(table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Ask for a hash join, which sorts no clicks, if each task's share is small. A merge join can spill."""
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(table)
     if table_rows * len(table.columns) > tasks * HASH_JOIN_CELLS:
         return table.hint("merge")
     return table.repartition(tasks, *keys).hint("shuffle_hash")
@@ -84,3 +91,7 @@ def _for_shuffle_join(table: DataFrame, keys: Sequence[str], table_rows: int) ->
 def _fits_broadcast(table: DataFrame, table_rows: int) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
     return table_rows * len(table.columns) <= limit
+
+
+def _shuffle_tasks(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from clicksieve.operators.lookup import BROADCAST_CELLS_SETTING, HOT_KEYS_SETTING
+from clicksieve.operators.lookup import BROADCAST_CELLS_SETTING
 from clicksieve.operators.sketches import heavy_hitters
 from clicksieve.plans import estimates
 from clicksieve.plans.shared_sql import LABELLED_CLICKS, with_features
@@ -29,7 +29,6 @@ def test_estimated_counts_are_never_low_and_rarely_much_too_high(spark, any_dir,
 def test_a_sketch_too_large_to_broadcast_gives_the_same_estimates(spark, odd_dir, configure):
     broadcast = bag(estimates.approx_ip_count_features(spark, odd_dir, error=0.1))
     configure(BROADCAST_CELLS_SETTING, "0")
-    configure(HOT_KEYS_SETTING, "3")
     assert bag(estimates.approx_ip_count_features(spark, odd_dir, error=0.1)) == broadcast
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.calendar import time_fields
 from clicksieve.operators.counts import wrap_counts
 from clicksieve.operators.features import with_model_features
-from clicksieve.operators.lookup import BROADCAST_CELLS_SETTING, FREQUENCY, HOT_KEYS_SETTING, Lookup
+from clicksieve.operators.lookup import BROADCAST_CELLS_SETTING, FREQUENCY, Lookup
 from clicksieve.plans import features, features_sql, serving, serving_sql
 from clicksieve.session import small_frame
 from tests.helpers import assert_same_table, bag, physical_plan, run_sql
@@ -50,7 +50,6 @@ def test_counts_wrap_only_when_asked_to(spark):
 )
 def test_counts_too_large_to_broadcast_give_the_same_features(spark, odd_dir, configure, query, statement):
     configure(BROADCAST_CELLS_SETTING, "0")
-    configure(HOT_KEYS_SETTING, "3")
     result = query(spark, odd_dir)
     assert "ShuffledHashJoin" in physical_plan(result)
     assert_same_table(result.toArrow(), run_sql(statement, odd_dir))
@@ -60,7 +59,6 @@ def test_counts_too_large_to_broadcast_give_the_same_features(spark, odd_dir, co
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configure, monkeypatch, task_cells, join):
     monkeypatch.setattr("clicksieve.operators.lookup.HASH_JOIN_CELLS", task_cells)
     configure(BROADCAST_CELLS_SETTING, "0")
-    configure(HOT_KEYS_SETTING, "5")
     configure("spark.sql.adaptive.enabled", "false")
     clicks = spark.range(0, 60_000, 1, 48).selectExpr("if(id % 3 = 0, -7L, id) AS ip")
     counts = clicks.groupBy("ip").agg(F.count("*").alias(FREQUENCY), F.count("*").alias("clicks"))

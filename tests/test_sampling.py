@@ -95,10 +95,10 @@ def test_folds_cover_every_row_once_with_larger_folds_first(spark):
 
 
 def test_copies_are_numbered_without_gaps_across_runs(spark):
-    counted = small_frame(spark, [(1, 1), (2, 4), (None, 13)], "ip long, copies long")
+    counted = small_frame(spark, [(1, 1), (2, 4), (None, 13), (3, 50)], "ip long, copies long")
     expected = {(ip, no): 1 for ip, copies in counted.collect() for no in range(1, copies + 1)}
     assert bag(expand_copies(counted, copies_per_run=4)) == expected
-    assert bag(index_copies(counted, ["ip"]).select(ROW_INDEX)) == {(no,): 1 for no in range(18)}
+    assert bag(index_copies(counted, ["ip"]).select(ROW_INDEX)) == {(no,): 1 for no in range(68)}
 
 
 def test_downsampling_keeps_all_positives_and_draws_evenly_from_the_days(spark, any_dir):
