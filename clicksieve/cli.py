@@ -103,6 +103,7 @@ def watch(arguments: Namespace) -> None:
         stream = _PLAIN_STREAMS[arguments.stream](warehouse)
     if arguments.once:
         stream.drain(arguments.inbox)
+        _show(stream.result())
     else:
         stream.watch(arguments.inbox).awaitTermination()
 
@@ -150,7 +151,7 @@ def _parser() -> ArgumentParser:
     add(unused)
     watcher = add(watch, stream={"choices": [*_PLAIN_STREAMS, *_MODEL_STREAMS]}, inbox={})
     watcher.add_argument("--model", help="the model's folder; by default the one that submissions train")
-    watcher.add_argument("--once", action="store_true", help="stop when the files that are there now are done")
+    watcher.add_argument("--once", action="store_true", help="take the present files, show the result and stop")
     query = {"choices": find_queries(), "metavar": "query"}
     add(run, query=query, data_dir={}, parameters={"nargs": "*", "type": _parameter, "metavar": "name=value"})
     add(queries)

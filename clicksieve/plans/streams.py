@@ -23,21 +23,21 @@ def stream_count_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     """Maintain the seven click counts as unlabelled clicks arrive. A rerun takes only files that are new."""
     stream = ClickCountStream(output_warehouse(spark, output_dir))
     stream.drain(dataset_pattern(data_dir, "score_clicks"))
-    return stream.counts.read()
+    return stream.result()
 
 
 def stream_ip_hour_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each address's clicks per day and hour, late ones included. A rerun takes only files that are new."""
     stream = AddressHourStream(output_warehouse(spark, output_dir))
     stream.drain(dataset_pattern(data_dir, "train_clicks"))
-    return stream.counts.read()
+    return stream.result()
 
 
 def stream_load_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load labelled CSV files as they arrive, and sum up per file what the table and the quarantine hold."""
     stream = TrainingFileStream(output_warehouse(spark))
     stream.replay(uploaded_files(spark, data_dir, TRAIN_LAYOUT).uploads)
-    stored = stream.clicks.read().unionByName(stream.quarantine.read(), allowMissingColumns=True)
+    stored = stream.result().unionByName(stream.quarantine.read(), allowMissingColumns=True)
     return stored.groupBy(UPLOAD).agg(
         F.count(LABEL).alias("loaded_rows"),
         F.count("reason").alias("rejected_rows"),
@@ -51,21 +51,21 @@ def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score CSV files as they arrive, each as its own batch, publishing every file's predictions exactly once."""
     stream = ScoringFileStream(output_warehouse(spark), serving_model_path(data_dir))
     stream.replay(uploaded_files(spark, data_dir, SCORE_LAYOUT).uploads)
-    return stream.predictions.read()
+    return stream.result()
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the model in service per click date as labelled files arrive, to see when it needs retraining."""
     stream = DailyQualityStream(output_warehouse(spark), serving_model_path(data_dir))
     stream.replay(uploaded_files(spark, data_dir, TRAIN_LAYOUT).uploads)
-    return stream.days.read()
+    return stream.result()
 
 
 def stream_cumulative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving uploads with counts over everything received so far, instead of the upload alone."""
     stream = CumulativeScoringStream(output_warehouse(spark), serving_model_path(data_dir))
     stream.replay(write_folders(read_dataset(spark, data_dir, "score_clicks"), UPLOAD))
-    return stream.predictions.read()
+    return stream.result()
 
 
 def stream_block_list(
@@ -82,4 +82,4 @@ def stream_block_list(
         min_flagged_share=min_flagged_share,
     )
     stream.replay(write_folders(read_dataset(spark, data_dir, "score_clicks"), UPLOAD))
-    return stream.verdicts.read().drop(UPLOAD)
+    return stream.result().drop(UPLOAD)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from hashlib import sha256
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from clicksieve.schema import LAYOUTS, QUARANTINE_SCHEMA, UPLOAD, Layout, schema
 from clicksieve.sources import files
 from clicksieve.sources.tables import CsvExport, MergedTable, StoredTable, quoted
 
+Table = TypeVar("Table", bound=StoredTable)
+
 _TABLE_AREAS = (
     "tables",
     "merged",
@@ -39,17 +42,18 @@ class Warehouse:
     def merged_table(
         self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> MergedTable:
-        return MergedTable(self.spark, self._location("merged", name), schema, combine)
+        return self._open(MergedTable(self.spark, self._location("merged", name), schema, combine))
 
     def click_table(self, layout: Layout, name: str) -> StoredTable:
         """A table that users load files into. Each layout has names of its own, apart from the jobs' tables."""
-        return StoredTable(self.spark, self._location(f"clicks/{layout.name}", name), schema_of(UPLOAD, *layout.fields))
+        location = self._location(f"clicks/{layout.name}", name)
+        return self._open(StoredTable(self.spark, location, schema_of(UPLOAD, *layout.fields)))
 
     def quarantine(self, layout: Layout, name: str) -> StoredTable:
         """The lines that could not be loaded into the click table of that name."""
-        return StoredTable(self.spark, self._location(f"quarantine/{layout.name}", name), QUARANTINE_SCHEMA)
+        return self._open(StoredTable(self.spark, self._location(f"quarantine/{layout.name}", name), QUARANTINE_SCHEMA))
 
-    def export(self, layout: Layout, name: str) -> StoredTable:
+    def export(self, layout: Layout, name: str) -> CsvExport:
         """The latest CSV export of the click table of that name."""
         return self._open(CsvExport(self.spark, self._location(f"exports/{layout.name}", name)))
 
@@ -73,7 +77,7 @@ class Warehouse:
             for folder in StoredTable(self.spark, f"{self.root}/{area}/{name}").unused_folders()
         ]
 
-    def _open(self, table: StoredTable) -> StoredTable:
+    def _open(self, table: Table) -> Table:
         """Keep one writer per table, since each clears away only the folders that it wrote itself."""
         opened = self._opened.setdefault(table.location, table)
         opened.schema = table.schema or opened.schema

@@ -50,6 +50,9 @@ class CumulativeScoringStream(UploadStream):
         self.predictions = warehouse.table(name, schema_of(UPLOAD, *PREDICTION_COLUMNS))
         self.counts = warehouse.merged_table(f"{name}_counts", COUNT_TABLE_SCHEMA, add_counts)
 
+    def result(self) -> DataFrame:
+        return self.predictions.read()
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(count_table(rows, by=[UPLOAD]))
         # Predictions are stored first, so the counts they read never include this micro-batch already.
@@ -86,6 +89,9 @@ class BlockListStream(UploadStream):
         self.min_flagged_share = Fraction(min_flagged_share).limit_denominator(10_000)
         self.verdicts = warehouse.merged_table(name, _VERDICT_SCHEMA, _latest_verdicts)
 
+    def result(self) -> DataFrame:
+        return self.verdicts.read()
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         scored = score_uploads(rows, Forest.load(self.spark, self.model_location))
         tallies = materialize_by(tally_addresses(scored, [UPLOAD]), UPLOAD)

@@ -36,6 +36,10 @@ class FolderStream(ABC):
         self.warehouse = warehouse
         self.name = name
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stream's main table as it is now."""
+
     @abstractmethod
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The streaming DataFrame of the files in ``inbox``."""

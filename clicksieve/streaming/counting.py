@@ -28,6 +28,9 @@ class ClickCountStream(FolderStream):
         super().__init__(warehouse, name)
         self.counts = warehouse.merged_table(name, COUNT_TABLE_SCHEMA, add_counts)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return reader.schema(SCORE_LAYOUT.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
 
@@ -45,6 +48,9 @@ class AddressHourStream(FolderStream):
         super().__init__(warehouse, name)
         self.counts = warehouse.merged_table(name, schema_of(*_ADDRESS_HOUR, "ip_tcount", "clicks"), _add_hours)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         needed = schema_of("ip", "channel", "click_time")
         return reader.schema(needed).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)

@@ -38,6 +38,9 @@ class TrainingFileStream(FolderStream):
         self.clicks = warehouse.click_table(TRAIN_LAYOUT, name)
         self.quarantine = warehouse.quarantine(TRAIN_LAYOUT, name)
 
+    def result(self) -> DataFrame:
+        return self.clicks.read()
+
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return scan_files(reader.option("maxBytesPerTrigger", BYTES_PER_BATCH), inbox)
 
@@ -57,6 +60,9 @@ class ScoringFileStream(FolderStream):
         self.predictions = warehouse.table(name, schema_of(*_SCORED_LINE_COLUMNS))
         self.quarantine = warehouse.table(f"{name}_quarantine", QUARANTINE_SCHEMA)
 
+    def result(self) -> DataFrame:
+        return self.predictions.read()
+
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return scan_files(reader, inbox)
 
@@ -78,6 +84,9 @@ class DailyQualityStream(FolderStream):
         self.model_location = model_location
         self.days = warehouse.merged_table(name, _DAILY_SCHEMA, _add_days)
 
+    def result(self) -> DataFrame:
+        return self.days.read()
+
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return scan_files(reader, inbox)
 

@@ -45,7 +45,7 @@ def test_load_and_submit_share_a_table(run, batch, odd_dir):
 
 
 def test_watch_once_and_detect(run, batch, odd_dir, warehouse, tmp_path):
-    run("watch", "score", tmp_path / "inbox", "--model", serving_model_path(odd_dir), "--once")
+    assert "prediction" in run("watch", "score", tmp_path / "inbox", "--model", serving_model_path(odd_dir), "--once")
     assert warehouse.table("file_predictions").read().count() == 90
     assert "timestamp_ntz" in run("detect", batch)
 

@@ -127,7 +127,8 @@ def test_newton_steps_and_spark_ml_agree_on_logistic_regression(training, unseen
     assert probabilities == pytest.approx(scores(LogisticRegression().fit(training), unseen), abs=1e-3)
 
 
-def test_each_boosting_round_is_a_damped_newton_step(spark):
+def test_each_boosting_round_is_a_damped_newton_step(spark, monkeypatch):
+    monkeypatch.setattr("clicksieve.models.boosting.TREES_PER_PLAN", 1)
     rows = small_frame(spark, [(0, 0, 7, 1)] * 30 + [(0, 0, 7, 0)] * 10 + [(1, 0, 7, 0)] * 40, SCHEMA)
     model = BoostedTrees(rounds=3, row_share=1, feature_share=1).fit(TrainingSet.of(LabelledRows.of(rows), FEATURES))
     margins, chances = np.zeros(2), np.full(2, 0.5)

@@ -68,46 +68,46 @@ def run_with_a_stop(spark, tmp_path, monkeypatch):
 
 def test_click_counts(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_portion("score_clicks"), ClickCountStream)
-    assert_same_table(stream.counts.read().toArrow(), run_sql(streams_sql.STREAM_COUNT_TABLES, odd_dir))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_COUNT_TABLES, odd_dir))
 
 
 def test_late_clicks_correct_their_hours(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_portion("train_clicks"), AddressHourStream)
-    assert_same_table(stream.counts.read().toArrow(), run_sql(streams_sql.STREAM_IP_HOUR_COUNTS, odd_dir))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_IP_HOUR_COUNTS, odd_dir))
 
 
 def test_every_line_is_stored_exactly_once(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_files("train_lines"), TrainingFileStream)
-    assert bag(stream.clicks.read()) == bag(run_sql(ingestion_sql.PARSE_TRAIN_FILES, odd_dir).drop("line_no"))
+    assert bag(stream.result()) == bag(run_sql(ingestion_sql.PARSE_TRAIN_FILES, odd_dir).drop("line_no"))
     rejected = run_sql(f"{ingestion_sql.REJECTED_LINES} AND layout = 'train'", odd_dir)
     assert bag(stream.quarantine.read().drop("source_file")) == bag(rejected)
 
 
 def test_every_file_is_scored_once_as_its_own_batch(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_files("score_lines"), ScoringFileStream, serving_model_path(odd_dir))
-    assert_same_table(stream.predictions.read().toArrow(), run_sql(streams_sql.STREAM_SCORE_FILES, odd_dir))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_SCORE_FILES, odd_dir))
     assert stream.quarantine.read().count() == 8
 
 
 def test_later_files_add_to_earlier_days(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_files("train_lines"), DailyQualityStream, serving_model_path(odd_dir))
-    assert_same_table(stream.days.read().toArrow(), run_sql(streams_sql.STREAM_DAILY_QUALITY, odd_dir))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_DAILY_QUALITY, odd_dir))
 
 
 def test_cumulative_counts(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_uploads, CumulativeScoringStream, serving_model_path(odd_dir))
-    assert_same_table(stream.predictions.read().toArrow(), run_sql(streams_sql.STREAM_CUMULATIVE_FEATURES, odd_dir))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_CUMULATIVE_FEATURES, odd_dir))
 
 
 def test_verdicts(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_uploads, BlockListStream, serving_model_path(odd_dir))
-    assert_same_table(stream.verdicts.read().drop(UPLOAD).toArrow(), run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir))
+    assert_same_table(stream.result().drop(UPLOAD).toArrow(), run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir))
 
 
 def test_an_upload_that_arrives_in_two_halves_loses_no_click(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_portion("score_clicks"), BlockListStream, serving_model_path(odd_dir))
     expected = run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir).select(["ip", "clicks"])
-    assert bag(stream.verdicts.read().select("ip", "clicks")) == bag(expected)
+    assert bag(stream.result().select("ip", "clicks")) == bag(expected)
 
 
 def test_a_running_stream_blocks_an_address_and_releases_it(warehouse, odd_dir, tmp_path):
@@ -122,7 +122,7 @@ def test_a_running_stream_blocks_an_address_and_releases_it(warehouse, odd_dir,
             write_table(tmp_path / "draft.parquet", "score_clicks", rows)
             (tmp_path / "draft.parquet").rename(inbox / f"{upload_id}.parquet")
             query.processAllAvailable()
-            verdicts += bag(stream.verdicts.read().drop(UPLOAD))
+            verdicts += bag(stream.result().drop(UPLOAD))
     finally:
         query.stop()
     assert verdicts == [(7, 4, 3, True, 1), (7, 5, 3, False, 1)]
