@@ -1,4 +1,4 @@
-"""Quality measures and running totals against their definitions."""
+"""Quality measures, running totals and top lists against their definitions."""
 
 import random
 from itertools import accumulate, product
@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.operators.evaluation import all_metrics, confusion_cells, roc_points
+from clicksieve.operators.ranking import first_rows
 from clicksieve.operators.running_totals import magnitude_band, with_running_totals
 from clicksieve.session import small_frame
-from tests.helpers import bag
+from tests.helpers import bag, physical_plan
 
 SCORED = "is_attributed int, score double, prediction double"
 
@@ -53,3 +54,10 @@ def test_running_totals_cross_bands_but_not_groups(spark):
         for group in amounts
         for value, running in zip(values, accumulate(amounts[group]))
     ]
+
+
+def test_a_top_list_is_exact_when_few_tasks_may_contribute(spark, monkeypatch):
+    monkeypatch.setattr("clicksieve.operators.ranking.MAX_FINALISTS", 10)
+    first = first_rows(spark.range(0, 1000, 1, 40), [F.col("id") % 250, F.desc("id")], count=5)
+    assert "Coalesce 2" in physical_plan(first)
+    assert [row.id for row in first.collect()] == [750, 500, 250, 0, 751]
