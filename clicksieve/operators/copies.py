@@ -27,11 +27,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def expand_copies(counted: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+def expand_copies(counted: DataFrame, copies_per_run: int = COPIES_PER_RUN, by: Sequence[str] = ()) -> DataFrame:
     """Undo ``count_copies``, giving the copies of a row a ``copy_no`` from 1.
 
     A row with very many copies is cut into runs that different tasks expand. With still more copies, runs grow
-    in both number and length.
+    in both number and length. Runs are dealt out by a hash of the columns ``by``, or else of all columns.
     """
     columns = [name for name in counted.columns if name != COPIES]
     copies, start = F.col(COPIES), F.col("_start")
@@ -41,7 +41,7 @@ def expand_copies(counted: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> D
     long_runs = (
         counted.where(copies > copies_per_run)
         .withColumn("_start", F.explode(F.sequence(one, copies, run_length)))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *(by or columns), "_start")
     )
     copy_no = F.explode(F.sequence(start, F.least(copies, start + run_length - 1)))
     return short_runs.unionByName(long_runs).select(*columns, copy_no.alias(COPY_NO))

@@ -75,14 +75,14 @@ class Lookup:
     @cached_property
     def _hot_entries(self) -> DataFrame:
         """The keys that have more than one in K of all clicks. There must be fewer than K of them."""
-        most = min(HOT_KEYS_PER_TASK * _shuffle_tasks(self.table), MAX_HOT_KEYS)
+        most = min(HOT_KEYS_PER_TASK * shuffle_tasks(self.table), MAX_HOT_KEYS)
         clicks = self.table.agg(F.sum(FREQUENCY)).first()[0] or 0
         return self.table.where(F.col(FREQUENCY) > clicks // most)
 
 
 def _for_shuffle_join(table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Ask for a hash join, which sorts no clicks, if each task's share is small. A merge join can spill."""
-    tasks = _shuffle_tasks(table)
+    tasks = shuffle_tasks(table)
     if table_rows * len(table.columns) > tasks * HASH_JOIN_CELLS:
         return table.hint("merge")
     return table.repartition(tasks, *keys).hint("shuffle_hash")
@@ -93,5 +93,5 @@ def _fits_broadcast(table: DataFrame, table_rows: int) -> bool:
     return table_rows * len(table.columns) <= limit
 
 
-def _shuffle_tasks(table: DataFrame) -> int:
+def shuffle_tasks(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

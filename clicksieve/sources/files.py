@@ -96,12 +96,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Fails if it exists."""
     draft = unique_child(location.rpartition("/")[0], ".draft")
     system, path = _resolve(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)

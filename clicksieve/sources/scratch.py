@@ -106,8 +106,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return Checkpoints().take(rows)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts until the application ends, whatever scope is open."""
+    return _application_folder(spark, shared_folder(spark))
+
+
 def _current_folder(spark: SparkSession) -> str:
-    return _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return _scope_folder.get() or application_folder(spark)
 
 
 @cache
