@@ -11,10 +11,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import batched
 from pathlib import Path
 from struct import pack
 
@@ -42,6 +42,18 @@ MEMO_PIECE_CHARS = 64
 
 _LONG_TEXT_CHARS = 2**18
 
+# The letters and numbers that Unicode added after version 16. Texts are cut as that version has it, like tiktoken
+# does, so they count as unassigned.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16) + "]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u0557]")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -82,10 +94,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        if len(text) <= _LONG_TEXT_CHARS:
+        masked = text if text.isascii() or not _BEYOND_LATIN.search(text) else _TOO_NEW.sub("\uffff", text)
+        if masked == text and len(text) <= _LONG_TEXT_CHARS:
             return b"".join(map(self._packed.__getitem__, self._splitter.findall(text)))
-        pieces = (self._packed[match[0]] for match in self._splitter.finditer(text))
-        return b"".join(map(b"".join, batched(pieces, _LONG_TEXT_CHARS)))
+        ids = bytearray()
+        for piece in self._splitter.finditer(masked):
+            ids += self._packed[text[piece.start() : piece.end()]]
+        return bytes(ids)
 
     def tokenize(self, piece: str) -> list[str]:
         """The tokens of one piece of Latin-1. A piece that is a token stays whole, even if no merges lead to it."""
