@@ -28,21 +28,24 @@ SCORE_SCHEMA = "expected_severity double, toxic_probability double, grade int, t
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 4_096
 
-# Words that begin alike, such as the forms of one insult, share a term for their first bytes.
-STEM_BYTES = 5
+# Words that begin alike, such as the forms of one insult, share terms for this many first bytes.
+STEM_BYTES = (5, 7)
 
-# The G statistic from which a term counts as tied to toxicity. Chance reaches it once in about 100,000 terms.
-MIN_EVIDENCE = 19.5
+# The G statistic from which a term counts as tied to toxicity. Chance reaches it once in about 10,000 terms.
+MIN_EVIDENCE = 15.1
+
+# A term must also be this many times as common in toxic texts as in clean ones. Otherwise the model would learn
+# the everyday words of whichever language or topic was flagged most.
+MIN_LIFT = 5
 
 _SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ascending hashes of the terms that a model sees, and which of them lean towards toxic texts."""
+    """The ascending hashes of the offensive terms that a model sees."""
 
     terms: np.ndarray
-    offensive: np.ndarray
 
     def count(self, texts: pa.Array) -> SparseRows:
         text_no, terms = _terms(texts)
@@ -90,7 +93,7 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and an integer ``grade``: 0 for clean, higher for worse. Labels that only flag
     documents, with 0 and 1, are refined: the flagged ones get up to ``flag_grades`` grades by the quantiles of
-    their numbers of offensive terms. The model sees the ``max_terms`` words and stems that tell most about a grade.
+    how much offensive language they hold. The model sees the ``max_terms`` words and stems that best mark toxic texts.
 
     Labels with a null id or a null or negative grade are left out, and a document with several labels gets the
     highest. A repeated document counts once. Without any labelled document the model calls everything clean.
@@ -104,13 +107,13 @@ def fit_toxicity(
         keyed = examples.withColumn("order", F.xxhash64(DOC_ID, TEXT))
         counted = derive(keyed, TEXT, lambda texts: vocabulary.count(texts).to_arrow(), SPARSE_SCHEMA)
         table = counted.orderBy("order").limit(max_examples).toArrow()
-    counts, grades = SparseRows.from_arrow(table, len(vocabulary.terms)), table[GRADE].to_numpy()
+    features, grades = _damped(SparseRows.from_arrow(table, len(vocabulary.terms))), table[GRADE].to_numpy()
     if grades.max(initial=0) == 1:
-        grades = _grade_flags(grades > 0, counts.times(vocabulary.offensive), flag_grades)
+        grades = _grade_flags(grades > 0, features.times(np.ones(features.width)), flag_grades)
     seen, ranks = np.unique(grades, return_inverse=True)
     if len(seen) < 2:
-        return ToxicityModel(vocabulary, np.zeros(counts.width), np.zeros(0), np.array([grades.max(initial=0)]))
-    return ToxicityModel(vocabulary, *fit_cumulative_link(_damped(counts), ranks, penalty), seen)
+        return ToxicityModel(vocabulary, np.zeros(features.width), np.zeros(0), np.array([grades.max(initial=0)]))
+    return ToxicityModel(vocabulary, *fit_cumulative_link(features, ranks, penalty), seen)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -165,9 +168,8 @@ def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, penalty: float)
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every word and every stem: the number of its text, and its hash."""
     words = Words.normalised(texts)
-    has_stem = words.lengths >= STEM_BYTES
-    terms = np.concatenate([words.hashes, words.stem_hashes(STEM_BYTES)[has_stem]])
-    return np.concatenate([words.text_no, words.text_no[has_stem]]), terms.view(np.int64)
+    terms = [words.hashes, *map(words.stem_hashes, STEM_BYTES)]
+    return np.tile(words.text_no, len(terms)), np.concatenate(terms).view(np.int64)
 
 
 def _damped(counts: SparseRows) -> SparseRows:
@@ -181,16 +183,16 @@ def _grade_flags(flagged: np.ndarray, offences: np.ndarray, grades: int) -> np.n
 
 
 def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms whose presence differs most between toxic and clean examples, by a likelihood-ratio test."""
+    """The terms whose presence marks toxic examples most surely, by a likelihood-ratio test."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col(GRADE) > 0)).first()
     partial = map_batches(examples.select(TEXT, GRADE), _count_texts_by_term, "term bigint, texts bigint, toxic bigint")
     counted = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     texts, toxic = F.col("texts"), F.col("toxic")
     apart = _log_likelihood(toxic, texts) + _log_likelihood(toxic_total - toxic, total - texts)
     evidence = 2 * (apart - _log_likelihood(F.lit(toxic_total), F.lit(total)))
-    best = counted.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    table = best.select("term", (toxic * total > texts * toxic_total).alias("offensive")).toArrow().sort_by("term")
-    return Vocabulary(table["term"].to_numpy(), table["offensive"].to_numpy())
+    is_lifted = toxic * (total - toxic_total) >= MIN_LIFT * (texts - toxic) * toxic_total
+    best = counted.where(is_lifted & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(max_terms)
+    return Vocabulary(np.sort(best.select("term").toArrow()["term"].to_numpy()))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
