@@ -111,13 +111,13 @@ class TextProfile:
 class Labeller:
     """Votes for prose up to ``prose_up_to`` of a measure, and for junk from ``junk_from``.
 
-    It abstains in between, and on texts of fewer than ``min_words`` words.
+    It abstains in between, and if fewer than ``min_offences`` words are at fault.
     """
 
     measure: Callable[[TextProfile], np.ndarray]
     prose_up_to: float
     junk_from: float
-    min_words: int = 1
+    min_offences: int = 4
 
     @property
     def name(self) -> str:
@@ -125,7 +125,8 @@ class Labeller:
 
     def vote(self, profile: TextProfile) -> np.ndarray:
         values = self.measure(profile)
-        cases = [profile.words.per_text < self.min_words, values >= self.junk_from, values <= self.prose_up_to]
+        is_junk = (values >= self.junk_from) & (np.rint(values * profile.sizes) >= self.min_offences)
+        cases = [profile.words.per_text == 0, is_junk, values <= self.prose_up_to]
         return np.select(cases, [ABSTAIN, JUNK, PROSE], ABSTAIN)
 
 
@@ -134,11 +135,11 @@ LABELLERS = (
     Labeller(TextProfile.letterless_words, 0.1, 0.25),
     Labeller(TextProfile.capital_words, 0.1, 0.3),
     Labeller(TextProfile.exclaimed_words, 0.05, 0.25),
-    Labeller(TextProfile.echoed_words, 0.05, 0.2, min_words=3),
+    Labeller(TextProfile.echoed_words, 0.05, 0.2),
     Labeller(TextProfile.irregular_words, 0.15, 0.3),
-    Labeller(TextProfile.commonest_word, 0.15, 0.25, min_words=20),
-    Labeller(TextProfile.repeated_phrases, 0.2, 0.5, min_words=6),
-    Labeller(TextProfile.broken_phrases, 0.25, 0.5, min_words=6),
+    Labeller(TextProfile.commonest_word, 0.15, 0.25, min_offences=6),
+    Labeller(TextProfile.repeated_phrases, 0.2, 0.5),
+    Labeller(TextProfile.broken_phrases, 0.25, 0.5, min_offences=10),
 )
 
 

@@ -25,6 +25,9 @@ from clicksieve.llm.filters.heuristics import ABSTAIN, JUNK, LABELLERS, PROSE, S
 MAX_EXAMPLES = 10_000
 FEATURE_BITS = 16
 
+# Every text counts as having this many neutral words more, so that two odd words do not condemn a short one.
+NEUTRAL_WORDS = 20
+
 # Only the distinct patterns of votes are collected, and there are at most three to the power of this.
 MAX_LABELLERS = 12
 
@@ -80,7 +83,7 @@ class QualityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         profile = TextProfile(texts)
         by_word = sum(self.weights[buckets] for buckets in _hashed_features(profile, len(self.weights)))
-        chances = sigmoid(self.bias + profile.words.sum_by_text(by_word) / profile.sizes)
+        chances = sigmoid(self.bias + profile.words.sum_by_text(by_word) / (profile.sizes + NEUTRAL_WORDS))
         return np.where(profile.words.per_text > 0, chances, 0.0)
 
 
@@ -121,7 +124,7 @@ def fit_quality(
         features = _hashed_features(profile, width)
         text_no = np.tile(profile.words.text_no, len(features))
         counts = SparseRows.counting(text_no, np.concatenate(features), len(texts), width)
-        means = replace(counts, values=counts.values / profile.sizes[counts.rows])
+        means = replace(counts, values=counts.values / (profile.sizes[counts.rows] + NEUTRAL_WORDS))
         return [label_model.posterior(votes(profile, labellers)), *means.to_arrow()]
 
     lots = texts_of(documents).select(TEXT, random_fraction(seed, "quality", DOC_ID, TEXT).alias("lot"))
