@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -42,10 +42,12 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_TAGS = {"main": 1, "article": 2}
 _ARTICLE_WORDS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 
+_PAGE_TAGS = frozenset({"", "html", "body"})
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _PARAGRAPH_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # These shape running text. The nearest element that does not is the "holder" of a block.
 _TEXT_TAGS = frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()) | _HEADING_LEVELS.keys()
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 
 _FURNITURE = -1
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,14 +59,16 @@ def block_features(page: Page) -> np.ndarray:
 
     The *core* is the element that most directly holds the most unlinked text, and the *headline's section* is the
     smallest one that holds the headline and more. A depth is that of the block's holder below them, or -1 outside.
+    Furniture, which is what the markup calls a menu, an advert or the like, has no holder.
     """
     if not page.blocks:
         return np.zeros((0, len(FEATURES)))
-    holders = {}
-    for element in page.elements:
-        holders[element] = holders[element.parent] if element.tag in _TEXT_TAGS else element
     marks = _inherited_marks(page)
     open_blocks = [block for block in page.blocks if marks[block.element] != _FURNITURE]
+    stand_ins, holders = _divisions_as_paragraphs(page, open_blocks) | _data_tables(page, open_blocks), {}
+    for element in page.elements:
+        shapes_text = (element.tag in _TEXT_TAGS or element in stand_ins) and marks[element] != _FURNITURE
+        holders[element] = holders[element.parent] if shapes_text else element
     plain, linked = Counter(), Counter()
     for block in open_blocks:
         plain[holders[block.element]] += block.words - block.linked_words
@@ -77,19 +81,20 @@ def block_features(page: Page) -> np.ndarray:
     core_mark = marks.get(core, 0)
 
     def describe(block: Block) -> tuple:
-        tag, holder, mark = block.element.tag, holders[block.element], marks[block.element]
+        tag, mark = block.element.tag, marks[block.element]
+        holder = None if mark == _FURNITURE else holders[block.element]
         return (
             block.words,
             block.linked_words / block.words,
             _HEADING_LEVELS.get(tag, 0),
-            tag in _PARAGRAPH_TAGS,
+            tag in _PARAGRAPH_TAGS or block.element in stand_ins,
             block is headline,
             mark == _FURNITURE,
             max(mark, 0),
             mark < core_mark,
             in_core.get(holder, -1),
             in_section.get(holder, -1),
-            plain[holder] / total,
+            plain[holder] / total if holder else -1,
             linked[holder] / max(plain[holder] + linked[holder], 1),
         )
 
@@ -120,7 +125,7 @@ def _inherited_marks(page: Page) -> dict[Element, int]:
 
 @lru_cache(maxsize=4096)
 def _own_mark(tag: str, attributes: str) -> int:
-    if tag in ("html", "body"):
+    if tag in _PAGE_TAGS:
         return 0
     values = parse_attributes(attributes)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
@@ -131,6 +136,31 @@ def _own_mark(tag: str, attributes: str) -> int:
     return max([_ARTICLE_TAGS.get(tag, 0), *(_ARTICLE_WORDS.get(word, 0) for word in words)])
 
 
+def _divisions_as_paragraphs(page: Page, blocks: list[Block]) -> set[Element]:
+    """The childless ``div`` elements that have a like sibling, inside an element that has no real paragraph."""
+    parents = {element.parent for element in page.elements}
+    with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
+    alike = defaultdict(list)
+    for block in blocks:
+        element = block.element
+        if element.tag == "div" and element not in parents and element.parent.tag not in _PAGE_TAGS:
+            if element.parent not in with_paragraphs and block.linked_words < block.words:
+                alike[element.parent, element.attributes].append(element)
+    return {element for siblings in alike.values() if len(siblings) > 1 for element in siblings}
+
+
+def _data_tables(page: Page, blocks: list[Block]) -> set[Element]:
+    """The tables that stand between paragraphs, with their rows and cells. Other tables lay out the page."""
+    with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
+    parts = set()
+    for element in page.elements:
+        if element.tag == "table" and element.parent in with_paragraphs and element.parent.tag not in _PAGE_TAGS:
+            parts.add(element)
+        elif element.tag in _TABLE_PARTS and element.parent in parts:
+            parts.add(element)
+    return parts
+
+
 def _headline(blocks: list[Block], marks: dict[Element, int]) -> Block | None:
     """The longest first-level heading among those most surely in the article."""
     headings = (block for block in blocks if block.element.tag == "h1")
@@ -152,7 +182,7 @@ def _core(plain: Counter, section: Element | None, marks: dict[Element, int]) ->
             scores[holder.parent] += words / 2 if holder.tag != "section" else words
 
     def weighed(element: Element) -> float:
-        is_titled = element is section and element.tag not in ("", "html", "body")
+        is_titled = element is section and element.tag not in _PAGE_TAGS
         return (scores[element] + 20 * is_titled) * (1 + 2 * is_titled) * (1 + 2 * max(marks[element], 0))
 
     return max(scores, key=weighed, default=None)

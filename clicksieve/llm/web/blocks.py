@@ -63,7 +63,7 @@ def parse_page(html: str) -> Page:
     """The blocks of a page, with character references decoded and white space reduced to single spaces."""
     page = Page()
     current, open_tags, in_link = page.elements[0], Counter(), False
-    first, *rest = _MARKUP.split(html.removeprefix("﻿"))
+    first, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
     pieces, linked = [first] if first else [], []
     for unseen, content, closes, tag, attributes, text in zip(*[iter(rest)] * 6):
         if tag is None:
@@ -120,4 +120,4 @@ def _words(pieces: list[str]) -> list[str]:
 
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits, which is no character anyway.
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.session import small_frame
 
-STARTER_PAGES = 600
+STARTER_PAGES = 900
 
 # The parts of a page, each with its semantic element and its usual class name.
 _PARTS = {
@@ -44,6 +44,8 @@ class _Layout:
     def __init__(self, random: Random, dialect: str):
         self.main_text: list[str] = []
         self._random, self._dialect = random, dialect
+        # On some pages comments and notices run longer than any paragraph of the article.
+        self._wordiness = random.choice([1, 1, 1, 2, 4])
 
     def page(self) -> str:
         top = self._some(self._header, self._menu, self._notice, self._advert)
@@ -70,7 +72,7 @@ class _Layout:
         return self._random.choice([self._paragraph] * 5 + [self._line])() + "".join(kind() for kind in further)
 
     def _paragraph(self) -> str:
-        return f"<p>{self._content(8, 110)}</p>"
+        return f"<p>{self._content(8, self._random.choice([40, 110, 110, 250]))}</p>"
 
     def _line(self) -> str:
         return f"<p>{self._content(1, 8)}</p>"
@@ -111,7 +113,7 @@ class _Layout:
     def _comments(self) -> str:
         def comment() -> str:
             author = self._random.choice([self._filler, self._link])(1, 4)
-            return f"<div>{self._some(lambda: f'<div>{author}</div>')}<p>{self._filler(3, 60)}</p></div>"
+            return f"<div>{self._some(lambda: f'<div>{author}</div>')}<p>{self._filler(3, 60 * self._wordiness)}</p></div>"
 
         return self._part("comments", self._some(self._caption) + "".join(comment() for _ in self._times(1, 5)))
 
@@ -119,17 +121,17 @@ class _Layout:
         return f"<form>{self._remark(2, 20)}<input name=q><button>{self._filler(1, 2)}</button></form>"
 
     def _sidebar(self) -> str:
-        about = self._some(self._caption, lambda: f"<p>{self._filler(8, 50)}</p>")
+        about = self._some(self._caption, lambda: f"<p>{self._filler(8, 50 * self._wordiness)}</p>")
         return self._part("sidebar", about + self._some(lambda: self._links(1, 8), self._advert, self._form))
 
     def _footer(self) -> str:
         return self._part("footer", self._remark(3, 35) + self._some(lambda: self._links(1, 3)))
 
     def _caption(self) -> str:
-        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._filler(1, 4))
+        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._filler(1, 3 * self._wordiness))
 
     def _remark(self, least: int, most: int) -> str:
-        return self._random.choice(["{}", "<p>{}</p>"]).format(self._filler(least, most))
+        return self._random.choice(["{}", "<p>{}</p>"]).format(self._filler(least, most * self._wordiness))
 
     def _links(self, least: int, most: int) -> str:
         links = [self._link(least, most) for _ in self._times(2, 6)]

@@ -28,7 +28,7 @@ LAYOUTS = {
         <aside>{s}</aside>{rest}<footer>{w}</footer></article><section id=comments><h2>{w}</h2><article><p>{s}</p>
         </article></section></main><aside><p>{s}</p></aside><form><label>{s}</label></form><footer>{s}</footer>""",
     "named": """<div id=cookieBar>{s}</div><div class="page has-sidebar"><div class=top-menu>{links}</div>
-        <div class=entry-content><h1>{title}</h1>{first}<div class=ad-slot>{s}</div>{rest}</div><div class=comment-list>
+        <div class=entry-content><h1>{title}</h1>{first}<p class=ad-slot>{s}</p>{rest}</div><div class=comment-list>
         <p>{s}</p><p>{s}</p></div><div id=sidebar><p>{s}</p></div></div><div class=site-footer>{s}</div>""",
     "bare": """<div class=x1>{links}</div><div class=x2>{s} <a href=/ok>{w}</a></div><div class=x3><div class=x4>
         <h1>{title}</h1>{first}{rest}</div><div class=x5><h3>{w}</h3><div><b>{w}</b><p>{s}</p></div><div><b>{w}</b>
@@ -47,9 +47,10 @@ def classifier(spark):
 
 def made_page(random: Random, layout: str, paragraph: str) -> tuple[str, str]:
     title, texts = prose(random, 6), [prose(random, random.choice([4, 15, 40, 60, 90])) for _ in range(random.randint(4, 9))]
+    aside = prose(random, random.choice([8, 18, 70]))
     links = "<ul>" + "".join(f"<li><a href=/{no}>{prose(random, 2)}</a>" for no in range(5)) + "</ul>"
     first, rest = ("".join(map(paragraph.format, part)) for part in (texts[:2], texts[2:]))
-    html = layout.format(title=title, first=first, rest=rest, links=links, w=prose(random, 2), s=prose(random, 18))
+    html = layout.format(title=title, first=first, rest=rest, links=links, w=prose(random, 2), s=aside)
     return html, " ".join([title, *texts])
 
 
