@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.models.forest import Forest
-from clicksieve.operators.counts import COUNT_TABLE_SCHEMA, add_counts, count_table
+from clicksieve.models.store import open_model
+from clicksieve.operators.counts import ADD_COUNTS, COUNT_TABLE_SCHEMA, count_table
 from clicksieve.operators.features import with_model_features
 from clicksieve.schema import UPLOAD
+from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize_by
-from clicksieve.sources.tables import Batch, MergedTable, StoredTable
+from clicksieve.sources.tables import Batch, MergedTable, MergeRule, StoredTable
 from clicksieve.sources.warehouse import Warehouse
 
 RUNNING_COUNTS_TABLE = "running_counts"
 
 _HISTORY = Batch("history", 0)
+_COUNTS_PREFIX = "_counts-"
 
 
-def model_counts(spark: SparkSession, model_location: str) -> StoredTable:
-    """The training log's counts inside a model's folder. The underscore hides them from readers of the nodes."""
-    return StoredTable(spark, f"{model_location}/_counts")
+def model_counts(spark: SparkSession, model_location: str, model_id: str) -> StoredTable:
+    """The training log's counts inside a model's folder. They bear the model's id, so no successor can use them."""
+    return StoredTable(spark, f"{model_location}/{_COUNTS_PREFIX}{model_id}")
 
 
-def save_model_counts(training_clicks: DataFrame, model_location: str) -> None:
-    """Store the counts of the training log beside the model, replacing earlier ones."""
-    model_counts(training_clicks.sparkSession, model_location).replace(sorted_count_table(training_clicks))
+def save_model_counts(training_clicks: DataFrame, model_location: str, model_id: str) -> None:
+    """Store the counts of the training log beside the model that ``save_model`` gave this id."""
+    model_counts(training_clicks.sparkSession, model_location, model_id).replace(sorted_count_table(training_clicks))
+
+
+def retired_counts(spark: SparkSession, model_location: str) -> list[str]:
+    """The folders of counts whose model has been replaced. Nothing reads them, and they may be removed."""
+    names = [name for name in files.list_names(spark, model_location) if name.startswith(_COUNTS_PREFIX)]
+    current = names and f"{_COUNTS_PREFIX}{open_model(spark, model_location).model_id}"
+    return [f"{model_location}/{name}" for name in names if name != current]
 
 
 def sorted_count_table(clicks: DataFrame) -> DataFrame:
@@ -36,8 +45,11 @@ def sorted_count_table(clicks: DataFrame) -> DataFrame:
 def score_with_model_counts(clicks: DataFrame, model_location: str) -> DataFrame:
     """Score clicks with the counts stored beside the model, so that no click's result depends on its batch."""
     spark = clicks.sparkSession
-    counts = model_counts(spark, model_location).read()
-    return Forest.load(spark, model_location).predict(with_model_features(clicks, counts=counts))
+    model, model_id = open_model(spark, model_location)
+    counts = model_counts(spark, model_location, model_id)
+    if not counts.folders():
+        raise FileNotFoundError(f"no training counts were stored for the model that is now at {model_location}")
+    return model.predict(with_model_features(clicks, counts=counts.read()))
 
 
 def running_counts(warehouse: Warehouse) -> MergedTable:
@@ -45,7 +57,7 @@ def running_counts(warehouse: Warehouse) -> MergedTable:
     return warehouse.merged_table(
         RUNNING_COUNTS_TABLE,
         f"{COUNT_TABLE_SCHEMA}, last_upload_id bigint",
-        lambda counts: add_counts(counts, F.max("last_upload_id").alias("last_upload_id")),
+        MergeRule(ADD_COUNTS.keys, {**ADD_COUNTS.aggregates, "last_upload_id": "max(last_upload_id)"}),
     )
 
 

@@ -9,12 +9,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.jobs.training import PreparedClicks
 from clicksieve.models.base import Learner
 from clicksieve.models.boosting import FULL_ROUNDS, BoostedModel, BoostedTrees
 from clicksieve.models.linear import LinearSvm
-from clicksieve.models.pipelines import DecisionTree, LogisticRegression, RandomForest
-from clicksieve.models.training_set import TrainingSet
+from clicksieve.models.pipelines import TREE_BINS, DecisionTree, LogisticRegression, RandomForest
+from clicksieve.models.training_set import MAX_TRAINING_ROWS, TrainingSet
 from clicksieve.operators.balancing import LabelledRows, upsample
 from clicksieve.operators.copies import count_copies
 from clicksieve.operators.evaluation import hard_metrics
@@ -28,27 +27,27 @@ from clicksieve.sources.scratch import materialize
 
 EXPERIMENT_SEED = 27
 
-# The held-out loss of boosting is near its lowest by this round, which is enough to compare it with others.
-SCREENING_ROUNDS = 20
-
 
 @dataclass(frozen=True)
 class Trial:
-    """One preparation of a split: what learners train on, and the stored test rows that judge them."""
+    """One preparation of a split: the rows and features to train on, and the stored test rows to judge by."""
 
-    training: TrainingSet
+    training: LabelledRows
+    features: Sequence[str]
     test: DataFrame
 
 
 Preparation = Callable[[Split, int], Trial]
 
 
-def standard_learners(rounds: int = FULL_ROUNDS) -> dict[str, Learner]:
+def standard_learners(
+    rounds: int = FULL_ROUNDS, bins: int = TREE_BINS, max_rows: int = MAX_TRAINING_ROWS
+) -> dict[str, Learner]:
     """The five candidate classifiers, slowest first."""
     return {
-        "boosted_trees": BoostedTrees(rounds=rounds),
-        "random_forest": RandomForest(),
-        "decision_tree": DecisionTree(),
+        "boosted_trees": BoostedTrees(rounds=rounds, max_rows=max_rows),
+        "random_forest": RandomForest(bins=bins),
+        "decision_tree": DecisionTree(bins=bins),
         "linear_svm": LinearSvm(),
         "logistic_regression": LogisticRegression(),
     }
@@ -78,22 +77,23 @@ def smote_raw(split: Split, seed: int) -> Trial:
 def alt_features(split: Split, seed: int) -> Trial:
     """Downsampled first, with the alternative features then counted on each side apart."""
 
-    def training_set() -> TrainingSet:
+    def training_rows() -> LabelledRows:
         balanced = split.downsampled().training
-        rows = with_alternative_features(materialize(balanced.rows))
-        return TrainingSet.of(LabelledRows(rows, balanced.counts), ALTERNATIVE_FEATURES)
+        return LabelledRows(with_alternative_features(materialize(balanced.rows)), balanced.counts)
 
     def test_rows() -> DataFrame:
         return _stored(with_alternative_features(split.test), ALTERNATIVE_FEATURES)
 
-    return Trial(*run_concurrently(split.rows.sparkSession, training_set, test_rows))
+    training, test = run_concurrently(split.rows.sparkSession, training_rows, test_rows)
+    return Trial(training, ALTERNATIVE_FEATURES, test)
 
 
 def final_features(split: Split, seed: int) -> Trial:
     """The 14 model features, counted over all clicks before downsampling."""
     spark = split.rows.sparkSession
-    data = PreparedClicks(*run_concurrently(spark, split.downsampled, lambda: model_features(split.rows)))
-    return Trial(*run_concurrently(spark, data.training_set, lambda: _stored(data.test_rows(), MODEL_FEATURES)))
+    balanced, features = run_concurrently(spark, split.downsampled, lambda: model_features(split.rows))
+    training = LabelledRows(features.attach(balanced.training.rows), balanced.training.counts)
+    return Trial(training, MODEL_FEATURES, _stored(features.attach(split.test), MODEL_FEATURES))
 
 
 def compare(
@@ -102,29 +102,35 @@ def compare(
     learners: Mapping[str, Learner],
     seed: int = EXPERIMENT_SEED,
     measure: Callable[[DataFrame], DataFrame] = hard_metrics,
+    max_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Fit every learner on every preparation of one split of the complete clicks.
 
     Returns one row per ``variant`` and ``model`` with ``rounds`` of boosting, ``n_train`` and the measures on
-    the test rows. Fits run side by side, since each is a long chain of short Spark jobs.
+    the test rows. All learners of a variant get the same draw of at most ``max_rows`` training rows. Fits run side
+    by side, since each is a long chain of short steps.
     """
     spark = clicks.sparkSession
     split = hold_out(clicks, seed)
     split.training.counts.require_rare_positives()
-    prepared = map_concurrently(spark, lambda prepare: prepare(split, seed), preparations.values())
-    trials = dict(zip(preparations, prepared))
+
+    def prepare(preparation: Preparation) -> tuple[TrainingSet, DataFrame]:
+        trial = preparation(split, seed)
+        return TrainingSet.of(trial.training, trial.features, max_rows), trial.test
+
+    trials = dict(zip(preparations, map_concurrently(spark, prepare, preparations.values())))
 
     def judge(pairing: tuple[str, str]) -> DataFrame:
         model_name, variant = pairing
-        trial = trials[variant]
-        model = learners[model_name].fit(trial.training)
+        training, test = trials[variant]
+        model = learners[model_name].fit(training)
         description = {
             "variant": F.lit(variant),
             "model": F.lit(model_name),
             "rounds": F.lit(len(model.trees) if isinstance(model, BoostedModel) else None).cast("int"),
-            "n_train": F.lit(trial.training.size).cast("bigint"),
+            "n_train": F.lit(training.size).cast("bigint"),
         }
-        return materialize(measure(model.predict(trial.test))).withColumns(description)
+        return materialize(measure(model.predict(test))).withColumns(description)
 
     return stack(map_concurrently(spark, judge, product(learners, preparations)))
 
@@ -132,11 +138,9 @@ def compare(
 def _raw_trial(split: Split, balance: Callable[[], LabelledRows]) -> Trial:
     """Few combinations of codes make up most clicks, so each is scored once and weighted by its copies."""
     training, test = run_concurrently(
-        split.rows.sparkSession,
-        lambda: TrainingSet.of(balance(), CODES),
-        lambda: materialize(count_copies(split.test.select(*CODES, LABEL))),
+        split.rows.sparkSession, balance, lambda: materialize(count_copies(split.test.select(*CODES, LABEL)))
     )
-    return Trial(training, test)
+    return Trial(training, CODES, test)
 
 
 def _stored(rows: DataFrame, features: Sequence[str]) -> DataFrame:

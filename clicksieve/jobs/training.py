@@ -13,14 +13,15 @@ from clicksieve.models.base import Learner, Model
 from clicksieve.models.forest import Forest
 from clicksieve.models.linear import LinearModel, Loss, fit_linear
 from clicksieve.models.pipelines import PRODUCTION_FOREST
-from clicksieve.models.training_set import WEIGHT, TrainingSet
+from clicksieve.models.store import load_model, save_model
+from clicksieve.models.training_set import MAX_TRAINING_ROWS, WEIGHT, TrainingSet
 from clicksieve.operators.balancing import ClassBalanceError, ClassCounts, LabelledRows, downsample
 from clicksieve.operators.cleaning import complete_clicks
 from clicksieve.operators.evaluation import hard_metrics
 from clicksieve.operators.features import FeatureSet, model_features, with_model_features
-from clicksieve.operators.parsing import require_none_rejected
+from clicksieve.operators.parsing import FILE_KEY, require_none_rejected
 from clicksieve.operators.splitting import ROLE, TEST, BalancedSplit, hold_out
-from clicksieve.schema import LABEL, LINE_NO, MODEL_FEATURES, PREDICTION, SCORE, TRAIN_LAYOUT, UPLOAD
+from clicksieve.schema import LABEL, LINE_NO, MODEL_FEATURES, PREDICTION, SCORE, TRAIN_LAYOUT
 from clicksieve.session import run_concurrently, small_frame
 from clicksieve.sources.csv_files import read_uploads
 from clicksieve.sources.scratch import materialize
@@ -52,8 +53,8 @@ class PreparedClicks:
         )
         return cls(split, features)
 
-    def training_set(self) -> TrainingSet:
-        return training_set(self.split.training, self.features)
+    def training_set(self, max_rows: int | None = None) -> TrainingSet:
+        return training_set(self.split.training, self.features, max_rows)
 
     def test_rows(self) -> DataFrame:
         return self.features.attach(self.split.test)
@@ -88,15 +89,18 @@ class TrainingRun:
             raise RuntimeError(f"the two models disagree on {differing} test rows")
 
 
-def training_set(balanced: LabelledRows, features: FeatureSet) -> TrainingSet:
+def training_set(balanced: LabelledRows, features: FeatureSet, max_rows: int | None = None) -> TrainingSet:
     """The model features of balanced clicks, ready for a learner."""
-    return TrainingSet.of(LabelledRows(features.attach(balanced.rows), balanced.counts), MODEL_FEATURES)
+    return TrainingSet.of(LabelledRows(features.attach(balanced.rows), balanced.counts), MODEL_FEATURES, max_rows)
 
 
-def train(clicks: DataFrame, learner: Learner, seed: int) -> TrainingRun:
-    """Hold out a quarter of the complete clicks, fit on the downsampled rest, and report the hard AUC."""
+def train(clicks: DataFrame, learner: Learner, seed: int, max_rows: int | None = MAX_TRAINING_ROWS) -> TrainingRun:
+    """Hold out a quarter of the complete clicks, fit on the downsampled rest, and report the hard AUC.
+
+    The learner gets a uniform draw of at most ``max_rows`` training rows, or all for None. Test rows stay whole.
+    """
     data = PreparedClicks.of(clicks, seed)
-    return TrainingRun.evaluate(data, learner.fit(data.training_set()))
+    return TrainingRun.evaluate(data, learner.fit(data.training_set(max_rows)))
 
 
 def train_and_save(clicks: DataFrame, model_location: str, identity: Sequence[str] = ()) -> TrainingRun:
@@ -105,7 +109,7 @@ def train_and_save(clicks: DataFrame, model_location: str, identity: Sequence[st
     data = PreparedClicks.of(clicks, PRODUCTION_SEED, identity)
     forest = Forest.from_pipeline(spark, PRODUCTION_FOREST.fit(data.training_set()))
     run = TrainingRun.evaluate(data, forest)
-    forest.save(spark, model_location)
+    save_model(spark, forest, model_location)
     return run
 
 
@@ -119,20 +123,21 @@ def train_from_files(
     """Train on labelled CSV files, taken as one batch, and replace the stored model.
 
     Rejected lines go to the table ``training_quarantine``. With ``strict``, any of them stops the job.
+    The split depends on what the files hold, and not on their names or folder.
     """
     lines = read_uploads(spark, csv_location, TRAIN_LAYOUT)
     rejected = (warehouse or Warehouse(spark)).table(TRAINING_QUARANTINE).replace(lines.rejected())
     if strict:
         require_none_rejected(rejected)
-    return train_and_save(lines.good(), model_location, identity=(UPLOAD, LINE_NO))
+    return train_and_save(lines.good_with_file_keys(), model_location, identity=(FILE_KEY, LINE_NO))
 
 
 def retrain(table: StoredTable, model_location: str) -> TrainingRun:
     """Train the production forest from scratch on a stored table, save it, and judge it as then loaded."""
     spark = table.spark
     data = PreparedClicks.of(complete_clicks(table.read()), PRODUCTION_SEED)
-    Forest.from_pipeline(spark, PRODUCTION_FOREST.fit(data.training_set())).save(spark, model_location)
-    return TrainingRun.evaluate(data, Forest.load(spark, model_location))
+    save_model(spark, Forest.from_pipeline(spark, PRODUCTION_FOREST.fit(data.training_set())), model_location)
+    return TrainingRun.evaluate(data, load_model(spark, model_location))
 
 
 def refresh_model(
@@ -149,7 +154,7 @@ def rank_features(clicks: DataFrame, seed: int = PRODUCTION_SEED) -> DataFrame:
     balanced, features = run_concurrently(
         spark, lambda: downsample(LabelledRows.of(clicks), seed), lambda: model_features(clicks)
     )
-    importances = PRODUCTION_FOREST.fit(training_set(balanced, features)).classifiers[0].featureImportances
+    importances = PRODUCTION_FOREST.fit(training_set(balanced, features)).classifier.featureImportances
     ranked = sorted(zip(MODEL_FEATURES, importances.toArray()), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, balanced.counts.total, share, rank_no) for rank_no, (name, share) in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, n_train bigint, importance double, rank_no bigint")

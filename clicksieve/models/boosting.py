@@ -1,40 +1,35 @@
-"""Boosted trees with logistic loss, as a sequence of Spark ML regression trees.
+"""Boosted trees with logistic loss, each a damped Newton step (Friedman, Hastie and Tibshirani, 2000).
 
-Each tree is a damped Newton step (Friedman, Hastie and Tibshirani, 2000). ``GBTClassifier`` is not used
-because it gives its first tree the full weight whatever the learning rate, cannot wait several trees for
-the held-out loss to improve, and cannot add trees to a fitted model.
+A thousand trees of depth 15 are 15,000 steps that must follow one another. On a training set of bounded size each is
+shorter than the start of a Spark job. So one task runs a whole stage of rounds on the examples, and a lost task costs
+only its stage. Drawing and merging the examples, judging the trees and scoring all stay spread over the cluster.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.models.base import with_prediction
-from clicksieve.models.pipelines import TREE_BINS
-from clicksieve.models.training_set import EXAMPLE_ID, VECTOR, WEIGHT, TrainingSet, assembler, drawn_weight
+from clicksieve.models.newton_trees import TREE_SCHEMA, Tree, TreeShape, grow_tree
+from clicksieve.models.training_set import EXAMPLE_ID, MAX_TRAINING_ROWS, WEIGHT, TrainingSet
 from clicksieve.schema import LABEL
 from clicksieve.session import map_concurrently
-from clicksieve.sources.scratch import Checkpoints
+from clicksieve.sources.scratch import materialize
+from clicksieve.sources.shipping import ship_library
 
 FULL_ROUNDS = 1000
+MIN_ROUNDS = 20
 PATIENCE = 20
-
-# A plan applies at most this many trees before its lineage is cut.
-TREES_PER_PLAN = 25
-
-_MARGIN = "_margin"
-_PROBABILITY = f"1 / (1 + exp(-{_MARGIN}))"
-_CURVATURE = f"greatest({_PROBABILITY} * (1 - {_PROBABILITY}), 1e-12)"
+ROUNDS_PER_STAGE = 250
 
 
 class RoundLoss(NamedTuple):
@@ -47,25 +42,28 @@ class RoundLoss(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The log-odds of a download are ``rate`` times the sum of the trees' outputs."""
+    """The log-odds of a download are the sum of the trees' steps."""
 
     features: tuple[str, ...]
-    trees: tuple[DecisionTreeRegressionModel, ...]
-    rate: float
+    trees: tuple[Tree, ...]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        margins = assembler(self.features).transform(rows).withColumn(_MARGIN, F.lit(0.0))
-        checkpoints = Checkpoints()
-        for tree_no, tree in enumerate(self.trees):
-            if tree_no and tree_no % TREES_PER_PLAN == 0:
-                margins = checkpoints.take(margins)
-            margins = _add_tree(margins, tree, self.rate)
-        return with_prediction(margins, F.expr(_PROBABILITY)).drop(VECTOR, _MARGIN)
+        trees = _share(rows.sparkSession, self.trees)
+
+        @F.arrow_udf("double")
+        def probability(*features: pa.Array) -> pa.Array:
+            return pa.array(_probability(_margins(trees.value, _columns(features))))
+
+        # Marked so that the optimiser does not copy the call into every expression and filter that uses the score.
+        return with_prediction(rows, probability.asNondeterministic()(*self.features))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Each tree sees a share of the rows and features. A leaf needs ``min_leaf_weight`` of summed loss curvature."""
+    """Each tree sees a share of the rows, drawn copy by copy, and of the features. Splits are exact, not binned.
+
+    The examples must fit into one task, so a training set of more than ``max_rows`` rows is refused.
+    """
 
     rounds: int = FULL_ROUNDS
     rate: float = 0.1
@@ -73,15 +71,21 @@ class BoostedTrees:
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_weight: float = 1.0
-    bins: int = TREE_BINS
+    leaf_penalty: float = 1.0
+    max_rows: int = MAX_TRAINING_ROWS
     seed: int = 27
 
     def __post_init__(self):
-        if self.rounds < 1 or not 0 < self.row_share <= 1 or not 0 < self.feature_share <= 1:
-            raise ValueError("boosting needs at least one round, and shares above 0 and at most 1")
+        if self.rounds < MIN_ROUNDS:
+            raise ValueError(f"boosting needs at least {MIN_ROUNDS} rounds")
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.leaf_penalty > 0):
+            raise ValueError("boosting needs shares above 0 and at most 1, and a leaf penalty above 0")
 
     def fit(self, training: TrainingSet) -> BoostedModel:
-        return BoostedModel(training.features, tuple(islice(self._grow(training), self.rounds)), self.rate)
+        trees = []
+        while missing := self.rounds - len(trees):
+            trees += self._grow_stage(training, trees, missing)
+        return BoostedModel(training.features, tuple(trees))
 
     def fit_until_stalled(
         self, training: TrainingSet, test: DataFrame, patience: int = PATIENCE
@@ -91,84 +95,86 @@ class BoostedTrees:
         Returns the model up to the best round and the losses of all rounds. The earliest possible stop is
         always known, so the trees up to it are grown first and then judged together in one pass.
         """
-        spark = test.sparkSession
-        test_examples = assembler(training.features).transform(test).withColumn(WEIGHT, F.lit(1.0))
-        sides = [_LossTracker(examples, self.rate) for examples in (training.examples, test_examples)]
-        growth = self._grow(training)
+        columns = [*training.features, LABEL, WEIGHT]
+        sides = [training.examples.select(columns), materialize(test.withColumn(WEIGHT, F.lit(1.0)).select(columns))]
         trees, curve, best_round = [], [], 1
         while missing := min(best_round + patience, self.rounds) - len(trees):
-            new_trees = list(islice(growth, min(missing, TREES_PER_PLAN)))
-            losses = map_concurrently(spark, lambda side: side.advance(new_trees), sides)
-            curve += map(RoundLoss, count(len(trees) + 1), *losses)
-            trees += new_trees
+            trees += self._grow_stage(training, trees, missing)
+            losses = map_concurrently(test.sparkSession, lambda side: _losses(side, trees, len(curve)), sides)
+            curve += map(RoundLoss, count(len(curve) + 1), *losses)
             best_round = min(curve, key=lambda losses: losses.test_loss).round_no
-        return BoostedModel(training.features, tuple(trees[:best_round]), self.rate), curve
-
-    def _grow(self, training: TrainingSet) -> Iterator[DecisionTreeRegressionModel]:
-        if not training.size:
-            raise ValueError("boosting needs training rows")
-        examples = training.on_grid(self.bins).examples
-        margins = examples.select(EXAMPLE_ID, VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
-        weight = drawn_weight(self.row_share, self.seed, F.col("_draw"))
-        checkpoints = Checkpoints()
-        for draw_no in count():
-            # As text, the draw's number is no part of the generated code, which is then compiled only once.
-            drawn = margins.withColumn("_draw", F.lit(str(draw_no))).withColumn(WEIGHT, weight).where(f"{WEIGHT} > 0")
-            tree = self._fit_tree(drawn, len(training.features), draw_no)
-            if tree:
-                yield tree
-                margins = checkpoints.take(_add_tree(margins, tree, self.rate))
-
-    def _fit_tree(self, drawn: DataFrame, feature_count: int, draw_no: int) -> DecisionTreeRegressionModel | None:
-        """Fit the Newton step on one draw of rows and features, or return None if no row was drawn."""
-        steps = drawn.selectExpr(
-            VECTOR, f"({LABEL} - {_PROBABILITY}) / {_CURVATURE} AS target", f"{WEIGHT} * {_CURVATURE} AS {WEIGHT}"
-        )
-        total_weight = steps.agg(F.sum(WEIGHT)).first()[0]
-        if total_weight is None:
-            return None
-        leaf_share = self.min_leaf_weight / total_weight
-        can_split = leaf_share < 0.5
-        regressor = DecisionTreeRegressor(
-            featuresCol="masked",
-            labelCol="target",
-            weightCol=WEIGHT,
-            predictionCol="_step",
-            maxDepth=self.depth if can_split else 0,
-            minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            maxBins=self.bins,
-            seed=self.seed + draw_no,
-        )
-        return regressor.fit(self._feature_mask(feature_count, draw_no).transform(steps)).setFeaturesCol(VECTOR)
-
-    def _feature_mask(self, feature_count: int, draw_no: int) -> ElementwiseProduct:
-        """Makes the features that are left out constant. No split uses them, so the tree also fits whole vectors."""
-        kept = max(1, int(self.feature_share * feature_count))
-        mask = [float(position < kept) for position in range(feature_count)]
-        random.Random(f"{self.seed}:{draw_no}").shuffle(mask)
-        return ElementwiseProduct(scalingVec=Vectors.dense(mask), inputCol=VECTOR, outputCol="masked")
-
-
-class _LossTracker:
-    """Follows the loss of a growing ensemble on one set of examples, applying each tree only once."""
-
-    def __init__(self, examples: DataFrame, rate: float):
-        self._margins = examples.select(VECTOR, LABEL, WEIGHT, F.lit(0.0).alias(_MARGIN))
-        self._rate = rate
-        self._checkpoints = Checkpoints()
-
-    def advance(self, trees: Sequence[DecisionTreeRegressionModel]) -> list[float]:
-        """Add the trees and return the loss after each."""
-        names = [f"loss_{no}" for no in range(len(trees))]
-        loss = F.expr(f"greatest((1 - 2 * {LABEL}) * {_MARGIN}, 0) + log1p(exp(-abs({_MARGIN})))")
-        rows = self._margins
-        for name, tree in zip(names, trees):
-            rows = _add_tree(rows, tree, self._rate).withColumn(name, loss)
-        rows = self._checkpoints.take(rows)
-        self._margins = rows.drop(*names)
-        class_means = [F.expr(f"sum({WEIGHT} * {name}) / sum({WEIGHT}) AS {name}") for name in names]
-        return list(rows.groupBy(LABEL).agg(*class_means).agg(*map(F.avg, names)).first())
-
-
-def _add_tree(margins: DataFrame, tree: DecisionTreeRegressionModel, rate: float) -> DataFrame:
-    return tree.transform(margins).withColumn(_MARGIN, F.col(_MARGIN) + rate * F.col("_step")).drop("_step")
+        return BoostedModel(training.features, tuple(trees[:best_round])), curve
+
+    def drawn_weights(self, copies: np.ndarray, round_no: int) -> np.ndarray:
+        """How many copies of each example a round sees."""
+        return np.random.default_rng([self.seed, round_no, 0]).binomial(copies, self.row_share)
+
+    def _grow_stage(self, training: TrainingSet, earlier: Sequence[Tree], wanted: int) -> list[Tree]:
+        if not 0 < training.size <= self.max_rows:
+            raise ValueError(f"boosting takes 1 to {self.max_rows} training rows, not {training.size}")
+        shared = _share(training.examples.sparkSession, earlier)
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            examples = _columns(pa.Table.from_batches(batches).sort_by(EXAMPLE_ID).columns[1:])
+            for tree in self._grow(examples, shared.value, min(wanted, ROUNDS_PER_STAGE)):
+                yield pa.record_batch([[part] for part in tree], Tree._fields)
+
+        rows = training.examples.select(EXAMPLE_ID, *training.features, LABEL, WEIGHT)
+        return trees_from(rows.coalesce(1).mapInArrow(grow, TREE_SCHEMA).toArrow())
+
+    def _grow(self, examples: np.ndarray, earlier: Sequence[Tree], rounds: int) -> Iterator[Tree]:
+        columns, labels, copies = examples[:-2], examples[-2], examples[-1].astype(np.int64)
+        by_value, margins = np.argsort(columns, axis=1, kind="stable"), _margins(earlier, columns)
+        shape = TreeShape(self.depth, self.min_leaf_weight, self.leaf_penalty)
+        for round_no in range(len(earlier), len(earlier) + rounds):
+            shuffled = np.random.default_rng([self.seed, round_no, 1]).permutation(len(columns))
+            features = shuffled[: max(1, int(self.feature_share * len(columns)))]
+            weights, chances, order = self.drawn_weights(copies, round_no), _probability(margins), by_value[features]
+            pulls = weights * (labels - chances + 1j * chances * (1 - chances))
+            tree = grow_tree(columns, features, order[weights[order] > 0].reshape(len(features), -1), pulls, shape)
+            tree = tree._replace(step=self.rate * tree.step)
+            margins += tree.apply(columns)
+            yield tree
+
+
+def trees_from(table: pa.Table) -> list[Tree]:
+    """Read the columns of ``TREE_SCHEMA``, one tree per row."""
+    return [Tree(*(part.values.to_numpy() for part in row)) for row in zip(*map(table.column, Tree._fields))]
+
+
+def _losses(examples: DataFrame, trees: Sequence[Tree], judged: int) -> list[float]:
+    """The loss after each tree but the first ``judged``. ``examples`` has the features, the label and the weight."""
+    shared = _share(examples.sparkSession, trees)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _columns(batch.columns)
+            for label in np.unique(rows[-2]):
+                own = rows.compress(rows[-2] == label, axis=1)
+                margins, sums = _margins(shared.value[:judged], own), []
+                for tree in shared.value[judged:]:
+                    margins += tree.apply(own)
+                    sums.append((len(sums), label, own[-1] @ np.logaddexp(0, (1 - 2 * label) * margins), own[-1].sum()))
+                yield pa.record_batch(list(map(list, zip(*sums))), ["no", "label", "loss", "weight"])
+
+    sums = examples.mapInArrow(add_up, "no bigint, label double, loss double, weight double")
+    by_class = sums.groupBy("no", "label").agg((F.sum("loss") / F.sum("weight")).alias("loss"))
+    return [loss for _, loss in sorted(by_class.groupBy("no").avg("loss").collect())]
+
+
+def _share(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
+    """Send trees to the executors. Their size is bounded by the rounds and the depth."""
+    ship_library(spark)
+    return spark.sparkContext.broadcast(tuple(trees))
+
+
+def _columns(arrays: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    return np.array([np.asarray(array) for array in arrays], float)
+
+
+def _margins(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    return sum((tree.apply(columns) for tree in trees), np.zeros(columns.shape[1]))
+
+
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sql_double
@@ -17,12 +16,12 @@ from clicksieve.models.base import with_prediction
 from clicksieve.models.pipelines import FittedPipeline
 from clicksieve.schema import MODEL_FEATURES
 from clicksieve.session import small_frame
-from clicksieve.sources import files
 from clicksieve.sources.scratch import scratch_path, scratch_scope
 
 LEAF = "leaf"
 NODE_SCHEMA = "tree_no bigint, node_no bigint, feature string, threshold double, download_share double"
-MODEL_FILE = "forest.parquet"
+
+# A forest is applied as one expression, which has to be compiled. Larger ones are served as Spark ML pipelines.
 MAX_NODES = 20_000
 
 _SPARK_ML_NODE_SCHEMA = """
@@ -63,24 +62,14 @@ class Forest:
         if missing := needed - self._by_position.keys():
             raise ValueError("tree {} lacks node {}".format(*min(missing)))
 
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Forest:
-        """Load a node table, or a saved Spark ML pipeline of an assembler and a random forest."""
-        if files.exists(spark, f"{location}/stages"):
-            return cls.from_pipeline(spark, FittedPipeline(PipelineModel.read().session(spark).load(location)))
-        stored = spark.read.schema(f"{NODE_SCHEMA}, feature_order array<string>").parquet(location)
-        rows = stored.limit(MAX_NODES + 1).collect()
-        features = next((tuple(row.feature_order) for row in rows if row.feature_order), MODEL_FEATURES)
-        return cls(tuple(sorted(Node(*row[:-1]) for row in rows)), features)
-
     @classmethod
     def from_pipeline(cls, spark: SparkSession, fitted: FittedPipeline) -> Forest:
         """Take the nodes from Spark ML's saved form, the only public place that has their class counts."""
-        if [type(classifier) for classifier in fitted.classifiers] != [RandomForestClassificationModel]:
-            raise ValueError("a pipeline goes into service only if it has an assembler and one random forest")
+        if [type(stage) for stage in fitted.pipeline.stages[1:]] != [RandomForestClassificationModel]:
+            raise ValueError("only an assembler and a random forest can be turned into a table of nodes")
         with scratch_scope(spark):
             folder = scratch_path(spark, "forest")
-            fitted.classifiers[0].save(folder)
+            fitted.classifier.save(folder)
             rows = spark.read.schema(_SPARK_ML_NODE_SCHEMA).parquet(f"{folder}/data").limit(MAX_NODES + 1).collect()
         if len(rows) > MAX_NODES:
             raise ValueError(f"a forest in service may have at most {MAX_NODES} nodes")
@@ -101,32 +90,70 @@ class Forest:
         trees = {tree_no for tree_no, _ in saved}
         return cls(tuple(sorted(node for tree_no in trees for node in subtree(tree_no, 0, 1))), fitted.features)
 
-    def save(self, spark: SparkSession, location: str) -> None:
-        """Store the forest as one file that takes the earlier model's place only once it is complete."""
-        if files.exists(spark, f"{location}/stages"):
-            raise FileExistsError(f"{location} holds a Spark ML pipeline; save the forest to a folder of its own")
-        rows = self.to_frame(spark).withColumn("feature_order", F.lit(list(self.features)))
-        with files.OwnFolder(spark, location, "_staging") as staging:
-            rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staging)
-            files.swap_in(spark, files.last_match(spark, staging, "part-*"), f"{location}/{MODEL_FILE}")
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, self.nodes, NODE_SCHEMA)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        trees = [self._branch(node.tree_no, 1) for node in self.nodes if node.node_no == 1]
-        # Spark compiles an expression that occurs twice into a method of its own. All trees in one method
-        # would be too large for the JVM to optimise, and about five times as slow.
-        total = " + ".join(f"greatest({tree}, {tree})" for tree in trees)
-        return with_prediction(rows, F.expr(f"({total}) / {len(trees)}"))
+        shares = [self._walk(root, lambda leaf: sql_double(leaf.download_share)) for root in self._roots]
+        return with_prediction(rows, F.expr(f"({' + '.join(shares)}) / {len(shares)}"))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``base_probability``, each feature's ``contributions`` on top of it, and the ``main_reason``.
+
+        Every step from a root to a leaf credits the change of ``download_share`` to the feature that it tests. The
+        main reason is the first feature that lowers the score most, or null if none lowers it.
+        """
+        paths = [self._credits(root, [0.0] * len(self.features)) for root in self._roots]
+        reached = {
+            f"_leaf_{no}": F.expr(self._walk(root, lambda leaf: str(list(credits).index(leaf))))
+            for no, (root, credits) in enumerate(zip(self._roots, paths))
+        }
+
+        def contribution(position: int) -> Column:
+            by_tree = {leaf: [own[position] for own in credits.values()] for leaf, credits in zip(reached, paths)}
+            terms = [f"array({', '.join(map(sql_double, own))})[{leaf}]" for leaf, own in by_tree.items() if any(own)]
+            return F.expr(" + ".join(["0D", *terms])) / len(paths)
+
+        explained = rows.withColumns(reached).select(
+            *rows.columns,
+            F.lit(sum(root.download_share for root in self._roots) / len(paths)).alias("base_probability"),
+            F.array(*map(contribution, range(len(self.features)))).alias("contributions"),
+        )
+        lowest = F.array_min("contributions")
+        culprit = F.lit(list(self.features))[F.array_position("contributions", lowest) - 1]
+        return explained.withColumn("main_reason", F.when(lowest < 0, culprit))
 
     @cached_property
     def _by_position(self) -> dict[tuple[int, int], Node]:
         return {(node.tree_no, node.node_no): node for node in self.nodes}
 
-    def _branch(self, tree_no: int, node_no: int) -> str:
-        node = self._by_position[tree_no, node_no]
+    @property
+    def _roots(self) -> list[Node]:
+        return [node for node in self.nodes if node.node_no == 1]
+
+    def _children(self, node: Node) -> list[Node]:
+        return [self._by_position[node.tree_no, 2 * node.node_no + side] for side in (0, 1)]
+
+    def _credits(self, node: Node, so_far: list[float]) -> dict[Node, list[float]]:
+        """For each leaf below a node, what every feature is credited on the way to it."""
         if node.feature == LEAF:
-            return sql_double(node.download_share)
-        lower, upper = self._branch(tree_no, 2 * node_no), self._branch(tree_no, 2 * node_no + 1)
-        return f"CASE WHEN `{node.feature}` <= {sql_double(node.threshold)} THEN {lower} ELSE {upper} END"
+            return {node: so_far}
+        leaves = {}
+        for child in self._children(node):
+            credits = list(so_far)
+            credits[self.features.index(node.feature)] += child.download_share - node.download_share
+            leaves |= self._credits(child, credits)
+        return leaves
+
+    def _walk(self, root: Node, at_leaf: Callable[[Node], str]) -> str:
+        """SQL for a value of the leaf that a row reaches."""
+
+        def branch(node: Node) -> str:
+            if node.feature == LEAF:
+                return at_leaf(node)
+            lower, upper = map(branch, self._children(node))
+            return f"CASE WHEN `{node.feature}` <= {sql_double(node.threshold)} THEN {lower} ELSE {upper} END"
+
+        # Spark compiles an expression that occurs twice into a method of its own. All trees in one method
+        # would be too large for the JVM to optimise, and about five times as slow.
+        return "greatest({0}, {0})".format(branch(root))

@@ -6,13 +6,11 @@ handful of passes over the data, where a quasi-Newton solver needs dozens or hun
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from clicksieve.models.base import with_prediction
 from clicksieve.models.training_set import WEIGHT, TrainingSet
 from clicksieve.schema import LABEL
 from clicksieve.sources.scratch import materialize, scratch_scope
-
-# Tasks receive the loss functions with their closures, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from clicksieve.sources.shipping import ship_library
 
 MAX_PASSES = 100
 RELATIVE_TOLERANCE = 1e-7
@@ -149,14 +145,14 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sum_derivatives(blocks: DataFrame, loss: Loss, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted loss, gradient and Hessian over all rows. Each task returns one fixed-size set of sums."""
     terms = len(coefficients)
-    derivatives = loss.derivatives
+    ship_library(blocks.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 + terms + terms**2)
         for batch in _unpack(batches):
             *columns, signs, weights = (column.to_numpy() for column in batch.columns)
             inputs = np.vstack(columns)
-            losses, slopes, curvatures = derivatives(signs * (coefficients @ inputs))
+            losses, slopes, curvatures = loss.derivatives(signs * (coefficients @ inputs))
             hessian = (inputs * (weights * curvatures)) @ inputs.T
             sums += np.concatenate([[weights @ losses], inputs @ (weights * signs * slopes), hessian.ravel()])
         yield pa.record_batch([np.arange(len(sums)), sums], names=["position", "value"])

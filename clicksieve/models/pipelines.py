@@ -5,28 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml import classification as spark_ml
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.models.base import with_prediction
 from clicksieve.models.training_set import VECTOR, WEIGHT, TrainingSet, assembler
-from clicksieve.schema import LABEL
-from clicksieve.session import map_concurrently
+from clicksieve.schema import LABEL, PREDICTION, SCORE
 
 # The deepest tree that Spark ML can grow.
 FULL_DEPTH = 30
-TREE_BINS = 64
+
+# A tree chooses each split among at most this many quantiles of a feature.
+TREE_BINS = 500
 
 
 @dataclass(frozen=True)
 class FittedPipeline:
-    """An assembler and the classifiers whose probabilities are averaged.
-
-    ``pipeline`` is saved and loaded like any Spark ML model.
-    """
+    """Any Spark ML pipeline that ends in a classifier, or in a regression on the 0/1 label."""
 
     pipeline: PipelineModel
 
@@ -35,30 +34,37 @@ class FittedPipeline:
         return tuple(self.pipeline.stages[0].getInputCols())
 
     @property
-    def classifiers(self) -> list[spark_ml.ProbabilisticClassificationModel]:
-        return self.pipeline.stages[1:]
+    def classifier(self) -> Transformer:
+        return self.pipeline.stages[-1]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        outputs = self.pipeline.transform(rows)
-        chances = [vector_to_array(outputs[classifier.getProbabilityCol()])[1] for classifier in self.classifiers]
-        return with_prediction(outputs, sum(chances) / len(chances)).drop(*set(outputs.columns) - set(rows.columns))
+        """The score is the probability of a download or, for a classifier without one, its signed margin."""
+        inputs, last = rows.drop(SCORE, PREDICTION), self.classifier
+        outputs = self.pipeline.transform(inputs)
+        if last.hasParam("probabilityCol"):
+            score, threshold = vector_to_array(outputs[last.getProbabilityCol()])[1], 0.5
+        elif last.hasParam("rawPredictionCol"):
+            score, threshold = vector_to_array(outputs[last.getRawPredictionCol()])[1], 0.0
+        else:
+            score, threshold = outputs[last.getPredictionCol()], 0.5
+        return with_prediction(outputs.select(*inputs.columns, score.alias(SCORE)), F.col(SCORE), threshold)
 
 
 class FittedLogisticRegression(FittedPipeline):
     """Scores with a plain column expression, which spares every row the making of a vector."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        (model,) = self.classifiers
+        model = self.classifier
         terms = (F.col(name) * float(weight) for name, weight in zip(self.features, model.coefficients.toArray()))
         return with_prediction(rows, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One tree, grown until no split lowers the Gini impurity. Sibling leaves that predict alike become one.
+    """One unpruned tree, grown until no split lowers the Gini impurity. The score is a leaf's share of downloads.
 
-    A fully grown tree gets larger with its training set. ``min_leaf_share`` bounds it at the inverse of that
-    many leaves.
+    It is a regression on the 0/1 label, whose variance is half the Gini impurity, because Spark ML's classifier
+    merges sibling leaves. ``min_leaf_share`` bounds the tree at the inverse of that many leaves.
     """
 
     depth: int = FULL_DEPTH
@@ -67,46 +73,33 @@ class DecisionTree:
     seed: int = 27
 
     def fit(self, training: TrainingSet) -> FittedPipeline:
-        estimator = spark_ml.DecisionTreeClassifier(
+        estimator = DecisionTreeRegressor(
             maxDepth=self.depth, maxBins=self.bins, minWeightFractionPerNode=self.min_leaf_share, seed=self.seed
         )
-        return _fit([estimator], training.on_grid(self.bins).examples, training.features)
+        return _fit(estimator, training.examples, training.features)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bagged trees whose leaf shares are averaged.
-
-    Deep trees cost their nodes times the tasks that share the rows. So the forest grows as equally large
-    ``groves`` side by side, which keeps a cluster busy with few tasks per grove.
-    """
+    """Bagged trees whose leaf shares are averaged. Every tree draws the copies of a row one by one."""
 
     trees: int = 50
     depth: int = FULL_DEPTH
     bins: int = TREE_BINS
     min_leaf_share: float = 0.0
-    groves: int = 5
     seed: int = 27
 
-    def __post_init__(self):
-        if not 0 < self.groves <= self.trees or self.trees % self.groves:
-            raise ValueError(f"{self.trees} trees do not make {self.groves} equally large groves")
-
     def fit(self, training: TrainingSet) -> FittedPipeline:
-        estimators = [
-            spark_ml.RandomForestClassifier(
-                numTrees=self.trees // self.groves,
-                maxDepth=self.depth,
-                maxBins=self.bins,
-                minWeightFractionPerNode=self.min_leaf_share,
-                # Spark ML adds the task's number to the seed, so the groves' seeds must lie far apart.
-                seed=self.seed + grove * 2**32,
-                # Rows then remember their node, and the growing trees need not be sent to every task.
-                cacheNodeIds=self.depth == FULL_DEPTH,
-            )
-            for grove in range(self.groves)
-        ]
-        return _fit(estimators, training.on_grid(self.bins).in_shares(), training.features)
+        estimator = spark_ml.RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            minWeightFractionPerNode=self.min_leaf_share,
+            seed=self.seed,
+            # Rows then remember their node, and the growing trees need not be sent to every task.
+            cacheNodeIds=self.depth == FULL_DEPTH,
+        )
+        return _fit(estimator, training.single_rows(), training.features)
 
 
 @dataclass(frozen=True)
@@ -118,16 +111,12 @@ class LogisticRegression:
     def fit(self, training: TrainingSet) -> FittedPipeline:
         # Spark ML averages the loss, so its penalty has to shrink with the number of rows.
         estimator = spark_ml.LogisticRegression(regParam=1 / (self.cost * training.size))
-        return FittedLogisticRegression(_fit([estimator], training.examples, training.features).pipeline)
-
+        return FittedLogisticRegression(_fit(estimator, training.examples, training.features).pipeline)
 
-PRODUCTION_FOREST = RandomForest(trees=10, depth=5, bins=500, groves=1, seed=1)
 
+PRODUCTION_FOREST = RandomForest(trees=10, depth=5, seed=1)
 
-def _fit(estimators: Sequence[Estimator], examples: DataFrame, features: Sequence[str]) -> FittedPipeline:
-    def fit(no: int) -> spark_ml.ProbabilisticClassificationModel:
-        classifier = estimators[no].setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(examples)
-        return classifier.setProbabilityCol(f"probability_{no}").setRawPredictionCol("").setPredictionCol("")
 
-    classifiers = map_concurrently(examples.sparkSession, fit, range(len(estimators)))
-    return FittedPipeline(PipelineModel([assembler(features), *classifiers]))
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> FittedPipeline:
+    fitted = estimator.setFeaturesCol(VECTOR).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(examples)
+    return FittedPipeline(PipelineModel([assembler(features), fitted]))

@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.numbers import nearest_of, random_fraction
-from clicksieve.operators.balancing import LabelledRows
-from clicksieve.operators.ranking import first_rows
-from clicksieve.schema import LABEL
-from clicksieve.sources.scratch import checkpoint, materialize
+from clicksieve.functions.numbers import sum_if
+from clicksieve.operators.balancing import ClassCounts, LabelledRows
+from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
+from clicksieve.operators.tickets import draw_rows
+from clicksieve.schema import COPIES, LABEL
+from clicksieve.sources.scratch import checkpoint
+
+logger = logging.getLogger(__name__)
 
 VECTOR = "feature_vector"
 WEIGHT = "weight"
 EXAMPLE_ID = "example_id"
 
-# Random draws take the copies of an example in up to this many equal shares. Bagging then leaves a frequent
-# row out of about one tree in 3,000.
-MAX_SHARES = 8
-
-MIN_TASKS = 2
-MIN_TASK_EXAMPLES = 200_000
-MAX_TASK_EXAMPLES = 2_000_000
+# Deep trees grow with their training set, and a model has to fit into one machine. By default they learn from at
+# most this many labelled rows.
+MAX_TRAINING_ROWS = 1_000_000
 
-MAX_GRID_CELLS = 2**24
-GRID_LANDMARKS = 20_000
+ROWS_PER_TASK = 50_000
 
-_SHARES = f"int(least({WEIGHT}, {MAX_SHARES}))"
+_SAMPLE_SEED = 27
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``size`` labelled rows as one example per distinct row, weighted by its copies.
+    """Labelled rows as one example per distinct row, weighted by its copies.
 
     Learners pass over far fewer rows, above all after upsampling, while losses and impurities stay the same. The
     order of the examples depends on their content alone, so a seeded learner always fits the same model.
@@ -45,62 +43,41 @@ class TrainingSet:
 
     examples: DataFrame
     features: tuple[str, ...]
-    size: int
+    counts: ClassCounts
 
     @classmethod
-    def of(cls, labelled: LabelledRows, features: Sequence[str]) -> TrainingSet:
-        """Prepare rows once for any number of learners."""
-        return cls._merge(labelled.rows.withColumn(WEIGHT, F.lit(1.0)), tuple(features), labelled.counts.total)
-
-    def on_grid(self, bins: int) -> TrainingSet:
-        """The examples for a tree learner, which tells at most ``bins`` values of each feature apart.
+    def of(cls, labelled: LabelledRows, features: Sequence[str], max_rows: int | None = None) -> TrainingSet:
+        """Prepare rows once for any number of learners, and report how many of each class they get.
 
-        With few features, examples move to the nearest point of a grid of quantiles and merge there, so their
-        number stops growing with the log. Trees split halfway between grid points and thus apply to unmoved rows.
+        Of more than ``max_rows`` rows, exactly that many are drawn uniformly.
         """
-        if self.size <= GRID_LANDMARKS or bins ** len(self.features) > MAX_GRID_CELLS:
-            return self
-        landmarks = first_rows(self.examples.drop(VECTOR), [EXAMPLE_ID], GRID_LANDMARKS).toArrow()
-        # The landmarks only place the grid. It has one point fewer than bins, since Spark ML keeps a bin for 0.
-        moved = {name: nearest_of(name, _spread(landmarks[name].to_numpy(), bins - 1)) for name in self.features}
-        return self._merge(self.examples.withColumns(moved), self.features, self.size)
-
-    def in_shares(self) -> DataFrame:
-        """The examples cut into their shares, for a learner that draws rows by itself."""
-        shared = self.examples.withColumn("_share_no", F.expr(f"explode(sequence(1, {_SHARES}))"))
-        return shared.withColumn(WEIGHT, F.expr(f"{WEIGHT} / {_SHARES}"))
-
-    @classmethod
-    def _merge(cls, weighted: DataFrame, features: tuple[str, ...], size: int) -> TrainingSet:
-        merged = weighted.groupBy(*features, F.col(LABEL).cast("double").alias(LABEL)).agg(F.sum(WEIGHT).alias(WEIGHT))
-        tasks = _task_count(size)
-        if tasks > MIN_TASKS:
-            merged = materialize(merged)
-            tasks = _task_count(merged.count())
-        examples = merged.withColumn(EXAMPLE_ID, F.xxhash64(*features, LABEL))
-        ordered = examples.repartition(tasks, EXAMPLE_ID).sortWithinPartitions(EXAMPLE_ID)
-        return cls(checkpoint(assembler(features).transform(ordered)), features, size)
+        rows, size = labelled.rows.select(*features, F.col(LABEL).cast("double")), labelled.counts.total
+        if max_rows is not None and size > max_rows:
+            rows, size = draw_rows(rows, max_rows, size, _SAMPLE_SEED), max_rows
+        merged = count_copies(rows).select(
+            *features, LABEL, F.col(COPIES).cast("double").alias(WEIGHT), F.xxhash64(*features, LABEL).alias(EXAMPLE_ID)
+        )
+        examples = checkpoint(assembler(features).transform(_dealt_out(merged, size, EXAMPLE_ID)))
+        by_class = (sum_if(F.col(LABEL) == label, F.col(WEIGHT).cast("bigint")) for label in (1, 0))
+        counts = ClassCounts(*examples.agg(*by_class).first())
+        logger.info("training on %s", counts)
+        return cls(examples, tuple(features), counts)
+
+    @property
+    def size(self) -> int:
+        return self.counts.total
+
+    def single_rows(self) -> DataFrame:
+        """One row of weight 1 for every copy, for a learner that draws rows by itself."""
+        counted = self.examples.select(EXAMPLE_ID, VECTOR, LABEL, F.col(WEIGHT).cast("bigint").alias(COPIES))
+        copies = expand_copies(counted, by=[EXAMPLE_ID])
+        return _dealt_out(copies, self.size, EXAMPLE_ID, COPY_NO).select(VECTOR, LABEL, F.lit(1.0).alias(WEIGHT))
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
 
 
-def drawn_weight(chance: float, seed: int, draw: Column) -> Column:
-    """What is left of an example's weight when the named ``draw`` keeps each of its shares with the given chance."""
-    shares = F.expr(_SHARES)
-    lots = [random_fraction(seed, f"share {no}", EXAMPLE_ID, draw) for no in range(MAX_SHARES)]
-    return F.col(WEIGHT) * sum(((shares > no) & (lot < chance)).cast("int") for no, lot in enumerate(lots)) / shares
-
-
-def _task_count(examples: int) -> int:
-    """Every task of a tree learner ships a histogram for every node, so tasks grow in both number and size."""
-    return math.ceil(max(MIN_TASKS, math.sqrt(examples / MIN_TASK_EXAMPLES), examples / MAX_TASK_EXAMPLES))
-
-
-def _spread(values: np.ndarray, count: int) -> list[float]:
-    """At most ``count`` of the values in ascending order: all different ones, or else evenly spaced quantiles."""
-    points = np.unique(values)
-    if len(points) > count:
-        points = np.unique(np.quantile(values, (np.arange(count) + 0.5) / count, method="nearest"))
-    return points.astype(float).tolist()
+def _dealt_out(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """Every task of a tree learner ships a histogram for every node, so tasks follow the rows and not the cluster."""
+    return rows.repartition(max(2, math.ceil(size / ROWS_PER_TASK)), *key).sortWithinPartitions(*key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def escape_glob(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -87,10 +94,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    return read_file(spark, location).decode()
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
     system, path = _resolve(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -111,6 +122,26 @@ def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     move(spark, draft, location)
 
 
+def read_folder(spark: SparkSession, folder: str) -> dict[str, bytes]:
+    """The content of every file in and below a small folder, by relative path."""
+    contents = {}
+    for name in list_names(spark, folder):
+        system, path = _resolve(spark, f"{folder}/{name}")
+        if system.getFileStatus(path).isDirectory():
+            contents |= {f"{name}/{inner}": data for inner, data in read_folder(spark, f"{folder}/{name}").items()}
+        else:
+            contents[name] = read_file(spark, f"{folder}/{name}")
+    return contents
+
+
+def write_folder(spark: SparkSession, folder: str, contents: Mapping[str, bytes]) -> None:
+    """Undo ``read_folder`` in a new folder."""
+    for name, data in contents.items():
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} lies outside its folder")
+        create_file(spark, f"{folder}/{name}", data)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Fails if the target exists."""
     system, target_path = _resolve(spark, target)

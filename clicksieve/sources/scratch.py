@@ -86,24 +86,12 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[int,
     return {value: f"{path}/{prefix}{value}" for value in values}
 
 
-class Checkpoints:
-    """Cuts the lineage of rows that change step by step. Only the latest step is kept, until the application ends."""
-
-    def __init__(self):
-        self._latest: files.OwnCheckpoint | None = None
-
-    def take(self, rows: DataFrame) -> DataFrame:
-        shared_folder(rows.sparkSession)
-        superseded, self._latest = self._latest, files.OwnCheckpoint(rows)
-        self._latest.remove_at_exit()
-        if superseded:
-            superseded.remove()
-        return self._latest.rows
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage while keeping the exact partitions and row order, which seeded learners depend on."""
-    return Checkpoints().take(rows)
+    shared_folder(rows.sparkSession)
+    taken = files.OwnCheckpoint(rows)
+    taken.remove_at_exit()
+    return taken.rows
 
 
 def application_folder(spark: SparkSession) -> str:

@@ -32,9 +32,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
     """The supplied tables, at a size that has enough downloads to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +63,15 @@ def any_dir(request):
 
 @pytest.fixture(scope="module")
 def running_queries(spark, request):
-    """Runs the queries of a module's selected tests a few at a time, since each mostly waits for very short jobs."""
+    """Runs the queries of a module's selected tests a few at a time, since each mostly waits for very short jobs.
+
+    A module's ``QUERY_OPTIONS`` are passed to all of them.
+    """
     tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
     cases = dict.fromkeys((test.callspec.params["name"], test.callspec.params["folder"]) for test in tests)
 
     def run(name, location):
-        return find_queries()[name](spark, location).toArrow()
+        return find_queries()[name](spark, location, **getattr(request.module, "QUERY_OPTIONS", {})).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         yield {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}

@@ -1,17 +1,22 @@
 """The comparisons of five classifiers."""
 
+import inspect
+import logging
 import math
 
 import numpy as np
 import pytest
 
+from clicksieve.models.store import load_model
 from clicksieve.operators.balancing import ClassBalanceError
 from clicksieve.plans import experiments, training
+from clicksieve.plans.catalog import find_queries
 from clicksieve.plans.shared_sql import LABELLED_CLICKS
 from clicksieve.schema import LABEL
-from tests.helpers import frame, run_sql
+from tests.helpers import frame, hard_auc
 
 MODELS = {"decision_tree", "random_forest", "logistic_regression", "linear_svm", "boosted_trees"}
+QUERY_OPTIONS = {"rounds": 20}
 
 
 def assert_five_models_on_one_split(rows, labels, oversampled: bool, rounds: int) -> None:
@@ -41,16 +46,37 @@ def test_experiment(name, table, oversampled, least_of_all, least_of_best, resul
     assert rows.hard_auc.min() >= least_of_all and rows.hard_auc.max() >= least_of_best
 
 
-def test_all_twenty_pairings_are_ranked_on_one_split(spark, odd_dir):
-    rows = frame(experiments.model_comparison(spark, odd_dir, rounds=2))
-    labels = run_sql(LABELLED_CLICKS.replace("train_clicks", "train_sample"), odd_dir)[LABEL].to_numpy()
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("name", ["model_comparison"])
+def test_all_twenty_pairings_are_ranked_on_one_split(name, result, sql):
+    rows, labels = result.to_pandas(), sql(LABELLED_CLICKS.replace("train_clicks", "train_sample"))[LABEL].to_numpy()
     for variant in ("upsample_raw", "downsample_raw", "alt_features", "final_features"):
-        assert_five_models_on_one_split(rows[rows.variant == variant], labels, variant == "upsample_raw", rounds=2)
+        assert_five_models_on_one_split(rows[rows.variant == variant], labels, variant == "upsample_raw", rounds=20)
     ranked = rows.sort_values(["hard_auc", "variant", "model"], ascending=[False, True, True])
     assert list(ranked.rank_no) == list(range(1, 21)) and ranked.hard_auc.iloc[0] >= 0.75
     assert (rows.tp + rows.fn).nunique() == 1
 
 
+def test_every_query_that_boosts_runs_a_thousand_rounds_unless_told_otherwise():
+    signatures = [inspect.signature(query).parameters for query in find_queries().values()]
+    assert [parameters["rounds"].default for parameters in signatures if "rounds" in parameters] == [1000] * 8
+
+
+def test_the_measured_class_counts_and_the_hard_auc_are_reported(spark, odd_dir, caplog):
+    with caplog.at_level(logging.INFO, "clicksieve"):
+        rows = frame(training.decision_tree_model(spark, odd_dir))
+    class_size = (rows.role == "train").sum() // 2
+    assert f"training on {class_size} positives and {class_size} negatives" in caplog.messages
+    (reported,) = (record.args for record in caplog.records if "hard AUC" in record.msg)
+    assert reported == pytest.approx(((rows.role == "test").sum(), hard_auc(rows[rows.role == "test"])))
+
+
+def test_a_bound_on_the_training_rows_leaves_the_test_rows_whole(spark, odd_dir, tmp_path):
+    rows = frame(training.decision_tree_model(spark, odd_dir, str(tmp_path), max_training_rows=6))
+    assert rows.score.count() == (rows.role == "test").sum() == math.ceil(len(rows) / 4)
+    assert load_model(spark, str(tmp_path)).classifier.numNodes <= 11
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -69,3 +95,9 @@ def test_training_without_downloads_fails(spark, empty_dir, query):
 
 def test_a_backtest_without_earlier_downloads_has_no_rows(spark, empty_dir):
     assert experiments.last_days_backtest(spark, empty_dir).collect() == []
+
+
+def test_every_backtested_day_with_enough_downloads_is_ranked_well(spark, data_root):
+    rows = frame(experiments.last_days_backtest(spark, str(data_root / "sf0.1")))
+    judged = rows[rows.test_positives >= 80]
+    assert len(judged) == 6 and judged.soft_auc.min() >= 0.75

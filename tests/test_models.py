@@ -1,4 +1,4 @@
-"""The learners on small made-up problems, and storing the forest in service."""
+"""The learners on small made-up problems, and storing their models."""
 
 import math
 from dataclasses import replace
@@ -6,13 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clicksieve.models.boosting import BoostedTrees
 from clicksieve.models.forest import Forest, Node
 from clicksieve.models.linear import LOGISTIC, LinearSvm, fit_linear
+from clicksieve.models.newton_trees import TreeShape, grow_tree
 from clicksieve.models.pipelines import (
     PRODUCTION_FOREST,
     DecisionTree,
@@ -20,7 +22,8 @@ from clicksieve.models.pipelines import (
     LogisticRegression,
     RandomForest,
 )
-from clicksieve.models.training_set import VECTOR, TrainingSet, assembler, drawn_weight
+from clicksieve.models.store import MODEL_FILE, load_model, save_model
+from clicksieve.models.training_set import VECTOR, TrainingSet, assembler
 from clicksieve.operators.balancing import LabelledRows
 from clicksieve.schema import LABEL
 from clicksieve.session import small_frame
@@ -57,39 +60,63 @@ def unseen(spark):
 
 @pytest.mark.parametrize(
     "learner",
-    [DecisionTree(), RandomForest(), LogisticRegression(), LinearSvm(), BoostedTrees(rounds=8)],
+    [DecisionTree(), RandomForest(), LogisticRegression(), LinearSvm(), BoostedTrees(rounds=20)],
     ids=lambda learner: type(learner).__name__,
 )
-def test_learners_predict_unseen_rows(training, unseen, learner):
-    scored = frame(learner.fit(training).predict(unseen))
+def test_learners_predict_unseen_rows_also_after_replacing_a_stored_model(spark, training, unseen, learner, tmp_path):
+    model = learner.fit(training)
+    scored = frame(model.predict(unseen))
     assert list(scored.columns) == [*unseen.columns, "score", "prediction"]
     assert hard_auc(scored) >= 0.8
+    save_model(spark, SMALL_FOREST, str(tmp_path))
+    save_model(spark, model, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert loaded.features == FEATURES and scores(loaded, unseen) == pytest.approx(scores(model, unseen), abs=1e-12)
+    assert [path.name for path in tmp_path.glob("[!.]*")] == [MODEL_FILE]
 
 
 def test_copies_of_a_row_keep_their_whole_weight(spark):
     rows = small_frame(spark, [(1, 1, 7, 1)] * 300 + [(1, 1, 7, 0)] * 100 + [(2, 1, 7, 0)] * 3, SCHEMA)
     training = TrainingSet.of(LabelledRows.of(rows), FEATURES)
     assert bag(training.examples.select("weight")) == {(300,): 1, (100,): 1, (3,): 1}
-    assert bag(training.in_shares().select("weight")) == {(37.5,): 8, (12.5,): 8, (1,): 3}
+    assert bag(training.single_rows().select(LABEL, "weight")) == {(1, 1): 300, (0, 1): 103}
     assert scores(DecisionTree().fit(training), rows.distinct()).tolist() == [0.75, 0.75, 0.0]
 
 
-def test_a_grid_keeps_all_weight_and_its_trees_apply_to_unmoved_rows(spark):
-    rows = spark.range(60_000).selectExpr("sqrt(id) AS x", "id % 3 AS y", f"int(abs(hash(id)) % 60000 < id) AS {LABEL}")
-    training = TrainingSet.of(LabelledRows.of(rows), ["x", "y"])
-    grid = frame(training.on_grid(16).examples.drop(VECTOR))
-    assert (grid.x.nunique(), grid.y.nunique(), grid.weight.sum()) == (15, 3, 60_000) and len(grid) <= 90
-    leaves = frame(DecisionTree(bins=16).fit(training).predict(rows)).groupby("score")[LABEL].mean()
-    assert len(leaves) > 1 and leaves.to_numpy() == pytest.approx(leaves.index)
+def test_many_rows_reach_the_tree_learners_unchanged_and_in_many_tasks(spark):
+    rows = spark.range(700_000).selectExpr("sqrt(id) AS x", f"int(id % 2) AS {LABEL}")
+    training = TrainingSet.of(LabelledRows.of(rows), ["x"])
+    for examples in (training.examples, training.single_rows()):
+        seen = frame(examples.select(vector_to_array(VECTOR)[0].alias("x"), F.spark_partition_id().alias("task")))
+        assert np.array_equal(np.sort(seen.x), np.sqrt(np.arange(700_000))) and seen.task.nunique() == 14
+
+
+def test_a_bound_draws_exactly_that_many_training_rows(spark):
+    rows = LabelledRows.of(noisy_rows(spark, seed=1).union(noisy_rows(spark, seed=1)))
+    bounded = TrainingSet.of(rows, FEATURES, max_rows=150)
+    assert bounded.size == 150 and set(bag(bounded.examples.select(*FEATURES, LABEL))) <= set(bag(rows.rows))
+    assert TrainingSet.of(rows, FEATURES, max_rows=800).size == 800
+    with pytest.raises(ValueError, match="1 to 100 training rows"):
+        BoostedTrees(max_rows=100).fit(bounded)
+
+
+def test_boosting_draws_the_copies_of_a_row_with_binomial_spread():
+    drawn = np.array([BoostedTrees().drawn_weights(np.array([1, 1_000]), round_no) for round_no in range(2_000)])
+    assert drawn.mean(axis=0) == pytest.approx([0.8, 800], rel=0.03)
+    assert drawn.var(axis=0) == pytest.approx([0.16, 160], rel=0.1)
 
 
-def test_a_draw_keeps_its_share_of_single_and_of_frequent_rows(spark):
-    examples = spark.range(4_000).selectExpr("id AS example_id", "if(id % 2 = 0, 1D, 800D) AS weight")
-    first, second = (drawn_weight(0.8, seed=27, draw=F.lit(name)).alias(name) for name in ("one", "two"))
-    drawn = frame(examples.select("weight", first, second))
-    assert list((drawn.one / drawn.weight).groupby(drawn.weight).mean()) == pytest.approx([0.8, 0.8], abs=0.03)
-    assert set(drawn.one[drawn.weight == 1]) == {0, 1} and drawn.one[drawn.weight > 1].min() > 0
-    assert (drawn.one != drawn.two).any()
+def test_a_forest_draws_the_copies_of_a_row_one_by_one(spark):
+    rows = small_frame(spark, [(1, 1, 7, 1), (1, 1, 7, 0)] * 1_000, SCHEMA)
+    fitted = RandomForest(trees=200, depth=1).fit(TrainingSet.of(LabelledRows.of(rows), FEATURES))
+    shares = [node.download_share for node in Forest.from_pipeline(spark, fitted).nodes]
+    assert np.std(shares) == pytest.approx(math.sqrt(0.25 / 2_000), rel=0.2)
+
+
+def test_sibling_leaves_that_predict_alike_keep_their_own_shares(spark):
+    rows = small_frame(spark, [(x, 0, 7, int(no < hits)) for x, hits in enumerate((9, 6)) for no in range(10)], SCHEMA)
+    model = DecisionTree().fit(TrainingSet.of(LabelledRows.of(rows), FEATURES))
+    assert scores(model, rows.drop(LABEL).distinct()) == pytest.approx([0.9, 0.6])
 
 
 def test_a_full_tree_gives_every_row_its_own_leaf_where_labels_alternate(spark):
@@ -98,20 +125,7 @@ def test_a_full_tree_gives_every_row_its_own_leaf_where_labels_alternate(spark):
 
 
 def test_a_leaf_share_bounds_a_tree(training):
-    assert DecisionTree(min_leaf_share=0.2).fit(training).classifiers[0].numNodes <= 9
-
-
-def test_groves_are_different_trees_of_one_forest_that_can_be_saved(training, unseen, tmp_path):
-    forest = RandomForest(trees=6, depth=3, groves=2).fit(training)
-    vectors = forest.pipeline.stages[0]
-    first, second = (scores(FittedPipeline(PipelineModel([vectors, grove])), unseen) for grove in forest.classifiers)
-    assert [grove.getNumTrees for grove in forest.classifiers] == [3, 3] and (first != second).any()
-    forest.pipeline.save(str(tmp_path / "model"))
-    assert scores(FittedPipeline(PipelineModel.load(str(tmp_path / "model"))), unseen) == pytest.approx(
-        (first + second) / 2
-    )
-    with pytest.raises(ValueError, match="groves"):
-        RandomForest(trees=7, groves=2)
+    assert DecisionTree(min_leaf_share=0.2).fit(training).classifier.numNodes <= 9
 
 
 def test_a_forest_does_not_depend_on_the_order_of_its_rows(spark, training):
@@ -128,16 +142,47 @@ def test_newton_steps_and_spark_ml_agree_on_logistic_regression(training, unseen
 
 
 def test_each_boosting_round_is_a_damped_newton_step(spark, monkeypatch):
-    monkeypatch.setattr("clicksieve.models.boosting.TREES_PER_PLAN", 1)
+    monkeypatch.setattr("clicksieve.models.boosting.ROUNDS_PER_STAGE", 7)
     rows = small_frame(spark, [(0, 0, 7, 1)] * 30 + [(0, 0, 7, 0)] * 10 + [(1, 0, 7, 0)] * 40, SCHEMA)
-    model = BoostedTrees(rounds=3, row_share=1, feature_share=1).fit(TrainingSet.of(LabelledRows.of(rows), FEATURES))
+    model = BoostedTrees(rounds=20, row_share=1, feature_share=1).fit(TrainingSet.of(LabelledRows.of(rows), FEATURES))
     margins, chances = np.zeros(2), np.full(2, 0.5)
-    for _ in range(3):
-        margins += 0.1 * ([0.75, 0] - chances) / (chances * (1 - chances))
+    for _ in range(20):
+        margins += 0.1 * 40 * ([0.75, 0] - chances) / (40 * chances * (1 - chances) + 1)
         chances = 1 / (1 + np.exp(-margins))
     assert scores(model, rows.drop(LABEL).distinct()) == pytest.approx(chances)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_boosted_tree_is_the_one_that_brute_force_grows(seed):
+    draw = np.random.default_rng(seed)
+    columns, pulls = draw.integers(12, size=(3, 200)).astype(float), draw.normal(size=200) + 1j * draw.random(200)
+    expected, features = np.zeros(200), np.array([2, 0])
+
+    def worth(rows):
+        total = pulls[rows].sum()
+        return total.real**2 / (total.imag + 1) if total.imag >= 2 else -np.inf
+
+    def grow(rows, depth):
+        expected[rows] = pulls[rows].real.sum() / (pulls[rows].imag.sum() + 1)
+        tests = [columns[feature, rows] <= value for feature in features for value in range(12)]
+        sides = max(((rows[test], rows[~test]) for test in tests), key=lambda sides: sum(map(worth, sides)))
+        if depth and sum(map(worth, sides)) > worth(rows) + 1e-6:
+            for side in sides:
+                grow(side, depth - 1)
+
+    grow(np.arange(200), 5)
+    tree = grow_tree(columns, features, np.argsort(columns[features]), pulls, TreeShape(5, 2.0, 1.0))
+    assert tree.apply(columns) == pytest.approx(expected)
+
+
+def test_boosting_does_not_depend_on_its_stages_and_refuses_few_rounds(training, unseen, monkeypatch):
+    whole = scores(BoostedTrees(rounds=24).fit(training), unseen)
+    monkeypatch.setattr("clicksieve.models.boosting.ROUNDS_PER_STAGE", 10)
+    assert scores(BoostedTrees(rounds=24).fit(training), unseen).tolist() == whole.tolist()
+    with pytest.raises(ValueError, match="at least 20 rounds"):
+        BoostedTrees(rounds=19)
+
+
 def test_boosting_stops_when_its_patience_ends_and_keeps_the_best_round(training, unseen):
     model, curve = BoostedTrees(rate=0.9, depth=4).fit_until_stalled(training, unseen, patience=2)
     best = min(curve, key=lambda losses: losses.test_loss)
@@ -158,27 +203,34 @@ def test_a_threshold_sends_equal_values_left_and_half_is_no_download(spark):
     ]
 
 
-def test_a_pipeline_saved_by_plain_spark_ml_goes_into_service(spark, unseen, tmp_path):
-    forest = RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, numTrees=10, maxBins=500)
-    fitted = Pipeline(stages=[assembler(FEATURES), forest]).fit(noisy_rows(spark, seed=1))
-    fitted.save(str(tmp_path / "pipeline"))
-    loaded = Forest.load(spark, str(tmp_path / "pipeline"))
-    assert scores(loaded, unseen) == pytest.approx(scores(FittedPipeline(fitted), unseen), abs=1e-12)
-    with pytest.raises(FileExistsError):
-        loaded.save(spark, str(tmp_path / "pipeline"))
+@pytest.mark.parametrize(
+    ("kind", "options"),
+    [(RandomForestClassifier, {"numTrees": 50, "maxDepth": 10}), (GBTClassifier, {"maxIter": 2}), (LinearSVC, {})],
+)
+def test_a_pipeline_saved_by_plain_spark_ml_goes_into_service_and_out_again(spark, unseen, tmp_path, kind, options):
+    location, classifier = str(tmp_path / "pipeline"), kind(featuresCol=VECTOR, labelCol=LABEL, **options)
+    fitted = Pipeline(stages=[assembler(FEATURES), classifier]).fit(noisy_rows(spark, seed=1))
+    fitted.save(location)
+    predicted = load_model(spark, location).predict(unseen).drop("score")
+    assert bag(predicted) == bag(fitted.transform(unseen).select(predicted.columns))
+    if kind is RandomForestClassifier:
+        as_nodes = Forest.from_pipeline(spark, FittedPipeline(fitted))
+        assert scores(as_nodes, unseen) == pytest.approx(scores(FittedPipeline(fitted), unseen), abs=1e-12)
+    save_model(spark, SMALL_FOREST, location)
+    assert load_model(spark, location) == SMALL_FOREST
 
 
 def test_saving_replaces_the_earlier_forest_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     location = str(tmp_path / "model")
     successor = Forest((Node(0, 1, "leaf", 0.0, 1 / 3),), features=("y", "x"))
-    SMALL_FOREST.save(spark, location)
+    save_model(spark, SMALL_FOREST, location)
     fail_once(monkeypatch, files, "swap_in")
     with pytest.raises(InterruptedError):
-        successor.save(spark, location)
-    assert Forest.load(spark, location) == SMALL_FOREST
-    successor.save(spark, location)
-    assert Forest.load(spark, location) == successor
-    assert [path.name for path in Path(location).glob("[!.]*")] == ["forest.parquet"]
+        save_model(spark, successor, location)
+    assert load_model(spark, location) == SMALL_FOREST
+    save_model(spark, successor, location)
+    assert load_model(spark, location) == successor
+    assert [path.name for path in Path(location).glob("[!.]*")] == [MODEL_FILE]
 
 
 @pytest.mark.parametrize(
