@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.numbers import random_fraction, random_index
+from clicksieve.functions.numbers import random_index
 from clicksieve.operators.cleaning import negatives, positives
 from clicksieve.operators.copies import ROW_INDEX, count_copies, index_copies
 from clicksieve.operators.lookup import join_unique
-from clicksieve.operators.tickets import TICKET, draw_rows, nth_ticket
+from clicksieve.operators.tickets import TICKET, draw_by_chance, draw_rows, nth_ticket
 from clicksieve.schema import LABEL
 
 logger = logging.getLogger(__name__)
@@ -93,15 +93,10 @@ def upsample(clicks: LabelledRows, seed: int) -> LabelledRows:
     return balanced(negatives(clicks.rows).unionByName(drawn.select(*columns)), counts.negatives, "upsampling")
 
 
-def downsample_by_chance(clicks: LabelledRows, seed: int, identity: Sequence[Column | str]) -> DataFrame:
-    """Every positive, and each negative with the chance that makes the classes equal on average.
-
-    This takes no shuffle. ``identity`` must tell identical rows apart, for example by file and position.
-    """
-    counts = clicks.counts
-    chance = counts.positives / max(counts.negatives, 1)
-    draw = random_fraction(seed, "keep", *clicks.rows.columns, *identity)
-    return clicks.rows.where((F.col(LABEL) == 1) | (draw < chance))
+def downsample_by_chance(clicks: LabelledRows, seed: int) -> DataFrame:
+    """Every positive, and each negative with the chance that makes the classes equal on average."""
+    chance = clicks.counts.positives / max(clicks.counts.negatives, 1)
+    return positives(clicks.rows).unionByName(draw_by_chance(negatives(clicks.rows), chance, seed))
 
 
 def draw_with_replacement(counted: DataFrame, key: Sequence[str], population: int, draws: int, seed: int) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_HOT_KEYS = 1_000_000
 
 def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join a numeric table that has ``table_rows`` rows, one per key, broadcasting it only if it is small."""
-    side = F.broadcast(table) if _fits_broadcast(table, table_rows) else _for_shuffle_join(table, keys, table_rows)
+    side = F.broadcast(table) if fits_broadcast(table, table_rows) else _for_shuffle_join(table, keys, table_rows)
     return rows.join(side, list(keys), "left")
 
 
@@ -46,7 +46,7 @@ class Lookup:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the values of each row's key."""
         values = self.table.drop(FREQUENCY)
-        if _fits_broadcast(values, self.size):
+        if fits_broadcast(values, self.size):
             return rows.join(F.broadcast(values), list(self.keys), "left")
         return self._attach_by_shuffle(rows)
 
@@ -88,7 +88,8 @@ def _for_shuffle_join(table: DataFrame, keys: Sequence[str], table_rows: int) ->
     return table.repartition(tasks, *keys).hint("shuffle_hash")
 
 
-def _fits_broadcast(table: DataFrame, table_rows: int) -> bool:
+def fits_broadcast(table: DataFrame, table_rows: int) -> bool:
+    """Whether a numeric table of that many rows is small enough to be sent to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
     return table_rows * len(table.columns) <= limit
 

@@ -48,6 +48,12 @@ def draw_rows(rows: DataFrame, n: int, total: int, seed: int, deviations: float
     return shortlist.where(F.col(TICKET) <= nth_ticket(shortlist, n, size, high)).drop(TICKET)
 
 
+def draw_by_chance(rows: DataFrame, chance: float, seed: int) -> DataFrame:
+    """Each row with the given chance, identical ones separately. This takes one shuffle and no search."""
+    highest = min(int(chance * RANDOM_BITS_RANGE) - 1, HIGHEST_TICKET)
+    return _with_tickets(rows, seed).where(F.col(TICKET) <= highest).drop(TICKET)
+
+
 def nth_ticket(ticketed: DataFrame, n: int, total: int, high: int = HIGHEST_TICKET, slices: int = SEARCH_SLICES) -> int:
     """A value that exactly ``n`` of the ``total`` tickets, which go up to ``high``, are at or below.
 

@@ -45,6 +45,5 @@ def approx_smote_neighbours(spark: SparkSession, data_dir: str, tolerance: float
 
 
 def approx_downsample(spark: SparkSession, data_dir: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
-    """Every download and about as many other clicks, each kept by a draw on its place in the stored log."""
-    clicks = LabelledRows.of(labelled_clicks(spark, data_dir))
-    return downsample_by_chance(clicks, seed, identity=["_metadata.file_name", "_metadata.row_index"])
+    """Every download and about as many other clicks, each kept by chance, however the log is stored."""
+    return downsample_by_chance(LabelledRows.of(labelled_clicks(spark, data_dir)), seed)

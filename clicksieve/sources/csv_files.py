@@ -10,12 +10,15 @@ quarantine must show every faulty line as it was, with its line number.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from clicksieve.operators.lookup import fits_broadcast
 from clicksieve.operators.parsing import ParsedLines, read_fields
 from clicksieve.schema import LINE_NO, SOURCE_FILE, UPLOAD, Layout
 from clicksieve.sources.scratch import materialize
@@ -27,6 +30,7 @@ EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _NUMBERED_FILE = rf"/{UPLOAD}=(-?\d+)(?:\.[^/]*|/{FIRST_LINE}=(\d+)/[^/]+)$"
 _SPLIT = [SOURCE_FILE, "_split_start"]
+_SPLIT_KEY = ["_task_no", "_split_hash"]
 
 
 def read_uploads(spark: SparkSession, location: str, layout: Layout, upload_id: int | None = None) -> ParsedLines:
@@ -39,7 +43,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return _number_lines(scan_files(spark.read, location)).select(UPLOAD, LINE_NO, "line")
 
 
-def scan_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+def scan_files(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
     """The lines of the files at ``location``, each with the file split it was read from."""
     lines = reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(location)
     return lines.select(
@@ -54,6 +58,12 @@ def parse_scanned(scanned: DataFrame, layout: Layout, upload_id: int | None = No
     return ParsedLines(_number_lines(read_fields(scanned, layout), upload_id), layout)
 
 
+def upload_number(path: str) -> int | None:
+    """The number of the upload that a file's path names, if it names one."""
+    named = re.search(_NUMBERED_FILE, path)
+    return int(named[1]) if named else None
+
+
 def export_csv(rows: DataFrame, location: str) -> None:
     """Write rows to a new folder, as CSV files that each begin with a header."""
     rows.write.options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT).csv(location)
@@ -75,16 +85,23 @@ def _number_lines(scanned: DataFrame, upload_id: int | None = None) -> DataFrame
     """Add ``upload_id`` and ``line_no`` without sorting the lines or bringing a file to one task.
 
     A task numbers its lines consecutively as it reads them. One row per file split then says how far those
-    numbers are from the positions in the file.
+    numbers are from the positions in the file. If those rows are too many to broadcast, they are joined only once.
     """
-    stored = materialize(scanned.withColumn("_read_no", F.monotonically_increasing_id()))
-    splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.min("_read_no").alias("first_read_no"))
+    split_key = dict(zip(_SPLIT_KEY, (F.spark_partition_id(), F.xxhash64(*_SPLIT))))
+    stored = materialize(scanned.withColumns({**split_key, "_read_no": F.monotonically_increasing_id()}))
+    splits = stored.groupBy(*_SPLIT_KEY, *_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("_read_no").alias("first_read_no")
+    )
     earlier_lines = F.sum("lines").over(Window.partitionBy(SOURCE_FILE).orderBy("_split_start")) - F.col("lines")
     first_line = F.coalesce(_path_number(2), F.lit(1)) + earlier_lines
     upload = F.coalesce(F.lit(upload_id), _path_number(1), F.shiftrightunsigned(F.xxhash64(SOURCE_FILE), 1))
-    shifts = splits.select(*_SPLIT, upload.alias(UPLOAD), (first_line - F.col("first_read_no")).alias("_shift"))
-    numbered = stored.join(materialize(shifts), _SPLIT).withColumn(LINE_NO, F.col("_read_no") + F.col("_shift"))
-    return numbered.drop("_split_start", "_read_no", "_shift")
+    shift = (first_line - F.col("first_read_no")).alias("_shift")
+    shifts = materialize(splits.select(*_SPLIT_KEY, upload.alias(UPLOAD), shift))
+    is_small = fits_broadcast(shifts, shifts.count())
+    joined = stored.join(F.broadcast(shifts) if is_small else shifts, _SPLIT_KEY)
+    numbered = joined.withColumn(LINE_NO, F.col("_read_no") + F.col("_shift"))
+    lines = numbered.drop(*_SPLIT_KEY, "_split_start", "_read_no", "_shift")
+    return lines if is_small else materialize(lines)
 
 
 def _path_number(group: int) -> Column:

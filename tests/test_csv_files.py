@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from clicksieve.jobs.type_detection import MISSHAPEN_LINES_TABLE, load_with_detected_types, upload_table_name
+from clicksieve.operators.lookup import BROADCAST_CELLS_SETTING
 from clicksieve.plans.ingestion import table_export_csv
 from clicksieve.schema import SCORE_LAYOUT, TRAIN_LAYOUT
 from clicksieve.session import small_frame
 from clicksieve.sources.archive import restore_files
 from clicksieve.sources.csv_files import read_lines, read_uploads
 from clicksieve.sources.datasets import read_archive, read_dataset
-from tests.helpers import bag, write_lines
+from tests.helpers import bag, physical_plan, write_lines
 from tests.odd_tables import SCORE_HEADER, TRAIN_HEADER, csv_lines, unlabelled_rows
 
 
@@ -27,6 +28,16 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path,
     assert sorted(bag(read_lines(spark, str(tmp_path))).elements()) == expected
 
 
+@pytest.mark.parametrize("broadcast_cells", ["0", "1000"])
+def test_no_reader_of_numbered_lines_shuffles_them(spark, tmp_path, configure, broadcast_cells):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_CELLS_SETTING, broadcast_cells)
+    csv = write_lines(tmp_path / "clicks.csv", csv_lines(SCORE_HEADER, unlabelled_rows(9, seed=1)))
+    good = read_uploads(spark, csv, SCORE_LAYOUT).good()
+    assert "hashpartitioning" not in physical_plan(good)
+    assert sorted(bag(good.select("line_no")).elements()) == list(zip(range(2, 11)))
+
+
 def test_files_with_any_name_are_separate_uploads(spark, tmp_path):
     rows = unlabelled_rows(9, seed=1)
     plain = Path(write_lines(tmp_path / "monday clicks.csv", csv_lines(SCORE_HEADER, rows)))

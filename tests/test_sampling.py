@@ -1,6 +1,7 @@
 """Exact splits and class balancing: sizes, fairness, and draws that do not depend on how rows are stored."""
 
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -130,18 +131,20 @@ def test_balancing_needs_rare_positives_and_names_both_counts(spark, balance, po
         balance(LabelledRows.of(clicks), seed=27)
 
 
-def test_downsampling_by_chance_is_close_and_repeatable(spark, any_dir):
+def test_downsampling_by_chance_is_close_and_repeatable_under_another_file_name(spark, any_dir, tmp_path):
     clicks, result = bag(run_sql(LABELLED_CLICKS, any_dir)), bag(estimates.approx_downsample(spark, any_dir))
     positives = of_class(clicks, 1)
     assert of_class(result, 1) == positives and result <= clicks
     assert abs(of_class(result, 0).total() - positives.total()) <= 5 * math.sqrt(positives.total())
-    assert bag(estimates.approx_downsample(spark, any_dir)) == result
+    (tmp_path / "train_clicks.parquet").mkdir()
+    shutil.copyfile(f"{any_dir}/train_clicks.parquet", tmp_path / "train_clicks.parquet" / "renamed.parquet")
+    assert bag(estimates.approx_downsample(spark, str(tmp_path))) == result
 
 
 @pytest.mark.parametrize(("positives", "kept"), [(0, 0), (6, 10)])
 def test_downsampling_by_chance_at_the_extremes(spark, positives, kept):
     clicks = spark.range(10).withColumn(LABEL, (F.col("id") < positives).cast("int"))
-    assert downsample_by_chance(LabelledRows.of(clicks), seed=27, identity=["id"]).count() == kept
+    assert downsample_by_chance(LabelledRows.of(clicks), seed=27).count() == kept
 
 
 def test_feature_sets_carry_the_counts_of_the_whole_log(spark, odd_dir, warehouse):
