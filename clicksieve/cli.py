@@ -7,9 +7,11 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
+from clicksieve.jobs.count_store import retired_counts
 from clicksieve.jobs.loading import Upload, load_upload
 from clicksieve.jobs.scoring import PREDICTIONS_TABLE, score_files
 from clicksieve.jobs.submissions import MODE_LAYOUTS, SubmissionDesk
@@ -89,8 +91,10 @@ def block(arguments: Namespace) -> None:
 
 
 def unused(arguments: Namespace) -> None:
-    """List the folders of superseded table versions, which may be removed while no job is running."""
-    for folder in _warehouse(arguments).unused_folders():
+    """List the folders of superseded table versions and counts, which may be removed while no job is running."""
+    warehouse = _warehouse(arguments)
+    retired = (retired_counts(warehouse.spark, location) for location in warehouse.model_locations())
+    for folder in chain(warehouse.unused_folders(), *retired):
         print(folder)
 
 
@@ -125,7 +129,7 @@ def queries(arguments: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clicksieve", description=__doc__)
     parser.add_argument("--warehouse", help="folder of the stored tables; by default the session's warehouse folder")
-    parser.add_argument("--database", help="catalog database in which to offer predictions and reports as views")
+    parser.add_argument("--database", help="catalog database in which to offer all tables as views")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], **positionals: dict) -> ArgumentParser:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicksieve.operators.parsing import ParsedLines
 from clicksieve.schema import LINE_NO, Layout
 from clicksieve.session import map_concurrently, run_concurrently
+from clicksieve.sources import files
 from clicksieve.sources.csv_files import read_uploads
 from clicksieve.sources.scratch import scratch_scope
 from clicksieve.sources.tables import Batch
@@ -19,6 +22,8 @@ from clicksieve.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 class Upload(NamedTuple):
     upload_id: int
@@ -39,11 +44,13 @@ class LoadReport(NamedTuple):
 
 
 def append_lines(warehouse: Warehouse, lines: ParsedLines, table_name: str, batch: Batch) -> None:
-    """Append good lines to the named table and rejected ones to its quarantine, each at most once."""
+    """Add good lines to the named table and its clicks per address, and the others to its quarantine, at most once."""
+    clicks_per_address = lines.good().groupBy("ip").agg(F.count("*").alias("clicks"))
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.click_table(lines.layout, table_name).append(lines.good().drop(LINE_NO), batch),
         lambda: warehouse.quarantine(lines.layout, table_name).append(lines.rejected(), batch),
+        lambda: warehouse.address_counts(lines.layout, table_name).merge(clicks_per_address, batch),
     )
 
 
@@ -53,8 +60,8 @@ def export_table(warehouse: Warehouse, layout: Layout, table_name: str) -> DataF
     return warehouse.export(layout, table_name).replace(clicks)
 
 
-def load_upload(warehouse: Warehouse, upload: Upload) -> LoadReport:
-    """Append a CSV file to its table and export the grown table. Loading an upload again adds nothing."""
+def append_upload(warehouse: Warehouse, upload: Upload) -> tuple[int, int]:
+    """Append a CSV file to its table, at most once, and return the numbers of its good and rejected lines."""
     upload_id, layout, table_name, csv_location = upload
     with scratch_scope(warehouse.spark):
         lines = read_uploads(warehouse.spark, csv_location, layout, upload_id)
@@ -62,16 +69,30 @@ def load_upload(warehouse: Warehouse, upload: Upload) -> LoadReport:
             warehouse.spark, lines.tally, lambda: append_lines(warehouse, lines, table_name, Batch.upload(upload_id))
         )
     logger.info("upload %d: loaded %d rows into %r, rejected %d", upload_id, loaded, table_name, rejected)
+    return loaded, rejected
+
+
+def load_upload(warehouse: Warehouse, upload: Upload) -> LoadReport:
+    """Append a CSV file to its table and export the grown table. Loading it again only returns the first report."""
+    upload_id, layout, table_name, _ = upload
+    receipt = warehouse.receipt_location(layout, table_name, upload_id)
+    if files.exists(warehouse.spark, receipt):
+        return LoadReport(**json.loads(files.read_text(warehouse.spark, receipt)))
+    loaded, rejected = append_upload(warehouse, upload)
     table_rows = export_table(warehouse, layout, table_name).count()
-    return LoadReport(upload_id, layout.name, table_name, loaded, rejected, table_rows)
+    report = LoadReport(upload_id, layout.name, table_name, loaded, rejected, table_rows)
+    files.create_text(warehouse.spark, receipt, json.dumps(report._asdict()))
+    return report
 
 
-def load_uploads(warehouse: Warehouse, uploads: Iterable[Upload]) -> list[LoadReport]:
+def load_uploads(
+    warehouse: Warehouse, uploads: Iterable[Upload], load: Callable[[Warehouse, Upload], Result] = load_upload
+) -> list[Result]:
     """Load many uploads: those of one table in ascending order, and different tables side by side."""
     queues = defaultdict(list)
     for upload in sorted(uploads, key=lambda upload: upload.upload_id):
         queues[upload.layout, upload.table_name].append(upload)
-    reports = map_concurrently(
-        warehouse.spark, lambda queue: [load_upload(warehouse, upload) for upload in queue], queues.values()
+    results = map_concurrently(
+        warehouse.spark, lambda queue: [load(warehouse, upload) for upload in queue], queues.values()
     )
-    return sorted(report for queue in reports for report in queue)
+    return [result for queue in results for result in queue]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.models.base import Model
-from clicksieve.models.forest import Forest
+from clicksieve.models.store import load_model
 from clicksieve.operators.counts import wrap_counts
 from clicksieve.operators.features import with_model_features
 from clicksieve.operators.parsing import require_none_rejected
@@ -16,7 +16,7 @@ from clicksieve.schema import CODES, LABEL, PREDICTION, PREDICTION_COLUMNS, SCOR
 from clicksieve.sources import files
 from clicksieve.sources.csv_files import export_csv, read_export, read_uploads
 from clicksieve.sources.scratch import materialize_by
-from clicksieve.sources.tables import Batch, MergedTable, StoredTable
+from clicksieve.sources.tables import Batch, MergedTable, MergeRule, StoredTable
 from clicksieve.sources.warehouse import Warehouse
 
 PREDICTIONS_TABLE = "predictions"
@@ -25,6 +25,10 @@ CURRENT_PREDICTIONS_TABLE = "current_predictions"
 # Of several rows with one click_id, the greatest in these columns is the current one.
 _PRECEDENCE = (UPLOAD, "click_time", "ip", *CODES)
 _CURRENT_COLUMNS = (*SCORE_LAYOUT.fields, UPLOAD, PREDICTION, "times_sent")
+_WINNER = f"max(struct({', '.join(_PRECEDENCE)}, {PREDICTION}))"
+_LATEST_PER_CLICK = MergeRule(
+    ["click_id"], {**{name: f"{_WINNER}.{name}" for name in _CURRENT_COLUMNS[1:-1]}, "times_sent": "sum(times_sent)"}
+)
 
 
 def score_batch(clicks: DataFrame, model: Model, by: Sequence[str] = (), count_bits: int | None = None) -> DataFrame:
@@ -65,18 +69,23 @@ def score_files(
     warehouse: Warehouse | None = None,
     strict: bool = False,
     count_bits: int | None = None,
+    loaded_clicks: DataFrame | None = None,
 ) -> DataFrame:
-    """Score unlabelled CSV files, taken as one batch, and return the replaced predictions table.
+    """Score unlabelled CSV files with a stored model of any kind, and return the replaced predictions table.
 
+    The files and any complete ``loaded_clicks`` make one batch, whose counts wrap to ``count_bits`` bits if given.
     Rejected lines go to the table ``<table_name>_quarantine``. With ``strict``, any of them stops the job.
     """
     warehouse = warehouse or Warehouse(spark)
-    model = Forest.load(spark, model_location)
+    model = load_model(spark, model_location)
     lines = read_uploads(spark, csv_location, SCORE_LAYOUT)
     rejected = warehouse.table(f"{table_name}_quarantine").replace(lines.rejected())
     if strict:
         require_none_rejected(rejected)
-    return publish(score_batch(lines.good(), model, count_bits=count_bits), warehouse.table(table_name))
+    clicks = lines.good().select(*SCORE_LAYOUT.fields)
+    if loaded_clicks is not None:
+        clicks = clicks.union(loaded_clicks.select(*SCORE_LAYOUT.fields))
+    return publish(score_batch(clicks, model, count_bits=count_bits), warehouse.table(table_name))
 
 
 def publish(scored: DataFrame, table: StoredTable) -> DataFrame:
@@ -98,18 +107,15 @@ def publish_each_upload(scored: DataFrame, table: StoredTable) -> Iterator[tuple
 
 def current_predictions(warehouse: Warehouse) -> MergedTable:
     """The table with the latest prediction for every click_id, and how often that id was sent."""
-    return warehouse.merged_table(CURRENT_PREDICTIONS_TABLE, schema_of(*_CURRENT_COLUMNS), _latest_per_click)
+    return warehouse.merged_table(CURRENT_PREDICTIONS_TABLE, schema_of(*_CURRENT_COLUMNS), _LATEST_PER_CLICK)
 
 
 def upsert_predictions(scored: DataFrame, table: MergedTable) -> None:
-    """Merge scored uploads into ``current_predictions`` one by one. Order and repetition do not matter."""
-    latest = _latest_per_click(scored.withColumn("times_sent", F.lit(1)), UPLOAD)
+    """Merge scored uploads into ``current_predictions`` one by one. Order and repetition do not matter.
+
+    The table is compacted at the end, so that its readers need no shuffle.
+    """
+    latest = _LATEST_PER_CLICK(scored.withColumn("times_sent", F.lit(1)), UPLOAD)
     for upload_id, rows in materialize_by(latest, UPLOAD).items():
         table.merge(rows, Batch.upload(upload_id))
-
-
-def _latest_per_click(rows: DataFrame, *by: str) -> DataFrame:
-    winners = rows.groupBy("click_id", *by).agg(
-        F.max(F.struct(*_PRECEDENCE, PREDICTION)).alias("winner"), F.sum("times_sent").alias("times_sent")
-    )
-    return winners.select("click_id", "winner.*", "times_sent").select(*_CURRENT_COLUMNS)
+    table.compact()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicksieve.jobs.loading import append_lines, export_table
 from clicksieve.jobs.scoring import PREDICTIONS_TABLE, publish, score_batch
 from clicksieve.jobs.training import train_and_save
-from clicksieve.models.forest import Forest
+from clicksieve.models.store import load_model
 from clicksieve.schema import PREDICTION, SCORE_LAYOUT, TRAIN_LAYOUT
 from clicksieve.sources import files
 from clicksieve.sources.csv_files import read_uploads
@@ -94,7 +94,7 @@ class SubmissionDesk:
     def _score(self, upload_id: int, clicks: DataFrame) -> Outcome:
         model_upload_id = next((past.upload_id for past in reversed(self.journal) if past.action == TRAINED), None)
         location = self.initial_model_location if model_upload_id is None else self.warehouse.model_location
-        model = Forest.load(self.spark, location)
+        model = load_model(self.spark, location)
         published = publish(score_batch(clicks, model), self.warehouse.table(PREDICTIONS_TABLE))
         rows, downloads = published.agg(F.count("*"), F.count_if(F.col(PREDICTION) == 1)).first()
         return Outcome(upload_id, SCORED, rows, model_upload_id, downloads)

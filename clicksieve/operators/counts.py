@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from clicksieve.operators.lookup import FREQUENCY, Lookup
 from clicksieve.schema import COUNT_KEYS
 from clicksieve.session import map_concurrently
+from clicksieve.sources.tables import MergeRule
 
 KeySets = Mapping[str, tuple[str, ...]]
 
 COUNT_TABLE_KEY = ("feature", "key_a", "key_b")
 COUNT_TABLE_SCHEMA = "feature string, key_a bigint, key_b bigint, clicks bigint"
+ADD_COUNTS = MergeRule(COUNT_TABLE_KEY, {"clicks": "sum(clicks)"})
 
 
 @dataclass(frozen=True)
@@ -106,11 +108,6 @@ def count_table(
     return totals.withColumns({"feature": F.lit(names)[F.col("feature")], "key_b": F.when(is_pair, F.col("key_b"))})
 
 
-def add_counts(counts: DataFrame, *others: Column) -> DataFrame:
-    """Add up the rows of count tables that share a key; ``others`` aggregate any further columns."""
-    return counts.groupBy(*COUNT_TABLE_KEY).agg(F.sum("clicks").alias("clicks"), *others)
-
-
 def wrap_counts(features: DataFrame, bits: int = 16) -> DataFrame:
     """Narrow the counts as an unsigned integer type would, for models that were trained on such counts.
 

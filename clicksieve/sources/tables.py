@@ -10,51 +10,94 @@ A writer clears away its own superseded folders. Those of earlier runs stay, and
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.sources import files
 from clicksieve.sources.csv_files import export_csv, read_export
 
-MAX_PARTS = 8
+# From this many folders on, the small ones are folded into the next write.
+MAX_APPENDED_PARTS = 64
+MAX_MERGED_PARTS = 8
 
 _PART_PREFIX = "part"
+_ALL_ROWS = "SELECT * FROM {rows}"
 
 
 class Batch(NamedTuple):
-    """Names one delivery of rows: an upload, or a micro-batch of a stream."""
+    """Names one delivery of rows: an upload, or a micro-batch of a stream.
+
+    A source that cuts its batches into ``steps`` applies them in order, so a table remembers only the last one.
+    """
 
     source: str
     number: int
+    steps: tuple[int, ...] = ()
 
     @classmethod
     def upload(cls, upload_id: int) -> Batch:
         return cls("upload", upload_id)
 
+    def step(self, step_no: int) -> Batch:
+        return self._replace(steps=(*self.steps, step_no))
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """Reduces rows to one per key, by an SQL aggregate for each other column.
+
+    The result must not depend on how the rows are grouped, since merged rows are merged again.
+    """
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    def __call__(self, rows: DataFrame, *apart_by: str) -> DataFrame:
+        """``apart_by`` names columns whose values are kept apart although they are no keys."""
+        apart = [F.col(name).alias(f"_{name}") for name in apart_by]
+        aggregates = [F.expr(sql).alias(name) for name, sql in self.aggregates.items()]
+        return rows.groupBy(*self.keys, *apart).agg(*aggregates).select(*self.keys, *self.aggregates)
+
+    @property
+    def query(self) -> str:
+        keys = ", ".join(self.keys)
+        aggregates = ", ".join(f"{sql} AS {name}" for name, sql in self.aggregates.items())
+        return f"SELECT {keys}, {aggregates} FROM {{rows}} GROUP BY {keys}"
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. ``batches`` holds, per source, the ranges of batch numbers applied so far."""
+    """One version of a table, with the ``query`` that reads its parts in SQL.
+
+    Per source, ``batches`` holds the ranges of batch numbers applied so far, or ``last_steps`` the latest step.
+    """
 
     version: int = 0
     schema: dict | None = None
     parts: list[str] = field(default_factory=list)
     batches: dict[str, list[list[int]]] = field(default_factory=dict)
+    last_steps: dict[str, list[int]] = field(default_factory=dict)
+    query: str = _ALL_ROWS
 
     def holds(self, batch: Batch | None) -> bool:
+        if batch and batch.steps:
+            return [batch.number, *batch.steps] <= self.last_steps.get(batch.source, [])
         ranges = self.batches.get(batch.source, []) if batch else []
         return any(first <= batch.number <= last for first, last in ranges)
 
-    def batches_with(self, batch: Batch | None) -> dict[str, list[list[int]]]:
+    def with_batch(self, batch: Batch | None) -> _Commit:
         if batch is None:
-            return self.batches
+            return self
+        if batch.steps:
+            return replace(self, last_steps={**self.last_steps, batch.source: [batch.number, *batch.steps]})
         ranges = list(self.batches.get(batch.source, []))
         first = ranges.pop()[0] if ranges and ranges[-1][1] + 1 == batch.number else batch.number
-        return {**self.batches, batch.source: [*ranges, [first, batch.number]]}
+        return replace(self, batches={**self.batches, batch.source: [*ranges, [first, batch.number]]})
 
 
 class StoredTable:
@@ -65,12 +108,18 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | str | None = None, view: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        view: str | None = None,
+        max_parts: int = MAX_APPENDED_PARTS,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.view = view
+        self.max_parts = max_parts
         self._last_seen = _Commit()
         self._own_folders: dict[str, files.OwnFolder] = {}
 
@@ -85,14 +134,28 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is absent. Does nothing if ``batch`` was applied before."""
         commit = self._latest()
-        if not commit.holds(batch):
-            self._write(commit, rows, batch, kept_parts=commit.parts)
+        if commit.holds(batch):
+            return
+        if commit.parts:
+            self._require_same_columns(commit, rows)
+        kept = self._parts_to_keep(commit.parts)
+        if folded := commit.parts[len(kept) :]:
+            rows = self._combine(self._read_parts(commit, folded).unionByName(rows))
+        self._write(commit, rows, batch, kept)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
         self._write(self._latest(), rows, None, kept_parts=[])
         return self.read()
 
+    def publish_view(self) -> None:
+        """Point the catalog view, if there is one, at the rows as they are now."""
+        commit = self._latest()
+        if self.view and commit.parts:
+            pattern = f"{files.escape_glob(files.qualified(self.spark, self.location))}/{{{','.join(commit.parts)}}}"
+            query = commit.query.replace("{rows}", f"parquet.{quoted(pattern)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
         return [self._part_path(part) for part in self._latest().parts]
@@ -103,22 +166,36 @@ class StoredTable:
         return [self._part_path(part) for part in sorted(parts.difference(self._latest().parts))]
 
     def _write(self, commit: _Commit, rows: DataFrame, batch: Batch | None, kept_parts: list[str]) -> None:
-        if kept_parts:
-            self._require_same_columns(commit, rows)
         folder = files.OwnFolder(self.spark, self.location, _PART_PREFIX)
         self._own_folders[folder.name] = folder
         self._save(rows, folder.path)
         parts = [*kept_parts, folder.name]
-        successor = _Commit(commit.version + 1, rows.schema.jsonValue(), parts, commit.batches_with(batch))
+        changes = {"schema": rows.schema.jsonValue(), "parts": parts, "query": self._query(parts)}
+        successor = replace(commit.with_batch(batch), version=commit.version + 1, **changes)
         files.create_text(self.spark, self._commit_path(successor.version), json.dumps(asdict(successor)))
         self._last_seen = successor
         if self.view:
-            pattern = f"{files.qualified(self.spark, self.location)}/{{{','.join(parts)}}}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * FROM parquet.{quoted(pattern)}")
+            self.publish_view()
         # The version just superseded stays for readers that are in the middle of it.
         for name in self._own_folders.keys() - {*commit.parts, *parts}:
             self._own_folders.pop(name).remove()
 
+    def _parts_to_keep(self, parts: list[str]) -> list[str]:
+        """All parts while they are few; after that, the leading ones that outweigh everything newer."""
+        if len(parts) < self.max_parts:
+            return parts
+        sizes = [files.size_in_bytes(self.spark, self._part_path(part)) for part in parts]
+        kept = 0
+        while kept < len(parts) - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return parts[:kept]
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _query(self, parts: list[str]) -> str:
+        return _ALL_ROWS
+
     def _require_same_columns(self, commit: _Commit, rows: DataFrame) -> None:
         stored, offered = StructType.fromJson(commit.schema).simpleString(), rows.schema.simpleString()
         if stored != offered:
@@ -162,10 +239,8 @@ class CsvExport(StoredTable):
 class MergedTable(StoredTable):
     """A table with one row per key, where a batch updates known keys and inserts new ones.
 
-    ``combine`` reduces any rows of the table's schema to one row per key, and must give the same result
-    however they are grouped. A merge writes only the batch's own keys and readers combine them with the
-    rest. Small parts are folded together as they pile up, so the cost of a merge follows the size of the
-    batch and not that of the table.
+    A merge writes only the batch's own keys, and readers combine them with the rest by the ``rule``. Small parts
+    are folded together as they pile up, so the cost of a merge follows the size of the batch and not that of the table.
     """
 
     def __init__(
@@ -173,44 +248,38 @@ class MergedTable(StoredTable):
         spark: SparkSession,
         location: str,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = MAX_PARTS,
+        rule: MergeRule,
+        view: str | None = None,
+        max_parts: int = MAX_MERGED_PARTS,
     ):
-        super().__init__(spark, location, schema)
-        self.combine = combine
-        self.max_parts = max_parts
+        super().__init__(spark, location, schema, view, max_parts)
+        self.rule = rule
 
     def read(self) -> DataFrame:
         commit = self._latest()
         rows = self._read_parts(commit, commit.parts)
-        return self.combine(rows) if len(commit.parts) > 1 else rows
+        return self.rule(rows) if len(commit.parts) > 1 else rows
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. Other keys are filtered out before anything is combined."""
         rows = super().read()
         same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.columns]
-        return self.combine(rows.join(keys, same_key, "left_semi"))
+        return self.rule(rows.join(keys, same_key, "left_semi"))
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         """Merge in a batch that has one row per key. Does nothing if it was merged before."""
-        commit = self._latest()
-        if commit.holds(batch):
-            return
-        kept = self._parts_to_keep(commit.parts)
-        folded = commit.parts[len(kept) :]
-        if folded:
-            rows = self.combine(self._read_parts(commit, folded).unionByName(rows))
-        self._write(commit, rows, batch, kept)
+        self.append(rows, batch)
 
-    def _parts_to_keep(self, parts: list[str]) -> list[str]:
-        """All parts while they are few; after that, the leading ones that outweigh everything newer."""
-        if len(parts) < self.max_parts:
-            return parts
-        sizes = [files.size_in_bytes(self.spark, self._part_path(part)) for part in parts]
-        kept = 0
-        while kept < len(parts) - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        return parts[:kept]
+    def compact(self) -> None:
+        """Combine all parts once, so that reading is a plain scan until the next merge."""
+        if len(self._latest().parts) > 1:
+            self.replace(self.read())
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return self.rule(rows)
+
+    def _query(self, parts: list[str]) -> str:
+        return self.rule.query if len(parts) > 1 else _ALL_ROWS
 
 
 def quoted(name: str) -> str:

@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from hashlib import sha256
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from clicksieve.schema import LAYOUTS, QUARANTINE_SCHEMA, UPLOAD, Layout, schema_of
 from clicksieve.sources import files
-from clicksieve.sources.tables import CsvExport, MergedTable, StoredTable, quoted
+from clicksieve.sources.tables import CsvExport, MergedTable, MergeRule, StoredTable, quoted
 
 Table = TypeVar("Table", bound=StoredTable)
 
-_TABLE_AREAS = (
-    "tables",
-    "merged",
-    *(f"{area}/{layout.name}" for area in ("clicks", "quarantine", "exports") for layout in LAYOUTS),
-)
+# The areas that hold tables, each with what the names of their views begin with. Exports have no views.
+_VIEW_PREFIXES = {
+    "tables": "",
+    "merged": "",
+    **{
+        f"{kind}/{layout.name}": f"{layout.name}_{kind}__"
+        for kind in ("clicks", "quarantine", "addresses")
+        for layout in LAYOUTS
+    },
+}
+_TABLE_AREAS = (*_VIEW_PREFIXES, *(f"exports/{layout.name}" for layout in LAYOUTS))
+
+_ADD_CLICKS = MergeRule(["ip"], {"clicks": "sum(clicks)"})
 
 
 class Warehouse:
     """Maps names to locations below one root, by default the session's warehouse folder.
 
-    With a ``database``, predictions, reports and the other results of ``table`` are also views in it.
+    With a ``database``, every table is also a view in it, under the name in the table's ``view``. Opening the
+    warehouse creates the database and the views of the tables that exist, so a later session finds the same names.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -34,28 +42,42 @@ class Warehouse:
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.database = database
         self._opened: dict[str, StoredTable] = {}
+        if database:
+            self._publish_views()
 
     def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
-        view = f"{self.database}.{quoted(folder_name(name).replace('-', '_'))}" if self.database else None
-        return self._open(StoredTable(self.spark, self._location("tables", name), schema, view))
+        return self._open(StoredTable, "tables", name, schema)
 
-    def merged_table(
-        self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
-        return self._open(MergedTable(self.spark, self._location("merged", name), schema, combine))
+    def merged_table(self, name: str, schema: StructType | str, rule: MergeRule) -> MergedTable:
+        return self._open(MergedTable, "merged", name, schema, rule)
 
     def click_table(self, layout: Layout, name: str) -> StoredTable:
         """A table that users load files into. Each layout has names of its own, apart from the jobs' tables."""
-        location = self._location(f"clicks/{layout.name}", name)
-        return self._open(StoredTable(self.spark, location, schema_of(UPLOAD, *layout.fields)))
+        return self._open(StoredTable, f"clicks/{layout.name}", name, schema_of(UPLOAD, *layout.fields))
 
     def quarantine(self, layout: Layout, name: str) -> StoredTable:
         """The lines that could not be loaded into the click table of that name."""
-        return self._open(StoredTable(self.spark, self._location(f"quarantine/{layout.name}", name), QUARANTINE_SCHEMA))
+        return self._open(StoredTable, f"quarantine/{layout.name}", name, QUARANTINE_SCHEMA)
+
+    def address_counts(self, layout: Layout, name: str) -> MergedTable:
+        """The clicks per address in the click table of that name."""
+        return self._open(MergedTable, f"addresses/{layout.name}", name, schema_of("ip", "clicks"), _ADD_CLICKS)
 
     def export(self, layout: Layout, name: str) -> CsvExport:
         """The latest CSV export of the click table of that name."""
-        return self._open(CsvExport(self.spark, self._location(f"exports/{layout.name}", name)))
+        return self._open(CsvExport, f"exports/{layout.name}", name, None)
+
+    def receipt_location(self, layout: Layout, name: str, upload_id: int) -> str:
+        """Where the report of loading an upload into a click table is kept."""
+        return f"{self._location(f'receipts/{layout.name}', name)}/{upload_id}.json"
+
+    def candidate_location(self, name: str) -> str:
+        """The folder of a model that is kept beside the one in service."""
+        return self._location("models", name)
+
+    def model_locations(self) -> list[str]:
+        names = files.list_names(self.spark, f"{self.root}/models")
+        return [self.model_location, *(f"{self.root}/models/{name}" for name in names)]
 
     def stream_location(self, name: str) -> str:
         return self._location("streams", name)
@@ -77,12 +99,27 @@ class Warehouse:
             for folder in StoredTable(self.spark, f"{self.root}/{area}/{name}").unused_folders()
         ]
 
-    def _open(self, table: Table) -> Table:
+    def _open(self, kind: type[Table], area: str, name: str, *definition) -> Table:
         """Keep one writer per table, since each clears away only the folders that it wrote itself."""
+        table = kind(self.spark, self._location(area, name), *definition, view=self._view(area, folder_name(name)))
         opened = self._opened.setdefault(table.location, table)
         opened.schema = table.schema or opened.schema
         return opened
 
+    def _publish_views(self) -> None:
+        catalog_folder = files.qualified(self.spark, f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {catalog_folder!r}")
+        for area in _VIEW_PREFIXES:
+            for folder in files.list_names(self.spark, f"{self.root}/{area}"):
+                StoredTable(self.spark, f"{self.root}/{area}/{folder}", view=self._view(area, folder)).publish_view()
+
+    def _view(self, area: str, folder: str) -> str | None:
+        """A name that had to be encoded gets a leading underscore, so that it equals no plain one."""
+        if not self.database or area not in _VIEW_PREFIXES:
+            return None
+        name = f"_{folder.replace('-', '_')}" if "-" in folder else folder
+        return f"{self.database}.{quoted(_VIEW_PREFIXES[area] + name)}"
+
     def _location(self, area: str, name: str) -> str:
         return f"{self.root}/{area}/{folder_name(name)}"
 

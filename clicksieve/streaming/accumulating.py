@@ -6,40 +6,54 @@ ascending order. An upload, or the rest of one, that arrives late is taken after
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve.jobs.scoring import score_uploads
-from clicksieve.models.forest import Forest
+from clicksieve.models.store import load_model
 from clicksieve.operators.blocking import tally_addresses
 from clicksieve.operators.cleaning import complete_clicks
-from clicksieve.operators.counts import COUNT_TABLE_KEY, COUNT_TABLE_SCHEMA, add_counts, count_table
+from clicksieve.operators.counts import ADD_COUNTS, COUNT_TABLE_KEY, COUNT_TABLE_SCHEMA, count_table
 from clicksieve.operators.features import with_model_features
 from clicksieve.operators.stacking import stack
 from clicksieve.schema import PREDICTION_COLUMNS, SCORE_LAYOUT, UPLOAD, schema_of
+from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize, materialize_by
-from clicksieve.sources.tables import Batch
+from clicksieve.sources.tables import Batch, MergeRule
 from clicksieve.sources.warehouse import Warehouse
-from clicksieve.streaming.base import FolderStream
+from clicksieve.streaming.base import WholeUploadStream
 
 MIN_CLICKS_TO_BLOCK = 20
 MIN_FLAGGED_SHARE_TO_BLOCK = 0.9
 
 _VERDICT_SCHEMA = "ip long, upload_id long, clicks long, flagged long, blocked boolean, first_blocked_upload_id long"
 
+# Totals only grow, so an address's latest verdict is the one with the most clicks.
+_LATEST_VERDICTS = MergeRule(
+    ["ip"],
+    {name: f"max_by({name}, clicks)" for name in (UPLOAD, "clicks", "flagged", "blocked", "first_blocked_upload_id")},
+)
 
-class UploadStream(FolderStream):
+
+class UploadStream(WholeUploadStream):
     """A stream of whole uploads that are scored by the model stored at the time."""
 
     def __init__(self, warehouse: Warehouse, model_location: str, name: str):
         super().__init__(warehouse, name)
         self.model_location = model_location
 
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return complete_clicks(reader.schema(schema_of(*SCORE_LAYOUT.fields, UPLOAD)).parquet(inbox))
+    def read(self, patterns: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(*SCORE_LAYOUT.fields, UPLOAD)).option("recursiveFileLookup", "true")
+        return complete_clicks(reader.parquet(*patterns))
+
+    def upload_spans(self, paths: Sequence[str]) -> Mapping[str, tuple[int, int]]:
+        rows = self.read(list(map(files.escape_glob, paths))).select("_metadata.file_path", UPLOAD)
+        spans = rows.groupBy("file_path").agg(F.min(UPLOAD), F.max(UPLOAD)).collect()
+        return {unquote(path): (first, last) for path, first, last in spans}
 
 
 class CumulativeScoringStream(UploadStream):
@@ -48,19 +62,19 @@ class CumulativeScoringStream(UploadStream):
     def __init__(self, warehouse: Warehouse, model_location: str, name: str = "cumulative_predictions"):
         super().__init__(warehouse, model_location, name)
         self.predictions = warehouse.table(name, schema_of(UPLOAD, *PREDICTION_COLUMNS))
-        self.counts = warehouse.merged_table(f"{name}_counts", COUNT_TABLE_SCHEMA, add_counts)
+        self.counts = warehouse.merged_table(f"{name}_counts", COUNT_TABLE_SCHEMA, ADD_COUNTS)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(count_table(rows, by=[UPLOAD]))
-        # Predictions are stored first, so the counts they read never include this micro-batch already.
+        # Predictions are stored first, so the counts they read never include this step already.
         if not self.predictions.holds(batch):
             features = with_model_features(rows, by=[UPLOAD], counts=materialize(self._counts_to_date(arrived)))
-            scored = Forest.load(self.spark, self.model_location).predict(features)
+            scored = load_model(self.spark, self.model_location).predict(features)
             self.predictions.append(scored.select(UPLOAD, *PREDICTION_COLUMNS), batch)
-        self.counts.merge(add_counts(arrived), batch)
+        self.counts.merge(ADD_COUNTS(arrived), batch)
 
     def _counts_to_date(self, arrived: DataFrame) -> DataFrame:
         earlier = self.counts.read_keys(arrived.select(*COUNT_TABLE_KEY))
@@ -87,15 +101,15 @@ class BlockListStream(UploadStream):
         super().__init__(warehouse, model_location, name)
         self.min_clicks = min_clicks
         self.min_flagged_share = Fraction(min_flagged_share).limit_denominator(10_000)
-        self.verdicts = warehouse.merged_table(name, _VERDICT_SCHEMA, _latest_verdicts)
+        self.verdicts = warehouse.merged_table(name, _VERDICT_SCHEMA, _LATEST_VERDICTS)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        scored = score_uploads(rows, Forest.load(self.spark, self.model_location))
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        scored = score_uploads(rows, load_model(self.spark, self.model_location))
         tallies = materialize_by(tally_addresses(scored, [UPLOAD]), UPLOAD)
-        steps = {upload_id: Batch(f"{batch.source}, upload {upload_id}", batch.number) for upload_id in tallies}
+        steps = {upload_id: batch.step(upload_id) for upload_id in tallies}
         pending = [tally for upload_id, tally in tallies.items() if not self.verdicts.holds(steps[upload_id])]
         if pending:
             for upload_id, verdicts in materialize_by(self._verdicts_after_each_upload(stack(pending)), UPLOAD).items():
@@ -113,9 +127,3 @@ class BlockListStream(UploadStream):
         return totals.select(
             "ip", UPLOAD, "clicks", "flagged", blocked.alias("blocked"), first_blocked.alias("first_blocked_upload_id")
         ).where(F.col(UPLOAD).isNotNull())
-
-
-def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Totals only grow, so an address's latest verdict is the one with the most clicks."""
-    latest = [F.max_by(name, "clicks").alias(name) for name in verdicts.columns if name != "ip"]
-    return verdicts.groupBy("ip").agg(*latest)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -15,11 +15,13 @@ from clicksieve.sources.scratch import scratch_path, scratch_scope
 from clicksieve.sources.tables import Batch
 from clicksieve.sources.warehouse import Warehouse
 
-# Streams that may cut their input anywhere take at most this much of it in one micro-batch.
+# A stream takes about this much of a backlog at once, or one whole upload if that is larger.
 BYTES_PER_BATCH = 256 * 2**30
 
 REPLAY_DELIVERIES = 2
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FolderStream(ABC):
     """Turns files that arrive in a folder into updates of stored tables.
@@ -75,3 +77,47 @@ class FolderStream(ABC):
     def _process_in_scope(self, rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(rows, Batch(f"stream {self.name}", batch_id))
+
+
+class WholeUploadStream(FolderStream):
+    """A stream whose results depend on seeing each upload whole.
+
+    Spark's own limit on a micro-batch could fall between two files of an upload. So a micro-batch only names the new
+    files, and they are worked off in steps of about ``bytes_per_step`` that end between uploads.
+    """
+
+    bytes_per_step = BYTES_PER_BATCH
+
+    @abstractmethod
+    def read(self, patterns: list[str]) -> DataFrame:
+        """The rows of some files."""
+
+    @abstractmethod
+    def upload_spans(self, paths: Sequence[str]) -> Mapping[str, tuple[int, int]]:
+        """The lowest and highest upload in each file. A file that is left out shares no upload with another."""
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Apply one step. Applying it again must change nothing."""
+
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.format("binaryFile").schema(_FILE_SCHEMA).load(inbox).select("path", "length")
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        for step_no, paths in enumerate(self._steps(dict(rows.collect()))):
+            with scratch_scope(self.spark):
+                self.apply(self.read(list(map(files.escape_glob, paths))), batch.step(step_no))
+
+    def _steps(self, sizes: Mapping[str, int]) -> Iterator[list[str]]:
+        """The files in ascending order of their uploads, cut only where no upload continues."""
+        spans = self.upload_spans(list(sizes)) if sum(sizes.values()) > self.bytes_per_step else {}
+        step, size, highest = [], 0, -math.inf
+        for path in sorted(sizes, key=lambda path: (spans.get(path, ()), path)):
+            first, last = spans.get(path, (math.inf, -math.inf))
+            if step and size + sizes[path] > self.bytes_per_step and first > highest:
+                yield step
+                step, size = [], 0
+            step.append(path)
+            size, highest = size + sizes[path], max(highest, last)
+        if step:
+            yield step

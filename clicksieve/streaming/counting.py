@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve.functions.calendar import time_fields
 from clicksieve.operators.cleaning import complete_clicks
-from clicksieve.operators.counts import COUNT_TABLE_SCHEMA, add_counts, count_table
+from clicksieve.operators.counts import ADD_COUNTS, COUNT_TABLE_SCHEMA, count_table
 from clicksieve.schema import ADDRESS_COUNT_KEYS, SCORE_LAYOUT, schema_of
-from clicksieve.sources.tables import Batch
+from clicksieve.sources.tables import Batch, MergeRule
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.base import BYTES_PER_BATCH, FolderStream
 
 _ADDRESS_HOUR = ADDRESS_COUNT_KEYS["ip_tcount"]
+_ADD_HOURS = MergeRule(_ADDRESS_HOUR, {"ip_tcount": "sum(ip_tcount)", "clicks": "sum(clicks)"})
 
 
 class ClickCountStream(FolderStream):
@@ -26,7 +27,7 @@ class ClickCountStream(FolderStream):
 
     def __init__(self, warehouse: Warehouse, name: str = "live_counts"):
         super().__init__(warehouse, name)
-        self.counts = warehouse.merged_table(name, COUNT_TABLE_SCHEMA, add_counts)
+        self.counts = warehouse.merged_table(name, COUNT_TABLE_SCHEMA, ADD_COUNTS)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -46,7 +47,7 @@ class AddressHourStream(FolderStream):
 
     def __init__(self, warehouse: Warehouse, name: str = "address_hours"):
         super().__init__(warehouse, name)
-        self.counts = warehouse.merged_table(name, schema_of(*_ADDRESS_HOUR, "ip_tcount", "clicks"), _add_hours)
+        self.counts = warehouse.merged_table(name, schema_of(*_ADDRESS_HOUR, "ip_tcount", "clicks"), _ADD_HOURS)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -58,8 +59,4 @@ class AddressHourStream(FolderStream):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         timed = rows.dropna(subset=["ip", "click_time"]).withColumns(time_fields(["day", "hour"]))
         single = timed.withColumns({"ip_tcount": F.col("channel").isNotNull().cast("int"), "clicks": F.lit(1)})
-        self.counts.merge(_add_hours(single), batch)
-
-
-def _add_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_ADDRESS_HOUR).agg(F.sum("ip_tcount").alias("ip_tcount"), F.sum("clicks").alias("clicks"))
+        self.counts.merge(_ADD_HOURS(single), batch)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve.functions.calendar import click_date
 from clicksieve.jobs.loading import append_lines
 from clicksieve.jobs.scoring import score_uploads
-from clicksieve.models.forest import Forest
-from clicksieve.operators.evaluation import OUTCOMES, count_outcomes, with_rates
+from clicksieve.models.store import load_model
+from clicksieve.operators.evaluation import OUTCOMES, count_outcomes
 from clicksieve.schema import (
     LINE_NO,
     PREDICTION_COLUMNS,
@@ -21,13 +22,15 @@ from clicksieve.schema import (
     schema_of,
 )
 from clicksieve.session import run_concurrently
-from clicksieve.sources.csv_files import parse_scanned, scan_files
-from clicksieve.sources.tables import Batch
+from clicksieve.sources.csv_files import parse_scanned, scan_files, upload_number
+from clicksieve.sources.tables import Batch, MergeRule
 from clicksieve.sources.warehouse import Warehouse
-from clicksieve.streaming.base import BYTES_PER_BATCH, FolderStream
+from clicksieve.streaming.base import BYTES_PER_BATCH, FolderStream, WholeUploadStream
 
 _SCORED_LINE_COLUMNS = (UPLOAD, LINE_NO, *PREDICTION_COLUMNS)
 _DAILY_SCHEMA = "click_date date, tp bigint, fp bigint, tn bigint, fn bigint, hard_auc double"
+_HARD_AUC = "(try_divide(sum(tp), sum(tp + fn)) + try_divide(sum(tn), sum(tn + fp))) / 2"
+_ADD_DAYS = MergeRule(["click_date"], {**{name: f"sum({name})" for name in OUTCOMES}, "hard_auc": _HARD_AUC})
 
 
 class TrainingFileStream(FolderStream):
@@ -48,7 +51,17 @@ class TrainingFileStream(FolderStream):
         append_lines(self.warehouse, parse_scanned(rows, TRAIN_LAYOUT), self.name, batch)
 
 
-class ScoringFileStream(FolderStream):
+class WholeFileStream(WholeUploadStream):
+    """A stream of CSV files, each of which is an upload or, by its path, a piece of one."""
+
+    def read(self, patterns: list[str]) -> DataFrame:
+        return scan_files(self.spark.read, patterns)
+
+    def upload_spans(self, paths: Sequence[str]) -> Mapping[str, tuple[int, int]]:
+        return {path: (number, number) for path in paths if (number := upload_number(path)) is not None}
+
+
+class ScoringFileStream(WholeFileStream):
     """Adds each unlabelled file's scored lines to ``predictions``, with counts taken within the file.
 
     The model is loaded for every micro-batch, so a retrained one takes over without a restart.
@@ -63,38 +76,27 @@ class ScoringFileStream(FolderStream):
     def result(self) -> DataFrame:
         return self.predictions.read()
 
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return scan_files(reader, inbox)
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         lines = parse_scanned(rows, SCORE_LAYOUT)
 
         def publish() -> None:
-            scored = score_uploads(lines.good(), Forest.load(self.spark, self.model_location))
+            scored = score_uploads(lines.good(), load_model(self.spark, self.model_location))
             self.predictions.append(scored.select(*_SCORED_LINE_COLUMNS), batch)
 
         run_concurrently(self.spark, publish, lambda: self.quarantine.append(lines.rejected(), batch))
 
 
-class DailyQualityStream(FolderStream):
+class DailyQualityStream(WholeFileStream):
     """Scores each labelled file as its own batch and keeps the outcomes per click date in ``days``."""
 
     def __init__(self, warehouse: Warehouse, model_location: str, name: str = "daily_quality"):
         super().__init__(warehouse, name)
         self.model_location = model_location
-        self.days = warehouse.merged_table(name, _DAILY_SCHEMA, _add_days)
+        self.days = warehouse.merged_table(name, _DAILY_SCHEMA, _ADD_DAYS)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return scan_files(reader, inbox)
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        scored = score_uploads(parse_scanned(rows, TRAIN_LAYOUT).good(), Forest.load(self.spark, self.model_location))
-        self.days.merge(_add_days(count_outcomes(scored.withColumn("click_date", click_date()), ["click_date"])), batch)
-
-
-def _add_days(outcomes: DataFrame) -> DataFrame:
-    totals = outcomes.groupBy("click_date").agg(*(F.sum(name).alias(name) for name in OUTCOMES))
-    return with_rates(totals).select("click_date", *OUTCOMES, "hard_auc")
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        scored = score_uploads(parse_scanned(rows, TRAIN_LAYOUT).good(), load_model(self.spark, self.model_location))
+        self.days.merge(_ADD_DAYS(count_outcomes(scored.withColumn("click_date", click_date()), ["click_date"])), batch)

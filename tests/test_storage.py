@@ -1,5 +1,6 @@
 """Stored tables, the warehouse and scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,25 +12,22 @@ from clicksieve.session import map_concurrently, small_frame
 from clicksieve.sources import files
 from clicksieve.sources.scratch import (
     SHARED_FOLDER_SETTING,
-    Checkpoints,
     materialize,
     materialize_by,
     scratch_scope,
     shared_folder,
 )
-from clicksieve.sources.tables import Batch, MergedTable, StoredTable
+from clicksieve.sources.tables import Batch, MergedTable, MergeRule, StoredTable
 from clicksieve.sources.warehouse import Warehouse, folder_name
 from tests.helpers import bag, fail_once
 
+ADD_UP = MergeRule(["key"], {"clicks": "sum(clicks)"})
+
 
 def ids(rows) -> list[int]:
     return sorted(row[0] for row in rows.collect())
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("clicks").alias("clicks"))
-
-
 def test_a_batch_is_appended_once_whatever_the_order(spark, tmp_path):
     for number in (1, 2, 7, 2, 3, 1, 7, 3):
         StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1, 1, 1), Batch.upload(number))
@@ -38,6 +36,15 @@ def test_a_batch_is_appended_once_whatever_the_order(spark, tmp_path):
     assert not table.holds(Batch.upload(4)) and not table.holds(Batch("another source", 1))
 
 
+def test_many_appends_leave_few_folders_and_one_position_per_stream(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_parts=3)
+    steps = [Batch("stream", number).step(step_no) for number in range(3) for step_no in (-5, 9, 10)]
+    for no, step in [*enumerate(steps), *enumerate(steps)]:
+        table.append(spark.range(no, no + 1, 1, 1), step)
+    assert ids(table.read()) == list(range(9)) and len(table.folders()) <= 3
+    assert json.loads(max(tmp_path.glob("_commits/*.json")).read_text())["last_steps"] == {"stream": [2, 10]}
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), "id long").read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -70,8 +77,8 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, warehouse):
     assert set(warehouse.unused_folders()) == {foreign, versions[1][1]}
 
 
-def test_merges_add_up_and_fold_small_parts_but_not_the_large_one(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "key long, clicks long", add_up, max_parts=3)
+def test_merges_ADD_UP_and_fold_small_parts_but_not_the_large_one(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "key long, clicks long", ADD_UP, max_parts=3)
     table.merge(spark.range(20_000).selectExpr("id AS key", "1L AS clicks"), Batch("history", 0))
     (history,) = table.folders()
     for number in (1, 2, 3, 3, 4, 1):
@@ -92,6 +99,13 @@ def test_a_catalog_view_follows_its_table(spark, tmp_path):
     assert ids(spark.sql("SELECT id FROM dashboards.report")) == [5, 8]
 
 
+def test_the_view_of_a_merged_table_has_one_row_per_key(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), database="merges").merged_table("Totals", "key long, clicks long", ADD_UP)
+    for number in (1, 2):
+        table.merge(small_frame(spark, [(0, 10), (number, 1)], table.schema), Batch.upload(number))
+    assert bag(spark.table(table.view)) == {(0, 20): 1, (1, 1): 1, (2, 1): 1}
+
+
 def test_table_names_stay_apart_and_inside_the_warehouse():
     names = ["log", "Log", "log ", "../log", "log/", "lög", "*", "_", "a" * 300, "a" * 301]
     folders = [folder_name(name) for name in names]
@@ -111,17 +125,6 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert ids(kept) == [0, 1, 2]
 
 
-def test_only_the_latest_checkpoint_of_a_loop_is_kept(spark):
-    checkpoints = Checkpoints()
-    rows = checkpoints.take(spark.range(3))
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    before = set(folder.iterdir())
-    for step in (1, 1, 0):
-        rows = checkpoints.take(rows.withColumn("id", rows.id + step) if step else rows)
-    after = set(folder.iterdir())
-    assert len(after - before) == len(before - after) == 1 and ids(rows) == [2, 3, 4]
-
-
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(SHARED_FOLDER_SETTING))

@@ -1,12 +1,15 @@
 """Streams that are stopped in the middle of a micro-batch and started again lose and repeat nothing."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicksieve.plans import ingestion_sql, streams_sql
-from clicksieve.schema import UPLOAD
+from clicksieve.schema import SCORE_LAYOUT, UPLOAD
 from clicksieve.sources import files
-from clicksieve.sources.datasets import serving_model_path
+from clicksieve.sources.archive import restore_files
+from clicksieve.sources.datasets import read_archive, serving_model_path
 from clicksieve.sources.warehouse import Warehouse
 from clicksieve.streaming.accumulating import BlockListStream, CumulativeScoringStream
 from clicksieve.streaming.counting import AddressHourStream, ClickCountStream
@@ -104,6 +107,26 @@ def test_verdicts(run_with_a_stop, odd_dir):
     assert_same_table(stream.result().drop(UPLOAD).toArrow(), run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir))
 
 
+def test_a_backlog_of_files_is_taken_in_steps_that_split_no_upload(spark, warehouse, odd_dir):
+    stream = ScoringFileStream(warehouse, serving_model_path(odd_dir))
+    stream.bytes_per_step = 1
+    restored = restore_files(read_archive(spark, odd_dir, SCORE_LAYOUT), piece_lines=20)
+    stream.drain(restored.location)
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_SCORE_FILES, odd_dir))
+    assert len(stream.predictions.folders()) == len(restored.uploads)
+
+
+def test_a_backlog_of_uploads_is_taken_in_ascending_steps(warehouse, odd_dir, tmp_path):
+    for upload_id, half in product((3, 4, 6, 10), (0, 1)):
+        rows = [row for row in ROWS["score_clicks"] if row[-1] == upload_id][half::2]
+        write_table(tmp_path / "inbox" / f"[{half}] {upload_id}%.parquet", "score_clicks", rows)
+    stream = CumulativeScoringStream(warehouse, serving_model_path(odd_dir))
+    stream.bytes_per_step = 1
+    stream.drain(str(tmp_path / "inbox"))
+    assert_same_table(stream.result().toArrow(), run_sql(streams_sql.STREAM_CUMULATIVE_FEATURES, odd_dir))
+    assert len(stream.predictions.folders()) >= 3
+
+
 def test_an_upload_that_arrives_in_two_halves_loses_no_click(run_with_a_stop, odd_dir):
     stream = run_with_a_stop(deliver_portion("score_clicks"), BlockListStream, serving_model_path(odd_dir))
     expected = run_sql(streams_sql.STREAM_BLOCK_LIST, odd_dir).select(["ip", "clicks"])
