@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.operators.delays import download_delays
 from clicksieve.operators.distributions import download_rates, drift
 from clicksieve.operators.profiling import class_shares, count_violations, profile_columns
 from clicksieve.operators.stacking import stack_named
@@ -38,6 +39,11 @@ def download_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return download_rates(labelled_clicks(spark, data_dir))
 
 
+def download_delay_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's time from click to download, to spot claimed downloads and learn when labels have settled."""
+    return download_delays(labelled_clicks(spark, data_dir), by="channel")
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each upload's features lie from the training log's. Counts drift most, as they grow with the batch."""
     return drift(labelled_clicks(spark, data_dir), unlabelled_clicks(spark, data_dir), by=UPLOAD)

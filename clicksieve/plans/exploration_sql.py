@@ -68,3 +68,22 @@ FEATURE_DRIFT = f"""
         sum(value::DOUBLE * batch) / sum(batch) AS batch_mean, batch_mean / nullif(train_mean, 0) AS mean_ratio,
         max(gap) AS max_gap
     FROM gaps GROUP BY upload_id, feature"""
+
+_DELAY_PERCENTILES = ", ".join(
+    f"min(delay) FILTER (delay >= 0 AND 100 * at_or_below >= {percent} * all_timed) AS delay_p{percent}"
+    for percent in (10, 50, 90, 99)
+)
+
+DOWNLOAD_DELAY_BY_CHANNEL = f"""
+    WITH delays AS (
+        SELECT unnest([channel, NULL]) AS channel, is_attributed,
+            if(is_attributed = 1, (epoch_us(attributed_time) - epoch_us(click_time)) / 1e6, NULL) AS delay
+        FROM {LABELLED_CLICKS}),
+    ranked AS (
+        SELECT *, count(*) FILTER (delay >= 0) OVER (PARTITION BY channel ORDER BY delay) AS at_or_below,
+            count(*) FILTER (delay >= 0) OVER (PARTITION BY channel) AS all_timed
+        FROM (FROM delays UNION ALL SELECT NULL, NULL, NULL))
+    SELECT channel, count(is_attributed) AS clicks, count(*) FILTER (is_attributed = 1) AS downloads,
+        downloads - count(delay) AS untimed, count(*) FILTER (delay < 0) AS early,
+        count(*) FILTER (delay >= 0) AS timed, {_DELAY_PERCENTILES}
+    FROM ranked GROUP BY channel"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.jobs.loading import Upload, load_uploads
+from clicksieve.jobs.inventory import describe_tables
+from clicksieve.jobs.loading import append_upload, load_uploads
 from clicksieve.jobs.type_detection import load_with_detected_types
 from clicksieve.operators.parsing import parse_lines, require_none_rejected
 from clicksieve.operators.stacking import stack
-from clicksieve.plans.inputs import output_warehouse, submissions, upload_locations, uploaded_files
+from clicksieve.plans.inputs import named_uploads, output_warehouse, uploaded_files
 from clicksieve.schema import LAYOUTS, SCORE_LAYOUT, SOURCE_FILE, TRAIN_LAYOUT, Layout
 from clicksieve.session import small_frame
 from clicksieve.sources.csv_files import read_export_lines, read_uploads
@@ -44,20 +47,23 @@ def csv_load_detect_types(spark: SparkSession, data_dir: str, output_dir: str |
 
 def upload_append_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each uploaded file to the table its user named, export that table, and report the row counts."""
-    locations = upload_locations(spark, data_dir)
-    uploads = [
-        Upload(upload_id, layout, table_name, locations[layout, upload_id])
-        for upload_id, _, table_name in submissions(spark, data_dir)
-        for layout in LAYOUTS
-        if table_name and (layout, upload_id) in locations
-    ]
     return small_frame(
         spark,
-        load_uploads(output_warehouse(spark, output_dir), uploads),
+        load_uploads(output_warehouse(spark, output_dir), named_uploads(spark, data_dir)),
         "upload_id long, layout string, table_name string, loaded_rows long, rejected_rows long, table_rows long",
     )
 
 
+def warehouse_sql_inventory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load every upload, make all tables readable by name in an SQL database, and report what each holds."""
+    database = database or f"clicksieve_{crc32((output_dir or data_dir).encode()):08x}"
+    warehouse, uploads = output_warehouse(spark, output_dir, database), named_uploads(spark, data_dir)
+    load_uploads(warehouse, uploads, append_upload)
+    return describe_tables(warehouse, {(upload.layout, upload.table_name) for upload in uploads})
+
+
 def table_export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the labelled log as CSV, and return each exported line with the values read back from it."""
     export = output_warehouse(spark, output_dir).export(TRAIN_LAYOUT, "train_clicks")

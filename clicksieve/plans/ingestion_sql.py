@@ -46,6 +46,21 @@ UPLOAD_APPEND_EXPORT = f"""
     SELECT *, (sum(loaded_rows) OVER (PARTITION BY layout, table_name ORDER BY upload_id))::BIGINT AS table_rows
     FROM loads"""
 
+WAREHOUSE_CONTENTS = f"""
+    WITH files AS (
+        SELECT upload_id, 'train' AS layout FROM train_lines UNION SELECT upload_id, 'score' FROM score_lines),
+    loads AS (SELECT upload_id, layout, table_name FROM files JOIN uploads USING (upload_id) WHERE table_name <> ''),
+    sizes AS (
+        SELECT layout, table_name, count(line) - count(reason) AS loaded_rows, count(reason) AS rejected_rows
+        FROM loads LEFT JOIN {JUDGED_LINES} USING (upload_id, layout) GROUP BY ALL),
+    addresses AS (
+        SELECT layout, table_name, ip, count(*) AS clicks, min(click_time) AS earliest, max(click_time) AS latest
+        FROM loads JOIN (FROM {GOOD_TRAIN_LINES} UNION ALL BY NAME FROM {GOOD_SCORE_LINES}) USING (upload_id)
+        GROUP BY ALL)
+    SELECT layout, table_name, loaded_rows, rejected_rows, min(earliest) AS first_click, max(latest) AS last_click,
+        count(ip) AS ips, first(ip ORDER BY clicks DESC, ip) AS top_ip, coalesce(max(clicks), 0) AS top_ip_clicks
+    FROM sizes LEFT JOIN addresses USING (layout, table_name) GROUP BY ALL"""
+
 TABLE_EXPORT_CSV = """
     SELECT *, concat(ip, ',', app, ',', device, ',', os, ',', channel, ',',
         strftime(click_time, '%Y-%m-%d %H:%M:%S.%f'), ',', strftime(attributed_time, '%Y-%m-%d %H:%M:%S.%f'), ',',

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from clicksieve.jobs.loading import Upload
 from clicksieve.jobs.scoring import score_uploads
 from clicksieve.models.forest import Forest
+from clicksieve.models.store import load_model
 from clicksieve.operators.cleaning import complete_clicks
 from clicksieve.schema import LAYOUTS, UPLOAD, Layout
 from clicksieve.session import map_concurrently
@@ -28,7 +30,7 @@ def unlabelled_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> Forest:
-    return Forest.load(spark, serving_model_path(data_dir))
+    return load_model(spark, serving_model_path(data_dir))
 
 
 def scored_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +62,16 @@ def submissions(spark: SparkSession, data_dir: str) -> list[Row]:
     return rows
 
 
-def output_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
-    return Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
+def named_uploads(spark: SparkSession, data_dir: str) -> list[Upload]:
+    """The submissions that have a file and name a table, whatever their mode."""
+    locations = upload_locations(spark, data_dir)
+    return [
+        Upload(upload_id, layout, table_name, locations[layout, upload_id])
+        for upload_id, _, table_name in submissions(spark, data_dir)
+        for layout in LAYOUTS
+        if table_name and (layout, upload_id) in locations
+    ]
+
+
+def output_warehouse(spark: SparkSession, output_dir: str | None = None, database: str | None = None) -> Warehouse:
+    return Warehouse(spark, output_dir or scratch_path(spark, "warehouse"), database)

@@ -15,6 +15,39 @@ ONLINE_SCORE_JOB = f"""
     SELECT click_id, ip, {FEATURE_LIST}, click_time, prediction
     FROM {with_predictions(with_features(GOOD_SCORE_LINES))}"""
 
+_WHOLE_TABLE = f"(FROM {UNLABELLED_CLICKS} UNION ALL BY NAME FROM {GOOD_SCORE_LINES})"
+_WRAPPED_FEATURES = f"""(
+    SELECT click_id, ip, app, device, os, channel, hour, dow, doy, columns('.*_clicks$') % 65536 AS '\\0', click_time
+    FROM {with_features(_WHOLE_TABLE)})"""
+
+SCORE_WITH_WRAPPED_COUNTS = f"""
+    SELECT click_id, ip, {FEATURE_LIST}, click_time, prediction FROM {with_predictions(_WRAPPED_FEATURES)}"""
+
+_FEATURE_NAMES = [name.strip() for name in FEATURE_LIST.split(",")]
+_CREDITS = ", ".join(f"coalesce(sum(credit) FILTER (tested = '{name}'), 0) / trees" for name in _FEATURE_NAMES)
+
+PREDICTION_REASONS = f"""
+    WITH RECURSIVE clicks AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM {with_features(UNLABELLED_CLICKS, per_upload=True)}),
+    roots AS (SELECT count(*) AS trees, avg(download_share) AS base_probability FROM saved_forest WHERE node_no = 1),
+    walk AS (
+        SELECT row_no, saved_forest.*, NULL::VARCHAR AS tested, 0::DOUBLE AS credit
+        FROM clicks JOIN saved_forest ON node_no = 1
+        UNION ALL
+        SELECT row_no, child.*, walk.feature, child.download_share - walk.download_share
+        FROM walk JOIN clicks USING (row_no) JOIN saved_forest AS child ON child.tree_no = walk.tree_no
+            AND child.node_no = 2 * walk.node_no
+                + ([{FEATURE_LIST}][list_position({_FEATURE_NAMES}, walk.feature)] > walk.threshold)::INT),
+    sums AS (
+        SELECT row_no, avg(download_share) FILTER (feature = 'leaf') AS probability, base_probability,
+            [{_CREDITS}] AS contributions
+        FROM walk, roots GROUP BY row_no, trees, base_probability)
+    SELECT upload_id, click_id, ip, click_time, probability, (probability > 0.5)::DOUBLE AS prediction,
+        base_probability, contributions,
+        CASE WHEN list_min(contributions) < 0
+            THEN {_FEATURE_NAMES}[list_position(contributions, list_min(contributions))] END AS main_reason
+    FROM clicks JOIN sums USING (row_no)"""
+
 PREDICTIONS_REPLACE = f"""
     SELECT upload_id, count(*) AS table_rows, count(DISTINCT click_id) AS click_ids,
         sum(prediction)::BIGINT AS predicted_downloads, min(click_time) AS first_click, max(click_time) AS last_click

@@ -35,6 +35,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows. Doubles may differ by rounding."""
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
+    actual, expected = _spread_lists(actual), _spread_lists(expected)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.schema.names, key=doubles.__contains__)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -46,6 +47,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].equals(expected[name]), name
 
 
+def _spread_lists(table: pa.Table) -> pa.Table:
+    """Replace each column of equally long lists with a column per position, since lists cannot be sorted."""
+    for field in table.schema:
+        if pa.types.is_list(field.type):
+            for position, values in enumerate(zip(*table[field.name].to_pylist(), strict=True)):
+                table = table.append_column(f"{field.name}[{position}]", pa.array(values))
+            table = table.drop(field.name)
+    return table
+
+
 def hard_auc(scored: pd.DataFrame) -> float:
     """The mean of the shares of positives and of negatives that are predicted right."""
     return (scored.prediction == scored.is_attributed).groupby(scored.is_attributed).mean().mean()

@@ -5,11 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.jobs.count_store import merge_uploads, running_counts
+from clicksieve.jobs.count_store import (
+    merge_uploads,
+    retired_counts,
+    running_counts,
+    save_model_counts,
+    score_with_model_counts,
+)
 from clicksieve.jobs.scoring import PREDICTIONS_TABLE, current_predictions, publish, score_files, upsert_predictions
 from clicksieve.jobs.submissions import SubmissionDesk
-from clicksieve.jobs.training import TRAINING_QUARANTINE, train_from_files
-from clicksieve.models.forest import Forest
+from clicksieve.jobs.training import TRAINING_QUARANTINE, train, train_and_save, train_from_files
+from clicksieve.models.pipelines import RandomForest
+from clicksieve.models.store import load_model, save_model
 from clicksieve.operators.balancing import ClassBalanceError
 from clicksieve.operators.parsing import RejectedLinesError
 from clicksieve.plans import (
@@ -22,13 +29,14 @@ from clicksieve.plans import (
     serving,
     serving_sql,
 )
-from clicksieve.plans.inputs import scored_uploads, serving_model, unlabelled_clicks
+from clicksieve.plans.inputs import labelled_clicks, scored_uploads, serving_model, unlabelled_clicks
 from clicksieve.plans.shared_sql import GOOD_SCORE_LINES, with_features, with_predictions
 from clicksieve.schema import PREDICTION_COLUMNS, TRAIN_LAYOUT, UPLOAD
 from clicksieve.sources import files
 from clicksieve.sources.datasets import serving_model_path
 from clicksieve.sources.scratch import materialize
-from tests.helpers import assert_same_table, bag, fail_once, run_sql, write_lines
+from clicksieve.sources.warehouse import Warehouse
+from tests.helpers import assert_same_table, bag, fail_once, physical_plan, run_sql, write_lines
 from tests.odd_tables import (
     DAMAGED_SCORE_LINES,
     HOT_IP,
@@ -47,7 +55,7 @@ def scored(spark, odd_dir):
 
 
 def test_submissions_resume_after_a_failure_without_loading_a_file_twice(spark, odd_dir, warehouse, monkeypatch):
-    fail_once(monkeypatch, Forest, "save")
+    fail_once(monkeypatch, files, "swap_in")
     with pytest.raises(InterruptedError):
         serving.submission_dispatch(spark, odd_dir, warehouse.root)
     failed = SubmissionDesk(warehouse).journal[-1]
@@ -66,16 +74,16 @@ def test_submissions_resume_after_a_failure_without_loading_a_file_twice(spark,
     assert warehouse.quarantine(TRAIN_LAYOUT, "log").read().count() == 14
 
 
-def test_loading_every_upload_again_changes_no_table(spark, odd_dir, warehouse):
+def test_loading_every_upload_again_changes_no_table_and_no_report(spark, odd_dir, warehouse):
     ingestion.upload_append_export(spark, odd_dir, warehouse.root)
     again = ingestion.upload_append_export(spark, odd_dir, warehouse.root).toArrow()
-    assert_same_table(again.drop("table_rows"), run_sql(ingestion_sql.UPLOAD_APPEND_EXPORT, odd_dir).drop("table_rows"))
+    assert_same_table(again, run_sql(ingestion_sql.UPLOAD_APPEND_EXPORT, odd_dir))
     assert warehouse.export(TRAIN_LAYOUT, "log").read().count() == 294
 
 
 def test_failed_training_leaves_the_earlier_model(spark, odd_dir, warehouse, tmp_path):
     earlier = serving_model(spark, odd_dir)
-    earlier.save(spark, warehouse.model_location)
+    save_model(spark, earlier, warehouse.model_location)
     no_downloads = [row for row in labelled_rows(40, seed=1) if not row[-1]]
     # The last line is made up, to be rejected.
     csv = write_lines(tmp_path / "clicks.csv", [*csv_lines(TRAIN_HEADER, no_downloads), "cut,off"])
@@ -83,10 +91,51 @@ def test_failed_training_leaves_the_earlier_model(spark, odd_dir, warehouse, tmp
         train_from_files(spark, csv, warehouse.model_location, warehouse)
     with pytest.raises(RejectedLinesError):
         train_from_files(spark, csv, warehouse.model_location, warehouse, strict=True)
-    assert Forest.load(spark, warehouse.model_location) == earlier
+    assert load_model(spark, warehouse.model_location) == earlier
     assert bag(warehouse.table(TRAINING_QUARANTINE).read().select("reason", "line")) == {("field_count", "cut,off"): 1}
 
 
+def test_equal_files_get_equal_roles_under_any_names(spark, warehouse, tmp_path):
+    def roles(*names):
+        for name, seed in zip(names, (1, 1, 2)):
+            write_lines(tmp_path / names[0] / name, csv_lines(TRAIN_HEADER, labelled_rows(150, seed)))
+        run = train_from_files(spark, str(tmp_path / names[0]), warehouse.model_location, warehouse)
+        return bag(run.all_rows().select("line_no", *TRAIN_LAYOUT.fields, "role"))
+
+    assert roles("a.csv", "b.csv", "c.csv") == roles("z.csv", "upload_id=7.csv", "a.csv")
+
+
+def test_stored_counts_harm_no_trained_model_and_serve_no_later_one(spark, odd_dir, warehouse):
+    location, clicks = warehouse.model_location, labelled_clicks(spark, odd_dir)
+    save_model_counts(clicks, location, save_model(spark, serving_model(spark, odd_dir), location))
+    assert retired_counts(spark, location) == []
+    trained = train_and_save(clicks, location).model
+    with pytest.raises(FileNotFoundError, match="no training counts"):
+        score_with_model_counts(unlabelled_clicks(spark, odd_dir), location)
+    serving.score_with_training_counts(spark, odd_dir, warehouse.root)
+    assert load_model(spark, location) == trained and len(retired_counts(spark, location)) == 1
+
+
+def test_files_are_scored_by_a_large_forest_that_is_stored_as_a_pipeline(spark, odd_dir, warehouse, tmp_path):
+    forest = train(labelled_clicks(spark, odd_dir), RandomForest(trees=50, depth=10), seed=1).model
+    save_model(spark, forest, warehouse.model_location)
+    csv = write_lines(tmp_path / "batch.csv", csv_lines(SCORE_HEADER, unlabelled_rows(60, 1)))
+    table = score_files(spark, csv, warehouse.model_location, warehouse=warehouse)
+    assert bag(table) == bag(forest.predict(table).select(*PREDICTION_COLUMNS)) and table.count() == 60
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
+def test_a_later_session_finds_every_loaded_table_by_name(spark, tmp_path, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    inventory = ingestion.warehouse_sql_inventory(spark, data_dir, str(tmp_path), database=folder).toArrow()
+    assert_same_table(inventory.drop("sql_name"), run_sql(ingestion_sql.WAREHOUSE_CONTENTS, data_dir))
+    assert len({name.lower() for name in inventory["sql_name"].to_pylist()}) == inventory.num_rows
+    spark.sql(f"DROP DATABASE {folder} CASCADE")
+    Warehouse(spark, str(tmp_path), database=folder)
+    assert spark.sql(f"SHOW VIEWS IN {folder}").where("NOT isTemporary").count() == 3 * inventory.num_rows
+    assert all(spark.table(row["sql_name"]).count() == row["loaded_rows"] for row in inventory.to_pylist())
+
+
 def test_scoring_twice_leaves_the_same_tables(spark, odd_dir, warehouse, tmp_path):
     csv = write_lines(tmp_path / "batch.csv", csv_lines(SCORE_HEADER, unlabelled_rows(30, 1)) + DAMAGED_SCORE_LINES)
     first, second = (bag(score_files(spark, csv, serving_model_path(odd_dir), "today", warehouse)) for _ in range(2))
@@ -103,6 +152,11 @@ def test_scoring_with_wrapped_counts(spark, odd_dir, warehouse, tmp_path):
         assert bag(table.select("ip", "ip_clicks", "prediction")) == {expected: 9}
 
 
+def test_loaded_clicks_and_new_files_wrap_as_one_batch(spark, odd_dir):
+    table = serving.score_with_wrapped_counts(spark, odd_dir, count_bits=3).toArrow()
+    assert_same_table(table, run_sql(serving_sql.SCORE_WITH_WRAPPED_COUNTS.replace("65536", "8"), odd_dir))
+
+
 def test_the_impact_of_wrapping_where_counts_do_wrap(spark, odd_dir):
     impact = evaluation.count_wrapping_impact(spark, odd_dir, count_bits=3).toArrow()
     assert_same_table(impact, run_sql(evaluation_sql.COUNT_WRAPPING_IMPACT.replace("65536", "8"), odd_dir))
@@ -127,6 +181,7 @@ def test_upserts_give_the_same_table_in_any_order_and_when_repeated(scored, odd_
         upsert_predictions(scored.where(F.col(UPLOAD).isin(uploads)), current_predictions(warehouse))
     expected = run_sql(serving_sql.PREDICTIONS_UPSERT, odd_dir)
     assert_same_table(current_predictions(warehouse).read().toArrow(), expected)
+    assert "Exchange" not in physical_plan(current_predictions(warehouse).read())
 
 
 def test_merging_counts_goes_on_after_a_stop(spark, odd_dir, warehouse, monkeypatch):
