@@ -60,7 +60,7 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_B
 
 
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
-    """The rows, with all their columns, that ``exact_duplicates`` keeps. Of rows equal in id and text, any one stays."""
+    """The rows, with all their columns, that ``exact_duplicates`` keeps. Of repeated rows, any one stays."""
     rows = documents.select(DOC_ID, *_content_and_fingerprint(fingerprint_bits), F.struct("*").alias("document"))
     repeated = repeated_fingerprints(rows, fingerprint_bits)
     routed = repeated.attach(rows.drop("content"))

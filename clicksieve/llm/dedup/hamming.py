@@ -48,7 +48,8 @@ def hamming_links(nodes: DataFrame, distance: int, bucket_rows: int = BUCKET_ROW
         split = partial(_split_buckets, distance=distance)
         entries = materialize(map_batches(marked.where("crowded").drop("crowded"), split, _ENTRY_SCHEMA))
     by_bucket = reduce(DataFrame.unionByName, small_buckets, entries).repartition(*_BUCKET)
-    return map_batches(by_bucket.sortWithinPartitions(*_BUCKET, "node"), partial(_verify, distance=distance), LINK_SCHEMA)
+    in_order = by_bucket.sortWithinPartitions(*_BUCKET, "node")
+    return map_batches(in_order, partial(_verify, distance=distance), LINK_SCHEMA)
 
 
 def plan_probes(nodes: DataFrame, size: int, distance: int) -> ProbePlan:
@@ -90,7 +91,9 @@ def _crowded_buckets(entries: DataFrame, distance: int, bucket_rows: int) -> Loo
     return Lookup.store(crowded.withColumn("crowded", F.lit(True)), _BUCKET[::-1])
 
 
-def _entries(mask: int, keys: np.ndarray, nodes: np.ndarray, indexed: np.ndarray | bool, probing: np.ndarray | bool):
+def _entries(
+    mask: int, keys: np.ndarray, nodes: np.ndarray, indexed: np.ndarray | bool, probing: np.ndarray | bool
+) -> Columns:
     numbers = (np.full(len(keys), mask, np.uint64), keys, nodes)
     return [*(column.view(np.int64) for column in numbers), *(np.full(len(keys), role) for role in (indexed, probing))]
 
@@ -109,7 +112,7 @@ def _index_and_probe(batches: Iterator[pa.RecordBatch], plan: ProbePlan) -> Iter
 
 
 def _split_buckets(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[Columns]:
-    """Near fingerprints agree on one of any ``distance + 1`` parts of the free bits, and so meet in a smaller bucket."""
+    """Near fingerprints agree on one of any ``distance + 1`` parts of the free bits, and meet in its bucket."""
     for batch in batches:
         masks, keys, nodes = (batch[name].to_numpy().view(np.uint64) for name in (*_BUCKET, "node"))
         indexed, probing = (batch[name].to_numpy(zero_copy_only=False) for name in ("indexed", "probing"))

@@ -54,9 +54,9 @@ def simhash_components(
     """
     fingerprints = _fingerprints(texts_of(documents), shingle_words)
     nodes = materialize(fingerprints.groupBy("node").agg(F.min(DOC_ID).alias("least"), F.count("*").alias("rows")))
-    labelled = attach(fingerprints, _shared_components(nodes, max_distance).drop("leader"), ["node"])
-    hex_digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0"))
-    return labelled.select(DOC_ID, hex_digits.alias("fingerprint"), F.coalesce("component_id", DOC_ID).alias("component_id"))
+    labelled = attach(fingerprints, _shared_components(nodes, max_distance), ["node"])
+    hex_digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0")).alias("fingerprint")
+    return labelled.select(DOC_ID, hex_digits, F.coalesce("component_id", DOC_ID).alias("component_id"))
 
 
 def drop_near_duplicates(

@@ -20,7 +20,7 @@ class DecisionTree:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int) -> DecisionTree:
-        """Grow the tree by Gini impurity. The order of the rows does not matter, and no rows give a tree that says no."""
+        """Grow the tree by Gini impurity. The order of the rows does not matter. Without any, it always says no."""
         nodes, members = [], [(np.arange(len(labels)), 0)]
         for rows, depth in members:
             split = _best_split(features[rows], labels[rows], min_leaf_rows) if depth < max_depth else None

@@ -46,7 +46,8 @@ def test_levels_nest_cover_their_points_and_halve():
         for node in pending:
             assert distances(tree.vectors[node.points], tree.vectors[[node.centre]]).max() <= node.radius + 1e-7
             assert node.radius <= 2 / 2**depth + 1e-7
-            assert sorted(np.concatenate([node.leaves, *(child.points for child in node.children)])) == sorted(node.points)
+            below = np.concatenate([node.leaves, *(child.points for child in node.children)])
+            assert sorted(below) == sorted(node.points)
             assert node.centre in node.leaves or node.centre in [child.centre for child in node.children]
     assert depth >= 4
 

@@ -35,9 +35,11 @@ LAYOUTS = {
         <p>{s}</p></div></div><div class=x6><h3>{w}</h3>{links}</div></div><div class=x7>{s}</div>""",
     "table": """<table><tr><td colspan=2>{w}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}<tr><td>{s}</table>""",
     "untitled": """<div>{links}</div><div><h2>{title}</h2>{first}{rest}</div><div>{s}</div>""",
-    "in a form": """<form id=page><nav>{links}</nav><div><h1>{title}</h1>{first}{rest}</div><footer>{s}</footer></form>""",
+    "in a form": """<form id=page><nav>{links}</nav><div><h1>{title}</h1>{first}{rest}</div>
+        <footer>{s}</footer></form>""",
 }
 PARAGRAPHS = ("<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br><br>")
+FRAGMENTS = '<p> </p> <div> </div> <h1> <table> <td> <main> <nav> <a href=x> < > " = & word <!-- <script>'.split()
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def classifier(spark):
 
 
 def made_page(random: Random, layout: str, paragraph: str) -> tuple[str, str]:
-    title, texts = prose(random, 6), [prose(random, random.choice([4, 15, 40, 60, 90])) for _ in range(random.randint(4, 9))]
+    title = prose(random, 6)
+    texts = [prose(random, random.choice([4, 15, 40, 60, 90])) for _ in range(random.randint(4, 9))]
     aside = prose(random, random.choice([8, 18, 70]))
     links = "<ul>" + "".join(f"<li><a href=/{no}>{prose(random, 2)}</a>" for no in range(5)) + "</ul>"
     first, rest = ("".join(map(paragraph.format, part)) for part in (texts[:2], texts[2:]))
@@ -73,7 +76,8 @@ def test_blocks_hold_the_visible_text(html, blocks):
 def test_a_block_knows_its_neighbours():
     features = block_features(parse_page("<p><a href=/>a b</a> c d<p>e<p><a href=/>f g h</a>"))
     middle = dict(zip(FEATURES, features[1]))
-    assert [middle[f"{side}_{name}"] for side in ("previous", "next") for name in ("words", "link_density")] == [4, 0.5, 3, 1]
+    assert (middle["previous_words"], middle["previous_link_density"]) == (4, 0.5)
+    assert (middle["next_words"], middle["next_link_density"]) == (3, 1)
 
 
 def test_the_tree_learns_a_rule():
@@ -91,7 +95,7 @@ def test_unseen_layouts_give_their_article(classifier, layout, paragraph):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <td> <main> <nav> <a href=x> < > \" = & word <!-- <script>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_accepted(classifier, parts):
     (text,) = main_texts([" ".join(parts)], classifier)
     assert text == " ".join(text.split())
@@ -108,14 +112,16 @@ def test_odd_rows(spark, classifier):
     paragraphs = [prose(Random(no), 50) for no in range(5_000)]
     long_page = f"<article><p>{'<p>'.join(paragraphs)}</article>"
     rows = [(1, None, None), (None, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "<nav>x</nav>"), (4, "u", long_page)]
-    found = extract_main_text(with_clashing_columns(small_frame(spark, rows, PAGE_SCHEMA)).selectExpr("*", "1 AS text"), classifier)
+    pages = with_clashing_columns(small_frame(spark, rows, PAGE_SCHEMA)).selectExpr("*", "1 AS text")
+    found = extract_main_text(pages, classifier)
     assert bag(found) == Counter((*row[:2], " ".join(paragraphs) if row[0] == 4 else "") for row in rows)
     assert extract_main_text(small_frame(spark, [], PAGE_SCHEMA), classifier).isEmpty()
 
 
 def test_without_labelled_blocks_nothing_is_kept(spark):
     for rows in ([], [(None, None)]):
-        assert main_texts(["<p>text"], fit_block_classifier(small_frame(spark, rows, "html string, text string"))) == [""]
+        classifier = fit_block_classifier(small_frame(spark, rows, "html string, text string"))
+        assert main_texts(["<p>text"], classifier) == [""]
 
 
 def test_the_query_finds_the_article_of_every_supplied_page(spark, data_dir):

@@ -74,7 +74,8 @@ def test_odd_rows_are_sized_and_the_mix_follows_the_plan(odd_documents):
     targets = plain_targets(odd_rows())
     plan = plan_mix(odd_documents, (5, 2, 1)).collect()
     expected = ((doc_id, len(words_of(text)), *targets[source]) for doc_id, text, source in odd_rows())
-    assert Counter((*row[:3], round(row[3], 6)) for row in plan) == Counter((*row[:3], round(row[3], 6)) for row in expected)
+    found, wanted = (Counter((*row[:3], round(row[3], 6)) for row in rows) for rows in (plan, expected))
+    assert found == wanted
     assert all(row.copies == 1 for row in plan if not row.size)
     mixed = mix_documents(odd_documents, (5, 2, 1))
     assert mixed.columns == odd_documents.columns

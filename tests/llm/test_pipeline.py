@@ -22,7 +22,8 @@ def planted(spark, tmp_path_factory):
     texts = {no: prose(random, 80) for no in CLEAN}
     texts |= {no: f"{prose(random, 40)} numbskull {prose(random, 40)} blockhead" for no in TOXIC}
     texts |= {no: texts[no - 400] for no in COPIED} | {no: texts[no - 480].upper() for no in NEAR}
-    documents(spark, [(no, text, "abc"[no % 3]) for no, text in texts.items()]).write.parquet(f"{folder}/documents.parquet")
+    rows = [(no, text, "abc"[no % 3]) for no, text in texts.items()]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(no, int(no in TOXIC)) for no in texts if no % 2]
     small_frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

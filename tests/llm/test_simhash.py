@@ -28,7 +28,8 @@ def plain_simhash(text: str | None, size: int = 3) -> int:
 
 
 def near_components(fingerprints: np.ndarray, distance: int) -> list[int]:
-    return components(len(fingerprints), np.argwhere(np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= distance))
+    is_near = np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= distance
+    return components(len(fingerprints), np.argwhere(is_near))
 
 
 def brute_force(rows) -> Counter:

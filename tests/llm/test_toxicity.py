@@ -26,7 +26,8 @@ def model(spark):
     random = Random(6)
     rows = [(no, graded_text(random, no % 4)) for no in range(100, 700)]
     labels = [(no, no % 4) for no, _ in rows] + [(None, 3), (1, None), (2, -1), (103, 0), (10, 0), (10, 0), (9_999, 2)]
-    return fit_toxicity(with_clashing_columns(documents(spark, rows + odd_rows())), small_frame(spark, labels, LABEL_SCHEMA))
+    corpus = with_clashing_columns(documents(spark, rows + odd_rows()))
+    return fit_toxicity(corpus, small_frame(spark, labels, LABEL_SCHEMA))
 
 
 def test_known_weights_and_thresholds_are_recovered():
@@ -64,13 +65,14 @@ def test_too_few_labels_reject_nothing(spark, odd_documents, labels):
     assert score_toxicity(odd_documents, model).where("toxic").isEmpty()
 
 
-def test_flags_become_grades_that_hold_on_held_out_documents(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
+def test_flags_become_grades_that_hold_on_held_out_documents(spark, data_root):
+    larger = str(data_root / "sf0.1")
     corpus = queries.read_table(spark, larger, "documents")
     labels = queries.read_table(spark, larger, "labels").selectExpr("doc_id", "toxic AS flag")
     model = fit_toxicity(corpus, labels.where("doc_id % 4 > 0").withColumnRenamed("flag", "grade"))
     assert model.grades.tolist() == [0, 1, 2, 3] and (np.diff(model.thresholds) > 0).all()
-    rates = frame(score_toxicity(corpus, model).join(labels.where("doc_id % 4 = 0"), "doc_id")).groupby("flag").toxic.mean()
+    held_out = score_toxicity(corpus, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
+    rates = frame(held_out).groupby("flag").toxic.mean()
     assert rates[0] < 0.005 and rates[1] > 0.95
 
 

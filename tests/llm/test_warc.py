@@ -77,7 +77,8 @@ def test_damage_is_reported_and_never_hidden():
     def outcome(record: bytes) -> list[tuple]:
         return [(each.warc_type, each.digests_match, bool(each.problem)) for each in derivatives_of(record, 1_000)]
 
-    assert outcome(response(b"abc").replace(b"abc", b"abd")) == [("metadata", False, False), ("conversion", False, False)]
+    altered = response(b"abc").replace(b"abc", b"abd")
+    assert outcome(altered) == [("metadata", False, False), ("conversion", False, False)]
     assert outcome(response(b"\x89PNG", "Content-Type: image/png")) == [("metadata", True, False)]
     assert outcome(response(b"abc", "Content-Encoding: gzip")) == [("metadata", True, True)]
     assert outcome(response(gzip.compress(b"a" * 1_001), "Content-Encoding: gzip")) == [("metadata", True, True)]
@@ -107,7 +108,8 @@ def test_odd_rows(spark):
 def test_files_give_back_their_records(spark, tmp_path, compression):
     quoting = response(b"\x00\xff\r\n\r\n" + response(b"inner") * 2, "Content-Type: application/warc")
     records = [response(PAGE.encode() * no, no=no) for no in range(40)] + [quoting, format_record([], b""), quoting]
-    write_warc(small_frame(spark, zip([*records, None]), "record binary").coalesce(2), str(tmp_path / "out"), compression)
+    rows = small_frame(spark, zip([*records, None]), "record binary").coalesce(2)
+    write_warc(rows, str(tmp_path / "out"), compression)
     assert bag(read_warc(spark, str(tmp_path / "out")).select("record")) == Counter(zip(records))
 
 
