@@ -21,6 +21,7 @@ FEATURES = (
     "outside_marked_article",
     "depth_in_core",
     "depth_in_headline_section",
+    "holder_words",
     "holder_share",
     "holder_link_density",
     "previous_words",
@@ -38,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     "rail recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
     "sponsored subscribe tags teaser toolbar topbar trending widget".split()
 )
+# With one of these words, a name tells a state of the layout, as "has-sidebar" does.
+_STATE_WORDS = frozenset("closed disabled enabled free has no open with without".split())
 # How surely an element or such a word marks the article itself.
 _ARTICLE_TAGS = {"main": 1, "article": 2}
 _ARTICLE_WORDS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
@@ -94,6 +97,7 @@ def block_features(page: Page) -> np.ndarray:
             mark < core_mark,
             in_core.get(holder, -1),
             in_section.get(holder, -1),
+            plain[holder],
             plain[holder] / total if holder else -1,
             linked[holder] / max(plain[holder] + linked[holder], 1),
         )
@@ -107,33 +111,38 @@ def block_features(page: Page) -> np.ndarray:
 def _inherited_marks(page: Page) -> dict[Element, int]:
     """For each element: ``_FURNITURE`` if it lies in any, else how surely it lies in the article.
 
-    An element around the main part, or around a headline and most of the text, is a wrapper whatever it is called.
-    So is an article's own header.
+    An element is a mere wrapper, whatever it is called, if it holds the main part, or a headline and most of the
+    text. So is an article's own header, and an element with most of the text that is named as both kinds.
     """
     words = _subtree_words(page, page.blocks)
     around = {tag: _ancestors(page, tag) for tag in ("main", "h1")}
     root = page.elements[0]
     marks = {root: 0}
     for element in page.elements[1:]:
-        own, outer = _own_mark(element.tag, element.attributes), marks[element.parent]
-        if own == _FURNITURE:
-            wraps_headline = element in around["h1"] and (outer > 0 or 2 * words[element] > words[root])
-            own = 0 if wraps_headline or element in around["main"] else own
-        marks[element] = _FURNITURE if _FURNITURE in (own, outer) else max(own, outer)
+        (is_furniture, own), outer = _own_marks(element.tag, element.attributes), marks[element.parent]
+        if is_furniture:
+            has_most, has_headline = 2 * words[element] > words[root], element in around["h1"]
+            is_wrapper = has_most and (own or has_headline) or has_headline and (own or outer)
+            is_furniture = not is_wrapper and element not in around["main"]
+        marks[element] = _FURNITURE if is_furniture or outer == _FURNITURE else max(own, outer)
     return marks
 
 
 @lru_cache(maxsize=4096)
-def _own_mark(tag: str, attributes: str) -> int:
+def _own_marks(tag: str, attributes: str) -> tuple[bool, int]:
+    """Whether an element is called furniture, and how surely an article. A name like "post-comments" is furniture."""
     if tag in _PAGE_TAGS:
-        return 0
+        return False, 0
     values = parse_attributes(attributes)
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    if is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return _FURNITURE
-    return max([_ARTICLE_TAGS.get(tag, 0), *(_ARTICLE_WORDS.get(word, 0) for word in words)])
+    is_furniture = tag in _FURNITURE_TAGS or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    marking = _ARTICLE_TAGS.get(tag, 0)
+    for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if not words & _FURNITURE_WORDS:
+            marking = max([marking, *(_ARTICLE_WORDS.get(word, 0) for word in words)])
+        elif not words & _STATE_WORDS:
+            is_furniture = True
+    return is_furniture, 0 if is_furniture and tag == "article" else marking
 
 
 def _divisions_as_paragraphs(page: Page, blocks: list[Block]) -> set[Element]:

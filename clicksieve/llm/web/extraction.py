@@ -29,7 +29,8 @@ def fit_block_classifier(
     the tree keeps nothing.
     """
     pages = labelled.select(text_or_empty(HTML), text_or_empty(TEXT))
-    drawn = pages.orderBy(F.xxhash64(HTML, TEXT)).limit(max_pages)
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    drawn = pages.orderBy(F.xxhash64(HTML, TEXT)).limit(max_pages).repartition(tasks)
     schema = ", ".join(f"{name} double" for name in (*FEATURES, "is_main"))
     table = np.column_stack(map_batches(drawn, _labelled_blocks, schema).toArrow().columns)
     return DecisionTree.fit(table[:, :-1], table[:, -1], max_depth, min_leaf_blocks)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.session import small_frame
 
-STARTER_PAGES = 900
+STARTER_PAGES = 1_500
 
 # The parts of a page, each with its semantic element and its usual class name.
 _PARTS = {
@@ -28,6 +28,7 @@ _PARTS = {
     "footer": ("footer", "footer"),
 }
 _DIALECTS = ("semantic", "named", "bare")
+_FRAMES = ("{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>")
 
 
 def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, seed: int = 0) -> DataFrame:
@@ -51,11 +52,14 @@ class _Layout:
         top = self._some(self._header, self._menu, self._notice, self._advert)
         after = self._some(self._related, self._comments, self._advert, self._form)
         inside = self._chance(0.2)
-        middle = self._part("article", self._article() + after * inside) + after * (not inside)
+        if self._chance(0.05):
+            middle = self._related()
+        else:
+            middle = self._part("article", self._article() + after * inside) + after * (not inside)
         if self._chance(0.5):
             middle = self._part("main", middle)
         columns = self._random.sample([middle, self._some(self._sidebar)], 2)
-        frame = self._random.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"])
+        frame = self._random.choice(_FRAMES)
         return f"<html><body>{top}{frame.format(*columns)}{self._some(self._footer, self._notice)}</body></html>"
 
     def _article(self) -> str:
@@ -91,10 +95,11 @@ class _Layout:
         return f"<table>{''.join(rows)}</table>"
 
     def _insert(self) -> str:
-        return self._random.choice([self._advert, self._related])()
+        return self._random.choice([self._advert, self._advert, self._related, self._form, self._notice])()
 
     def _header(self) -> str:
-        name = self._random.choice(["<div>{}</div>", "<h1>{}</h1>"]).format(self._link(1, 3))
+        title = self._random.choice([self._link, self._filler])(1, 3)
+        name = self._random.choice(["<div>{}</div>", "<h1>{}</h1>"]).format(title)
         return self._part("header", name + self._some(lambda: self._remark(3, 10), self._menu))
 
     def _menu(self) -> str:
@@ -111,9 +116,11 @@ class _Layout:
         return self._part("related", self._some(self._caption) + self._links(2, 10))
 
     def _comments(self) -> str:
+        signature = self._random.choice(["", "{}", "<div>{}</div>"])
+
         def comment() -> str:
             author = self._random.choice([self._filler, self._link])(1, 4)
-            return f"<div>{self._some(lambda: f'<div>{author}</div>')}<p>{self._filler(3, 60 * self._wordiness)}</p></div>"
+            return f"<div>{signature.format(author)}<p>{self._filler(3, 60 * self._wordiness)}</p></div>"
 
         return self._part("comments", self._some(self._caption) + "".join(comment() for _ in self._times(1, 5)))
 
@@ -135,7 +142,7 @@ class _Layout:
 
     def _links(self, least: int, most: int) -> str:
         links = [self._link(least, most) for _ in self._times(2, 6)]
-        return f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self._chance(0.7) else f"<div>{' | '.join(links)}</div>"
+        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else f"<div>{' | '.join(links)}</div>"
 
     def _link(self, least: int, most: int) -> str:
         return f'<a href="/">{self._filler(least, most)}</a>'
@@ -146,7 +153,7 @@ class _Layout:
     def _content(self, least: int, most: int) -> str:
         words = ["main" for _ in self._times(least, most)]
         self.main_text.append(" ".join(words))
-        linked = self._random.randint(0, min(len(words) // 2, 12)) if self._chance(0.3) else 0
+        linked = self._random.randint(0, min(len(words) * 2 // 3, 20)) if self._chance(0.3) else 0
         return f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
 
     def _part(self, name: str, content: str) -> str:

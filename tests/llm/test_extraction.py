@@ -33,6 +33,8 @@ LAYOUTS = {
     "bare": """<div class=x1>{links}</div><div class=x2>{s} <a href=/ok>{w}</a></div><div class=x3><div class=x4>
         <h1>{title}</h1>{first}{rest}</div><div class=x5><h3>{w}</h3><div><b>{w}</b><p>{s}</p></div><div><b>{w}</b>
         <p>{s}</p></div></div><div class=x6><h3>{w}</h3>{links}</div></div><div class=x7>{s}</div>""",
+    "misleading": """<div class=masthead><h1>{w}</h1></div><div class=content-with-ads><h1>{title}</h1>
+        <div class="post-body share-bar-top">{first}{rest}</div><div class=post-comments><p>{w}</p></div></div>""",
     "table": """<table><tr><td colspan=2>{w}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}<tr><td>{s}</table>""",
     "untitled": """<div>{links}</div><div><h2>{title}</h2>{first}{rest}</div><div>{s}</div>""",
     "in a form": """<form id=page><nav>{links}</nav><div><h1>{title}</h1>{first}{rest}</div>
