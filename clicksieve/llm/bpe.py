@@ -3,7 +3,7 @@
 A sequence of tokens is the byte-pair encoding of its bytes exactly if every two neighbours are *compatible*: encoded
 on their own, they stay those two tokens. So the encoder never replays merges over a text. It takes the longest token
 that an Aho-Corasick automaton finds at a position, and falls back to shorter ones, or to the token before, until the
-neighbours agree. Every prefix has only one such sequence, so no position is tried twice.
+neighbours agree. Every prefix has only one such sequence, so a position that leads nowhere is never entered again.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ MEMO_PIECE_CHARS = 64
 
 _LONG_TEXT_CHARS = 2**18
 
+# The id of the empty token that stands before every piece.
+_START = -1
+
 # The letters and numbers that Unicode added after version 16. Texts are cut as that version has it, like tiktoken
 # does, so they count as unassigned.
 _AFTER_UNICODE_16 = """
@@ -83,58 +86,58 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items() if token}
+        self._tokens = {_START: "", **{rank: token for token, rank in self._ranks.items()}}
+        self._id_range = (max(self._tokens) + 1) | 1
+        self._max_length = max(map(len, self._ranks))
         self._splitter = regex.compile(vocabulary.pattern)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
-        self._shorter = _Memo(self._longest_prefix)
+        self._matches = _Memo(self._tokens_at_start)
         self._compatible = _Memo(self._stay_apart)
-        self._packed = _Memo(self._pack_piece, lambda piece: len(piece) <= MEMO_PIECE_CHARS)
+        self._packed = _Memo(self._pack_piece, MEMO_PIECE_CHARS)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         masked = text if text.isascii() or not _BEYOND_LATIN.search(text) else _TOO_NEW.sub("\uffff", text)
         if masked == text and len(text) <= _LONG_TEXT_CHARS:
-            return b"".join(map(self._packed.__getitem__, self._splitter.findall(text)))
+            return b"".join(map(self._packed.__getitem__, self._splitter.findall(text, concurrent=False)))
         ids = bytearray()
-        for piece in self._splitter.finditer(masked):
+        for piece in self._splitter.finditer(masked, concurrent=False):
             ids += self._packed[text[piece.start() : piece.end()]]
         return bytes(ids)
 
-    def tokenize(self, piece: str) -> list[str]:
-        """The tokens of one piece of Latin-1. A piece that is a token stays whole, even if no merges lead to it."""
+    def tokenize(self, piece: str) -> list[int]:
+        """The ids of one piece of Latin-1. A piece that is a token stays whole, even if no merges lead to it."""
         if piece in self._ranks:
-            return [piece]
-        # Matches come in the order of their ends, so the last one to start at a position is the longest.
-        longest = [1] * len(piece)
-        for end, length in self._automaton.iter(piece):
-            longest[end + 1 - length] = length
-        tokens, start, dead_ends = [""], 0, set()
-        token = piece[: longest[0]]
-        while True:
-            end = start + len(token)
-            if end not in dead_ends and self._compatible[tokens[-1], token]:
-                tokens.append(token)
-                if end == len(piece):
-                    return tokens[1:]
-                start, token = end, piece[end : end + longest[end]]
-                continue
-            while len(token) == 1:
+            return [self._ranks[piece]]
+        follow, matches, compatible = self._automaton.longest_prefix, self._matches, self._compatible
+        ids, start, dead_ends = [_START], 0, set()
+        while start < len(piece):
+            ahead, before = piece[start : start + self._max_length], ids[-1] * self._id_range
+            for token, length in matches[ahead[: follow(ahead)]]:
+                if compatible[before + token] and start + length not in dead_ends:
+                    ids.append(token)
+                    start += length
+                    break
+            else:
                 dead_ends.add(start)
-                token = tokens.pop()
-                start -= len(token)
-            token = self._shorter[token]
+                start -= len(self._tokens[ids.pop()])
+        return ids[1:]
 
     def _pack_piece(self, piece: str) -> bytes:
-        tokens = self.tokenize(piece.encode().decode("latin-1")) if piece else ()
-        return pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+        ids = self.tokenize(piece if piece.isascii() else piece.encode().decode("latin-1"))
+        return pack(f"<{len(ids)}I", *ids)
 
-    def _longest_prefix(self, token: str) -> str:
-        return next(token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self._ranks)
+    def _tokens_at_start(self, path: str) -> tuple[tuple[int, int], ...]:
+        """The id and length of every token that begins a path through the automaton, longest first."""
+        lengths = [length for end, length in self._automaton.iter(path) if length == end + 1]
+        return tuple((self._ranks[path[:length]], length) for length in reversed(lengths))
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just those two. The first is empty at a start."""
+    def _stay_apart(self, ids: int) -> bool:
+        """Whether merging the bytes of two tokens by rank ends in just those two. ``ids`` has a digit for each."""
+        pair = [self._tokens[token] for token in divmod(ids, self._id_range)]
         parts, rank_of = list("".join(pair)), self._ranks.get
         ranks = [rank_of(left + right, math.inf) for left, right in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < math.inf:
@@ -188,12 +191,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Memo(dict):
     """Computes what it lacks, and starts afresh when it is full. A hit costs no Python call."""
 
-    def __init__(self, compute: Callable, worth_keeping: Callable[..., bool] = bool):
-        self._compute, self._worth_keeping = compute, worth_keeping
+    def __init__(self, compute: Callable, max_key_length: int | None = None):
+        self._compute, self._max_key_length = compute, max_key_length
 
     def __missing__(self, key):
         value = self._compute(key)
-        if self._worth_keeping(key):
+        if not self._max_key_length or len(key) <= self._max_key_length:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
             self[key] = value
