@@ -9,6 +9,8 @@ and further columns of any name pass through.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.llm import queries
@@ -16,6 +18,7 @@ from clicksieve.llm.dedup.exact import drop_exact_duplicates
 from clicksieve.llm.dedup.simhash import drop_near_duplicates
 from clicksieve.llm.filters.toxicity import drop_toxic
 from clicksieve.llm.mixing import mix_documents
+from clicksieve.session import build_session
 from clicksieve.sources.scratch import materialize
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
