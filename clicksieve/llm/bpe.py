@@ -44,6 +44,7 @@ _LONG_TEXT_CHARS = 2**18
 
 # The id of the empty token that stands before every piece.
 _START = -1
+_NO_TOKEN = pack("<i", -1)
 
 # The letters and numbers that Unicode added after version 16. Texts are cut as that version has it, like tiktoken
 # does, so they count as unassigned.
@@ -176,18 +177,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is_packed = isinstance(rows.schema[TOKEN_IDS].dataType, BinaryType)
 
     def compute(column: pa.Array) -> Columns:
-        tokens = token_table()
-        unknown = pack("<I", len(tokens) - 1)
         if is_packed:
-            column = _unpack([unknown if len(ids) % 4 else ids for ids in column.fill_null(b"").to_pylist()])
-        ids = pc.list_flatten(column).fill_null(-1).to_numpy()
-        offsets = np.append(0, np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy()))
-        pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), pieces), b"")]
+            column = _unpack([_NO_TOKEN if len(ids) % 4 else ids for ids in column.fill_null(b"").to_pylist()])
+        return [_join_tokens(column, token_table())]
 
     return derive(rows.withColumn("decoded", rows[TOKEN_IDS]), "decoded", compute, "decoded binary")
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` of the packed result of ``encode``, in one Python worker per task instead of two."""
+    encoder, token_table = (_per_worker(documents.sparkSession, vocabulary, part) for part in (Encoder, _token_table))
+
+    def compute(texts: pa.Array) -> Columns:
+        encoded = list(map(encoder().encode, texts.to_pylist()))
+        return [len(ids) // 4 for ids in encoded], encoded, _join_tokens(_unpack(encoded), token_table())
+
+    return derive(texts_of(documents), TEXT, compute, f"n_tokens bigint, {TOKEN_IDS} binary, decoded binary")
+
+
 class _Memo(dict):
     """Computes what it lacks, and starts afresh when it is full. A hit costs no Python call."""
 
@@ -223,6 +230,13 @@ def _token_table(vocabulary: Vocabulary) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
 
+def _join_tokens(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = pc.list_flatten(id_lists).fill_null(-1).to_numpy()
+    offsets = np.append(0, np.cumsum(pc.list_value_length(id_lists).fill_null(0).to_numpy()))
+    pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), pieces), b"")
+
+
 def _unpack(packed: list[bytes]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,12 +17,24 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Work arrays are many times as large as the text they describe. At this size they stay near the processor's cache.
 SLICE_BYTES = 2**20
 
+# Both the JVM and Python keep buffers of the largest batch that they have seen. Spark's default of 64 MB costs each
+# core several hundred MB outside the heap, and buys nothing for work that is sliced anyway.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep their batches small unless the session sets a size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 

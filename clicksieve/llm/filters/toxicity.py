@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.common.batches import Columns, derive, map_batches, slices
+from clicksieve.llm.common.batches import BATCH_BYTES, Columns, derive, map_batches, prepare_workers, slices
 from clicksieve.llm.common.columns import DOC_ID, TEXT, text_or_empty, texts_of
 from clicksieve.llm.common.linear import SPARSE_SCHEMA, SparseRows, minimise, sigmoid
 from clicksieve.llm.common.words import Words
 from clicksieve.sources.scratch import materialize, scratch_scope
-from clicksieve.sources.shipping import ship_library
 
 GRADE = "grade"
 SCORE_SCHEMA = "expected_severity double, toxic_probability double, grade int, toxic boolean"
@@ -133,7 +132,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5)
         pieces = slices([pa.record_batch({TEXT: texts})])
         return pa.array(np.concatenate([model.score(piece[TEXT], cutoff)[-1] for piece in pieces]))
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.where(~is_toxic(text_or_empty()))
 
 
@@ -200,7 +199,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _count_texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for piece in slices(batches, 2**22):
+    for piece in slices(batches, BATCH_BYTES):
         text_no, terms = _terms(piece[TEXT])
         distinct, term_no = np.unique(terms, return_inverse=True)
         present = SparseRows.counting(text_no, term_no, piece.num_rows, len(distinct))

@@ -105,7 +105,7 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     location = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}"
     vocabulary = bpe.Vocabulary.load(documents.sparkSession, location)
-    return bpe.decode(bpe.encode(documents, vocabulary, packed=True), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         DOC_ID,
         "n_tokens",
         F.sha2(bpe.TOKEN_IDS, 256).alias("ids_sha256"),
