@@ -17,7 +17,9 @@ MIN_NODE_POINTS = 32
 # Bounds leave this much room, far more than the rounding error of a distance.
 SLACK = 1e-6
 
-_CANDIDATES_PER_STEP = 256
+LEAF = -1
+
+_CANDIDATES_PER_STEP = 128
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,16 @@ class CoverTree:
     root: Node
 
     @classmethod
-    def build(cls, vectors: np.ndarray, min_node_points: int = MIN_NODE_POINTS) -> CoverTree:
-        def grow(points: np.ndarray) -> Node:
-            radius = float(distances(vectors[points], vectors[points[:1]]).max())
-            if len(points) <= min_node_points or radius <= SLACK:
-                return Node(points[0], radius, points, points, ())
-            # Levels at which one ball would cover everything are skipped.
-            owners = _cover(vectors[points], 2 ** np.ceil(np.log2(radius) - 1 - SLACK))
-            is_leaf = np.bincount(owners)[owners] < min_node_points
-            inner = np.flatnonzero(~is_leaf)
-            inner = inner[np.lexsort((inner != owners[inner], owners[inner]))]
-            balls = np.split(points[inner], np.flatnonzero(np.diff(owners[inner])) + 1) if len(inner) else []
-            if len(balls) == 1 and not is_leaf.any():
-                return Node(points[0], radius, points, points, ())
-            return Node(points[0], radius, points, points[is_leaf], tuple(map(grow, balls)))
-
-        return cls(vectors, grow(np.arange(len(vectors))))
+    def of(cls, vectors: np.ndarray, lineage: np.ndarray) -> CoverTree:
+        """Assemble the tree that ``grow_lineage`` has found, in time proportional to the size of that."""
+
+        def assemble(points: np.ndarray, level: int) -> Node:
+            centre, below = lineage[points[0], level], lineage[points, level + 1]
+            radius = float(distances(vectors[points], vectors[[centre]]).max())
+            children = tuple(assemble(ball, level + 1) for ball in _balls(points, below))
+            return Node(centre, radius, points, points[below == LEAF], children)
+
+        return cls(vectors, assemble(np.arange(len(vectors)), 0))
 
 
 class Block(NamedTuple):
@@ -69,6 +65,24 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (left @ right.T), 0))
 
 
+def grow_lineage(vectors: np.ndarray, min_node_points: int = MIN_NODE_POINTS) -> np.ndarray:
+    """A cover tree as one row per point: the centres of the nodes that hold it from the root down, then ``LEAF``."""
+    levels, balls = [np.zeros(len(vectors), np.int32)], [np.arange(len(vectors))]
+    while balls:
+        centres = np.full(len(vectors), LEAF, np.int32)
+        for ball in balls:
+            points = ball[np.argsort(ball != levels[-1][ball], kind="stable")]
+            radius = distances(vectors[points], vectors[points[:1]]).max()
+            if len(points) > min_node_points and radius > SLACK:
+                # Levels at which one ball would cover everything are skipped.
+                owners = _cover(vectors[points], 2 ** np.ceil(np.log2(radius) - 1 - SLACK))
+                sizes = np.bincount(owners)[owners]
+                centres[points] = np.where((sizes >= min_node_points) & (sizes < len(points)), points[owners], LEAF)
+        levels.append(centres)
+        balls = _balls(np.arange(len(vectors)), centres)
+    return np.column_stack(levels)
+
+
 def traverse(left: CoverTree, right: CoverTree, reach: float) -> Iterator[Block]:
     """Disjoint blocks that hold every pair of points within ``reach``.
 
@@ -109,6 +123,13 @@ def _descend(
         yield from _descend(vectors, undecided, others, node.children, reach)
 
 
+def _balls(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The points that are no leaves, grouped by their centres."""
+    inner = np.flatnonzero(centres != LEAF)
+    inner = inner[np.argsort(centres[inner], kind="stable")]
+    return np.split(points[inner], np.flatnonzero(np.diff(centres[inner])) + 1) if len(inner) else []
+
+
 def _cover(vectors: np.ndarray, radius: float) -> np.ndarray:
     """For each vector, a centre within ``radius``. Centres are chosen greedily, and lie further than that apart."""
     least_cosine = 1 - radius**2 / 2

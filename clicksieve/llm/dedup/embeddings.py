@@ -1,8 +1,8 @@
 """Near-identical embeddings: every pair at or above a cosine, exactly, by a cover tree that is spread over tasks.
 
 The top of the tree is a bounded set of landmarks. Every distinct vector joins the region of its nearest landmark, and
-two regions are pruned if their covering radii keep them apart. Regions are cut into shards of bounded size. For each
-remaining pair of shards, a task grows the two subtrees and traverses them together.
+two regions are pruned if their covering radii keep them apart. Regions are cut into shards of bounded size, each of
+which grows a subtree. For every remaining pair of shards, a task traverses the two subtrees together.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave little to prune for any exact
 method, and the work then grows with the square of their number.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +24,38 @@ from clicksieve.llm.common.batches import Columns, derive
 from clicksieve.llm.common.columns import CONTENT_KEY, content_key
 from clicksieve.llm.common.components import LINKS_PER_RUN, component_minima, spanning_stars
 from clicksieve.llm.common.joins import attach
-from clicksieve.llm.dedup.cover_tree import SLACK, CoverTree, distances, traverse
+from clicksieve.llm.dedup.cover_tree import SLACK, CoverTree, distances, grow_lineage, traverse
 from clicksieve.session import small_frame
 from clicksieve.sources.scratch import materialize
-from clicksieve.sources.shipping import ship_library
 
 VEC_ID = "vec_id"
 EMBEDDING = "embedding"
 
 MIN_COSINE = 0.9
-SHARD_ROWS = 8_192
 MAX_LANDMARKS = 1_024
 
+# Larger shards send each vector to fewer pairs. A task holds two of them, each of about this many numbers at most.
+SHARD_VALUES = 2**21
+MIN_SHARD_ROWS = 1_024
+
 _FOUND_SCHEMA = "node bigint, parent bigint, links bigint"
-_TILE_CELLS = 2**19
+_TILE_CELLS = 2**21
+_MAX_TASKS = 100_000
 
 
-def embedding_components(embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def embedding_components(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_rows: int | None = None
+) -> DataFrame:
     """One row per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if the cosine of their ``embedding`` values, in double precision, is at least ``min_cosine``.
     ``n_links`` counts a row's direct links, ``component_id`` is the least ``vec_id`` that links reach, and the rows
     with that id are ``kept``. A vector links with nothing if it is null, empty or zero or has a null or non-finite
     component, nor with a vector of another length. Repeated rows link with each other. A null id names a component
-    only if it has no other. ``shard_rows`` bounds a task's memory and changes no result.
+    only if it has no other. ``shard_rows`` overrides the size of the shards, and changes no result.
     """
-    if not -1 <= min_cosine <= 1 or shard_rows < 1:
-        raise ValueError("the cosine must lie between -1 and 1, and a shard needs at least one row")
+    if not -1 <= min_cosine <= 1:
+        raise ValueError("the cosine must lie between -1 and 1")
     rows = embeddings.select(VEC_ID, EMBEDDING, *content_key(EMBEDDING))
     nodes = _distinct_vectors(rows)
     found = materialize(_search(nodes, min_cosine, shard_rows))
@@ -78,64 +83,90 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size(EMBEDDING)}))
 
 
-def _search(nodes: DataFrame, min_cosine: float, shard_rows: int) -> DataFrame:
+def _search(nodes: DataFrame, min_cosine: float, shard_rows: int | None) -> DataFrame:
     """Partial results by ``node``: a ``parent`` that it is connected to, and a number of rows that it ``links`` to."""
     spark = nodes.sparkSession
     found = small_frame(spark, [], _FOUND_SCHEMA)
     for length, size in sorted(nodes.groupBy("length").count().where("count > 1").collect()):
-        comparable = nodes.where(F.col("length") == length)
-        pairs = _pair_shards(comparable, size, math.sqrt(2 - 2 * min_cosine), shard_rows)
-        ship_library(spark)
-        link = partial(_link_shards, min_cosine=min_cosine)
-        found = found.union(pairs.groupBy("low", "high").applyInArrow(lambda table: link(table), _FOUND_SCHEMA))
+        # Shards of this size make about two pairs for every core.
+        fair_rows = max(size // math.isqrt(4 * spark.sparkContext.defaultParallelism), MIN_SHARD_ROWS)
+        rows = shard_rows or min(fair_rows, math.ceil(SHARD_VALUES / length))
+        regions = _Regions.of(nodes.where(F.col("length") == length), size, rows, math.sqrt(2 - 2 * min_cosine))
+        pairs = regions.pair_shards(regions.grow_shards()).groupBy("low", "high")
+        found = found.union(pairs.applyInArrow(lambda table: _link_shards(table, min_cosine), _FOUND_SCHEMA))
     return found
 
 
-def _pair_shards(nodes: DataFrame, size: int, reach: float, shard_rows: int) -> DataFrame:
-    """Every vector with its ``shard``, once for each pair of shards, ``low`` and ``high``, that it takes part in."""
-    drawn = nodes.orderBy(*CONTENT_KEY).limit(min(math.ceil(1.25 * size / shard_rows), MAX_LANDMARKS))
-    landmarks = _unit(_matrix(drawn.select(EMBEDDING).toArrow()[0]))
-
-    def locate(vectors: pa.Array) -> Columns:
-        gaps = distances(_unit(_matrix(vectors)), landmarks)
-        return gaps.argmin(axis=1), gaps.min(axis=1)
-
-    rows = nodes.select("node", "rows", EMBEDDING, CONTENT_KEY[1], F.col(EMBEDDING).alias("vector"))
-    located = materialize(derive(rows, "vector", locate, "region bigint, gap double"))
-    extents = located.groupBy("region").agg(F.count("*"), F.max("gap")).toArrow().sort_by("region")
-    regions, sizes, radii = (column.to_numpy() for column in extents.columns)
-    shards = -(-sizes // shard_rows)
-    firsts = np.cumsum(shards) - shards
-    touching = distances(landmarks[regions], landmarks[regions]) - np.add.outer(radii, radii) - SLACK <= reach
-    touching |= touching.T
-    layout = small_frame(
-        nodes.sparkSession,
-        zip(regions, firsts, shards, (firsts[row] for row in touching), (shards[row] for row in touching)),
-        "region bigint, first bigint, shards bigint, near_firsts array<bigint>, near_shards array<bigint>",
-    )
-    placed = located.join(F.broadcast(layout), "region").selectExpr(
-        "node",
-        "rows",
-        EMBEDDING,
-        f"first + pmod({CONTENT_KEY[1]}, shards) AS shard",
-        "inline(arrays_zip(near_firsts, near_shards))",
-    )
-    partnered = placed.selectExpr("*", "explode(sequence(near_firsts, near_firsts + near_shards - 1)) AS partner")
-    pairs = partnered.selectExpr(
-        "node", "rows", EMBEDDING, "shard", "least(shard, partner) AS low", "greatest(shard, partner) AS high"
-    )
-    # Traversals cost far more than their rows weigh, so the number of tasks follows the pairs and not the bytes.
-    return pairs.repartition(min(math.ceil(shards @ touching @ shards / 2), 100_000), "low", "high")
+@dataclass(frozen=True)
+class _Regions:
+    """The top of the tree: ``members`` with their ``region``, each region's number of ``shards``, and which touch."""
+
+    members: DataFrame
+    shards: np.ndarray
+    touching: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: DataFrame, size: int, shard_rows: int, reach: float) -> _Regions:
+        # Regions come out uneven. With a few more of them, most are still one shard.
+        drawn = nodes.orderBy(*CONTENT_KEY).limit(min(math.ceil(1.25 * size / shard_rows), MAX_LANDMARKS))
+        landmarks = _unit(_matrix(drawn.select(EMBEDDING).toArrow()[0]))
+
+        def locate(vectors: pa.Array) -> Columns:
+            gaps = distances(_unit(_matrix(vectors)), landmarks)
+            return gaps.argmin(axis=1), gaps.min(axis=1)
+
+        rows = nodes.select("node", "rows", EMBEDDING, F.col(EMBEDDING).alias("vector"))
+        members = materialize(derive(rows, "vector", locate, "region bigint, gap double"))
+        shards, radii = np.zeros(len(landmarks), int), np.full(len(landmarks), -np.inf)
+        for region, count, radius in members.groupBy("region").agg(F.count("*"), F.max("gap")).collect():
+            shards[region], radii[region] = math.ceil(count / shard_rows), radius
+        touching = distances(landmarks, landmarks) - np.add.outer(radii, radii) - SLACK <= reach
+        return cls(members, shards, touching | touching.T)
+
+    def grow_shards(self) -> DataFrame:
+        """The members with their ``shard``, and their ``position`` and ``lineage`` in its tree."""
+        shard = self._shard_no("region", f"pmod(xxhash64(node), {self._shards_of('region')})")
+        rows = self.members.drop("gap").withColumn("shard", F.expr(shard))
+        # Growing and traversing cost far more than their rows weigh, so tasks follow the shards and not the bytes.
+        by_shard = rows.repartition(min(2 * int(self.shards.sum()), _MAX_TASKS), "shard").groupBy("shard")
+        return by_shard.applyInArrow(_grow_shard, f"{rows.schema.toDDL()}, position bigint, lineage array<int>")
+
+    def pair_shards(self, grown: DataFrame) -> DataFrame:
+        """Every member once for each pair of shards, ``low`` and ``high``, that it takes part in."""
+        neighbours = enumerate(map(np.flatnonzero, self.touching))
+        near = small_frame(grown.sparkSession, neighbours, "region bigint, near array<int>")
+        partner = self._shard_no("other", "piece")
+        pairs = (
+            grown.join(F.broadcast(near), "region")
+            .withColumn("other", F.explode("near"))
+            .withColumn("piece", F.expr(f"explode(sequence(0, {self._shards_of('other')} - 1))"))
+            .selectExpr(*grown.columns, f"least(shard, {partner}) AS low", f"greatest(shard, {partner}) AS high")
+        )
+        return pairs.repartition(min(int(self.shards @ self.touching @ self.shards), _MAX_TASKS), "low", "high")
+
+    def _shards_of(self, region: str) -> str:
+        return f"array({', '.join(map(str, self.shards))})[{region}]"
+
+    def _shard_no(self, region: str, piece: str) -> str:
+        return f"{region} * {self.shards.max()}L + {piece}"
+
+
+def _grow_shard(table: pa.Table) -> pa.Table:
+    """Sorting first makes a retried task grow the same tree."""
+    members = table.sort_by("node")
+    lineage = grow_lineage(_unit(_matrix(members[EMBEDDING])))
+    lists = pa.ListArray.from_arrays(np.arange(0, lineage.size + 1, lineage.shape[1], np.int32), lineage.ravel())
+    return members.append_column("position", [np.arange(len(members))]).append_column("lineage", lists)
 
 
 def _link_shards(table: pa.Table, min_cosine: float) -> pa.Table:
     """Traverse the trees of two shards, or that of one shard against itself."""
     low, high = table["low"][0], table["high"][0]
-    sides = [table.filter(pc.equal(table["shard"], shard)) for shard in dict.fromkeys((low, high))]
+    sides = [table.filter(pc.equal(table["shard"], shard)).sort_by("position") for shard in dict.fromkeys((low, high))]
     tally = _Tally(pa.concat_tables(sides))
     if all(side.num_rows for side in sides):
         vectors = [_matrix(side[EMBEDDING]) for side in sides]
-        trees = [CoverTree.build(_unit(side)) for side in vectors]
+        trees = [CoverTree.of(_unit(own), _rows(side["lineage"])) for own, side in zip(vectors, sides)]
         offset = table.num_rows - sides[-1].num_rows
         for left, right, certain in traverse(trees[0], trees[-1], math.sqrt(2 - 2 * min_cosine)):
             if certain:
@@ -202,9 +233,13 @@ def _near_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> Itera
         yield ours[near[0]], theirs[near[1]]
 
 
+def _rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
-    values = np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), -1)
+    values = _rows(vectors).astype(float)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 

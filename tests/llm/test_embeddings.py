@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clicksieve.llm import queries, queries_sql
-from clicksieve.llm.dedup.cover_tree import CoverTree, distances, traverse
+from clicksieve.llm.dedup.cover_tree import CoverTree, distances, grow_lineage, traverse
 from clicksieve.llm.dedup.embeddings import embedding_components
 from clicksieve.session import small_frame
 from tests.helpers import assert_same_table, bag, run_sql
@@ -24,6 +24,10 @@ def clustered(size: int, dimensions: int, seed: int = 0) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def tree_of(vectors: np.ndarray, min_node_points: int) -> CoverTree:
+    return CoverTree.of(vectors, grow_lineage(vectors, min_node_points))
+
+
 def brute_force(rows, min_cosine: float = 0.9) -> Counter:
     ids, vectors = zip(*rows)
     linked = np.zeros((len(rows), len(rows)), bool)
@@ -39,7 +43,7 @@ def brute_force(rows, min_cosine: float = 0.9) -> Counter:
 
 
 def test_levels_nest_cover_their_points_and_halve():
-    tree = CoverTree.build(clustered(1_500, 6), min_node_points=4)
+    tree = tree_of(clustered(1_500, 6), min_node_points=4)
     pending, depth = [tree.root], 0
     while pending := [child for node in pending for child in node.children]:
         depth += 1
@@ -54,7 +58,7 @@ def test_levels_nest_cover_their_points_and_halve():
 
 def test_the_traversal_prunes_most_pairs_and_no_near_one():
     vectors = clustered(3_000, 6)
-    left, right = CoverTree.build(vectors[:1_500], 8), CoverTree.build(vectors[1_500:], 8)
+    left, right = tree_of(vectors[:1_500], 8), tree_of(vectors[1_500:], 8)
     near = distances(left.vectors, right.vectors) <= 0.3
     visits, compared = np.zeros(near.shape, int), 0
     for block in traverse(left, right, 0.3):
