@@ -24,7 +24,9 @@ from clicksieve.operators.lookup import FREQUENCY, Lookup, shuffle_tasks
 from clicksieve.sources.scratch import materialize
 
 FINGERPRINT_BITS = 56
-FINGERPRINTS_PER_FILTER = 1_000_000
+
+# The most fingerprints that a task counts at once, and about the most that a merged filter holds.
+FINGERPRINTS_PER_FILTER = 2_000_000
 
 # The copies of a text are verified in pieces of about this many rows.
 ROWS_PER_SALT = 128
@@ -62,7 +64,7 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_B
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """The rows, with all their columns, that ``exact_duplicates`` keeps. Of repeated rows, any one stays."""
     rows = documents.select(DOC_ID, *_content_and_fingerprint(fingerprint_bits), F.struct("*").alias("document"))
-    repeated = repeated_fingerprints(rows, fingerprint_bits)
+    repeated = repeated_fingerprints(materialize(rows.select("fingerprint")), fingerprint_bits)
     routed = repeated.attach(rows.drop("content"))
     suspects = routed.where("salts IS NOT NULL").groupBy("fingerprint", _content(F.col("document")[TEXT]))
     survivors = suspects.agg(F.max_by("document", F.struct(DOC_ID)).alias("document"))
@@ -70,11 +72,12 @@ def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPR
 
 
 def repeated_fingerprints(rows: DataFrame, bits: int) -> Lookup:
-    """The values of ``fingerprint`` that occur more than once, with the number of ``salts`` to spread their rows by."""
-    shard_bits = min((4 * shuffle_tasks(rows)).bit_length(), bits - 1)
+    """The ``fingerprint`` values that stored rows have more than once, with a number of ``salts`` to spread them by."""
+    # Shards are as few as memory allows, since more of them only cut each task's filters smaller.
+    shard_bits = min(max(rows.count() // FINGERPRINTS_PER_FILTER, 4).bit_length(), bits - 1)
     build = partial(_build_filters, bits=bits - shard_bits)
     filters = map_batches(rows.select("fingerprint"), build, "shard bigint, filter binary")
-    by_shard = filters.repartition(shuffle_tasks(rows), "shard").sortWithinPartitions("shard")
+    by_shard = filters.repartition(2**shard_bits, "shard").sortWithinPartitions("shard")
     counted = map_batches(by_shard, _find_repeated, f"fingerprint bigint, {FREQUENCY} bigint")
     salts = F.least(F.ceil(F.col(FREQUENCY) / ROWS_PER_SALT), F.lit(4 * shuffle_tasks(rows)))
     return Lookup.store(counted.withColumn("salts", salts), ["fingerprint"])
