@@ -28,7 +28,7 @@ EXAMPLE_ID = "example_id"
 # most this many labelled rows.
 MAX_TRAINING_ROWS = 1_000_000
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 100_000
 
 _SAMPLE_SEED = 27
 

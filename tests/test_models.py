@@ -88,7 +88,7 @@ def test_many_rows_reach_the_tree_learners_unchanged_and_in_many_tasks(spark):
     training = TrainingSet.of(LabelledRows.of(rows), ["x"])
     for examples in (training.examples, training.single_rows()):
         seen = frame(examples.select(vector_to_array(VECTOR)[0].alias("x"), F.spark_partition_id().alias("task")))
-        assert np.array_equal(np.sort(seen.x), np.sqrt(np.arange(700_000))) and seen.task.nunique() == 14
+        assert np.array_equal(np.sort(seen.x), np.sqrt(np.arange(700_000))) and seen.task.nunique() == 7
 
 
 def test_a_bound_draws_exactly_that_many_training_rows(spark):
