@@ -17,6 +17,8 @@ FEATURES = (
     "is_paragraph",
     "is_headline",
     "in_furniture",
+    "page_furniture",
+    "page_has_headline",
     "article_marking",
     "outside_marked_article",
     "depth_in_core",
@@ -62,7 +64,7 @@ def block_features(page: Page) -> np.ndarray:
 
     The *core* is the element that most directly holds the most unlinked text, and the *headline's section* is the
     smallest one that holds the headline and more. A depth is that of the block's holder below them, or -1 outside.
-    Furniture, which is what the markup calls a menu, an advert or the like, has no holder.
+    Furniture, which is what the markup calls a menu, an advert or the like, has neither a role nor a holder.
     """
     if not page.blocks:
         return np.zeros((0, len(FEATURES)))
@@ -84,8 +86,8 @@ def block_features(page: Page) -> np.ndarray:
     core_mark = marks.get(core, 0)
 
     def describe(block: Block) -> tuple:
-        tag, mark = block.element.tag, marks[block.element]
-        holder = None if mark == _FURNITURE else holders[block.element]
+        mark = marks[block.element]
+        tag, holder = (None, None) if mark == _FURNITURE else (block.element.tag, holders[block.element])
         return (
             block.words,
             block.linked_words / block.words,
@@ -93,6 +95,8 @@ def block_features(page: Page) -> np.ndarray:
             tag in _PARAGRAPH_TAGS or block.element in stand_ins,
             block is headline,
             mark == _FURNITURE,
+            len(page.blocks) - len(open_blocks),
+            headline is not None,
             max(mark, 0),
             mark < core_mark,
             in_core.get(holder, -1),
@@ -146,15 +150,19 @@ def _own_marks(tag: str, attributes: str) -> tuple[bool, int]:
 
 
 def _divisions_as_paragraphs(page: Page, blocks: list[Block]) -> set[Element]:
-    """The childless ``div`` elements that have a like sibling, inside an element that has no real paragraph."""
+    """The childless ``div`` elements that have a like sibling, inside an element that has no real paragraph.
+
+    At the top of a page they count only beside a heading, since there they are usually its columns and bars.
+    """
     parents = {element.parent for element in page.elements}
     with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
+    with_headings = {block.element.parent for block in blocks if block.element.tag in _HEADING_LEVELS}
     alike = defaultdict(list)
     for block in blocks:
-        element = block.element
-        if element.tag == "div" and element not in parents and element.parent.tag not in _PAGE_TAGS:
-            if element.parent not in with_paragraphs and block.linked_words < block.words:
-                alike[element.parent, element.attributes].append(element)
+        element, parent = block.element, block.element.parent
+        if element.tag == "div" and element not in parents and block.linked_words < block.words:
+            if parent not in with_paragraphs and (parent.tag not in _PAGE_TAGS or parent in with_headings):
+                alike[parent, element.attributes].append(element)
     return {element for siblings in alike.values() if len(siblings) > 1 for element in siblings}
 
 
@@ -171,8 +179,8 @@ def _data_tables(page: Page, blocks: list[Block]) -> set[Element]:
 
 
 def _headline(blocks: list[Block], marks: dict[Element, int]) -> Block | None:
-    """The longest first-level heading among those most surely in the article."""
-    headings = (block for block in blocks if block.element.tag == "h1")
+    """The longest unlinked first-level heading among those most surely in the article."""
+    headings = (block for block in reversed(blocks) if block.element.tag == "h1" and block.linked_words < block.words)
     return max(headings, key=lambda block: (marks[block.element], block.words - block.linked_words), default=None)
 
 
@@ -192,7 +200,7 @@ def _core(plain: Counter, section: Element | None, marks: dict[Element, int]) ->
 
     def weighed(element: Element) -> float:
         is_titled = element is section and element.tag not in _PAGE_TAGS
-        return (scores[element] + 20 * is_titled) * (1 + 2 * is_titled) * (1 + 2 * max(marks[element], 0))
+        return scores[element] * (1 + 5 * is_titled) * (1 + 2 * max(marks[element], 0))
 
     return max(scores, key=weighed, default=None)
 

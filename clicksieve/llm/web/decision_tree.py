@@ -19,8 +19,13 @@ class DecisionTree:
     share: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int) -> DecisionTree:
-        """Grow the tree by Gini impurity. The order of the rows does not matter. Without any, it always says no."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int, leaf_cost: float = 0.0
+    ) -> DecisionTree:
+        """Grow the tree by Gini impurity, and prune what does not save more than ``leaf_cost`` errors per leaf.
+
+        The order of the rows does not matter. Without any, the tree always says no.
+        """
         nodes, members = [], [(np.arange(len(labels)), 0)]
         for rows, depth in members:
             split = _best_split(features[rows], labels[rows], min_leaf_rows) if depth < max_depth else None
@@ -29,7 +34,14 @@ class DecisionTree:
             if split:
                 goes_lower = features[rows, feature] <= threshold
                 members += [(rows[goes_lower], depth + 1), (rows[~goes_lower], depth + 1)]
-        return cls(*map(np.array, zip(*nodes)))
+        feature, threshold, lower, share = map(np.array, zip(*nodes))
+        costs = np.minimum(share, 1 - share) * [len(rows) for rows, _ in members] + leaf_cost
+        for node in np.flatnonzero(feature != LEAF)[::-1]:
+            if (if_split := costs[lower[node]] + costs[lower[node] + 1]) < costs[node] - 1e-9:
+                costs[node] = if_split
+            else:
+                feature[node] = LEAF
+        return cls(feature, threshold, lower, share)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         at = np.zeros(len(features), np.intp)

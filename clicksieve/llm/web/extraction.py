@@ -21,19 +21,23 @@ MAX_LABELLED_PAGES = 2_000
 
 
 def fit_block_classifier(
-    labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES, max_depth: int = 12, min_leaf_blocks: int = 4
+    labelled: DataFrame,
+    max_pages: int = MAX_LABELLED_PAGES,
+    max_depth: int = 12,
+    min_leaf_blocks: int = 4,
+    leaf_cost: float = 6.0,
 ) -> DecisionTree:
     """Train on the blocks of at most ``max_pages`` pages, drawn by a hash of their content.
 
     ``labelled`` has ``html`` and its main ``text``, one block per line. Null counts as empty, and without any block
-    the tree keeps nothing.
+    the tree keeps nothing. A leaf stays only if it puts more than ``leaf_cost`` blocks right.
     """
     pages = labelled.select(text_or_empty(HTML), text_or_empty(TEXT))
     tasks = labelled.sparkSession.sparkContext.defaultParallelism
     drawn = pages.orderBy(F.xxhash64(HTML, TEXT)).limit(max_pages).repartition(tasks)
     schema = ", ".join(f"{name} double" for name in (*FEATURES, "is_main"))
     table = np.column_stack(map_batches(drawn, _labelled_blocks, schema).toArrow().columns)
-    return DecisionTree.fit(table[:, :-1], table[:, -1], max_depth, min_leaf_blocks)
+    return DecisionTree.fit(table[:, :-1], table[:, -1], max_depth, min_leaf_blocks, leaf_cost)
 
 
 def extract_main_text(pages: DataFrame, classifier: DecisionTree, separator: str = " ") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.session import small_frame
 
-STARTER_PAGES = 1_500
+STARTER_PAGES = 2_000
 
 # The parts of a page, each with its semantic element and its usual class name.
 _PARTS = {
@@ -29,6 +29,7 @@ _PARTS = {
 }
 _DIALECTS = ("semantic", "named", "bare")
 _FRAMES = ("{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>")
+_COMMENT_FORMS = ("<div><p>{1}</p></div>", "<div>{0}<p>{1}</p></div>", "<div><div>{0}</div>{1}</div>", "<p>{0} {1}</p>")
 
 
 def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, seed: int = 0) -> DataFrame:
@@ -47,6 +48,8 @@ class _Layout:
         self._random, self._dialect = random, dialect
         # On some pages comments and notices run longer than any paragraph of the article.
         self._wordiness = random.choice([1, 1, 1, 2, 4])
+        self._clutter = random.choice([0.1, 0.6, 0.6, 0.8])
+        self._has_loose_text = self._chance(0.08)
 
     def page(self) -> str:
         top = self._some(self._header, self._menu, self._notice, self._advert)
@@ -55,22 +58,29 @@ class _Layout:
         if self._chance(0.05):
             middle = self._related()
         else:
-            middle = self._part("article", self._article() + after * inside) + after * (not inside)
+            headline, stands_above = self._headline(), self._chance(0.15)
+            article = self._part("article", headline * (not stands_above) + self._body() + after * inside)
+            middle = headline * stands_above + article + after * (not inside)
         if self._chance(0.5):
             middle = self._part("main", middle)
         columns = self._random.sample([middle, self._some(self._sidebar)], 2)
         frame = self._random.choice(_FRAMES)
         return f"<html><body>{top}{frame.format(*columns)}{self._some(self._footer, self._notice)}</body></html>"
 
-    def _article(self) -> str:
+    def _headline(self) -> str:
         heading = self._random.choice(["<h1>{}</h1>"] * 5 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>", ""])
-        headline = heading and heading.format(self._content(1, 12))
+        return heading and heading.format(self._content(1, 12))
+
+    def _body(self) -> str:
+        lead = self._paragraph() if self._chance(0.3) else ""
         groups = [self._passages() for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
-        wrapper = self._random.choice(["{}", "{}", "{}", "<section>{}</section>"])
+        wrapper = self._random.choice(["{}"] * 4 + ["<section>{}</section>", "<div>{}</div>"])
         body = "".join(map(wrapper.format, groups))
-        return headline + (f"<div>{body}</div>" if self._chance(0.25) else body)
+        return lead + (f"<div>{body}</div>" if self._chance(0.25) else body)
 
     def _passages(self) -> str:
+        if self._has_loose_text:
+            return f"{self._content(10, 400)}<hr>"
         kinds = [self._paragraph, self._line, self._subheading, self._list, self._quote, self._table, self._insert]
         further = self._random.choices(kinds, [12, 4, 2, 1, 1, 0.4, 1.2], k=self._random.choice([0, 1, 3, 6, 10]))
         return self._random.choice([self._paragraph] * 5 + [self._line])() + "".join(kind() for kind in further)
@@ -116,11 +126,11 @@ class _Layout:
         return self._part("related", self._some(self._caption) + self._links(2, 10))
 
     def _comments(self) -> str:
-        signature = self._random.choice(["", "{}", "<div>{}</div>"])
+        form = self._random.choice(_COMMENT_FORMS)
 
         def comment() -> str:
             author = self._random.choice([self._filler, self._link])(1, 4)
-            return f"<div>{signature.format(author)}<p>{self._filler(3, 60 * self._wordiness)}</p></div>"
+            return form.format(author, self._filler(3, 60 * self._wordiness))
 
         return self._part("comments", self._some(self._caption) + "".join(comment() for _ in self._times(1, 5)))
 
@@ -166,7 +176,7 @@ class _Layout:
         return f"<{tag}>{content}</{tag}>"
 
     def _some(self, *makers) -> str:
-        return "".join(make() for make in makers if self._chance(0.6))
+        return "".join(make() for make in makers if self._chance(self._clutter))
 
     def _times(self, least: int, most: int) -> range:
         return range(self._random.randint(least, most))

@@ -35,6 +35,9 @@ LAYOUTS = {
         <p>{s}</p></div></div><div class=x6><h3>{w}</h3>{links}</div></div><div class=x7>{s}</div>""",
     "misleading": """<div class=masthead><h1>{w}</h1></div><div class=content-with-ads><h1>{title}</h1>
         <div class="post-body share-bar-top">{first}{rest}</div><div class=post-comments><p>{w}</p></div></div>""",
+    "in parts": """<nav>{links}</nav><article><h1>{title}</h1><div class=a>{first}</div><div class=promo>{s}</div>
+        <div class=b>{rest}</div></article><div>{s}</div>""",
+    "alone": "<h3>{title}</h3>{first}{rest}",
     "table": """<table><tr><td colspan=2>{w}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}<tr><td>{s}</table>""",
     "untitled": """<div>{links}</div><div><h2>{title}</h2>{first}{rest}</div><div>{s}</div>""",
     "in a form": """<form id=page><nav>{links}</nav><div><h1>{title}</h1>{first}{rest}</div>
@@ -82,10 +85,12 @@ def test_a_block_knows_its_neighbours():
     assert (middle["next_words"], middle["next_link_density"]) == (3, 1)
 
 
-def test_the_tree_learns_a_rule():
+def test_the_tree_learns_a_rule_and_prunes_noise():
     features = np.random.default_rng(0).integers(20, size=(2_000, 3)).astype(float)
     labels = (features[:, 0] > 9) & (features[:, 2] < 5) | (features[:, 1] > 17)
-    assert (DecisionTree.fit(features[:1_500], labels[:1_500], 6, 1).predict(features[1_500:]) == labels[1_500:]).all()
+    noisy = labels ^ (np.arange(2_000) % 50 == 0)
+    tree = DecisionTree.fit(features[:1_500], noisy[:1_500], max_depth=12, min_leaf_rows=1, leaf_cost=2)
+    assert (tree.predict(features[1_500:]) == labels[1_500:]).all()
 
 
 @pytest.mark.parametrize("paragraph", PARAGRAPHS)
