@@ -13,13 +13,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.llm.common.batches import Columns, gathered, map_batches
 from clicksieve.llm.common.columns import DOC_ID, TEXT
 from clicksieve.llm.dedup.quotient_filter import QuotientFilter, merge_in_tiers
-from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
 from clicksieve.operators.lookup import FREQUENCY, Lookup, shuffle_tasks
 from clicksieve.sources.scratch import materialize
 
@@ -39,36 +38,28 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_B
     largest ``doc_id`` is kept; a null id loses to any other. Repeated rows are copies like any others, so exactly one
     row of each group is kept. Fewer ``fingerprint_bits`` send more texts to verification and change no result.
     """
-    texts = documents.select(DOC_ID, *_content_and_fingerprint(fingerprint_bits))
+    texts = documents.select(DOC_ID, _content(F.col(TEXT)), _fingerprint(fingerprint_bits))
     digest = F.sha2("content", 256).alias("text_sha256")
     digests = materialize(texts.select(DOC_ID, "fingerprint", digest))
     repeated = repeated_fingerprints(digests, fingerprint_bits)
     unique = repeated.attach(digests).where("salts IS NULL")
-    suspects = materialize(repeated.attach(texts).where("salts IS NOT NULL"))
-
-    groups = suspects.groupBy("fingerprint", "content", "salts").agg(
-        F.max(DOC_ID).alias("keep_id"), F.count("*").alias("group_size")
-    )
-    every_salt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
-    # The place in the stored file spreads even identical rows, and is the same when a task is retried.
-    own_salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("salts"))
-    salted = suspects.select(DOC_ID, "fingerprint", "content", own_salt.alias("salt"))
-    verified = salted.join(every_salt.hint("merge"), ["fingerprint", "salt", "content"])
-    numbered = expand_copies(count_copies(verified.select(DOC_ID, "keep_id", "group_size", digest)))
-    kept = F.col(DOC_ID).eqNullSafe(F.col("keep_id")) & (F.col(COPY_NO) == 1)
-    return numbered.select(DOC_ID, "keep_id", "group_size", kept.alias("kept"), "text_sha256").union(
+    verified = _verify(materialize(repeated.attach(texts).where("salts IS NOT NULL")))
+    kept = (F.col("rank") == F.col("winner")).alias("kept")
+    return verified.select(DOC_ID, F.col("winner")[DOC_ID].alias("keep_id"), "group_size", kept, digest).union(
         unique.select(DOC_ID, DOC_ID, F.lit(1), F.lit(True), "text_sha256")
     )
 
 
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """The rows, with all their columns, that ``exact_duplicates`` keeps. Of repeated rows, any one stays."""
-    rows = documents.select(DOC_ID, *_content_and_fingerprint(fingerprint_bits), F.struct("*").alias("document"))
+    rows = documents.select(_fingerprint(fingerprint_bits), F.struct("*").alias("document"))
     repeated = repeated_fingerprints(materialize(rows.select("fingerprint")), fingerprint_bits)
-    routed = repeated.attach(rows.drop("content"))
-    suspects = routed.where("salts IS NOT NULL").groupBy("fingerprint", _content(F.col("document")[TEXT]))
-    survivors = suspects.agg(F.max_by("document", F.struct(DOC_ID)).alias("document"))
-    return routed.where("salts IS NULL").select("document.*").union(survivors.select("document.*"))
+    # Both branches take the whole struct, which is unpacked last. If the routing takes a shuffle, they then share it.
+    routed, document = repeated.attach(rows).drop("fingerprint"), F.col("document")
+    suspects = routed.where("salts IS NOT NULL").groupBy(_content(document[TEXT]))
+    survivors = suspects.agg(F.max_by(document, F.struct(document[DOC_ID])).alias("document"))
+    kept = routed.where("salts IS NULL").select(document).union(survivors.select(document))
+    return kept.select(F.inline(F.array(document)))
 
 
 def repeated_fingerprints(rows: DataFrame, bits: int) -> Lookup:
@@ -83,15 +74,31 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> Lookup:
     return Lookup.store(counted.withColumn("salts", salts), ["fingerprint"])
 
 
+def _verify(suspects: DataFrame) -> DataFrame:
+    """Give stored rows a ``rank``, and the size and highest rank, the ``winner``, of their group of equal bytes.
+
+    The filters have counted each fingerprint, so it is known which groups are small enough for one task.
+    """
+    # The place in the stored file tells even identical rows apart, and is the same when a task is retried.
+    ranked = suspects.withColumn("rank", F.struct(DOC_ID, "_metadata.file_name", "_metadata.row_index"))
+    same_text = ["fingerprint", "content", "salts"]
+    totals = {"winner": F.max("rank"), "group_size": F.count("*")}
+    few, many = ranked.where("salts = 1"), ranked.where("salts > 1")
+    groups = many.groupBy(*same_text).agg(*(total.alias(name) for name, total in totals.items()))
+    every_salt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    salted = many.withColumn("salt", F.pmod(F.xxhash64("rank"), F.col("salts")))
+    in_one_task = few.withColumns({name: total.over(Window.partitionBy(*same_text)) for name, total in totals.items()})
+    return in_one_task.unionByName(salted.join(every_salt.hint("merge"), ["salt", *same_text]).drop("salt"))
+
+
 def _content(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary").alias("content")
 
 
-def _content_and_fingerprint(bits: int) -> tuple[Column, Column]:
+def _fingerprint(bits: int) -> Column:
     if not 1 <= bits <= 63:
         raise ValueError("fingerprints have 1 to 63 bits")
-    content = _content(F.col(TEXT))
-    return content, F.shiftrightunsigned(F.xxhash64(content), 64 - bits).alias("fingerprint")
+    return F.shiftrightunsigned(F.xxhash64(_content(F.col(TEXT))), 64 - bits).alias("fingerprint")
 
 
 def _build_filters(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[Columns]:

@@ -1,5 +1,6 @@
 """Counting quotient filters, and the exact copies that they find."""
 
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from clicksieve.llm import queries, queries_sql
 from clicksieve.llm.dedup.exact import drop_exact_duplicates, exact_duplicates, repeated_fingerprints
 from clicksieve.llm.dedup.quotient_filter import QuotientFilter, merge_in_tiers
-from tests.helpers import assert_same_table, bag, run_sql
+from clicksieve.sources.scratch import materialize
+from tests.helpers import assert_same_table, bag, physical_plan, run_sql
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -78,6 +80,13 @@ def test_colliding_fingerprints_and_a_hot_text_change_nothing(spark, as_if_large
     assert bag(kept.select("doc_id")) == Counter(row[:1] for row in expected if row[3])
 
 
+def test_documents_are_shuffled_once_where_the_fingerprints_are_too_many_to_broadcast(spark, as_if_large):
+    kept = drop_exact_duplicates(materialize(documents(spark, [(no, str(no % 300)) for no in range(400)])))
+    assert len(kept.collect()) == 300
+    final_plan = physical_plan(kept).partition("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[document", final_plan)) == 1
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert exact_duplicates(no_documents).isEmpty()
 
