@@ -4,7 +4,7 @@ Of all document rates that give each source its target number of words, those cl
 ``min(max_repeats, exp(tilt * size))``, with one tilt per source. The tilts minimise the convex dual, which Newton's
 method solves for all sources at once. Longer documents therefore move further from one copy than short ones.
 
-No table of sources or documents reaches the driver, so there may be any number of either.
+No table of sources or documents is ever collected, so there may be any number of either.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from clicksieve.llm.common.columns import CONTENT_KEY, DOC_ID, SOURCE, TEXT, con
 from clicksieve.llm.common.joins import apply_copies, attach
 from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
 from clicksieve.operators.lookup import join_unique
-from clicksieve.operators.running_totals import with_running_totals
+from clicksieve.operators.running_totals import magnitude_band, with_running_totals
 from clicksieve.schema import COPIES
 from clicksieve.sources.scratch import materialize
 
@@ -35,9 +35,6 @@ TOLERANCE = 1e-6
 _IDENTITY = (DOC_ID, TEXT, SOURCE)
 _SOURCE_KEY = ("source_high", "source_low")
 
-# Priorities are summed in bands of this many per unit, so a band holds at most one in 4,096 rows of a source.
-_PRIORITY_BANDS = 1_024
-
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters between ASCII white space, and 0 for null."""
@@ -158,13 +155,13 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     """Give every row the whole part of its rate, and further copies by Pareto sampling (Rosén, 1997).
 
     Rows queue by a random priority that favours large fractions. They get one more copy until the spare words of
-    their source are used up.
+    their source are used up. Long documents are pushed to the ends of the queue, so that short ones make up the rest.
     """
     lot, fraction = random_fraction(seed, "mix", *CONTENT_KEY, COPY_NO), F.col("rate") % 1
-    priority = _log_odds(lot) - _log_odds(fraction)
+    priority = (_log_odds(lot) - _log_odds(fraction)) * (F.col("size") + 1) ** 2
     claim = F.when(fraction > 0, F.col("size")).otherwise(0)
     queued = materialize(rated.withColumns({"priority": priority, "claim": claim}))
-    band = F.floor(F.col("priority") * _PRIORITY_BANDS)
+    band = magnitude_band(F.col("priority"))
     totals = with_running_totals(queued, ["claim"], band, ["priority", *CONTENT_KEY, COPY_NO], _SOURCE_KEY)
     granted = (F.col("claim") > 0) & (F.col("running_claim") - F.col("claim") / 2 < F.col("spare"))
     return totals.withColumn(COPIES, F.floor("rate") + granted.cast("int"))
