@@ -44,7 +44,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
-        forest = materialize(map_batches(by_node, _contract, LINK_SCHEMA))
+        forest = materialize(map_batches(by_node, _stars_by_run, LINK_SCHEMA))
         unsettled = Lookup.store(_unsettled_nodes(forest), ["parent"])
         if not unsettled.size:
             return forest
@@ -69,7 +69,7 @@ def component_minima(nodes: DataFrame, links: DataFrame, value: str) -> DataFram
     return materialize(lookup.attach(with_roots).drop("parent"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _stars_by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     return (spanning_stars(*links) for links in gathered(batches, LINKS_PER_RUN))
 
 

@@ -119,10 +119,6 @@ class Labeller:
     junk_from: float
     min_offences: int = 4
 
-    @property
-    def name(self) -> str:
-        return self.measure.__name__
-
     def vote(self, profile: TextProfile) -> np.ndarray:
         values = self.measure(profile)
         is_junk = (values >= self.junk_from) & (np.rint(values * profile.sizes) >= self.min_offences)
