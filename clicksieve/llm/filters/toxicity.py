@@ -28,7 +28,7 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 4_096
 
 # Words that begin alike, such as the forms of one insult, share terms for this many first bytes.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 7)
 
 # The G statistic from which a term counts as tied to toxicity. Chance reaches it once in about 10,000 terms.
 MIN_EVIDENCE = 15.1
