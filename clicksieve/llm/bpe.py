@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import cycle, islice
 from pathlib import Path
 from struct import pack
 
@@ -196,16 +197,23 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Memo(dict):
-    """Computes what it lacks, and starts afresh when it is full. A hit costs no Python call."""
+    """Computes what it lacks, so that a hit costs no Python call.
+
+    When full it forgets its newest third, since frequent keys come early. Now and then it forgets all, in case the
+    texts have changed.
+    """
 
     def __init__(self, compute: Callable, max_key_length: int | None = None):
         self._compute, self._max_key_length = compute, max_key_length
+        self._sizes_to_keep = cycle([2 * MEMO_ENTRIES // 3] * 30 + [0])
 
     def __missing__(self, key):
         value = self._compute(key)
         if not self._max_key_length or len(key) <= self._max_key_length:
             if len(self) >= MEMO_ENTRIES:
+                kept = list(islice(self.items(), next(self._sizes_to_keep)))
                 self.clear()
+                self.update(kept)
             self[key] = value
         return value
 
