@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +15,6 @@ from clicksieve.operators.lookup import join_unique
 from clicksieve.operators.tickets import TICKET, draw_by_chance, draw_rows, nth_ticket
 from clicksieve.schema import LABEL
 
-logger = logging.getLogger(__name__)
-
 DRAW_NO = "draw_no"
 DRAWS_PER_TASK = 10_000_000
 
@@ -80,7 +77,7 @@ def downsample(clicks: LabelledRows, seed: int) -> LabelledRows:
         kept = rows.where(downsample_condition(clicks))
     else:
         kept = positives(rows).unionByName(draw_rows(negatives(rows), counts.positives, counts.negatives, seed))
-    return balanced(kept, counts.positives, "downsampling")
+    return balanced(kept, counts.positives)
 
 
 def upsample(clicks: LabelledRows, seed: int) -> LabelledRows:
@@ -90,7 +87,7 @@ def upsample(clicks: LabelledRows, seed: int) -> LabelledRows:
     columns = clicks.rows.columns
     distinct_positives = count_copies(positives(clicks.rows))
     drawn = draw_with_replacement(distinct_positives, columns, counts.positives, counts.negatives, seed)
-    return balanced(negatives(clicks.rows).unionByName(drawn.select(*columns)), counts.negatives, "upsampling")
+    return balanced(negatives(clicks.rows).unionByName(drawn.select(*columns)), counts.negatives)
 
 
 def downsample_by_chance(clicks: LabelledRows, seed: int) -> DataFrame:
@@ -109,11 +106,9 @@ def draw_with_replacement(counted: DataFrame, key: Sequence[str], population: in
     return join_unique(picks, index_copies(counted, key), [ROW_INDEX], population).drop(ROW_INDEX)
 
 
-def balanced(rows: DataFrame, class_size: int, method: str) -> LabelledRows:
-    """Wrap and report the result of a balancing method."""
-    counts = ClassCounts(class_size, class_size)
-    logger.info("after %s: %s", method, counts)
-    return LabelledRows(rows, counts)
+def balanced(rows: DataFrame, class_size: int) -> LabelledRows:
+    """Wrap the result of an exact balancing method."""
+    return LabelledRows(rows, ClassCounts(class_size, class_size))
 
 
 def _draw_numbers(spark: SparkSession, draws: int) -> DataFrame:

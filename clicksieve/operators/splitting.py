@@ -59,7 +59,7 @@ class BalancedSplit(Split):
 
     @cached_property
     def training(self) -> LabelledRows:
-        return balanced(self.with_role(TRAIN), self.class_size, "downsampling")
+        return balanced(self.with_role(TRAIN), self.class_size)
 
 
 def hold_out(clicks: DataFrame, seed: int, test_share: float = TEST_SHARE, identity: Sequence[str] = ()) -> Split:

@@ -42,12 +42,12 @@ def holdout_split(
 
 def downsample_majority(spark: SparkSession, data_dir: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
     """Every download and an equally large random draw of the other clicks."""
-    return downsample(LabelledRows.of(labelled_clicks(spark, data_dir)), seed).rows
+    return _reported(downsample(LabelledRows.of(labelled_clicks(spark, data_dir)), seed).rows)
 
 
 def upsample_minority(spark: SparkSession, data_dir: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
     """Every other click, and downloads drawn with replacement until they are as many."""
-    return upsample(LabelledRows.of(labelled_clicks(spark, data_dir)), seed).rows
+    return _reported(upsample(LabelledRows.of(labelled_clicks(spark, data_dir)), seed).rows)
 
 
 def smote_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,10 @@ def alt_features_by_side(spark: SparkSession, data_dir: str, seed: int = EXPERIM
     unused = split.with_role(UNUSED).withColumns(time_fields(CLOCK_FIELDS))
     both = used.unionByName(unused, allowMissingColumns=True)
     return both.select("ip", *CODES, *CLOCK_FIELDS, LABEL, ROLE, *ADDRESS_COUNT_KEYS)
+
+
+def _reported(rows: DataFrame) -> DataFrame:
+    """Log the class counts of balanced rows. Counting them takes a pass, which is spared if nobody listens."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("after balancing: %s", ClassCounts.of(rows))
+    return rows

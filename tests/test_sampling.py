@@ -1,5 +1,6 @@
 """Exact splits and class balancing: sizes, fairness, and draws that do not depend on how rows are stored."""
 
+import logging
 import math
 import shutil
 from collections import Counter
@@ -131,6 +132,13 @@ def test_balancing_needs_rare_positives_and_names_both_counts(spark, balance, po
         balance(LabelledRows.of(clicks), seed=27)
 
 
+@pytest.mark.parametrize("query", [sampling.downsample_majority, sampling.upsample_minority])
+def test_the_class_counts_are_measured_and_reported(spark, odd_dir, caplog, query):
+    with caplog.at_level(logging.INFO, "clicksieve"):
+        labels = bag(query(spark, odd_dir).select(LABEL))
+    assert f"after balancing: {labels[1,]} positives and {labels[0,]} negatives" in caplog.messages
+
+
 def test_downsampling_by_chance_is_close_and_repeatable_under_another_file_name(spark, any_dir, tmp_path):
     clicks, result = bag(run_sql(LABELLED_CLICKS, any_dir)), bag(estimates.approx_downsample(spark, any_dir))
     positives = of_class(clicks, 1)
