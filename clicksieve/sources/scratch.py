@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and return the written copy."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

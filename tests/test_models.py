@@ -205,7 +205,11 @@ def test_a_threshold_sends_equal_values_left_and_half_is_no_download(spark):
 
 @pytest.mark.parametrize(
     ("kind", "options"),
-    [(RandomForestClassifier, {"numTrees": 50, "maxDepth": 10}), (GBTClassifier, {"maxIter": 2}), (LinearSVC, {})],
+    [
+        (RandomForestClassifier, {"numTrees": 50, "maxDepth": 10}),
+        (GBTClassifier, {"maxIter": 2}),
+        (LinearSVC, {"maxIter": 5}),
+    ],
 )
 def test_a_pipeline_saved_by_plain_spark_ml_goes_into_service_and_out_again(spark, unseen, tmp_path, kind, options):
     location, classifier = str(tmp_path / "pipeline"), kind(featuresCol=VECTOR, labelCol=LABEL, **options)
