@@ -43,10 +43,10 @@ def hamming_links(nodes: DataFrame, distance: int, bucket_rows: int = BUCKET_ROW
     entries = map_batches(nodes.select("node"), partial(_index_and_probe, plan=plan), _ENTRY_SCHEMA)
     small_buckets = []
     while (crowded := _crowded_buckets(entries, distance, bucket_rows)).size:
-        marked = crowded.attach(entries)
+        marked = materialize(crowded.attach(entries))
         small_buckets.append(marked.where("crowded IS NULL").drop("crowded"))
         split = partial(_split_buckets, distance=distance)
-        entries = materialize(map_batches(marked.where("crowded").drop("crowded"), split, _ENTRY_SCHEMA))
+        entries = map_batches(marked.where("crowded").drop("crowded"), split, _ENTRY_SCHEMA)
     by_bucket = reduce(DataFrame.unionByName, small_buckets, entries).repartition(*_BUCKET)
     in_order = by_bucket.sortWithinPartitions(*_BUCKET, "node")
     return map_batches(in_order, partial(_verify, distance=distance), LINK_SCHEMA)

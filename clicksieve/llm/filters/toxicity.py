@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.common.batches import BATCH_BYTES, Columns, derive, map_batches, prepare_workers, slices
+from clicksieve.llm.common.batches import Columns, derive, map_batches, prepare_workers, slices
 from clicksieve.llm.common.columns import DOC_ID, TEXT, text_or_empty, texts_of
 from clicksieve.llm.common.linear import SPARSE_SCHEMA, SparseRows, minimise, sigmoid
 from clicksieve.llm.common.words import Words
@@ -199,7 +199,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _count_texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for piece in slices(batches, BATCH_BYTES):
+    for piece in slices(batches):
         text_no, terms = _terms(piece[TEXT])
         distinct, term_no = np.unique(terms, return_inverse=True)
         present = SparseRows.counting(text_no, term_no, piece.num_rows, len(distinct))
