@@ -115,8 +115,8 @@ def block_features(page: Page) -> np.ndarray:
 def _inherited_marks(page: Page) -> dict[Element, int]:
     """For each element: ``_FURNITURE`` if it lies in any, else how surely it lies in the article.
 
-    An element is a mere wrapper, whatever it is called, if it holds the main part, or a headline and most of the
-    text. So is an article's own header, and an element with most of the text that is named as both kinds.
+    Whatever it is called, an element is a mere wrapper if it holds the main part, or shows two of three signs: most of
+    the text, a headline, and a name for articles. An article's own header is no furniture either.
     """
     words = _subtree_words(page, page.blocks)
     around = {tag: _ancestors(page, tag) for tag in ("main", "h1")}
@@ -126,8 +126,9 @@ def _inherited_marks(page: Page) -> dict[Element, int]:
         (is_furniture, own), outer = _own_marks(element.tag, element.attributes), marks[element.parent]
         if is_furniture:
             has_most, has_headline = 2 * words[element] > words[root], element in around["h1"]
-            is_wrapper = has_most and (own or has_headline) or has_headline and (own or outer)
-            is_furniture = not is_wrapper and element not in around["main"]
+            is_wrapper = element in around["main"] or has_most + has_headline + (own > 0) >= 2
+            heads_article = has_headline and outer > 0 and "header" in f"{element.tag} {element.attributes}".lower()
+            is_furniture = not is_wrapper and not heads_article
         marks[element] = _FURNITURE if is_furniture or outer == _FURNITURE else max(own, outer)
     return marks
 

@@ -115,6 +115,12 @@ def test_hostile_pages_take_linear_time(classifier, unit):
     assert time.process_time() - start < 10
 
 
+def test_only_the_header_of_an_article_is_saved_by_its_heading(classifier):
+    text = prose(Random(11), 80)
+    html = f"<article><header><h1>Title</h1></header><p>{text}</p><aside><h1>Also read</h1><p>x y z</aside></article>"
+    assert main_texts([html], classifier) == [f"Title {text}"]
+
+
 def test_odd_rows(spark, classifier):
     paragraphs = [prose(Random(no), 50) for no in range(5_000)]
     long_page = f"<article><p>{'<p>'.join(paragraphs)}</article>"
