@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicksieve.llm.common.batches import Columns, map_batches, slices
+from clicksieve.llm.common.batches import Columns, derive, map_batches, slices
 from clicksieve.llm.web import warc_format
 from clicksieve.llm.web.blocks import parse_attributes, parse_page
 from clicksieve.llm.web.warc_format import BLANK_LINE, DamagedRecord, Message
+from clicksieve.session import map_concurrently
+from clicksieve.sources import files
 
 RECORD = "record"
 MAX_PAYLOAD_BYTES = 2**28
@@ -55,11 +58,20 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     return map_batches(located, _join_pieces, f"{RECORD} binary, file string")
 
 
-def write_warc(records: DataFrame, location: str, compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` to a new folder, as one WARC file per partition."""
-    # The text writer passes any bytes through, and ends each row with the line feed that is cut off here.
-    lines = records.where(F.col(RECORD).isNotNull()).selectExpr(f"string(substr({RECORD}, 1, length({RECORD}) - 1))")
-    lines.write.text(location, compression=compression, lineSep="\n")
+def write_warc(records: DataFrame, location: str, compress: bool = True) -> None:
+    """Write the non-null values of ``record`` to a new folder, as one ``.warc`` or ``.warc.gz`` file per partition.
+
+    Each record is compressed on its own, as indexes into an archive require.
+    """
+    spark = records.sparkSession
+    rows = records.select(RECORD).where(F.col(RECORD).isNotNull())
+    if compress:
+        rows = derive(rows, RECORD, lambda batch: [list(map(_gzip_member, batch.to_pylist()))], f"{RECORD} binary")
+    # The text writer passes any bytes through. As its line separator, it puts back the last byte that is cut off here.
+    last_byte, suffix = ("\0", ".warc.gz") if compress else ("\n", ".warc")
+    rows.selectExpr(f"string(substr({RECORD}, 1, length({RECORD}) - 1))").write.text(location, lineSep=last_byte)
+    parts = [f"{location}/{name}" for name in files.list_names(spark, location) if name.endswith(".txt")]
+    map_concurrently(spark, lambda part: files.move(spark, part, part.removesuffix(".txt") + suffix), parts)
 
 
 def build_derivatives(
@@ -169,6 +181,12 @@ def _digests_match(source: Message, payload: _Payload) -> bool | None:
     return all(verdicts) if verdicts else None
 
 
+def _gzip_member(record: bytes) -> bytes:
+    """A compressed record that ends in a zero byte. That of 16 MB or more needs an empty member after it to do so."""
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     parts, missing, origin = [], 0, None
 

@@ -104,15 +104,23 @@ def test_odd_rows(spark):
     assert "Exchange" not in physical_plan(derived) and build_derivatives(records.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("compression", ["gzip", "none"])
-def test_files_give_back_their_records(spark, tmp_path, compression):
+@pytest.mark.parametrize("compress", [True, False])
+def test_files_give_back_their_records(spark, tmp_path, compress):
     quoting = response(b"\x00\xff\r\n\r\n" + response(b"inner") * 2, "Content-Type: application/warc")
     records = [response(PAGE.encode() * no, no=no) for no in range(40)] + [quoting, format_record([], b""), quoting]
     rows = small_frame(spark, zip([*records, None]), "record binary").coalesce(2)
-    write_warc(rows, str(tmp_path / "out"), compression)
+    write_warc(rows, str(tmp_path / "out"), compress)
     assert bag(read_warc(spark, str(tmp_path / "out")).select("record")) == Counter(zip(records))
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(b"first"), response(b"x" * 2**24), response(b"last")]
+    write_warc(small_frame(spark, zip(records), "record binary").coalesce(1), str(tmp_path / "out"))
+    (archive,) = (path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz"))
+    assert zlib.decompressobj(wbits=31).decompress(archive) == records[0]
+    assert gzip.decompress(archive) == b"".join(records)
+
+
 def test_a_plain_file_is_read_by_many_tasks(spark, tmp_path, configure):
     records = [response(PAGE.encode() * no, no=no) for no in range(60)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(records))
