@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize_narrow
 
 FREQUENCY = "_frequency"
 
@@ -40,7 +40,7 @@ class Lookup:
 
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        stored = materialize(table)
+        stored = materialize_narrow(table)
         return cls(stored, tuple(keys), stored.count())
 
     def attach(self, rows: DataFrame) -> DataFrame:

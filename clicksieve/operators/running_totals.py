@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 _BANDS_PER_UNIT = 1024
 
 
-def magnitude_band(value: Column) -> Column:
+def magnitude_band(value: Column, bands_per_unit: int = _BANDS_PER_UNIT) -> Column:
     """A band number that never falls as ``value`` rises. Bands are narrow near zero, and under 100,000 in all."""
     number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_UNIT)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * min(bands_per_unit, _BANDS_PER_UNIT))
 
 
 def with_running_totals(

@@ -19,6 +19,8 @@ from clicksieve.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _setup_lock = Lock()
 
@@ -61,6 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a table of a few numbers per row.
+
+    Shuffle partitions are sized for wide rows. Unless Spark merges small ones itself, such a table would become one
+    tiny file for each, so it is first gathered into one partition per core.
+    """
+    spark = rows.sparkSession
+    merges_partitions = all(spark.conf.get(setting).lower() == "true" for setting in _COALESCING_SETTINGS)
+    return materialize(rows if merges_partitions else rows.repartition(spark.sparkContext.defaultParallelism))
+
+
 def materialize_by(rows: DataFrame, column: str) -> dict[int, DataFrame]:
     """Separate rows by a non-null integer column in one pass, in ascending order of its values.
 

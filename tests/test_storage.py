@@ -14,6 +14,7 @@ from clicksieve.sources.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
     materialize_by,
+    materialize_narrow,
     scratch_scope,
     shared_folder,
 )
@@ -125,6 +126,13 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert ids(kept) == [0, 1, 2]
 
 
+def test_a_narrow_table_does_not_become_a_file_per_shuffle_partition(spark, configure):
+    configure("spark.sql.shuffle.partitions", "300")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored = materialize_narrow(spark.range(3_000).selectExpr("id % 2000 AS id").distinct())
+    assert ids(stored) == list(range(2_000)) and len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(SHARED_FOLDER_SETTING))
