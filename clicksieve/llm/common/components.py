@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.common.batches import Columns, gathered, map_batches
 from clicksieve.llm.common.joins import attach
 from clicksieve.operators.lookup import FREQUENCY, Lookup
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize_narrow
 
 LINK_SCHEMA = "node bigint, parent bigint"
 LINKS_PER_RUN = 1_000_000
@@ -43,8 +43,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     That least node has no row of its own.
     """
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        forest = materialize(map_batches(by_node, _stars_by_run, LINK_SCHEMA))
+        by_node = links.repartition("node").sortWithinPartitions("node", "parent")
+        forest = materialize_narrow(map_batches(by_node, _stars_by_run, LINK_SCHEMA))
         unsettled = Lookup.store(_unsettled_nodes(forest), ["parent"])
         if not unsettled.size:
             return forest
@@ -66,7 +66,7 @@ def component_minima(nodes: DataFrame, links: DataFrame, value: str) -> DataFram
     )
     lookup = Lookup.store(linked, ["parent"])
     with_roots = roots.unionByName(lookup.table.select(F.col("parent").alias("node"), "parent"))
-    return materialize(lookup.attach(with_roots).drop("parent"))
+    return materialize_narrow(lookup.attach(with_roots).drop("parent"))
 
 
 def _stars_by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

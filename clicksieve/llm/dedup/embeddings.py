@@ -26,7 +26,7 @@ from clicksieve.llm.common.components import LINKS_PER_RUN, component_minima, sp
 from clicksieve.llm.common.joins import attach
 from clicksieve.llm.dedup.cover_tree import SLACK, CoverTree, distances, grow_lineage, traverse
 from clicksieve.session import small_frame
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize, materialize_narrow
 
 VEC_ID = "vec_id"
 EMBEDDING = "embedding"
@@ -58,14 +58,14 @@ def embedding_components(
         raise ValueError("the cosine must lie between -1 and 1")
     rows = embeddings.select(VEC_ID, EMBEDDING, *content_key(EMBEDDING))
     nodes = _distinct_vectors(rows)
-    found = materialize(_search(nodes, min_cosine, shard_rows))
+    found = materialize_narrow(_search(nodes, min_cosine, shard_rows))
     components = component_minima(nodes, found.where("node != parent").select("node", "parent"), "least")
     outer_links = found.groupBy("node").agg(F.sum("links").alias("links"))
     described = attach(nodes.drop(EMBEDDING), components, ["node"]).join(outer_links, "node", "left")
     linked = described.selectExpr(
         *CONTENT_KEY, "coalesce(links, 0) + rows - 1 AS n_links", "coalesce(component_id, least) AS component_id"
     )
-    result = attach(rows.drop(EMBEDDING), materialize(linked.where("n_links > 0")), CONTENT_KEY).selectExpr(
+    result = attach(rows.drop(EMBEDDING), materialize_narrow(linked.where("n_links > 0")), CONTENT_KEY).selectExpr(
         VEC_ID, "coalesce(n_links, 0) AS n_links", f"coalesce(component_id, {VEC_ID}) AS component_id"
     )
     return result.withColumn("kept", F.col(VEC_ID).eqNullSafe(F.col("component_id")))

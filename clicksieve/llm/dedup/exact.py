@@ -20,7 +20,7 @@ from clicksieve.llm.common.batches import Columns, gathered, map_batches
 from clicksieve.llm.common.columns import DOC_ID, TEXT
 from clicksieve.llm.dedup.quotient_filter import QuotientFilter, merge_in_tiers
 from clicksieve.operators.lookup import FREQUENCY, Lookup, shuffle_tasks
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize, materialize_narrow
 
 FINGERPRINT_BITS = 56
 
@@ -40,7 +40,7 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_B
     """
     texts = documents.select(DOC_ID, _content(F.col(TEXT)), _fingerprint(fingerprint_bits))
     digest = F.sha2("content", 256).alias("text_sha256")
-    digests = materialize(texts.select(DOC_ID, "fingerprint", digest))
+    digests = materialize_narrow(texts.select(DOC_ID, "fingerprint", digest))
     repeated = repeated_fingerprints(digests, fingerprint_bits)
     unique = repeated.attach(digests).where("salts IS NULL")
     verified = _verify(materialize(repeated.attach(texts).where("salts IS NOT NULL")))
@@ -53,7 +53,7 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_B
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """The rows, with all their columns, that ``exact_duplicates`` keeps. Of repeated rows, any one stays."""
     rows = documents.select(_fingerprint(fingerprint_bits), F.struct("*").alias("document"))
-    repeated = repeated_fingerprints(materialize(rows.select("fingerprint")), fingerprint_bits)
+    repeated = repeated_fingerprints(materialize_narrow(rows.select("fingerprint")), fingerprint_bits)
     # Both branches take the whole struct, which is unpacked last. If the routing takes a shuffle, they then share it.
     routed, document = repeated.attach(rows).drop("fingerprint"), F.col("document")
     suspects = routed.where("salts IS NOT NULL").groupBy(_content(document[TEXT]))

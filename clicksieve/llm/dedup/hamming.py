@@ -21,7 +21,7 @@ from clicksieve.llm.dedup import pigeonhole
 from clicksieve.llm.dedup.pigeonhole import BITS, ProbePlan
 from clicksieve.operators.lookup import FREQUENCY, Lookup
 from clicksieve.session import small_frame
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize_narrow
 
 MAX_DISTANCE = 15
 BUCKET_ROWS = 1_000
@@ -43,7 +43,7 @@ def hamming_links(nodes: DataFrame, distance: int, bucket_rows: int = BUCKET_ROW
     entries = map_batches(nodes.select("node"), partial(_index_and_probe, plan=plan), _ENTRY_SCHEMA)
     small_buckets = []
     while (crowded := _crowded_buckets(entries, distance, bucket_rows)).size:
-        marked = materialize(crowded.attach(entries))
+        marked = materialize_narrow(crowded.attach(entries))
         small_buckets.append(marked.where("crowded IS NULL").drop("crowded"))
         split = partial(_split_buckets, distance=distance)
         entries = map_batches(marked.where("crowded").drop("crowded"), split, _ENTRY_SCHEMA)

@@ -19,7 +19,7 @@ from clicksieve.llm.common.joins import apply_copies, attach
 from clicksieve.llm.dedup.hamming import hamming_links
 from clicksieve.llm.dedup.pigeonhole import BITS, bit_matrix
 from clicksieve.schema import COPIES
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize_narrow
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -53,8 +53,8 @@ def simhash_components(
     Repeated rows get repeated results. A null id names a component only if it has no other.
     """
     fingerprints = _fingerprints(texts_of(documents), shingle_words)
-    nodes = materialize(fingerprints.groupBy("node").agg(F.min(DOC_ID).alias("least"), F.count("*").alias("rows")))
-    labelled = attach(fingerprints, _shared_components(nodes, max_distance), ["node"])
+    distinct = fingerprints.groupBy("node").agg(F.min(DOC_ID).alias("least"), F.count("*").alias("rows"))
+    labelled = attach(fingerprints, _shared_components(materialize_narrow(distinct), max_distance), ["node"])
     hex_digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0")).alias("fingerprint")
     return labelled.select(DOC_ID, hex_digits, F.coalesce("component_id", DOC_ID).alias("component_id"))
 
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     """
     fingerprints = _fingerprints(documents.select(DOC_ID, *content_key(DOC_ID, TEXT), text_or_empty()), shingle_words)
     rank = F.struct(F.col(DOC_ID).isNull(), DOC_ID, *CONTENT_KEY)
-    nodes = materialize(fingerprints.groupBy("node").agg(F.min(rank).alias("least")))
+    nodes = materialize_narrow(fingerprints.groupBy("node").agg(F.min(rank).alias("least")))
     components = component_minima(nodes, hamming_links(nodes, max_distance), "least").select("node", "leader")
     winners = attach(nodes, components, ["node"]).where("coalesce(leader, node) = node").select("least.*")
     return apply_copies(documents, (DOC_ID, TEXT), fingerprints, winners.withColumn(COPIES, F.lit(1)))
@@ -84,14 +84,14 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
         encoded = batch.cast(pa.large_binary()).to_pylist()
         return [np.array([simhash(text, shingle_words) for text in encoded], np.uint64).view(np.int64)]
 
-    return materialize(derive(texts, TEXT, compute, "node bigint"))
+    return materialize_narrow(derive(texts, TEXT, compute, "node bigint"))
 
 
 def _shared_components(nodes: DataFrame, max_distance: int) -> DataFrame:
     """The ``component_id`` of every fingerprint that is linked or belongs to several rows."""
     linked = component_minima(nodes, hamming_links(nodes, max_distance), "least")
     shared = attach(nodes, linked, ["node"]).where("leader IS NOT NULL OR rows > 1")
-    return materialize(shared.select("node", F.coalesce("component_id", "least").alias("component_id")))
+    return materialize_narrow(shared.select("node", F.coalesce("component_id", "least").alias("component_id")))
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

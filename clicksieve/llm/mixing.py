@@ -22,7 +22,7 @@ from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
 from clicksieve.operators.lookup import join_unique
 from clicksieve.operators.running_totals import magnitude_band, with_running_totals
 from clicksieve.schema import COPIES
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize_narrow
 
 Weights = Sequence[float] | Mapping[str | None, float]
 
@@ -64,7 +64,7 @@ def mix_documents(
     documents: DataFrame, weights: Weights, *, budget: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 27
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, each as often as ``plan_mix`` takes it."""
-    mix = materialize(_mix(documents, weights, budget, max_repeats, seed).select(*CONTENT_KEY, COPIES))
+    mix = materialize_narrow(_mix(documents, weights, budget, max_repeats, seed).select(*CONTENT_KEY, COPIES))
     return apply_copies(documents, _IDENTITY, mix, mix)
 
 
@@ -73,12 +73,12 @@ def _mix(documents: DataFrame, weights: Weights, budget: float, max_repeats: int
     if not values or min(values) < 0 or budget < 0 or max_repeats < 1:
         raise ValueError("a mix needs weights and a budget of 0 or more, and at least one repeat")
     keys = [*content_key(*_IDENTITY), *content_key(SOURCE, names=_SOURCE_KEY)]
-    sized = materialize(documents.select(DOC_ID, SOURCE, *keys, word_count(F.col(TEXT)).alias("size")))
-    histogram = materialize(sized.groupBy(SOURCE, *_SOURCE_KEY, "size").agg(F.sum("size").alias("words")))
+    sized = materialize_narrow(documents.select(DOC_ID, SOURCE, *keys, word_count(F.col(TEXT)).alias("size")))
+    histogram = materialize_narrow(sized.groupBy(SOURCE, *_SOURCE_KEY, "size").agg(F.sum("size").alias("words")))
     sources = histogram.groupBy(SOURCE, *_SOURCE_KEY).agg(
         F.sum("words").alias("source_size"), F.min(F.nullifzero("size")).alias("shortest")
     )
-    targets = _with_targets(materialize(_with_weights(sources, weights).drop(SOURCE)), budget, max_repeats)
+    targets = _with_targets(materialize_narrow(_with_weights(sources, weights).drop(SOURCE)), budget, max_repeats)
     tilts = _solve_tilts(histogram.drop(SOURCE), targets, max_repeats)
     rows = expand_copies(count_copies(sized.drop(SOURCE)))
     return _round(attach(rows, tilts, _SOURCE_KEY).withColumn("rate", _rate(max_repeats)), seed)
@@ -94,7 +94,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     # UTF-8 bytes sort as their code points do, whatever the column's collation.
     order = name.cast("binary").asc_nulls_last()
     ranges = sources.repartitionByRange(order).withColumns({"range_no": F.spark_partition_id(), "rank": F.lit(1)})
-    ranked = with_running_totals(materialize(ranges), ["rank"], F.col("range_no"), [order])
+    ranked = with_running_totals(materialize_narrow(ranges), ["rank"], F.col("range_no"), [order])
     weight = F.get(F.lit(list(map(float, weights))), ((F.col("running_rank") - 1) % len(weights)).cast("int"))
     return ranked.select(*sources.columns, weight.alias("weight"))
 
@@ -144,7 +144,8 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_repeats: int) ->
     newton = tilt + F.try_divide((F.log(target) - F.log(supplied)) * supplied, "curvature")
     step = F.when(~unsolved, tilt).when(newton.between(low, high), newton).otherwise((low + high) / 2)
     for _ in range(MAX_NEWTON_STEPS):
-        evaluated = materialize(join_unique(histogram, state, _SOURCE_KEY, count).groupBy(*state.columns).agg(*sums))
+        tilted = join_unique(histogram, state, _SOURCE_KEY, count)
+        evaluated = materialize_narrow(tilted.groupBy(*state.columns).agg(*sums))
         if evaluated.where(unsolved).isEmpty():
             return evaluated.select(*fixed, "tilt", "spare")
         state = evaluated.select(*fixed, low.alias("low"), high.alias("high"), step.alias("tilt"))
@@ -160,7 +161,7 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     lot, fraction = random_fraction(seed, "mix", *CONTENT_KEY, COPY_NO), F.col("rate") % 1
     priority = (_log_odds(lot) - _log_odds(fraction)) * (F.col("size") + 1) ** 2
     claim = F.when(fraction > 0, F.col("size")).otherwise(0)
-    queued = materialize(rated.withColumns({"priority": priority, "claim": claim}))
+    queued = materialize_narrow(rated.withColumns({"priority": priority, "claim": claim}))
     band = magnitude_band(F.col("priority"))
     totals = with_running_totals(queued, ["claim"], band, ["priority", *CONTENT_KEY, COPY_NO], _SOURCE_KEY)
     granted = (F.col("claim") > 0) & (F.col("running_claim") - F.col("claim") / 2 < F.col("spare"))
