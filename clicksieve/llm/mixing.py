@@ -19,7 +19,7 @@ from clicksieve.functions.numbers import random_fraction
 from clicksieve.llm.common.columns import CONTENT_KEY, DOC_ID, SOURCE, TEXT, content_key
 from clicksieve.llm.common.joins import apply_copies, attach
 from clicksieve.operators.copies import COPY_NO, count_copies, expand_copies
-from clicksieve.operators.lookup import join_unique
+from clicksieve.operators.lookup import join_unique, shuffle_tasks
 from clicksieve.operators.running_totals import magnitude_band, with_running_totals
 from clicksieve.schema import COPIES
 from clicksieve.sources.scratch import materialize_narrow
@@ -162,7 +162,8 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     priority = (_log_odds(lot) - _log_odds(fraction)) * (F.col("size") + 1) ** 2
     claim = F.when(fraction > 0, F.col("size")).otherwise(0)
     queued = materialize_narrow(rated.withColumns({"priority": priority, "claim": claim}))
-    band = magnitude_band(F.col("priority"))
+    # No band then holds more than a task's share of even the largest source, and few band totals have to meet.
+    band = magnitude_band(F.col("priority"), math.ceil(shuffle_tasks(rated) / 4))
     totals = with_running_totals(queued, ["claim"], band, ["priority", *CONTENT_KEY, COPY_NO], _SOURCE_KEY)
     granted = (F.col("claim") > 0) & (F.col("running_claim") - F.col("claim") / 2 < F.col("spare"))
     return totals.withColumn(COPIES, F.floor("rate") + granted.cast("int"))
