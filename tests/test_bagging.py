@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from clicksieve.models.bagging import grow_gini_tree, quantile_cuts
+from clicksieve.models.bagging import BaggedModel, grow_gini_tree, quantile_cuts
 from clicksieve.models.pipelines import RandomForest
-from clicksieve.models.store import load_model, save_model
+from clicksieve.models.store import _as_rows, load_model, save_model
 from clicksieve.models.training_set import TrainingSet
 from clicksieve.models.tree_sums import Ranking
 from clicksieve.operators.balancing import LabelledRows
@@ -84,3 +84,9 @@ def test_a_large_forest_draws_the_copies_of_a_row_one_by_one(spark):
     rows = spark.range(20_000).selectExpr("1 AS x", f"int(id % 2) AS {LABEL}")
     model = RandomForest(trees=200).fit(TrainingSet.of(LabelledRows.of(rows), ["x"]))
     assert np.std([tree.step[0] for tree in model.trees]) == pytest.approx(np.sqrt(0.25 / 20_000), rel=0.2)
+
+
+def test_trees_to_be_stored_do_not_travel_inside_the_plan(spark):
+    trees = tuple(random_tree(seed, depth=3)[0] for seed in range(3))
+    _, rows = _as_rows(spark, BaggedModel(("x", "y"), trees))
+    assert not rows.isLocal() and [row.tree.step for row in rows.collect()] == [tree.step.tolist() for tree in trees]
