@@ -1,5 +1,7 @@
 """Boosting on many made-up examples."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -37,3 +39,15 @@ def test_deep_leaves_of_many_examples_hold_their_own_newton_step(spark, monkeypa
         steps = 0.1 * np.bincount(leaves, labels - chances) / (np.bincount(leaves, chances * (1 - chances)) + 1)
         np.testing.assert_allclose(tree.step[leaves], steps[leaves], atol=1e-8)
         margins += tree.step[leaves]
+
+
+def test_a_tree_on_few_distinct_values_needs_little_memory_per_value():
+    draw = np.random.default_rng(0)
+    columns, pulls = draw.integers(30, size=(12, 100_000)).astype(float), draw.normal(size=100_000) + 0.25j
+    tracemalloc.start()
+    try:
+        ValueTable(columns).grow_tree(np.arange(12), np.ones(100_000, bool), pulls, TreeShape(6, 1.0, 1.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * columns.nbytes
