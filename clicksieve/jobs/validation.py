@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.calendar import click_date
 from clicksieve.jobs.training import PRODUCTION_SEED, PreparedClicks, training_set
+from clicksieve.models.bagging import predict_each
+from clicksieve.models.forest import as_bagged
 from clicksieve.models.pipelines import PRODUCTION_FOREST
 from clicksieve.operators.balancing import ClassCounts, LabelledRows, downsample
 from clicksieve.operators.counts import count_table
@@ -36,25 +38,24 @@ def cross_validate_forest(
     """One row per size, depth and fold; ``chosen`` marks the best setting, and the simpler one in a tie.
 
     Spark ML's ``CrossValidator`` does not fit here: only the training folds may be balanced, and the folds
-    must be of equal size.
+    must be of equal size. A fold is far larger than what its forests learn from, so they all score it in one pass.
     """
     spark = clicks.sparkSession
     splits, features = run_concurrently(spark, lambda: deal_folds(clicks, folds, seed), lambda: model_features(clicks))
+    forests = [replace(PRODUCTION_FOREST, trees=trees, depth=depth) for trees, depth in product(tree_counts, depths)]
+    settings = {
+        "trees": F.lit([forest.trees for forest in forests])[F.col("model_no")],
+        "depth": F.lit([forest.depth for forest in forests])[F.col("model_no")],
+    }
 
     def run_fold(numbered: tuple[int, Split]) -> DataFrame:
         fold, split = numbered
         data = PreparedClicks(split.downsampled(), features)
-        training, test = run_concurrently(
-            spark, data.training_set, lambda: materialize(data.test_rows().select(*MODEL_FEATURES, LABEL))
-        )
-
-        def try_setting(setting: tuple[int, int]) -> DataFrame:
-            trees, depth = setting
-            model = replace(PRODUCTION_FOREST, trees=trees, depth=depth).fit(training)
-            metrics = materialize(hard_metrics(model.predict(test)))
-            return metrics.withColumns({"trees": F.lit(trees), "depth": F.lit(depth), "fold": F.lit(fold)})
-
-        return stack(map_concurrently(spark, try_setting, product(tree_counts, depths)))
+        training = data.training_set()
+        models = map_concurrently(spark, lambda forest: as_bagged(spark, forest.fit(training)), forests)
+        scored = predict_each(models, data.test_rows().select(*MODEL_FEATURES, LABEL))
+        metrics = materialize(hard_metrics(scored, ["model_no"]))
+        return metrics.withColumns({**settings, "fold": F.lit(fold)})
 
     results = stack(map_concurrently(spark, run_fold, enumerate(splits, start=1)))
     return (
