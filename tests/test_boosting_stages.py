@@ -1,12 +1,16 @@
 """What one stage of boosting hands to the next, on made-up rows."""
 
+from threading import Event
+
 import numpy as np
+import pytest
 
+from clicksieve.jobs import experiments
 from clicksieve.models import boosting
 from clicksieve.models.training_set import EXAMPLE_ID, TrainingSet
 from clicksieve.operators.balancing import LabelledRows
-from clicksieve.schema import LABEL
-from tests.helpers import frame
+from clicksieve.schema import CODES, LABEL
+from tests.helpers import bag, frame
 
 
 def test_a_stage_gets_the_margins_so_far_and_no_earlier_trees(spark, monkeypatch):
@@ -17,3 +21,29 @@ def test_a_stage_gets_the_margins_so_far_and_no_earlier_trees(spark, monkeypatch
     model = boosting.BoostedTrees(rounds=20).fit(training)
     columns = np.array([frame(training.examples.select(EXAMPLE_ID, "x")).sort_values(EXAMPLE_ID).x], float)
     assert len(sent) == 2 and np.array_equal(sent[1], sum(tree.apply(columns) for tree in model.trees[:12]))
+
+
+@pytest.mark.parametrize("rounds_per_stage", [7, 20])
+def test_scoring_stage_by_stage_gives_exactly_the_scores_of_the_whole_model(spark, monkeypatch, rounds_per_stage):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STAGE", rounds_per_stage)
+    rows = spark.range(3_000).selectExpr("id % 53 AS x", "id % 47 AS y", f"int(id % 53 + id % 7 > id % 47) AS {LABEL}")
+    training, learner = TrainingSet.of(LabelledRows.of(rows), "xy"), boosting.BoostedTrees(rounds=20)
+    model, scored = learner.fit_and_predict(training, lambda: rows)
+    expected = learner.fit(training).predict(rows)
+    assert len(model.trees) == 20 and scored.schema == expected.schema and bag(scored) == bag(expected)
+
+
+def test_a_comparison_scores_a_stage_while_the_next_one_grows(spark, monkeypatch):
+    scoring, grow_stage, tree_score = Event(), boosting.BoostedTrees._grow_stage, boosting.tree_score
+
+    def grow_once_scoring_began(learner, training, margins, first_round, wanted):
+        assert not first_round or scoring.wait(20)
+        return grow_stage(learner, training, margins, first_round, wanted)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STAGE", 12)
+    monkeypatch.setattr(boosting, "tree_score", lambda *args, **named: scoring.set() or tree_score(*args, **named))
+    monkeypatch.setattr(boosting.BoostedTrees, "_grow_stage", grow_once_scoring_began)
+    clicks = spark.range(400).selectExpr(*(f"id % 20 AS {code}" for code in CODES), f"int(id % 20 < 4) AS {LABEL}")
+    learners = {"boosted": boosting.BoostedTrees(rounds=20)}
+    (row,) = experiments.compare(clicks, {"raw": experiments.unbalanced_raw}, learners).collect()
+    assert (row.rounds, row.n_train, row.n_test, row.hard_auc) == (20, 300, 100, 1.0)
