upload_append_export: stop re-reading lines and exports to count them

Symptom: Every upload scanned its parsed lines once more for the good and rejected counts, then read the table's whole CSV export back just to count it.
Evidence: For 2.8 million uploaded lines the query read 35,300,327 rows in 148 scans and 219 stages; 11 of the scans read exports back.
Fix: Count good and rejected lines in the pass that numbers them, and add those counts up for the table's size; parts from other writers or from folding are counted from Parquet. Every load still exports the whole table.
Effect: at 1 GB of input CPU 954 -> 830 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 3.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2876 -> 2883 s, shuffle 5.18 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 43.15 -> 21.42 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 803 -> 930 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 3.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -45,10 +45,11 @@ class LoadReport(NamedTuple):
 
 def append_lines(warehouse: Warehouse, lines: ParsedLines, table_name: str, batch: Batch) -> None:
     """Add good lines to the named table and its clicks per address, and the others to its quarantine, at most once."""
+    loaded, _ = lines.tally()
     clicks_per_address = lines.good().groupBy("ip").agg(F.count("*").alias("clicks"))
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.click_table(lines.layout, table_name).append(lines.good().drop(LINE_NO), batch),
+        lambda: warehouse.click_table(lines.layout, table_name).append(lines.good().drop(LINE_NO), batch, loaded),
         lambda: warehouse.quarantine(lines.layout, table_name).append(lines.rejected(), batch),
         lambda: warehouse.address_counts(lines.layout, table_name).merge(clicks_per_address, batch),
     )
@@ -65,9 +66,8 @@ def append_upload(warehouse: Warehouse, upload: Upload) -> tuple[int, int]:
     upload_id, layout, table_name, csv_location = upload
     with scratch_scope(warehouse.spark):
         lines = read_uploads(warehouse.spark, csv_location, layout, upload_id)
-        (loaded, rejected), _ = run_concurrently(
-            warehouse.spark, lines.tally, lambda: append_lines(warehouse, lines, table_name, Batch.upload(upload_id))
-        )
+        append_lines(warehouse, lines, table_name, Batch.upload(upload_id))
+        loaded, rejected = lines.tally()
     logger.info("upload %d: loaded %d rows into %r, rejected %d", upload_id, loaded, table_name, rejected)
     return loaded, rejected
 
@@ -79,7 +79,9 @@ def load_upload(warehouse: Warehouse, upload: Upload) -> LoadReport:
     if files.exists(warehouse.spark, receipt):
         return LoadReport(**json.loads(files.read_text(warehouse.spark, receipt)))
     loaded, rejected = append_upload(warehouse, upload)
-    table_rows = export_table(warehouse, layout, table_name).count()
+    export_table(warehouse, layout, table_name)
+    # An export is written whole or fails, with one line for each row of the table.
+    table_rows = warehouse.click_table(layout, table_name).count()
     report = LoadReport(upload_id, layout.name, table_name, loaded, rejected, table_rows)
     files.create_text(warehouse.spark, receipt, json.dumps(report._asdict()))
     return report

@@ -11,6 +11,7 @@ quarantine must show every faulty line as it was, with its line number.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clicksieve.operators.lookup import fits_broadcast
-from clicksieve.operators.parsing import ParsedLines, read_fields
+from clicksieve.operators.parsing import ParsedLines, line_verdicts, read_fields
 from clicksieve.schema import LINE_NO, SOURCE_FILE, UPLOAD, Layout
 from clicksieve.sources.scratch import materialize
 
@@ -40,7 +41,8 @@ def read_uploads(spark: SparkSession, location: str, layout: Layout, upload_id:
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines of a CSV file or a folder of them, whatever their layout."""
-    return _number_lines(scan_files(spark.read, location)).select(UPLOAD, LINE_NO, "line")
+    lines, _ = _number_lines(scan_files(spark.read, location), kinds={})
+    return lines.select(UPLOAD, LINE_NO, "line")
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
@@ -55,7 +57,8 @@ def scan_files(reader: DataFrameReader | DataStreamReader, location: str | list[
 
 def parse_scanned(scanned: DataFrame, layout: Layout, upload_id: int | None = None) -> ParsedLines:
     """Parse the result of ``scan_files``, or one micro-batch of it. The files are read only once."""
-    return ParsedLines(_number_lines(read_fields(scanned, layout), upload_id), layout)
+    lines, counts = _number_lines(read_fields(scanned, layout), line_verdicts(), upload_id)
+    return ParsedLines(lines, layout, counts)
 
 
 def upload_number(path: str) -> int | None:
@@ -81,27 +84,42 @@ def read_export_lines(spark: SparkSession, location: str | list[str], schema: St
     return lines.select(values.alias("values"), "line").select("values.*", "line")
 
 
-def _number_lines(scanned: DataFrame, upload_id: int | None = None) -> DataFrame:
+def _number_lines(
+    scanned: DataFrame, kinds: Mapping[str, Column], upload_id: int | None = None
+) -> tuple[DataFrame, tuple[int, ...] | None]:
     """Add ``upload_id`` and ``line_no`` without sorting the lines or bringing a file to one task.
 
     A task numbers its lines consecutively as it reads them. One row per file split then says how far those
     numbers are from the positions in the file. If those rows are too many to broadcast, they are joined only once.
+
+    The same pass counts the lines below the header that meet each condition in ``kinds``. It can set only a split's
+    first line aside, so it gives no counts if the path of a piece places it before line 1.
     """
     split_key = dict(zip(_SPLIT_KEY, (F.spark_partition_id(), F.xxhash64(*_SPLIT))))
     stored = materialize(scanned.withColumns({**split_key, "_read_no": F.monotonically_increasing_id()}))
     splits = stored.groupBy(*_SPLIT_KEY, *_SPLIT).agg(
-        F.count("*").alias("lines"), F.min("_read_no").alias("first_read_no")
+        F.count("*").alias("lines"),
+        F.min("_read_no").alias("first_read_no"),
+        *(F.count_if(condition).alias(kind) for kind, condition in kinds.items()),
+        *(F.min_by(condition, "_read_no").alias(f"starts_{kind}") for kind, condition in kinds.items()),
     )
     earlier_lines = F.sum("lines").over(Window.partitionBy(SOURCE_FILE).orderBy("_split_start")) - F.col("lines")
     first_line = F.coalesce(_path_number(2), F.lit(1)) + earlier_lines
     upload = F.coalesce(F.lit(upload_id), _path_number(1), F.shiftrightunsigned(F.xxhash64(SOURCE_FILE), 1))
     shift = (first_line - F.col("first_read_no")).alias("_shift")
-    shifts = materialize(splits.select(*_SPLIT_KEY, upload.alias(UPLOAD), shift))
-    is_small = fits_broadcast(shifts, shifts.count())
+    headers = {kind: ((first_line == 1) & F.col(f"starts_{kind}")).cast("int") for kind in kinds}
+    below_header = [(F.col(kind) - headers[kind]).alias(kind) for kind in kinds]
+    placed = materialize(
+        splits.select(*_SPLIT_KEY, upload.alias(UPLOAD), shift, first_line.alias(FIRST_LINE), *below_header)
+    )
+    size, misplaced, *totals = placed.agg(F.count("*"), F.count_if(F.col(FIRST_LINE) < 1), *map(F.sum, kinds)).first()
+    shifts = placed.select(*_SPLIT_KEY, UPLOAD, "_shift")
+    is_small = fits_broadcast(shifts, size)
     joined = stored.join(F.broadcast(shifts) if is_small else shifts, _SPLIT_KEY)
     numbered = joined.withColumn(LINE_NO, F.col("_read_no") + F.col("_shift"))
     lines = numbered.drop(*_SPLIT_KEY, "_split_start", "_read_no", "_shift")
-    return lines if is_small else materialize(lines)
+    counts = None if misplaced else tuple(total or 0 for total in totals)
+    return (lines if is_small else materialize(lines)), counts
 
 
 def _path_number(group: int) -> Column:

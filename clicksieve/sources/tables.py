@@ -226,6 +226,30 @@ class StoredTable:
         return f"{self.location}/_commits/{version:012d}.json"
 
 
+class CountedTable(StoredTable):
+    """A table that is counted as it grows. A part never changes, so one whose size is known is not read for that."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, view: str | None = None):
+        super().__init__(spark, location, schema, view)
+        self._part_sizes: dict[str, int] = {}
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, size: int | None = None) -> None:
+        """``size`` is the number of ``rows``, if the caller knows it."""
+        earlier = self._latest().parts
+        super().append(rows, batch)
+        *kept, newest = self._latest().parts
+        # A repeated batch adds no part, and a part into which others were folded holds more than these rows.
+        if size is not None and kept == earlier:
+            self._part_sizes[newest] = size
+
+    def count(self) -> int:
+        """The number of rows in the table, whoever wrote them."""
+        commit = self._latest()
+        known = sum(self._part_sizes.get(part, 0) for part in commit.parts)
+        unknown = [part for part in commit.parts if part not in self._part_sizes]
+        return known + (self._read_parts(commit, unknown).count() if unknown else 0)
+
+
 class CsvExport(StoredTable):
     """A table kept as CSV files with headers. An export that fails leaves the earlier one in place."""
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from clicksieve.schema import LAYOUTS, QUARANTINE_SCHEMA, UPLOAD, Layout, schema_of
 from clicksieve.sources import files
-from clicksieve.sources.tables import CsvExport, MergedTable, MergeRule, StoredTable, quoted
+from clicksieve.sources.tables import CountedTable, CsvExport, MergedTable, MergeRule, StoredTable, quoted
 
 Table = TypeVar("Table", bound=StoredTable)
 
@@ -51,9 +51,9 @@ class Warehouse:
     def merged_table(self, name: str, schema: StructType | str, rule: MergeRule) -> MergedTable:
         return self._open(MergedTable, "merged", name, schema, rule)
 
-    def click_table(self, layout: Layout, name: str) -> StoredTable:
+    def click_table(self, layout: Layout, name: str) -> CountedTable:
         """A table that users load files into. Each layout has names of its own, apart from the jobs' tables."""
-        return self._open(StoredTable, f"clicks/{layout.name}", name, schema_of(UPLOAD, *layout.fields))
+        return self._open(CountedTable, f"clicks/{layout.name}", name, schema_of(UPLOAD, *layout.fields))
 
     def quarantine(self, layout: Layout, name: str) -> StoredTable:
         """The lines that could not be loaded into the click table of that name."""
