@@ -21,6 +21,7 @@ from clicksieve.plans.inputs import labelled_clicks, output_warehouse
 from clicksieve.schema import ADDRESS_COUNT_KEYS, CLOCK_FIELDS, CODES, LABEL, MODEL_FEATURES
 from clicksieve.session import map_concurrently
 from clicksieve.sources.datasets import read_dataset
+from clicksieve.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -66,17 +67,21 @@ def balanced_feature_sets(
     """Store model-ready vectors as a balanced training set and a natural test set; unused rows are returned too."""
     data = PreparedClicks.of(labelled_clicks(spark, data_dir), seed)
     warehouse = output_warehouse(spark, output_dir)
+    # Both sets share one join: however few rows a set has, joining it reads the whole split and every count.
+    used = data.features.attach(data.split.rows.where(F.col(ROLE) != UNUSED))
+    both_sets = materialize(used.select(*MODEL_FEATURES, LABEL, ROLE))
 
-    def vectors(role: str) -> DataFrame:
+    def vectors(rows: DataFrame) -> DataFrame:
         vector = F.array(*MODEL_FEATURES).cast("array<double>").alias("feature_vector")
-        return data.features.attach(data.split.with_role(role)).select(vector, F.col(LABEL).cast("double"), ROLE)
+        return rows.select(vector, F.col(LABEL).cast("double"), ROLE)
 
     def store(role: str) -> DataFrame:
-        stored = warehouse.table(f"{role}_set").replace(vectors(role))
+        stored = warehouse.table(f"{role}_set").replace(vectors(both_sets.where(F.col(ROLE) == role)))
         logger.info("%s set: %s", role, ClassCounts.of(stored))
         return stored
 
-    return stack([*map_concurrently(spark, store, (TRAIN, TEST)), vectors(UNUSED)])
+    unused = data.features.attach(data.split.with_role(UNUSED))
+    return stack([*map_concurrently(spark, store, (TRAIN, TEST)), vectors(unused)])
 
 
 def alt_features_by_side(spark: SparkSession, data_dir: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
