alt_features_by_side: pick the two sides out of the log once

Symptom: Both count tables and the join each scanned the whole split log and worked out every row's role again, to keep about a quarter of the rows.
Evidence: On 5 million clicks the query read 50,032,121 rows in 17 Parquet scans and 32 stages; seven scans covered all 4,962,573 split rows.
Fix: Checkpoint the needed columns of the training and test rows once, then count and join from there. A checkpoint keeps their partitions, so no task aggregates more rows than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 790 s, shuffle 3.29 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 4.46 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3485 -> 3211 s, shuffle 19.81 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 35.13 -> 24.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 929 -> 777 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.01 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -21,7 +21,7 @@ from clicksieve.plans.inputs import labelled_clicks, output_warehouse
 from clicksieve.schema import ADDRESS_COUNT_KEYS, CLOCK_FIELDS, CODES, LABEL, MODEL_FEATURES
 from clicksieve.session import map_concurrently
 from clicksieve.sources.datasets import read_dataset
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +87,10 @@ def balanced_feature_sets(
 def alt_features_by_side(spark: SparkSession, data_dir: str, seed: int = EXPERIMENT_SEED) -> DataFrame:
     """Split and downsample, then count the alternative features on each side, so that no count crosses the split."""
     split = hold_out(labelled_clicks(spark, data_dir), seed).downsampled()
-    used = with_alternative_features(split.rows.where(F.col(ROLE) != UNUSED), by=[ROLE])
+    # Counting and joining read both sides three times, so they are picked out of the log once. A checkpoint keeps
+    # their partitions: Parquet files this narrow would be read several to a task, which enlarges its aggregation.
+    sides = checkpoint(split.rows.where(F.col(ROLE) != UNUSED).select("ip", *CODES, "click_time", LABEL, ROLE))
+    used = with_alternative_features(sides, by=[ROLE])
     unused = split.with_role(UNUSED).withColumns(time_fields(CLOCK_FIELDS))
     both = used.unionByName(unused, allowMissingColumns=True)
     return both.select("ip", *CODES, *CLOCK_FIELDS, LABEL, ROLE, *ADDRESS_COUNT_KEYS)

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicksieve.functions.calendar import time_fields
+from clicksieve.jobs.experiments import EXPERIMENT_SEED
 from clicksieve.jobs.training import PRODUCTION_SEED, PreparedClicks
 from clicksieve.operators.balancing import ClassBalanceError
-from clicksieve.operators.splitting import ROLE, TEST, TRAIN
+from clicksieve.operators.splitting import ROLE, TEST, TRAIN, hold_out
 from clicksieve.plans import sampling
 from clicksieve.plans.inputs import labelled_clicks
-from clicksieve.schema import CODES, LABEL, MODEL_FEATURES
+from clicksieve.schema import CLOCK_FIELDS, CODES, LABEL, MODEL_FEATURES
 from tests.helpers import bag, rows_read
 
 CLICKS = 2_000
@@ -47,3 +49,21 @@ def test_an_empty_log_stores_no_feature_set(spark, empty_dir, warehouse):
     with pytest.raises(ClassBalanceError, match="0 positives and 0 negatives"):
         sampling.balanced_feature_sets(spark, empty_dir, warehouse.root)
     assert not warehouse.table("train_set").folders() and not warehouse.table("test_set").folders()
+
+
+def test_the_sides_are_picked_out_of_the_log_once_for_all_their_counts(spark, log_dir):
+    read = rows_read(spark, lambda: sampling.alt_features_by_side(spark, log_dir).toArrow())
+    # Five passes split, one picks the sides and one the unused rows. The sides' counts add up to one more.
+    assert read // CLICKS == 8
+
+
+def test_features_by_side_keep_the_role_of_every_click_among_nulls_and_copies(spark, odd_dir):
+    split = hold_out(labelled_clicks(spark, odd_dir), EXPERIMENT_SEED).downsampled()
+    columns = ["ip", *CODES, *CLOCK_FIELDS, LABEL, ROLE]
+    expected = split.rows.withColumns(time_fields(CLOCK_FIELDS)).select(columns)
+    assert bag(sampling.alt_features_by_side(spark, odd_dir).select(columns)) == bag(expected)
+
+
+def test_an_empty_log_has_no_sides(spark, empty_dir):
+    with pytest.raises(ClassBalanceError, match="0 positives and 0 negatives"):
+        sampling.alt_features_by_side(spark, empty_dir)
